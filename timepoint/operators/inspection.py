@@ -1,0 +1,10 @@
+"""Looking at how a table is laid out."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def partition_sizes(rows: DataFrame) -> DataFrame:
+    """The ``row_count`` of every non-empty Spark partition, counted where the rows are."""
+    partition_no = F.spark_partition_id().alias("partition_no")
+    return rows.groupBy(partition_no).agg(F.count("*").alias("row_count"))
