@@ -5,11 +5,10 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-Query = Callable[..., DataFrame]
-
 _PACKAGES = (
     "plans.timetable",
     "streaming",
@@ -22,19 +21,23 @@ _PACKAGES = (
 )
 
 
-def named_queries() -> dict[str, Query]:
-    """Every public function of the ``queries`` modules. Each takes a session and a data folder."""
-    modules = (importlib.import_module(f"timepoint.{package}.queries") for package in _PACKAGES)
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others, in the order of definition."""
     return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
         and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of all ``queries`` modules. Each takes a session and a data folder."""
+    modules = (importlib.import_module(f"timepoint.{package}.queries") for package in _PACKAGES)
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
 def plain_sql(name: str) -> str | None:
     """A DuckDB statement of a query's result over the input tables, if SQL can state it.
 

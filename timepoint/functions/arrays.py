@@ -4,15 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def neighbours(ascending: Column, target: Column) -> Column:
-    """At most two elements of a sorted, non-empty array, among them the nearest to ``target``.
+def offset_to_nearest(ascending: str, target: str) -> Column:
+    """The element of a sorted, non-empty array that is nearest to ``target``, minus ``target``.
 
-    A binary search, so a long array costs a row little more than a short one.
+    A tie goes to the smaller element. The search is binary, so a long array costs a row little
+    more than a short one: bit by bit it finds the last position whose element beats the one before.
     """
-
-    def advance(passed: Column, bit: Column) -> Column:
-        further = passed + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further) <= target, further).otherwise(passed)
-
-    bits = F.sequence(F.log2(F.size(ascending)).cast("int"), F.lit(0), F.lit(-1))
-    return F.slice(ascending, F.aggregate(bits, F.lit(0), advance) + 1, 2)
+    ahead = "position + shiftleft(1, bit)"
+    return F.expr(f"""
+        aggregate(
+          sequence(int(log2(size({ascending}))), 0, -1),
+          0,
+          (position, bit) -> if(
+            get({ascending}, {ahead} - 1) + get({ascending}, {ahead}) < 2 * ({target}),
+            {ahead},
+            position),
+          position -> {ascending}[position] - ({target}))
+    """)

@@ -9,18 +9,20 @@ TRANSPORTS = ("bus", "tram")
 FIRST_BUS_LINE = 100
 
 
-def transport_of(line: Column) -> Column:
+def transport_of(column: str) -> Column:
     """``bus`` or ``tram`` for a line number."""
-    return F.when(line >= FIRST_BUS_LINE, "bus").when(line < FIRST_BUS_LINE, "tram")
+    return F.when(F.col(column) >= FIRST_BUS_LINE, "bus").otherwise("tram")
 
 
-def line_number(text: Column) -> Column:
+def line_number(column: str) -> Column:
     """A line written in digits only; lettered lines such as ``N58`` or ``46B`` give null."""
+    text = F.col(column)
     return F.when(text.rlike(r"^\d{1,18}\z"), text.try_cast("bigint"))
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(column: str) -> Column:
     """A plain decimal such as ``-36.44``; commas, exponents and padding give null."""
+    text = F.col(column)
     return F.when(text.rlike(r"^-?\d+(?:\.\d+)?\z"), text.try_cast("double"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The equatorial radius; all distances are measured on a sphere of this size.
-EARTH_RADIUS_M = 6378137.0
+EARTH_RADIUS_M = 6378137
 
 
 class Position(NamedTuple):
@@ -20,27 +20,33 @@ VEHICLE = Position("lat", "lon")
 STOP = Position("stop_lat", "stop_lon")
 
 
-def on_globe(position: Position) -> Column:
+def on_globe(at: Position) -> Column:
     """Whether the latitude is within ±90 and the longitude within ±180."""
-    return (F.abs(position.lat) <= 90) & (F.abs(position.lon) <= 180)
+    return F.expr(f"{at.lat} BETWEEN -90 AND 90 AND {at.lon} BETWEEN -180 AND 180")
 
 
 def degrees_apart(a: Position, b: Position) -> Column:
     """The larger of the differences in latitude and in longitude."""
-    return F.greatest(F.abs(F.col(a.lat) - F.col(b.lat)), F.abs(F.col(a.lon) - F.col(b.lon)))
+    return F.expr(f"greatest(abs({a.lat} - {b.lat}), abs({a.lon} - {b.lon}))")
 
 
 def metres_apart(a: Position, b: Position) -> Column:
     """Great-circle distance by the haversine formula; null if a coordinate is."""
-    north = F.sin(F.radians(F.col(b.lat) - F.col(a.lat)) / 2)
-    east = F.sin(F.radians(F.col(b.lon) - F.col(a.lon)) / 2)
-    haversine = north**2 + F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat)) * east**2
-    # Floating-point error can push the haversine just outside [0, 1]; abs keeps both roots real.
-    return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
-
-
-def in_space(position: Position) -> tuple[Column, Column, Column]:
-    """Earth-centred x, y and z in metres, which have no seam at the poles or the date line."""
-    lat, lon = F.radians(position.lat), F.radians(position.lon)
-    from_axis = EARTH_RADIUS_M * F.cos(lat)
-    return from_axis * F.cos(lon), from_axis * F.sin(lon), EARTH_RADIUS_M * F.sin(lat)
+    haversine = f"""(
+        pow(sin(radians({b.lat} - {a.lat}) / 2), 2)
+        + cos(radians({a.lat})) * cos(radians({b.lat})) * pow(sin(radians({b.lon} - {a.lon}) / 2), 2)
+    )"""
+    # Floating-point error can push the haversine just outside [0, 1].
+    return F.expr(f"""
+        CASE WHEN {a.lat} + {a.lon} + {b.lat} + {b.lon} IS NOT NULL
+             THEN 2 * {EARTH_RADIUS_M} * asin(sqrt(least(abs({haversine}), 1))) END
+    """)
+
+
+def in_space(at: Position) -> dict[str, Column]:
+    """Earth-centred ``x``, ``y`` and ``z`` in metres: no seam at the poles or the date line."""
+    return {
+        "x": F.expr(f"{EARTH_RADIUS_M} * cos(radians({at.lat})) * cos(radians({at.lon}))"),
+        "y": F.expr(f"{EARTH_RADIUS_M} * cos(radians({at.lat})) * sin(radians({at.lon}))"),
+        "z": F.expr(f"{EARTH_RADIUS_M} * sin(radians({at.lat}))"),
+    }

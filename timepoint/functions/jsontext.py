@@ -5,20 +5,13 @@ into strings. Here a malformed object is null as a whole, and a field of the wro
 while its neighbours still count.
 """
 
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TEXT, NUMBER, INTEGER = "string", "double", "bigint"
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flaw",
-}
-
 # JSON values that can be cut out of the text as they stand: no escapes, no exponents.
 _PLAIN_VALUE = {
     TEXT: r'"[^"\\\x00-\x1f]*+"',
@@ -27,57 +20,57 @@ _PLAIN_VALUE = {
 }
 
 
-def parse_object(text: Column, schema: str, read: Callable[[Column, Column], Column]) -> Column:
-    """Parse a JSON object once and return ``read(fields, fits_schema)``; null if it is malformed.
+def parse_object(column: str, schema: str, result: str) -> Column:
+    """Parse a column's JSON object once and evaluate ``result``; null if the object is malformed.
 
-    The text is parsed as the first member of an enclosing object. The member after it is only
-    reached if the text is exactly one JSON value.
+    ``result`` is SQL over ``parsed.fields``, and ``parsed.flaw``, which is null if all fields had
+    their declared types. The text is parsed as the first member of an enclosing object, whose
+    second member is only reached if the text is exactly one JSON value.
     """
-    enclosed = F.concat(F.lit('{"fields":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(enclosed, f"fields struct<{schema}>, closed boolean, flaw string", _OPTIONS)
-
-    def unwrap(outer: Column) -> Column:
-        well_formed = outer["closed"] & outer["fields"].isNotNull()
-        return F.when(well_formed, read(outer["fields"], outer["flaw"].isNull()))
-
-    return F.transform(F.array(parsed), unwrap)[0]
-
-
-def read_fields(text: Column, layout: Mapping[str, str], wanted: Sequence[str]) -> Column:
+    return F.expr(f"""
+        transform(
+          array(from_json(
+            concat('{{"fields":', string({column}), ',"closed":true}}'),
+            'fields struct<{schema}>, closed boolean, flaw string',
+            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                'columnNameOfCorruptRecord', 'flaw'))),
+          parsed -> CASE WHEN parsed.closed AND parsed.fields IS NOT NULL THEN {result} END
+        )[0]
+    """)
+
+
+def read_fields(column: str, layout: Mapping[str, str], wanted: Sequence[str]) -> Column:
     """A struct of the ``wanted`` fields of a flat JSON object; null if the object is malformed.
 
     ``layout`` gives every field that the producer writes, in its order, with its type. Nearly all
-    messages follow it to the letter, and cutting their values out is more than twice as fast as
-    parsing them. All other messages go to the JSON parser; the result is the same either way.
+    messages follow it to the letter, and cutting their values out is about twice as fast as parsing
+    them strictly. All other messages go to the JSON parser; the result is the same either way.
     """
-    members = (f'"{re.escape(name)}":{_PLAIN_VALUE[kind]}' for name, kind in layout.items())
-    follows_layout = text.rlike(r"^\{" + ",".join(members) + r"\}\z")
-    cut_out = F.struct(*(_cut_out(text, name, layout).alias(name) for name in wanted))
-    parsed = _parse_fields(text, {name: layout[name] for name in wanted})
-    return F.when(follows_layout, cut_out).otherwise(parsed)
+    members = ",".join(f'"{name}":{_PLAIN_VALUE[kind]}' for name, kind in layout.items())
+    follows_layout = F.expr(rf"string({column}) RLIKE r'^\{{{members}\}}\z'")
+    cut_out = F.expr(_struct({name: _cut_out(column, name, layout) for name in wanted}))
 
+    # Texts are parsed as variants, because only a variant tells "7" from 7.
+    kinds = {name: "variant" if layout[name] == TEXT else layout[name] for name in wanted}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+    typed = _struct({name: _typed(f"parsed.fields.`{name}`", layout[name]) for name in wanted})
+    return F.when(follows_layout, cut_out).otherwise(parse_object(column, schema, typed))
 
-def _cut_out(text: Column, name: str, layout: Mapping[str, str]) -> Column:
+
+def _cut_out(column: str, name: str, layout: Mapping[str, str]) -> str:
     if layout[name] == TEXT:
         opening, closing = f'"{name}":"', '"'
     else:
         opening, closing = f'"{name}":', "}" if name == list(layout)[-1] else ","
-    value = F.substring_index(F.substring_index(text, opening, -1), closing, 1)
-    return value.try_cast(layout[name])
-
+    rest = f"substring_index(string({column}), '{opening}', -1)"
+    return f"try_cast(substring_index({rest}, '{closing}', 1) AS {layout[name]})"
 
-def _parse_fields(text: Column, kinds: Mapping[str, str]) -> Column:
-    """Texts are parsed as variants, because only a variant tells ``"7"`` from ``7``."""
-    schema = ", ".join(
-        f"`{name}` {'variant' if kind == TEXT else kind}" for name, kind in kinds.items()
-    )
 
-    def typed(value: Column, kind: str) -> Column:
-        if kind != TEXT:
-            return value
-        return F.when(F.schema_of_variant(value) == "STRING", value.try_cast(TEXT))
+def _typed(value: str, kind: str) -> str:
+    if kind != TEXT:
+        return value
+    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN string({value}) END"
 
-    def read(fields: Column, _: Column) -> Column:
-        return F.struct(*(typed(fields[name], kind).alias(name) for name, kind in kinds.items()))
 
-    return parse_object(text, schema, read)
+def _struct(fields: Mapping[str, str]) -> str:
+    return "struct(" + ", ".join(f"{value} AS `{name}`" for name, value in fields.items()) + ")"

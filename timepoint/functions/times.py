@@ -17,41 +17,40 @@ _CLOCK = r"\d\d:[0-5]\d:[0-5]\d"
 _FRACTION = r"(?:\.\d+)?"
 
 
-def clock_seconds(clock: Column) -> Column:
+def clock_seconds(column: str) -> Column:
     """Seconds since the start of the service date for ``HH:MM:SS``; hours may pass 24."""
-    hours, minutes, seconds = (clock.substr(start, 2).try_cast("int") for start in (1, 4, 7))
-    return F.when(clock.rlike(rf"^{_CLOCK}\z"), hours * HOUR_S + minutes * 60 + seconds)
+    hours, minutes, seconds = (f"try_cast(substr({column}, {at}, 2) AS int)" for at in (1, 4, 7))
+    return _if_matches(column, rf"{_CLOCK}\z", f"{hours} * {HOUR_S} + {minutes} * 60 + {seconds}")
 
 
-def clock_text(seconds: Column) -> Column:
+def clock_text(seconds: str) -> Column:
     """The ``HH:MM:SS`` form of a number of seconds; the inverse of :func:`clock_seconds`."""
-    parts = (F.floor(seconds / HOUR_S), F.floor(seconds / 60) % 60, seconds % 60)
-    hours, minutes, rest = (F.lpad(part.cast("string"), 2, "0") for part in parts)
-    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), rest)
+    parts = (f"{seconds} div {HOUR_S}", f"{seconds} div 60 % 60", f"{seconds} % 60")
+    return F.expr(" || ':' || ".join(f"lpad(string({part}), 2, '0')" for part in parts))
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """The real ``yyyy-MM-dd`` date that a text starts with."""
-    return F.when(text.rlike(f"^{_DATE}"), text.substr(1, 10).try_cast("date"))
+    return _if_matches(column, _DATE, f"try_cast(left({column}, 10) AS date)")
 
 
-def parse_feed_time(text: Column) -> Column:
+def parse_feed_time(column: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` read as UTC, any fraction of a second cut off."""
-    in_utc = F.concat(text.substr(1, 19), F.lit("Z"))
-    return F.when(text.rlike(rf"^{_DATE} {_CLOCK}{_FRACTION}\z"), in_utc.try_cast("timestamp"))
+    instant = f"try_cast(left({column}, 19) || 'Z' AS timestamp)"
+    return _if_matches(column, rf"{_DATE} {_CLOCK}{_FRACTION}\z", instant)
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(column: str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` followed by ``Z`` or ``±HH:MM``, any fraction cut off."""
-    zone = F.when(text.endswith("Z"), "Z").otherwise(text.substr(-6, 6))
-    readable = text.rlike(rf"^{_DATE}T{_CLOCK}{_FRACTION}(?:Z|[+-]\d\d:\d\d)\z")
-    return F.when(readable, F.concat(text.substr(1, 19), zone).try_cast("timestamp"))
+    zone = f"if(endswith({column}, 'Z'), 'Z', right({column}, 6))"
+    instant = f"try_cast(left({column}, 19) || {zone} AS timestamp)"
+    return _if_matches(column, rf"{_DATE}T{_CLOCK}{_FRACTION}(?:Z|[+-]\d\d:\d\d)\z", instant)
 
 
-def format_instant(time: Column | str) -> Column:
+def format_instant(column: str) -> Column:
     """A whole-second instant as delay messages spell it: ``2024-02-29T07:15:00.000Z``."""
-    date, clock = utc_date(time).cast("string"), clock_text(second_of_day(time))
-    return F.concat(date, F.lit("T"), clock, F.lit(".000Z"))
+    clock = clock_text(f"pmod(unix_seconds({column}), {DAY_S})")
+    return F.concat(utc_date(column).cast("string"), F.lit("T"), clock, F.lit(".000Z"))
 
 
 def on_service_date(service_date: dt.date, seconds: Column) -> Column:
@@ -83,3 +82,7 @@ def utc_date(time: Column | str) -> Column:
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of an instant, 0 to 23."""
     return period_no(second_of_day(time), HOUR_S).cast("int")
+
+
+def _if_matches(column: str, pattern: str, value: str) -> Column:
+    return F.expr(f"CASE WHEN {column} RLIKE r'^{pattern}' THEN {value} END")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.operators.joins import Lookup
 from timepoint.storage.workspace import write_and_count, write_and_measure, write_step
 
 _PAGERANK_STEPS_PER_CHECK = 8
@@ -47,30 +48,24 @@ def pagerank(
     times the solution; that proven bound decides when to stop.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    links = edges.join(totals, "source").select(F.col("source").alias("node"), "target", share)
-    links = write_step(links)
-    restarts = write_step(nodes.withColumn("score", F.lit(1.0)))
-
-    def inflows(scores: DataFrame) -> DataFrame:
-        passed_on = (F.col("share") * F.col("score")).alias("score")
-        arrivals = links.join(scores, "node").select(F.col("target").alias("node"), passed_on)
-        return arrivals.unionByName(restarts)
-
-    scores = restarts.withColumn("score", F.lit(1 / (1 - damping)))
+    flows = edges.join(totals, "source").selectExpr(
+        "source AS node", "target", f"{damping}d * weight / total AS share", "0 AS restart"
+    )
+    # A link from each node to itself brings in the constant 1, and the node's earlier score.
+    restarts = nodes.selectExpr("node", "node AS target", "0d AS share", "1 AS restart")
+    links = Lookup(flows.union(restarts), ["node"])
+    score, earlier = F.expr("sum(share * score + restart)"), F.expr("sum(restart * score)")
+    target, outcome = F.col("target").alias("node"), (score.alias("score"), earlier.alias("earlier"))
+    change = F.col("score") - F.col("earlier")
+
+    scores = links.rows.where("restart = 1").select("node", F.lit(1 / (1 - damping)).alias("score"))
     while True:
-        for _ in range(_PAGERANK_STEPS_PER_CHECK - 1):
-            scores = inflows(scores).groupBy("node").agg(F.sum("score").alias("score"))
-        compared = (
-            inflows(scores)
-            .unionByName(scores.withColumnRenamed("score", "earlier"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("score").alias("score"), (F.sum("score") - F.sum("earlier")).alias("change"))
-        )
+        for _ in range(_PAGERANK_STEPS_PER_CHECK):
+            scores = links.join(scores).groupBy(target).agg(*outcome)
         scores, step = write_and_measure(
-            compared,
-            low=F.least(F.min("change"), F.lit(0.0)),
-            high=F.greatest(F.max("change"), F.lit(0.0)),
+            scores,
+            low=F.least(F.min(change), F.lit(0.0)),
+            high=F.greatest(F.max(change), F.lit(0.0)),
             mean=F.coalesce(F.avg("score"), F.lit(1.0)),
         )
         if 1 - step["low"] <= (1 + tolerance) * (1 - step["high"]):

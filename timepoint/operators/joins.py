@@ -18,40 +18,35 @@ class Lookup:
 
     Up to the broadcast limit it is broadcast, and the large side is not shuffled at all. Beyond
     the limit both sides are shuffled on the keys and a salt, which splits a hot key over several
-    tasks. Neither way relies on adaptive execution, which stateful streams don't have.
+    tasks.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        size = F.sum(_bytes_in(F.struct(*rows.columns), rows.schema))
+        row_bytes = " + ".join(_bytes_in(f"`{field.name}`", field.dataType) for field in rows.schema)
         self.keys = list(keys)
-        self.rows, measured = checkpoint_and_measure(rows, size=size)
+        self.rows, measured = checkpoint_and_measure(rows, size=F.expr(f"sum({row_bytes})"))
         self.is_broadcast = (measured["size"] or 0) <= _broadcast_limit(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join ``facts``, as the left side, on equal keys and an optional further condition."""
         if self.is_broadcast:
             return _join(facts, F.broadcast(self.rows), self.keys, how, where)
-        salts = salt_count(facts.sparkSession)
+        salts = _salt_count(facts)
         # The salt comes from the row itself, so a retried task sends it to the same place.
         salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
         copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return _join(salted, copies.hint("merge"), [*self.keys, "salt"], how, where).drop("salt")
 
 
-def salt_count(spark: SparkSession) -> int:
-    """Into how many parts to split a key: more parts mean as many copies of the other side."""
-    return math.isqrt(spark.sparkContext.defaultParallelism) + 1
-
-
 def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full outer join on shared columns, as an inner join plus the rows without a partner.
 
     Adaptive execution can split a hot key, the null key included, in each of these three joins.
     It cannot do so in a full outer join.
     """
-    keys, left, right = list(keys), checkpoint(left), checkpoint(right)
-    left_only = left.join(right.select(keys), keys, "left_anti")
-    right_only = right.join(left.select(keys), keys, "left_anti")
+    keys, left, right = list(keys), checkpoint(left).hint("merge"), checkpoint(right).hint("merge")
+    left_only = left.join(right.select(keys).distinct(), keys, "left_anti")
+    right_only = right.join(left.select(keys).distinct(), keys, "left_anti")
     return (
         left.join(right, keys)
         .unionByName(left_only, allowMissingColumns=True)
@@ -69,6 +64,18 @@ def _join(
     return facts.join(side.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def _salt_count(facts: DataFrame) -> int:
+    """Into how many parts to split each key, at the price of as many copies of the lookup.
+
+    Adaptive execution splits just the hot keys, as finely as they need, provided that no later step
+    counts on the join's partitioning; two salts see to that. Stateful streams go without it.
+    """
+    spark = facts.sparkSession
+    if not facts.isStreaming and spark.conf.get("spark.sql.adaptive.enabled") == "true":
+        return 2
+    return math.isqrt(spark.sparkContext.defaultParallelism) + 1
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """A session that turns Spark's own broadcasts off gets none from here either."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -76,13 +83,14 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _bytes_in(value: Column, kind: DataType) -> Column:
-    """The size of a value in Spark's row format, or slightly more."""
+def _bytes_in(value: str, kind: DataType) -> str:
+    """SQL for the size of a value in Spark's row format, or slightly more."""
     if isinstance(kind, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+        return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
-        return sum((_bytes_in(value[field.name], field.dataType) for field in kind), F.lit(16))
+        fields = (_bytes_in(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join(["16", *fields])
     if isinstance(kind, ArrayType):
-        total = F.aggregate(value, F.lit(24), lambda n, item: n + _bytes_in(item, kind.elementType))
-        return F.coalesce(total, F.lit(8))
-    return F.lit(8)
+        item = _bytes_in("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 24, (total, item) -> total + {item}), 8)"
+    return "8"

@@ -1,9 +1,11 @@
 """Matching pings with the stops of their own slot. Works on batches and streams of pings."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.arrays import neighbours
+from timepoint.functions.arrays import offset_to_nearest
 from timepoint.functions.codes import transport_of
 from timepoint.functions.geo import STOP, VEHICLE, degrees_apart
 from timepoint.functions.times import clock_seconds, second_of_day
@@ -32,16 +34,15 @@ def match_stops(
     """
     side, reach = _CELL_SIDE * tolerance_deg, 1.01 * tolerance_deg
 
-    def cell(lat: Column, lon: Column) -> Column:
-        return F.xxhash64(F.floor(lat / side), F.floor(lon / side))
+    def cell(lat: str, lon: str) -> str:
+        return f"xxhash64(floor(({lat}) / {side}d), floor(({lon}) / {side}d))"
 
-    corners = [
-        cell(F.col(STOP.lat) + north, F.col(STOP.lon) + east)
-        for north in (-reach, reach)
-        for east in (-reach, reach)
-    ]
-    listed = posts.withColumn("cell", F.explode(F.array_distinct(F.array(*corners))))
-    located = pings.withColumn("cell", cell(F.col(VEHICLE.lat), F.col(VEHICLE.lon)))
+    corners = ", ".join(
+        cell(f"{STOP.lat} {north} {reach}d", f"{STOP.lon} {east} {reach}d")
+        for north, east in product("-+", repeat=2)
+    )
+    listed = posts.selectExpr("*", f"explode(array_distinct(array({corners}))) AS cell")
+    located = pings.selectExpr("*", f"{cell(*VEHICLE)} AS cell")
     close_enough = degrees_apart(VEHICLE, STOP) < tolerance_deg
     return Lookup(listed, ["vehicle_id", "cell"]).join(located, how, close_enough).drop("cell")
 
@@ -58,7 +59,7 @@ def timed_posts(timetable: DataFrame) -> DataFrame:
     so it is bounded by the seconds that a clock can show and not by the size of the timetable.
     """
     return (
-        timetable.withColumn("clock", clock_seconds(F.col("stop_time")))
+        timetable.withColumn("clock", clock_seconds("stop_time"))
         .groupBy(*CALL, *STOP)
         .agg(F.sort_array(F.collect_set("clock")).alias("clocks"))
         .where(F.size("clocks") > 0)
@@ -72,12 +73,11 @@ def deviations(
 
     Clocks count from the start of the ping's own date, and early counts the same as late.
     """
-    now = second_of_day("ping_ts")
-    gaps = F.transform(neighbours(F.col("clocks"), now), lambda clock: F.abs(clock - now))
     return (
         match_stops(pings, timed_posts(timetable), tolerance_deg)
-        .where(F.col("topic") == transport_of(F.col("line")))
-        .select(*CALL, "ping_ts", F.array_min(gaps).alias("delay"))
+        .where(F.col("topic") == transport_of("line"))
+        .withColumn("clock", second_of_day("ping_ts"))
+        .select(*CALL, "ping_ts", F.abs(offset_to_nearest("clocks", "clock")).alias("delay"))
     )
 
 

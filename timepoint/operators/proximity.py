@@ -18,11 +18,15 @@ from timepoint.operators.joins import Lookup
 from timepoint.storage.workspace import checkpoint, write_and_count, write_step
 
 _AXES = ("x", "y", "z")
+_OTHER = Position("other_lat", "other_lon")
 
 # Added to every cut-off, far above floating-point error and far below any distance of interest.
 _SLACK_M = 1e-6
 
-# A cell with more places than this is searched through sub-cells instead of place by place.
+# Grid coordinates take 21 bits each, which span the globe in steps of this size.
+_SMALLEST_SIDE_M = 7
+
+# A cell with more places than this is searched part by part instead of place by place.
 CROWDED_CELL = 256
 _CUTS_PER_AXIS = 4
 
@@ -40,11 +44,14 @@ def nearest_within(
 
     Both are null if there is none; ties go to the smaller name.
     """
-    side_m = 2.01 * radius_m
-    distinct = places.groupBy(*place_at).agg(F.min(name).alias(name))
-    point = in_space(place_at)
-    listed = distinct.withColumn("cell", _each_cube_near(point, point, radius_m, side_m))
-    located = probes.select(*ids, *probe_at, _cube(in_space(probe_at), side_m).alias("cell"))
+    side_m = _side_for(radius_m)
+    listed = (
+        places.groupBy(*place_at)
+        .agg(F.min(name).alias(name))
+        .withColumns(in_space(place_at))
+        .select(name, *place_at, _each_cube_near(radius_m, side_m))
+    )
+    located = probes.withColumns(in_space(probe_at)).select(*ids, *probe_at, _cube(side_m))
     nearest = nearest_in_cell(located, ids, probe_at, listed, place_at, [name], radius_m)
     return nearest.select(*ids, name, "distance_m")
 
@@ -56,7 +63,7 @@ def nearest_in_cell(
     places: DataFrame,
     place_at: Position,
     details: Sequence[str] = (),
-    radius_m: float = math.inf,
+    radius_m: float | None = None,
     crowded: int = CROWDED_CELL,
 ) -> DataFrame:
     """For each value of ``ids``, the nearest of the places that share a ``cell`` with its probes.
@@ -70,30 +77,41 @@ def nearest_in_cell(
         probes, places = _subdivide(probes, ids, probe_at, lookup.rows, place_at, crowded)
         lookup = Lookup(places, ["cell", "part"])
     distance = metres_apart(probe_at, place_at)
-    found = F.when(distance.isNotNull(), F.struct(distance.alias("distance_m"), *details))
+    found = F.when(F.col("distance_m").isNotNull(), F.struct("distance_m", *details))
     return (
-        lookup.join(probes, "left", distance <= radius_m)
+        lookup.join(probes, "left", None if radius_m is None else distance <= radius_m)
+        .select(*ids, *details, distance.alias("distance_m"))
         .groupBy(*ids)
         .agg(F.min(found).alias("found"))
         .select(*ids, "found.*")
     )
 
 
+def out_of_reach(
+    probes: DataFrame, places: DataFrame, at: Position, radius_m: float, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The probes that have no place with equal ``keys`` within the radius."""
+    side_m = _side_for(radius_m)
+    listed = places.withColumns(in_space(at)).select(
+        *keys, *_as_other(at), _each_cube_near(radius_m, side_m)
+    )
+    located = probes.withColumns(in_space(at)).select(*probes.columns, _cube(side_m))
+    in_reach = metres_apart(at, _OTHER) <= radius_m
+    return Lookup(listed, [*keys, "cell"]).join(located, "left_anti", in_reach).drop("cell")
+
+
 def pairs_within(
     places: DataFrame, name: str, at: Position, radius_m: float, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Every two places with equal ``keys`` at most ``radius_m`` apart, as ``first`` < ``second``."""
-    side_m, point, other = 2.01 * radius_m, in_space(at), Position("other_lat", "other_lon")
-    firsts = places.select(*keys, F.col(name).alias("first"), *at, _cube(point, side_m).alias("cell"))
-    seconds = places.select(
-        *keys,
-        F.col(name).alias("second"),
-        *at,
-        _each_cube_near(point, point, radius_m, side_m).alias("cell"),
-    ).withColumnsRenamed(dict(zip(at, other)))
+    """Every two places with equal ``keys`` within the radius, as ``first`` < ``second``."""
+    side_m, placed = _side_for(radius_m), places.withColumns(in_space(at))
+    firsts = placed.select(*keys, F.col(name).alias("first"), *at, _cube(side_m))
+    seconds = placed.select(
+        *keys, F.col(name).alias("second"), *_as_other(at), _each_cube_near(radius_m, side_m)
+    )
     # A dense area yields far more pairs than it has places, so deal its places out to all cores.
     dealt = firsts.repartition(places.sparkSession.sparkContext.defaultParallelism, "first")
-    distance = metres_apart(at, other)
+    distance = metres_apart(at, _OTHER)
     return (
         Lookup(seconds, [*keys, "cell"])
         .join(dealt, where=(F.col("first") < F.col("second")) & (distance <= radius_m))
@@ -109,18 +127,19 @@ def huddles(places: DataFrame, at: Position, radius_m: float) -> tuple[DataFrame
     pairs are never listed.
     """
     node_side_m = radius_m / math.sqrt(3) - _SLACK_M
-    side_m = 2.01 * radius_m + node_side_m
-    point, other = [F.col(axis) for axis in _AXES], Position("other_lat", "other_lon")
-    placed = checkpoint(_with_point(places, at).withColumn("node", _cube(point, node_side_m)))
+    if node_side_m < _SMALLEST_SIDE_M:
+        raise ValueError(f"a radius of {radius_m} metres is too small for the grid")
+    side_m = _side_for(radius_m) + node_side_m
+    placed = checkpoint(places.withColumns(in_space(at)).withColumn("node", _cube(node_side_m)))
 
     boxes = placed.groupBy(F.col("node").alias("b")).agg(*_box())
-    listed = boxes.withColumn("cell", _each_cube_near(_lows(), _highs(), radius_m, side_m))
-    probes = placed.select(F.col("node").alias("a"), *at, *_AXES, _cube(point, side_m).alias("cell"))
+    listed = boxes.select("*", _each_cube_near(radius_m, side_m, ("low_", "high_")))
+    probes = placed.select(F.col("node").alias("a"), *at, *_AXES, _cube(side_m))
     in_reach = (F.col("a") < F.col("b")) & (_metres_to_box() <= radius_m + _SLACK_M)
     hopeful = Lookup(listed, ["cell"]).join(probes, where=in_reach).select("a", "b", *at)
 
-    members = placed.select(F.col("node").alias("b"), *at).withColumnsRenamed(dict(zip(at, other)))
-    linked = Lookup(members, ["b"]).join(hopeful, "left_semi", metres_apart(at, other) <= radius_m)
+    members = Lookup(placed.select(F.col("node").alias("b"), *_as_other(at)), ["b"])
+    linked = members.join(hopeful, "left_semi", metres_apart(at, _OTHER) <= radius_m)
     return placed.drop(*_AXES), linked.select("a", "b").distinct()
 
 
@@ -137,28 +156,27 @@ def _subdivide(
     A probe drops a part once it knows of a place that is nearer than the part's bounding box.
     """
     key = ["cell", "part"]
-    probes = checkpoint(_with_point(probes, probe_at).withColumn("part", F.lit("")))
-    places = _with_point(places, place_at).withColumn("part", F.lit(""))
-    extent = F.greatest(*(high - low for low, high in zip(_lows(), _highs())))
+    probes = checkpoint(probes.withColumns(in_space(probe_at) | {"part": F.lit("")}))
+    places = places.withColumns(in_space(place_at) | {"part": F.lit("")})
+    extent = "greatest(high_x - low_x, high_y - low_y, high_z - low_z)"
     cuts = (
-        F.least(F.floor((F.col(axis) - low) / extent * _CUTS_PER_AXIS), F.lit(_CUTS_PER_AXIS - 1))
-        for axis, low in zip(_AXES, _lows())
+        F.expr(f"least(floor(({a} - low_{a}) / {extent} * {_CUTS_PER_AXIS}), {_CUTS_PER_AXIS - 1})")
+        for a in _AXES
     )
     finer_part = F.concat_ws("", "part", *cuts)
-    to_sample = F.sqrt(sum((F.col(axis) - F.col("sample")[axis]) ** 2 for axis in _AXES))
+    to_sample = F.expr("hypot(hypot(x - sample.x, y - sample.y), z - sample.z)")
     final_probes, final_places = [], []
     while True:
         sizes = places.groupBy(*key).agg(F.count("*").alias("places"), *_box())
-        too_full = sizes.where((F.col("places") > crowded) & (extent > 0)).drop("places")
-        to_cut, parts_to_cut = write_and_count(too_full)
+        to_cut, parts_to_cut = write_and_count(sizes.where(f"places > {crowded} AND {extent} > 0"))
+        if not parts_to_cut:
+            break
         cutting = Lookup(to_cut, key)
         final_probes.append(cutting.join(probes, "left_anti"))
         final_places.append(cutting.join(places, "left_anti"))
-        if not parts_to_cut:
-            break
         cut = write_step(cutting.join(places).select(*places.columns, finer_part.alias("finer")))
         parts = cut.groupBy(*key, "finer").agg(*_box(), F.min(F.struct(*_AXES)).alias("sample"))
-        useful = (
+        probes = write_step(
             Lookup(parts, key)
             .join(probes)
             .withColumn("known_m", F.min(to_sample).over(Window.partitionBy(*ids, *probe_at)))
@@ -166,38 +184,37 @@ def _subdivide(
             .withColumn("part", F.col("finer"))
             .select(probes.columns)
         )
-        probes = write_step(useful)
         places = cut.withColumn("part", F.col("finer")).drop("finer")
-    probes, places = (reduce(DataFrame.unionByName, side) for side in (final_probes, final_places))
-    return probes.drop(*_AXES), places.drop(*_AXES)
+    return (
+        reduce(DataFrame.unionByName, final_probes, probes).drop(*_AXES),
+        reduce(DataFrame.unionByName, final_places, places).drop(*_AXES),
+    )
+
+
+def _side_for(radius_m: float) -> float:
+    """A cube side at which a ball of the radius meets at most two cubes along each axis."""
+    return max(2.01 * radius_m, _SMALLEST_SIDE_M)
 
 
-def _with_point(rows: DataFrame, at: Position) -> DataFrame:
-    return rows.withColumns(dict(zip(_AXES, in_space(at))))
+def _as_other(at: Position) -> list[Column]:
+    return [F.col(name).alias(other) for name, other in zip(at, _OTHER)]
 
 
-def _cube(point: Sequence[Column], side_m: float) -> Column:
-    return _cube_id([F.floor(coordinate / side_m) for coordinate in point], side_m)
+def _cube_number(point: Sequence[str], side_m: float) -> str:
+    x, y, z = (f"floor(({coordinate}) / {side_m}d)" for coordinate in point)
+    return f"shiftleft({x}, 42) + shiftleft({y}, 21) + {z}"
 
 
-def _cube_id(steps: Sequence[Column], side_m: float) -> Column:
-    """Three grid coordinates as one number. 21 bits each span the globe in steps of 7 metres."""
-    if side_m < 7:
-        raise ValueError("the radius is too small for the grid")
-    x, y, z = steps
-    return (x * 2**21 + y) * 2**21 + z
+def _cube(side_m: float) -> Column:
+    return F.expr(_cube_number(_AXES, side_m)).alias("cell")
 
 
-def _each_cube_near(
-    lows: Sequence[Column], highs: Sequence[Column], radius_m: float, side_m: float
-) -> Column:
-    """The cubes, eight at most, that a box meets once widened by the radius to less than a side."""
-    reach = radius_m + _SLACK_M
-    ends = [
-        (F.floor((low - reach) / side_m), F.floor((high + reach) / side_m))
-        for low, high in zip(lows, highs)
-    ]
-    return F.explode(F.array_distinct(F.array(*(_cube_id(at, side_m) for at in product(*ends)))))
+def _each_cube_near(radius_m: float, side_m: float, prefixes: Sequence[str] = ("", "")) -> Column:
+    """The cubes that a point or box meets when widened by the radius to less than a cube's side."""
+    (low, high), reach = prefixes, radius_m + _SLACK_M
+    ends = [(f"{low}{axis} - {reach}d", f"{high}{axis} + {reach}d") for axis in _AXES]
+    corners = ", ".join(_cube_number(corner, side_m) for corner in product(*ends))
+    return F.expr(f"explode(array_distinct(array({corners})))").alias("cell")
 
 
 def _box() -> list[Column]:
@@ -205,17 +222,6 @@ def _box() -> list[Column]:
     return lows + [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
 
 
-def _lows() -> list[Column]:
-    return [F.col(f"low_{axis}") for axis in _AXES]
-
-
-def _highs() -> list[Column]:
-    return [F.col(f"high_{axis}") for axis in _AXES]
-
-
 def _metres_to_box() -> Column:
-    outside = (
-        F.greatest(low - F.col(axis), F.col(axis) - high, F.lit(0.0))
-        for axis, low, high in zip(_AXES, _lows(), _highs())
-    )
-    return F.sqrt(sum(metres**2 for metres in outside))
+    x, y, z = (f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)" for axis in _AXES)
+    return F.expr(f"hypot(hypot({x}, {y}), {z})")

@@ -65,21 +65,24 @@ def as_of(
     time: str,
     back_s: int = 0,
     ahead_s: int = 0,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """For each distinct key and time of ``probes``, the key's closest events on either side.
 
     ``before`` is the latest event at most ``back_s`` earlier and ``after`` the earliest at most
     ``ahead_s`` later; an event at the very time is both. Each is a struct of the event's time and
     further columns, or null. Of several events at one time the smallest counts. Probes and events
-    are sorted into one timeline, so no pairs are formed.
+    are sorted into one timeline, so no pairs are formed. ``carry`` names probe columns to keep,
+    which must have one value per key and time.
     """
     at, period_s = seconds_of(time), _period_for(back_s + ahead_s)
     details = [name for name in events.columns if name not in (*keys, time)]
+    asked = probes.select(*keys, time, *carry, F.lit(True).alias("asked"))
     timeline = (
         events.select(*keys, time, F.struct(time, *details).alias("event"))
-        .unionByName(probes.select(*keys, time, F.lit(True).alias("asked")), True)
+        .unionByName(asked, allowMissingColumns=True)
         .groupBy(*keys, time)
-        .agg(F.min("event").alias("event"), F.max("asked").alias("asked"))
+        .agg(*(F.min(name).alias(name) for name in ("event", "asked", *carry)))
         .withColumn("period", _each_period(at - ahead_s, at + back_s, period_s))
     )
 
@@ -92,7 +95,7 @@ def as_of(
     return (
         timeline.withColumns(sides)
         .where(F.col("asked") & (F.col("period") == period_no(at, period_s)))
-        .select(*keys, time, "before", "after")
+        .select(*keys, time, *carry, "before", "after")
     )
 
 

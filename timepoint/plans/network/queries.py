@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.functions.times import HOUR_S
-from timepoint.plans.network import journeys, service, stops
+from timepoint.plans.network import journeys, service, stops, trips
 from timepoint.sources.tables import read_table
 
 
@@ -19,6 +19,11 @@ def route_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.planned_links(read_table(spark, data_dir, "timetable"))
 
 
+def scheduled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each slot's day into trips, with their first and last stop and time."""
+    return trips.trips(trips.trip_calls(read_table(spark, data_dir, "timetable")))
+
+
 def stop_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score stop groups by how much of the scheduled service flows through them."""
     return service.centrality(read_table(spark, data_dir, "timetable"))

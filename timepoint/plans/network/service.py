@@ -14,7 +14,7 @@ from timepoint.plans.network.stops import LONGEST_HOP_S, stop_to_stop
 
 def with_valid_clock(timetable: DataFrame) -> DataFrame:
     """The rows with a valid clock, as ``clock`` in seconds since the start of the service date."""
-    clocked = with_columns_once(timetable, clock=clock_seconds(F.col("stop_time")).cast("bigint"))
+    clocked = with_columns_once(timetable, clock=clock_seconds("stop_time").cast("bigint"))
     return clocked.where(F.col("clock").isNotNull())
 
 
@@ -30,8 +30,8 @@ def planned_headways(timetable: DataFrame) -> DataFrame:
         .groupBy("line", "stop_id")
         .agg(
             F.count("*").alias("departures"),
-            clock_text(F.min("clock")).alias("first_time"),
-            clock_text(F.max("clock")).alias("last_time"),
+            clock_text("min(clock)").alias("first_time"),
+            clock_text("max(clock)").alias("last_time"),
             F.min("gap_s").alias("min_gap_s"),
             median_of_few_values("gap_s").alias("median_gap_s"),
             F.max("gap_s").alias("max_gap_s"),

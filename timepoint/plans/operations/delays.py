@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.functions.arrays import neighbours
+from timepoint.functions.arrays import offset_to_nearest
 from timepoint.functions.times import DAY_S, second_of_day, seconds_of, utc_date
 from timepoint.operators.matching import CALL, deviations, least_delay, match_stops, timed_posts
 from timepoint.sources.pings import complete_pings
@@ -27,22 +27,19 @@ def signed_delays(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     when early. Ties go to the earlier departure, then to the earlier service date.
     """
 
-    def offers(day_offset: int) -> Column:
-        now = second_of_day("ping_ts") - day_offset * DAY_S
-        return F.transform(
-            neighbours(F.col("clocks"), now),
-            lambda clock: F.struct(
-                F.abs(clock - now).alias("apart_s"),
-                (clock - now).alias("ahead_s"),
-                F.lit(day_offset).alias("day_offset"),
-            ),
+    def offer(day_offset: int) -> Column:
+        ahead = offset_to_nearest("clocks", f"clock - {day_offset} * {DAY_S}")
+        return F.struct(
+            F.abs(ahead).alias("apart_s"),
+            ahead.alias("ahead_s"),
+            F.lit(day_offset).alias("day_offset"),
         )
 
-    nearest = F.array_min(F.concat(offers(0), offers(-1)))
     ahead_s = F.col("nearest.ahead_s")
     return (
         match_stops(complete_pings(pings), timed_posts(timetable))
-        .select(*CALL, "ping_ts", nearest.alias("nearest"))
+        .withColumn("clock", second_of_day("ping_ts"))
+        .select(*CALL, "ping_ts", F.least(offer(0), offer(-1)).alias("nearest"))
         .groupBy(*CALL, "ping_ts")
         .agg(F.min("nearest").alias("nearest"))
         .select(

@@ -1,5 +1,7 @@
 """The physical vehicles: how far they drive, which slots they work, and where they stand."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +17,26 @@ from timepoint.storage.workspace import checkpoint, write_step
 # No bus or tram is faster than this; a faster step is a jump of the position receiver.
 TOP_SPEED_MPS = 35
 
-_PREVIOUS = Position("previous_lat", "previous_lon")
+PREVIOUS = Position("previous_lat", "previous_lon")
 
 # Half of a cell's eight neighbours, so that each pair of touching cells is found once.
 _NEIGHBOURS_AHEAD = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def steps(pings: DataFrame, max_gap_s: int) -> DataFrame:
-    """Each position of a vehicle beside its previous one, if that is at most ``max_gap_s`` older.
-
-    Of several positions in one second, the smallest latitude and then longitude counts.
-    """
-    track = (
+def track(pings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One sound position per key and second: the smallest latitude, then longitude."""
+    return (
         sound_pings(pings)
-        .groupBy("fleet_no", "ping_ts")
+        .groupBy(*keys, "ping_ts")
         .agg(F.min(F.struct(*VEHICLE)).alias("position"))
-        .select("fleet_no", "ping_ts", "position.*")
+        .select(*keys, "ping_ts", "position.*")
     )
-    paired = with_previous(track, ["fleet_no"], ["ping_ts"], max_gap_s, carry=VEHICLE)
+
+
+def steps(pings: DataFrame, max_gap_s: int) -> DataFrame:
+    """Each position of a vehicle beside its previous one, if at most ``max_gap_s`` lie between."""
+    vehicle = ["fleet_no"]
+    paired = with_previous(track(pings, vehicle), vehicle, ["ping_ts"], max_gap_s, carry=VEHICLE)
     return paired.where(F.col("gap_s").isNotNull())
 
 
@@ -41,7 +45,7 @@ def daily_distance(pings: DataFrame, max_gap_s: int = 300) -> DataFrame:
     driven = F.col("step_m") / F.col("gap_s") <= TOP_SPEED_MPS
     return (
         steps(pings, max_gap_s)
-        .withColumn("step_m", metres_apart(_PREVIOUS, VEHICLE))
+        .withColumn("step_m", metres_apart(PREVIOUS, VEHICLE))
         .groupBy("fleet_no", utc_date("ping_ts").alias("ping_date"))
         .agg(
             F.count_if(~driven).alias("jumps"),
@@ -89,7 +93,7 @@ def standstill_hotspots(
         y, x = (F.floor(F.col(degrees) * cells_per_degree) for degrees in at)
         return rows.select(F.struct(y.alias("y"), x.alias("x")).alias("node"))
 
-    standing = steps(pings, max_gap_s).where(degrees_apart(_PREVIOUS, VEHICLE) < still_deg)
+    standing = steps(pings, max_gap_s).where(degrees_apart(PREVIOUS, VEHICLE) < still_deg)
     dense = write_step(
         cells(standing, VEHICLE)
         .groupBy("node")

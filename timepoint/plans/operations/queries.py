@@ -3,9 +3,10 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timepoint.plans import DEFAULT_SERVICE_DATE
-from timepoint.plans.operations import delays, departures, fleet, stop_events
+from timepoint.plans.operations import delays, departures, fleet, shapes, stop_events, trip_matching
 from timepoint.sources.pings import read_pings
 from timepoint.sources.tables import read_table
 from timepoint.storage.workspace import new_folder
@@ -70,5 +71,18 @@ def standstill_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.standstill_hotspots(*_pings_and_timetable(spark, data_dir))
 
 
+def trip_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each stop visit to a scheduled trip, keeping a vehicle's visits in order."""
+    return trip_matching.align_visits(*_pings_and_timetable(spark, data_dir))
+
+
+def route_shape_inference(spark: SparkSession, data_dir: str, corridor_m: float = 80.0) -> DataFrame:
+    """Learn each direction's path and flag detours; ``row_kind`` tells the two kinds of row apart."""
+    paths, detours = shapes.infer_shapes(*_pings_and_timetable(spark, data_dir), corridor_m)
+    return paths.select(F.lit("path_point").alias("row_kind"), "*").unionByName(
+        detours.withColumn("row_kind", F.lit("detour")), allowMissingColumns=True
+    )
+
+
 def _pings_and_timetable(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_pings(spark, data_dir), read_table(spark, data_dir, "timetable")

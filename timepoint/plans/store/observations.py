@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.matching import CALL, least_delay
 from timepoint.sources import schemas
-from timepoint.sources.delays import with_observed_at
+from timepoint.sources.delays import decode_delays, with_observed_at
 from timepoint.storage.tables import AppendTable, KeyedTable
 from timepoint.storage.workspace import checkpoint
 
@@ -45,3 +45,7 @@ class ObservationStore:
 
         untouched = stored.join(changes, list(OBSERVATION), "left_anti")
         return changes.unionByName(untouched.withColumn("outcome", F.lit("unchanged")))
+
+    def merge_messages(self, messages: DataFrame, delivery: str) -> DataFrame:
+        """:meth:`merge` the messages of the two delay topics; unreadable ones are rejected."""
+        return self.merge(decode_delays(messages).where(F.col("store_name").isNotNull()), delivery)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.plans.store.observations import ObservationStore
-from timepoint.sources.delays import decode_delays, encode_delays, read_delay_docs
+from timepoint.plans.store.replay import REPLAYED, replay_documents
+from timepoint.sources.delays import read_delay_docs
 from timepoint.sources.tables import read_parquet, read_table, spread
 from timepoint.storage.workspace import new_folder
 
@@ -13,16 +14,13 @@ def delay_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delay messages into the documents, keeping each observation's least delay."""
     store = ObservationStore(spark, new_folder(spark, "observations"))
     store.merge(read_delay_docs(spark, data_dir), "documents")
-    records = decode_delays(spread(read_table(spark, data_dir, "delay_messages"), "msg_offset"))
-    return store.merge(records.where(F.col("store_name").isNotNull()), "messages")
+    messages = spread(read_table(spark, data_dir, "delay_messages"), "msg_offset")
+    return store.merge_messages(messages, "messages")
 
 
 def delay_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored delays as key/value messages, a folder per topic, and show them as text."""
     folder = new_folder(spark, "delay-replay")
-    messages = encode_delays(read_delay_docs(spark, data_dir), F.col("store_name"))
-    messages = messages.select("doc_id", "topic", "msg_key", "msg_value")
-    messages.write.partitionBy("topic").parquet(folder)
-    schema = "doc_id string, topic string, msg_key binary, msg_value binary"
+    replay_documents(read_delay_docs(spark, data_dir), folder)
     as_text = {name: F.col(name).cast("string") for name in ("msg_key", "msg_value")}
-    return read_parquet(spark, folder, schema).withColumns(as_text)
+    return read_parquet(spark, folder, REPLAYED).withColumns(as_text)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.codes import composite_id, decimal_number, line_number
 from timepoint.functions.times import clock_seconds, on_service_date, seconds_of
+from timepoint.operators.joins import Lookup
 from timepoint.sources import schemas
 from timepoint.sources.payloads import LINE_AT_POST, POST, Landing
 
@@ -21,8 +22,8 @@ def build_timetable(landing: Landing, keep_repeats: bool = True) -> DataFrame:
     """
     sides = [side.dropna() for side in _typed_records(landing)]
     stops, lines, departures = sides if keep_repeats else [side.distinct() for side in sides]
-    served = stops.join(lines, list(POST))
-    return departures.join(served, list(LINE_AT_POST)).select(TIMETABLE_COLUMNS)
+    served = Lookup(stops.join(lines, list(POST)), LINE_AT_POST)
+    return served.join(departures).select(TIMETABLE_COLUMNS)
 
 
 def audit_import(landing: Landing) -> DataFrame:
@@ -72,7 +73,7 @@ def anchor(timetable: DataFrame, service_date: dt.date | None = None) -> DataFra
     malformed clock stay, with nulls.
     """
     service_date = service_date or dt.datetime.now(dt.UTC).date()
-    scheduled_at = on_service_date(service_date, clock_seconds(F.col("stop_time")))
+    scheduled_at = on_service_date(service_date, clock_seconds("stop_time"))
     return timetable.withColumn("scheduled_at", scheduled_at).withColumn(
         "scheduled_epoch", seconds_of("scheduled_at")
     )
@@ -80,7 +81,7 @@ def anchor(timetable: DataFrame, service_date: dt.date | None = None) -> DataFra
 
 def has_bad_clock() -> Column:
     """Whether a row's ``stop_time`` is no valid clock."""
-    return clock_seconds(F.col("stop_time")).isNull()
+    return clock_seconds("stop_time").isNull()
 
 
 def _typed_records(landing: Landing) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -89,10 +90,10 @@ def _typed_records(landing: Landing) -> tuple[DataFrame, DataFrame, DataFrame]:
         *POST,
         composite_id(*POST).alias("stop_id"),
         F.col("nazwa_zespolu").alias("stop_name"),
-        decimal_number(F.col("szer_geo")).alias("stop_lat"),
-        decimal_number(F.col("dlug_geo")).alias("stop_lon"),
+        decimal_number("szer_geo").alias("stop_lat"),
+        decimal_number("dlug_geo").alias("stop_lon"),
     )
-    lines = landing.line_records().select(*LINE_AT_POST, line_number(F.col("linia")).alias("line"))
+    lines = landing.line_records().select(*LINE_AT_POST, line_number("linia").alias("line"))
     departures = landing.departure_records().select(
         *LINE_AT_POST,
         composite_id("linia", "brygada").alias("vehicle_id"),

@@ -20,10 +20,13 @@ from timepoint.storage.workspace import observe
 
 def store_timetable(timetable: DataFrame, path: str, overwrite: bool = False) -> None:
     """Store a timetable as the edition in force; refuse a path in use unless ``overwrite``."""
-    spark = timetable.sparkSession
-    if not overwrite and files.names_in(spark, path):
+    table = _editions(timetable.sparkSession, path)
+    entries = files.names_in(table.spark, path)
+    if entries and not overwrite:
         raise FileExistsError(f"{path} is not empty; ask to overwrite it to publish a new edition")
-    _editions(spark, path).publish(_with_transport(timetable))
+    if len(entries) > len(table.editions()):
+        raise FileExistsError(f"{path} holds something other than timetable editions")
+    table.publish(_with_transport(timetable))
 
 
 def import_timetable(landing: Landing, path: str, overwrite: bool = False) -> DataFrame:
@@ -80,4 +83,4 @@ def _editions(spark: SparkSession, path: str) -> EditionTable:
 
 
 def _with_transport(timetable: DataFrame) -> DataFrame:
-    return timetable.withColumn("transport", transport_of(F.col("line")))
+    return timetable.withColumn("transport", transport_of("line"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.codes import composite_id, decimal_number
 from timepoint.functions.times import parse_date
-from timepoint.operators.joins import full_outer_join
+from timepoint.operators.joins import Lookup, full_outer_join
 from timepoint.sources.payloads import (
     DEPARTURE,
     LINE_AT_POST,
@@ -36,10 +36,11 @@ def inherited_fields(landing: Landing) -> DataFrame:
 
 def requested_departures(landing: Landing) -> DataFrame:
     """The departure records of listed lines at listed stops."""
-    listed = landing.line_records().join(landing.stop_records(), list(POST), "left_semi")
+    posts = landing.stop_records().select(*POST).distinct()
+    listed = landing.line_records().select(*LINE_AT_POST).distinct().join(posts, list(POST))
     return (
-        landing.departure_records()
-        .join(listed.select(*LINE_AT_POST).distinct(), list(LINE_AT_POST), "left_semi")
+        Lookup(listed, LINE_AT_POST)
+        .join(landing.departure_records(), "left_semi")
         .select("response_id", "record_no", *LINE_AT_POST, *DEPARTURE)
     )
 
@@ -80,14 +81,14 @@ def stop_versions(landing: Landing) -> DataFrame:
     """Each post's name and position per period of validity; the last record of a date wins."""
     version = F.struct(
         F.col("nazwa_zespolu").alias("stop_name"),
-        decimal_number(F.col("szer_geo")).alias("stop_lat"),
-        decimal_number(F.col("dlug_geo")).alias("stop_lon"),
+        decimal_number("szer_geo").alias("stop_lat"),
+        decimal_number("dlug_geo").alias("stop_lon"),
     )
     # By now a post has one row per date, so the window is small however often it was listed.
     valid_to = F.lead("valid_from").over(Window.partitionBy("stop_id").orderBy("valid_from"))
     return (
         landing.stop_records(VALID_FROM)
-        .withColumns({"stop_id": composite_id(*POST), "valid_from": parse_date(F.col(VALID_FROM))})
+        .withColumns({"stop_id": composite_id(*POST), "valid_from": parse_date(VALID_FROM)})
         .dropna(subset=["stop_id", "valid_from"])
         .groupBy("stop_id", "valid_from")
         .agg(F.max_by(version, F.struct("response_id", "record_no")).alias("version"))

@@ -36,7 +36,7 @@ def decode_delays(messages: DataFrame) -> DataFrame:
     layout = {member: kind for member, (_, kind) in DELAY_MEMBERS.items()}
     topic = F.col("topic")
     store_name = F.when(topic.isin(*DELAY_TOPICS.values()), F.replace(topic, F.lit(_TOPIC_SUFFIX)))
-    fields = read_fields(F.col("msg_value").cast("string"), layout, list(layout))
+    fields = read_fields("msg_value", layout, list(layout))
     doc_id = F.concat_ws("-", *LOG_POSITION)
     parsed = messages.withColumns({"doc_id": doc_id, "store_name": store_name, "fields": fields})
     columns = {name: F.col("fields")[member] for member, (name, _) in DELAY_MEMBERS.items()}
@@ -71,7 +71,7 @@ def plausible(delays: DataFrame, below_s: int = OUTLIER_DELAY_S) -> DataFrame:
 
 def with_observed_at(delays: DataFrame) -> DataFrame:
     """Add ``observed_at``, the instant that ``ts_text`` names; null if it names none."""
-    return with_columns_once(delays, observed_at=parse_instant(F.col("ts_text")))
+    return with_columns_once(delays, observed_at=parse_instant("ts_text"))
 
 
 def timed(delays: DataFrame, *required: str) -> DataFrame:

@@ -8,7 +8,7 @@ under ``result``; it then has no records.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.jsontext import parse_object
@@ -63,28 +63,32 @@ class Landing(NamedTuple):
 
 
 def parse_responses(payloads: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``result``: the list of records, or null for a failed response."""
-    body = F.col("body")
+    """Add ``result``: the list of records, or null for a failed response."""
+    typed = parse_object(
+        "body", f"result {_RECORDS}", "if(parsed.flaw IS NULL, parsed.fields.result, NULL)"
+    )
     # One stray element makes the typed parser give up on its whole list. Such a body is read again
     # as a variant, whose cast nulls only the element.
     tolerant = parse_object(
-        body, "result variant", lambda fields, _: fields["result"].try_cast(_RECORDS)
-    )
-    typed = parse_object(
-        body, f"result {_RECORDS}", lambda fields, fits: F.when(fits, fields["result"])
+        "body", "result variant", f"try_cast(parsed.fields.result AS {_RECORDS})"
     )
-    parsed = with_columns_once(payloads, result=F.coalesce(typed, tolerant))
-    return parsed.drop("body", "fetched_at")
+    return with_columns_once(payloads, result=F.coalesce(typed, tolerant))
 
 
 def records(payloads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per record: response id, request columns, ``record_no`` and a column per key.
 
     The last entry of a key wins, and an absent key is null.
+
+    Spark sizes records by the compressed responses that they came from, and would broadcast many
+    times what it means to. So joins of records are shuffled unless they ask for something else.
     """
-    entries = F.reverse("entries")
-    values = {key: _first_value(entries, key) for key in keys}
-    return with_columns_once(_entries(payloads), **values).drop("entries", "record_count")
+    last_entry = "int(array_position(reverse(entries.key), '{}'))"
+    values = {
+        key: F.expr(f"get(entries, size(entries) - {last_entry.format(key)}).value") for key in keys
+    }
+    flat = with_columns_once(_entries(payloads), **values)
+    return flat.drop("entries", "record_count").hint("merge")
 
 
 def carry_forward(payloads: DataFrame) -> DataFrame:
@@ -116,14 +120,10 @@ def carry_forward(payloads: DataFrame) -> DataFrame:
 
 
 def _entries(payloads: DataFrame) -> DataFrame:
+    request = [name for name in payloads.columns if name not in ("fetched_at", "body")]
     return (
         parse_responses(payloads)
-        .withColumn("record_count", F.size("result"))
-        .select("*", F.posexplode("result").alias("position", "record"))
-        .withColumns({"record_no": F.col("position") + 1, "entries": F.col("record.values")})
-        .drop("result", "position", "record")
+        .selectExpr(*request, "result", "size(result) AS record_count")
+        .selectExpr(*request, "record_count", "posexplode(result) AS (at, record)")
+        .selectExpr(*request, "record_count", "at + 1 AS record_no", "record.values AS entries")
     )
-
-
-def _first_value(entries: Column, key: str) -> Column:
-    return F.get(entries["value"], F.array_position(entries["key"], key).cast("int") - 1)

@@ -33,13 +33,13 @@ def decode_pings(messages: DataFrame) -> DataFrame:
     parsed = messages.withColumns(
         {
             "vehicle_id": F.col("msg_key").cast("string"),
-            "fields": read_fields(F.col("msg_value").cast("string"), PING_LAYOUT, wanted),
+            "fields": read_fields("msg_value", PING_LAYOUT, wanted),
         }
     )
     return with_columns_once(
         parsed,
         fleet_no=F.col("fields.VehicleNumber"),
-        ping_ts=parse_feed_time(F.col("fields.Time")),
+        ping_ts=parse_feed_time("fields.Time"),
         lat=F.col("fields.Lat"),
         lon=F.col("fields.Lon"),
         readable=F.col("fields").isNotNull(),

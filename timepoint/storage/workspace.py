@@ -67,7 +67,7 @@ def write_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return written, measured["rows_written"]
 
 
-def observe(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+def observe(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observation]:
     """Attach named aggregates that the next action on the rows computes on its way."""
     observation = Observation()
     named = (total.alias(name) for name, total in totals.items())

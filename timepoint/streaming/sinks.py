@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from timepoint.sources import schemas
 from timepoint.sources.broker import kafka_options, to_kafka_records
 from timepoint.storage.tables import AppendTable, KeyedTable
+from timepoint.storage.workspace import checkpoint_and_measure
 from timepoint.streaming.runner import Delivery, StreamRun, for_each_delivery, start
 
 # Spark numbers the rows of a task in 33 bits; a delivery's offsets take one such range.
@@ -78,10 +79,20 @@ def keep_current(
     return for_each_delivery(aggregates.select(table.columns), update, run, output_mode)
 
 
-def to_console(stream: DataFrame, run: StreamRun, output_mode: str = "append") -> StreamingQuery:
-    """Print the first rows of each delivery. Spark collects them all, so this is for trials."""
-    writer = stream.writeStream.format("console").outputMode(output_mode).option("truncate", False)
-    return start(stream.sparkSession, writer, run)
+def to_console(
+    stream: DataFrame, run: StreamRun, output_mode: str = "append", rows: int = 20
+) -> StreamingQuery:
+    """Print the size and the first rows of each delivery.
+
+    Spark's own console sink collects a whole delivery before it prints; this fetches only ``rows``.
+    """
+
+    def show(delivered: DataFrame, delivery: Delivery) -> None:
+        kept, measured = checkpoint_and_measure(delivered, size=F.count("*"))
+        print(f"Delivery {delivery.number}: {measured['size']} rows")
+        kept.show(rows, truncate=False)
+
+    return for_each_delivery(stream, show, run, output_mode)
 
 
 def _register(table: AppendTable | KeyedTable, name: str | None) -> None:

@@ -65,7 +65,7 @@ def start_due_distances(
     departures = (
         with_valid_clock(timetable)
         .where(F.col("clock") < DAY_S)
-        .withColumn("topic", transport_of(F.col("line")))
+        .withColumn("topic", transport_of("line"))
         .select("topic", "clock", *CALL, *STOP)
     )
     pings = decode_pings(messages).withColumn("clock", second_of_day("ping_ts"))
