@@ -29,9 +29,10 @@ def expected(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, plain_sql(name))
 
 
-def assert_same_rows(actual: DataFrame, wanted: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
     """Names, types and rows must agree in any row order; doubles up to floating-point error."""
-    got, wanted = _comparable(actual.toArrow()), _comparable(wanted)
+    got = _comparable(actual.toArrow() if isinstance(actual, DataFrame) else actual)
+    wanted = _comparable(wanted)
     assert got.schema == wanted.schema
     assert got.num_rows == wanted.num_rows
     for name in got.column_names:

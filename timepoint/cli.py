@@ -57,7 +57,7 @@ def _add_command(commands: Any, name: str, function: Callable) -> None:
             settings |= {"default": parameter.default, "help": "default: %(default)s"}
         parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)
     if signature.return_annotation is DataFrame:
-        parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        parser.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
         parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
 

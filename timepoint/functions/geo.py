@@ -34,7 +34,8 @@ def metres_apart(a: Position, b: Position) -> Column:
     """Great-circle distance by the haversine formula; null if a coordinate is."""
     haversine = f"""(
         pow(sin(radians({b.lat} - {a.lat}) / 2), 2)
-        + cos(radians({a.lat})) * cos(radians({b.lat})) * pow(sin(radians({b.lon} - {a.lon}) / 2), 2)
+        + cos(radians({a.lat})) * cos(radians({b.lat}))
+          * pow(sin(radians({b.lon} - {a.lon}) / 2), 2)
     )"""
     # Floating-point error can push the haversine just outside [0, 1].
     return F.expr(f"""

@@ -5,9 +5,9 @@ into strings. Here a malformed object is null as a whole, and a field of the wro
 while its neighbours still count.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEXT, NUMBER, INTEGER = "string", "double", "bigint"
@@ -39,31 +39,38 @@ def parse_object(column: str, schema: str, result: str) -> Column:
     """)
 
 
-def read_fields(column: str, layout: Mapping[str, str], wanted: Sequence[str]) -> Column:
-    """A struct of the ``wanted`` fields of a flat JSON object; null if the object is malformed.
+def with_json_fields(
+    rows: DataFrame, column: str, layout: Mapping[str, str], wanted: Sequence[str]
+) -> DataFrame:
+    """Add ``fields``: the ``wanted`` fields of a flat JSON object, or null if it is malformed.
 
     ``layout`` gives every field that the producer writes, in its order, with its type. Nearly all
-    messages follow it to the letter, and cutting their values out is about twice as fast as parsing
-    them strictly. All other messages go to the JSON parser; the result is the same either way.
+    messages follow it to the letter, and cutting their values out takes less than half the time of
+    parsing them strictly. All others go to the JSON parser; the result is the same either way.
     """
     members = ",".join(f'"{name}":{_PLAIN_VALUE[kind]}' for name, kind in layout.items())
     follows_layout = F.expr(rf"string({column}) RLIKE r'^\{{{members}\}}\z'")
-    cut_out = F.expr(_struct({name: _cut_out(column, name, layout) for name in wanted}))
+    cut_out = F.expr(_struct({name: f"try_cast(raw_{name} AS {layout[name]})" for name in wanted}))
 
     # Texts are parsed as variants, because only a variant tells "7" from 7.
     kinds = {name: "variant" if layout[name] == TEXT else layout[name] for name in wanted}
     schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
     typed = _struct({name: _typed(f"parsed.fields.`{name}`", layout[name]) for name in wanted})
-    return F.when(follows_layout, cut_out).otherwise(parse_object(column, schema, typed))
-
-
-def _cut_out(column: str, name: str, layout: Mapping[str, str]) -> str:
-    if layout[name] == TEXT:
-        opening, closing = f'"{name}":"', '"'
-    else:
-        opening, closing = f'"{name}":', "}" if name == list(layout)[-1] else ","
-    rest = f"substring_index(string({column}), '{opening}', -1)"
-    return f"try_cast(substring_index({rest}, '{closing}', 1) AS {layout[name]})"
+    fields = F.when(follows_layout, cut_out).otherwise(parse_object(column, schema, typed))
+    cut = rows.selectExpr("*", *_cuts(column, layout))
+    return cut.select(*rows.columns, fields.alias("fields"))
+
+
+def _cuts(column: str, layout: Mapping[str, str]) -> Iterator[str]:
+    """A column ``raw_<name>`` per field. Each value starts a known length after the one before."""
+    start = "1"
+    for name, kind in layout.items():
+        quote = '"' if kind == TEXT else ""
+        opening, closing = f',"{name}":{quote}', quote or ("}" if name == [*layout][-1] else ",")
+        start += f" + {len(opening)}"
+        rest = f"string(substr(binary({column}), {start}))"
+        yield f"substring_index({rest}, '{closing}', 1) AS raw_{name}"
+        start += f" + octet_length(raw_{name}) + {len(quote)}"
 
 
 def _typed(value: str, kind: str) -> str:

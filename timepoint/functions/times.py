@@ -15,11 +15,12 @@ DAY_S = 24 * HOUR_S
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:[0-5]\d:[0-5]\d"
 _FRACTION = r"(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
 
 def clock_seconds(column: str) -> Column:
     """Seconds since the start of the service date for ``HH:MM:SS``; hours may pass 24."""
-    hours, minutes, seconds = (f"try_cast(substr({column}, {at}, 2) AS int)" for at in (1, 4, 7))
+    hours, minutes, seconds = (_two_digits(column, at) for at in (1, 4, 7))
     return _if_matches(column, rf"{_CLOCK}\z", f"{hours} * {HOUR_S} + {minutes} * 60 + {seconds}")
 
 
@@ -36,15 +37,17 @@ def parse_date(column: str) -> Column:
 
 def parse_feed_time(column: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` read as UTC, any fraction of a second cut off."""
-    instant = f"try_cast(left({column}, 19) || 'Z' AS timestamp)"
+    instant = f"timestamp_seconds({_wall_clock_seconds(column)})"
     return _if_matches(column, rf"{_DATE} {_CLOCK}{_FRACTION}\z", instant)
 
 
 def parse_instant(column: str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` followed by ``Z`` or ``±HH:MM``, any fraction cut off."""
-    zone = f"if(endswith({column}, 'Z'), 'Z', right({column}, 6))"
-    instant = f"try_cast(left({column}, 19) || {zone} AS timestamp)"
-    return _if_matches(column, rf"{_DATE}T{_CLOCK}{_FRACTION}(?:Z|[+-]\d\d:\d\d)\z", instant)
+    sign = f"if(substr({column}, -6, 1) = '-', -1, 1)"
+    offset = f"{sign} * ({_two_digits(column, -5)} * {HOUR_S} + {_two_digits(column, -2)} * 60)"
+    seconds = f"{_wall_clock_seconds(column)} - if(endswith({column}, 'Z'), 0, {offset})"
+    pattern = rf"{_DATE}T{_CLOCK}{_FRACTION}{_ZONE}\z"
+    return _if_matches(column, pattern, f"timestamp_seconds({seconds})")
 
 
 def format_instant(column: str) -> Column:
@@ -84,5 +87,15 @@ def utc_hour(time: Column | str) -> Column:
     return period_no(second_of_day(time), HOUR_S).cast("int")
 
 
+def _wall_clock_seconds(column: str) -> str:
+    """Casting without a zone is several times faster than looking one up for every row."""
+    wall_clock = f"try_cast(left({column}, 19) AS timestamp_ntz)"
+    return f"bigint({wall_clock} - timestamp_ntz'1970-01-01')"
+
+
+def _two_digits(column: str, at: int) -> str:
+    return f"try_cast(substr({column}, {at}, 2) AS int)"
+
+
 def _if_matches(column: str, pattern: str, value: str) -> Column:
     return F.expr(f"CASE WHEN {column} RLIKE r'^{pattern}' THEN {value} END")

@@ -1,8 +1,8 @@
 """The jobs that a scheduler runs: each reads from and writes to the places that it is given.
 
-A ``source`` or a stream's ``output`` is an address: ``kafka://host:port`` or a Parquet log. A stream
-resumes from its ``checkpoint`` and ends when it has caught up, unless told to ``follow`` its source;
-it stops cleanly after ``run_limit_s`` either way.
+A ``source`` or a stream's ``output`` is an address: ``kafka://host:port`` or a Parquet log. A
+stream resumes from its ``checkpoint`` and ends when it has caught up, unless told to ``follow`` its
+source; it stops cleanly after ``run_limit_s`` either way.
 """
 
 import datetime as dt
@@ -48,7 +48,12 @@ Transport = Literal["bus", "tram"]
 
 
 def import_timetable(
-    spark: SparkSession, stops: str, lines: str, departures: str, output: str, overwrite: bool = False
+    spark: SparkSession,
+    stops: str,
+    lines: str,
+    departures: str,
+    output: str,
+    overwrite: bool = False,
 ) -> None:
     """Build the bus, tram and combined timetables from the landed responses.
 
@@ -61,7 +66,8 @@ def refresh_timetable(
     spark: SparkSession, stops: str, lines: str, departures: str, timetable: str, changes: str
 ) -> DataFrame:
     """Merge a new download into a stored timetable, write the changes and count them by kind."""
-    listed = editions.refresh_timetable(Landing.at(spark, stops, lines, departures), timetable, changes)
+    download = Landing.at(spark, stops, lines, departures)
+    listed = editions.refresh_timetable(download, timetable, changes)
     return listed.groupBy("change_kind").count()
 
 
@@ -239,7 +245,8 @@ def merge_delays(
     if kind == "documents":
         merged = observations.merge(read_parquet(spark, source, schemas.DELAY_DOCS), delivery)
     else:
-        merged = observations.merge_messages(read_parquet(spark, source, schemas.MESSAGES), delivery)
+        messages = read_parquet(spark, source, schemas.MESSAGES)
+        merged = observations.merge_messages(messages, delivery)
     return merged.groupBy("outcome").count()
 
 

@@ -24,8 +24,8 @@ RECENT_S = 900
 LATE_START_COST = 0.25
 EARLY_START_COST = 3.0
 
-# Far more candidates than one vehicle has in a day.
-_BLOCK_ROWS = 20_000
+# More candidates than a vehicle that stops every minute has in a day.
+_BLOCK_ROWS = 8192
 
 # Ship this module's functions with the job, so that executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

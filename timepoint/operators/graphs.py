@@ -1,4 +1,4 @@
-"""Graph algorithms as loops of joins. Every step is written out, so a lost executor costs one step."""
+"""Graph algorithms as loops of joins. Steps are written out, so a lost executor costs only one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,8 @@ def pagerank(
     restarts = nodes.selectExpr("node", "node AS target", "0d AS share", "1 AS restart")
     links = Lookup(flows.union(restarts), ["node"])
     score, earlier = F.expr("sum(share * score + restart)"), F.expr("sum(restart * score)")
-    target, outcome = F.col("target").alias("node"), (score.alias("score"), earlier.alias("earlier"))
+    target = F.col("target").alias("node")
+    outcome = score.alias("score"), earlier.alias("earlier")
     change = F.col("score") - F.col("earlier")
 
     scores = links.rows.where("restart = 1").select("node", F.lit(1 / (1 - damping)).alias("score"))
@@ -77,7 +78,8 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("a", "b")
     )
-    return edges.groupBy(F.col("a").alias("old")).agg(F.min(F.least(own, other))["node"].alias("new"))
+    lowest = F.min(F.least(own, other))
+    return edges.groupBy(F.col("a").alias("old")).agg(lowest["node"].alias("new"))
 
 
 def _rename_nodes(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

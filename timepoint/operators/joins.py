@@ -1,16 +1,20 @@
 """Joins that tolerate a hot key."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from timepoint.storage.workspace import checkpoint, checkpoint_and_measure
+from timepoint.storage.workspace import checkpoint, checkpoint_and_measure, runs_locally
 
 BROADCAST_LIMIT_SETTING = "spark.timepoint.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
+
+# Unless the setting says otherwise, a broadcast may take this share of a heap, up to this size.
+_HEAP_SHARE = 1 / 20
+_LARGEST_BROADCAST = 256 * 1024**2
 
 
 class Lookup:
@@ -22,7 +26,7 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        row_bytes = " + ".join(_bytes_in(f"`{field.name}`", field.dataType) for field in rows.schema)
+        row_bytes = " + ".join(_bytes_in(f"`{part.name}`", part.dataType) for part in rows.schema)
         self.keys = list(keys)
         self.rows, measured = checkpoint_and_measure(rows, size=F.expr(f"sum({row_bytes})"))
         self.is_broadcast = (measured["size"] or 0) <= _broadcast_limit(rows.sparkSession)
@@ -80,7 +84,19 @@ def _broadcast_limit(spark: SparkSession) -> int:
     """A session that turns Spark's own broadcasts off gets none from here either."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if chosen := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(chosen)
+    heaps = ["spark.driver.memory"]
+    if not runs_locally(spark):
+        heaps.append("spark.executor.memory")
+    smallest_heap = min(_memory_bytes(spark.conf.get(heap, "1g")) for heap in heaps)
+    return min(int(smallest_heap * _HEAP_SHARE), _LARGEST_BROADCAST)
+
+
+def _memory_bytes(setting: str) -> int:
+    """A memory setting such as ``8g``; a bare number counts mebibytes."""
+    number, unit = re.match(r"\s*(\d+)([bkmgt]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgt".index(unit or "m")
 
 
 def _bytes_in(value: str, kind: DataType) -> str:

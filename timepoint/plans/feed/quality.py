@@ -63,7 +63,8 @@ def read_accepted(spark: SparkSession, path: str) -> DataFrame:
 
 def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
     """The raw messages that :func:`validate` set aside, each with its verdict."""
-    return _read_validated(spark, path).where(F.col("status") == "quarantined").drop(*_TYPED, "status")
+    quarantined = _read_validated(spark, path).where(F.col("status") == "quarantined")
+    return quarantined.drop(*_TYPED, "status")
 
 
 def lateness_profile(

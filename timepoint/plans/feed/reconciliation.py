@@ -33,7 +33,8 @@ def tolerance_sweep(
     is_match = F.col("gap") < F.col("tolerance_microdeg") / _MICRODEGREES
 
     # A ping is ambiguous from the first tolerance at which its least and greatest stop differ.
-    ambiguous_at = F.array(*(F.when(F.min(ids) < F.max(ids), size) for size, ids in stop_ids.items()))
+    differ = {size: F.min(ids) < F.max(ids) for size, ids in stop_ids.items()}
+    ambiguous_at = F.array(*(F.when(differ[size], size) for size in differ))
     near = matches.where(F.col("stop_id").isNotNull())
     per_ping = near.groupBy(*LOG_POSITION).agg(
         F.min("gap").alias("gap"), F.array_min(ambiguous_at).alias("ambiguous_from")
@@ -61,7 +62,7 @@ def tolerance_sweep(
 
 
 def slot_coverage(pings: DataFrame, timetable: DataFrame) -> DataFrame:
-    """For every slot of either side, what is planned, what reports, and whether it is measurable."""
+    """For every slot of either side: what is planned, what reports, and if it is measurable."""
     reported = (
         match_stops(complete_pings(pings), slot_posts(timetable), how="left")
         .groupBy("vehicle_id", "fleet_no", *LOG_POSITION)

@@ -1,8 +1,8 @@
 """Additive models over categories with any number of levels.
 
 A factor is a tuple of columns, such as line and stop; a level is one combination of their values.
-The model is a table with an ``effect`` per ``level``, and a row's score is the sum of the effects of
-its levels. The table grows with the network and stays distributed, in training and in scoring.
+The model is a table with an ``effect`` per ``level``, and a row's score is the sum of its levels'
+effects. The table grows with the network and stays distributed, in training and in scoring.
 
 Training replaces each level by the mean signal of its rows, pulled towards the overall mean when
 they are few, and lets a generalised linear model weigh the factors. The means that a row is
@@ -33,7 +33,7 @@ _NEAR_CERTAIN = 7.0
 
 @dataclass(frozen=True)
 class EffectModel:
-    """The shape of a model. ``prior_rows`` is how many rows of average signal each level is lent."""
+    """The shape of a model. Each level is lent ``prior_rows`` rows of average signal."""
 
     factors: Sequence[Sequence[str]]
     prior_rows: float

@@ -78,7 +78,8 @@ def forecast_travel_times(docs: DataFrame, split_at: dt.datetime, folder: str) -
         F.col("gap_s").alias("travel_s"),
     )
     drives = checkpoint(drives)
-    training, scored = _learn(TRAVEL_MODEL, drives, "started_at", split_at, folder, F.log("travel_s"))
+    signal = F.log("travel_s")
+    training, scored = _learn(TRAVEL_MODEL, drives, "started_at", split_at, folder, signal)
     seconds = F.least(F.greatest(F.exp("score"), F.lit(1.0)), F.lit(float(LONGEST_HOP_S)))
     predicted = scored.select(*drives.columns, F.round(seconds, 3).alias("predicted_s"))
     predictions = _save(predicted, f"{folder}/predictions")
@@ -131,7 +132,8 @@ def _learn(
     weekday = F.weekday(utc_date(time))
     rows = rows.withColumns({"hour": utc_hour(time), "weekday": weekday, "weekend": weekday >= 5})
     training, later = rows.where(F.col(time) < split_at), rows.where(F.col(time) >= split_at)
-    effects = model.fit(training, period_no(time, DAY_S), signal, signal if label is None else label)
+    label = signal if label is None else label
+    effects = model.fit(training, period_no(time, DAY_S), signal, label)
     effects.write.parquet(f"{folder}/model")
     return training, model.score(later, read_parquet(rows.sparkSession, f"{folder}/model", EFFECTS))
 

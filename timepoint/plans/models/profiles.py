@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.times import utc_hour
@@ -20,15 +20,16 @@ PERIODS = {
 
 def stop_profiles(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """Each stop's mean delay per period; a period without documents takes its overall mean."""
-    means = (
-        F.coalesce(F.avg(F.when(F.col("hour").isin(*hours), F.col("delay"))), F.avg("delay")).alias(name)
-        for name, hours in PERIODS.items()
-    )
+
+    def mean_in(period: str) -> Column:
+        delay_then = F.when(F.col("hour").isin(*PERIODS[period]), F.col("delay"))
+        return F.coalesce(F.avg(delay_then), F.avg("delay")).alias(period)
+
     return (
         timed(plausible(docs), "stop_id")
         .withColumn("hour", utc_hour("observed_at"))
         .groupBy("stop_id")
-        .agg(F.count("*").alias("docs"), *means)
+        .agg(F.count("*").alias("docs"), *map(mean_in, PERIODS))
         .where(F.col("docs") >= min_docs)
         .drop("docs")
     )
@@ -41,16 +42,18 @@ def cluster_profiles(
 
     K-means can settle on a poor grouping, so the tightest of several attempts is kept.
     """
-    vectors = profiles.withColumn("features", array_to_vector(F.array(*PERIODS)))
-    vectors, seen = checkpoint_and_measure(vectors.sortWithinPartitions("stop_id"), stops=F.count("*"))
+    features = array_to_vector(F.array(*PERIODS))
+    vectors, seen = checkpoint_and_measure(
+        profiles.withColumn("features", features).sortWithinPartitions("stop_id"),
+        stops=F.count("*"),
+    )
     if seen["stops"]:
-        fits = (
-            KMeans(k=clusters, seed=seed, maxIter=50, tol=0.05, predictionCol="cluster_no").fit(vectors)
-            for seed in range(attempts)
-        )
+        kmeans = KMeans(k=clusters, maxIter=50, tol=0.05, predictionCol="cluster_no")
+        fits = (kmeans.fit(vectors, {kmeans.seed: seed}) for seed in range(attempts))
         clustered = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
     else:
         clustered = vectors.withColumn("cluster_no", F.lit(0))
     centre = (F.avg(period).alias(period) for period in PERIODS)
-    clustered.groupBy("cluster_no").agg(*centre, F.count("*").alias("stops")).write.parquet(centres_path)
+    centres = clustered.groupBy("cluster_no").agg(*centre, F.count("*").alias("stops"))
+    centres.write.parquet(centres_path)
     return clustered.drop("features")

@@ -1,4 +1,4 @@
-"""Where a traveller can get to. Both searches advance one ride per step, from all starts at once."""
+"""Where a traveller can get to. Both searches advance a ride per step, from all starts at once."""
 
 from functools import reduce
 

@@ -48,7 +48,8 @@ def earliest_arrivals(
 ) -> DataFrame:
     """Find which stop groups can be reached from each other within some minutes, and how soon."""
     start_s = start.hour * HOUR_S + start.minute * 60 + start.second
-    return journeys.earliest_arrivals(read_table(spark, data_dir, "timetable"), start_s, minutes * 60)
+    timetable = read_table(spark, data_dir, "timetable")
+    return journeys.earliest_arrivals(timetable, start_s, minutes * 60)
 
 
 def rides_to_tram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def walkable_pairs(timetable: DataFrame, walk_m: float = WALK_M) -> DataFrame:
     everything = F.lit("all")
     layers = (
         timetable.where(on_globe(STOP))
-        .select("stop_id", F.explode(F.array(everything, F.col("line").cast("string"))).alias("layer"))
+        .withColumn("layer", F.explode(F.array(everything, F.col("line").cast("string"))))
+        .select("stop_id", "layer")
         .distinct()
     )
     layered = checkpoint(layers.join(stop_positions(timetable), "stop_id"))

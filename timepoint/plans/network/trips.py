@@ -53,8 +53,13 @@ def route_legs(calls: DataFrame) -> DataFrame:
         stop_to_stop(calls, TRIP, "clock")
         .join(ends, list(TRIP))
         .groupBy(*ROUTE, "from_stop_id", "to_stop_id")
-        .agg(F.count("*").alias("driven"), F.avg(F.col("clock") - F.col("starts")).alias("into_trip_s"))
+        .agg(
+            F.count("*").alias("driven"),
+            F.avg(F.col("clock") - F.col("starts")).alias("into_trip_s"),
+            F.max("gap_s").alias("planned_s"),
+        )
         .join(route_trips, list(ROUTE))
         .where(2 * F.col("driven") > F.col("trips"))
-        .select(*ROUTE, F.row_number().over(along).alias("leg_no"), "from_stop_id", "to_stop_id")
+        .withColumn("leg_no", F.row_number().over(along))
+        .select(*ROUTE, "leg_no", "from_stop_id", "to_stop_id", "planned_s")
     )

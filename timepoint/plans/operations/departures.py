@@ -32,7 +32,8 @@ def adherence(
     seen = match_stops(complete_pings(pings), slot_posts(timetable, "stop_id")).select(
         *keys, F.col("ping_ts").alias("time")
     )
-    ahead, behind = (seconds_of(f"{side}.time") - seconds_of("time") for side in ("before", "after"))
+    ahead = seconds_of("before.time") - seconds_of("time")
+    behind = seconds_of("after.time") - seconds_of("time")
     delay = F.col("signed_delay")
     verdict = (
         F.when(delay.isNull(), "unseen")

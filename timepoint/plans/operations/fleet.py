@@ -76,7 +76,8 @@ def duty_spells(pings: DataFrame) -> DataFrame:
 def nearest_stops(pings: DataFrame, timetable: DataFrame, radius_m: float) -> DataFrame:
     """For each sound ping, the nearest stop of the whole network within the radius."""
     stops = timetable.where(on_globe(STOP))
-    return nearest_within(sound_pings(pings), LOG_POSITION, VEHICLE, stops, "stop_id", STOP, radius_m)
+    probes = sound_pings(pings)
+    return nearest_within(probes, LOG_POSITION, VEHICLE, stops, "stop_id", STOP, radius_m)
 
 
 def standstill_hotspots(

@@ -76,8 +76,10 @@ def trip_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_matching.align_visits(*_pings_and_timetable(spark, data_dir))
 
 
-def route_shape_inference(spark: SparkSession, data_dir: str, corridor_m: float = 80.0) -> DataFrame:
-    """Learn each direction's path and flag detours; ``row_kind`` tells the two kinds of row apart."""
+def route_shape_inference(
+    spark: SparkSession, data_dir: str, corridor_m: float = 80.0
+) -> DataFrame:
+    """Learn each direction's path and flag detours; ``row_kind`` tells which a row is."""
     paths, detours = shapes.infer_shapes(*_pings_and_timetable(spark, data_dir), corridor_m)
     return paths.select(F.lit("path_point").alias("row_kind"), "*").unionByName(
         detours.withColumn("row_kind", F.lit("detour")), allowMissingColumns=True

@@ -28,6 +28,9 @@ _NEXT = Position("next_lat", "next_lon")
 # A vehicle that was at none of its stops for this long before or after a ping is out of service.
 _IN_SERVICE_S = 1800
 
+# Departures are planned to the minute, so a leg may really have that much longer.
+_CLOCK_STEP_S = 60
+
 # A path has a point about every 60 metres where at least three drives agree. The points of a leg
 # longer than 12 kilometres lie further apart.
 _POINT_SPACING_M = 60
@@ -90,16 +93,18 @@ def _detours(off_path: DataFrame) -> DataFrame:
 
 
 def _placed_legs(timetable: DataFrame) -> DataFrame:
+    """The legs with their ends. One too long to drive in its time is a flaw of the timetable."""
     positions = stop_positions(timetable)
     return (
         route_legs(checkpoint(trip_calls(timetable)))
         .join(positions.toDF("from_stop_id", *_FROM), "from_stop_id")
         .join(positions.toDF("to_stop_id", *_TO), "to_stop_id")
+        .where(metres_apart(_FROM, _TO) <= TOP_SPEED_MPS * (F.col("planned_s") + _CLOCK_STEP_S))
     )
 
 
 def _between_stops(pings: DataFrame, timetable: DataFrame) -> DataFrame:
-    """The positions of vehicles in service, each with the stops that it was last and next seen at."""
+    """The positions of vehicles in service, with the stops where they were last and next seen."""
     positions = checkpoint(track(pings, DUTY))
     seen = match_stops(positions, slot_posts(timetable, "line", "stop_id"))
     at_stops = seen.select(*DUTY, "ping_ts", "line", "stop_id")
@@ -146,7 +151,10 @@ def _leg_points(underway: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def _trail(points: DataFrame, spacing_m: float) -> DataFrame:
-    """Positions at most ``spacing_m`` apart along the straight pieces between a leg's points."""
+    """Positions at most ``spacing_m`` apart along the straight pieces between a leg's points.
+
+    They are snapped to a grid of some ten metres, so a street that many legs share is laid once.
+    """
     along = Window.partitionBy(_LEG).orderBy("progress")
     return (
         points.withColumns({to: F.lead(axis).over(along) for axis, to in zip(VEHICLE, _NEXT)})
@@ -154,7 +162,10 @@ def _trail(points: DataFrame, spacing_m: float) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, pieces)) AS piece")
         .selectExpr(
             "line",
-            "lat + (next_lat - lat) * piece / pieces AS lat",
-            "lon + (pmod(next_lon - lon + 180, 360) - 180) * piece / pieces AS lon",
+            "rint(1e4 * (lat + (next_lat - lat) * piece / pieces)) / 1e4 AS lat",
+            "pmod(next_lon - lon + 180, 360) - 180 AS eastward",
+            "rint(1e4 * (lon + eastward * piece / pieces)) / 1e4 AS lon",
         )
+        .drop("eastward")
+        .distinct()
     )

@@ -58,8 +58,9 @@ def align_visits(
 def _offers(stays: DataFrame, calls: DataFrame, max_early_s: int, max_late_s: int) -> DataFrame:
     """Each visit with the departures of its slot and stop that it could be, on any service date."""
     clock, seen = F.col("clock"), seconds_of("left_at")
-    hours = F.sequence(period_no(clock - max_early_s, HOUR_S), period_no(clock + max_late_s, HOUR_S))
-    by_hour = calls.withColumn("hour", F.explode(hours)).withColumn("hour", F.pmod("hour", F.lit(24)))
+    first, last = period_no(clock - max_early_s, HOUR_S), period_no(clock + max_late_s, HOUR_S)
+    hours = F.transform(F.sequence(first, last), lambda hour: F.pmod(hour, F.lit(24)))
+    by_hour = calls.withColumn("hour", F.explode(hours))
     delay = F.pmod(seen - clock + max_early_s, F.lit(DAY_S)) - max_early_s
     return (
         Lookup(by_hour, ["vehicle_id", "stop_id", "hour"])

@@ -22,7 +22,8 @@ def on_time_trend(docs: DataFrame, on_time_s: int = ON_TIME_S) -> DataFrame:
         .groupBy("line", utc_date("observed_at").alias("obs_date"))
         .agg(F.count("*").alias("docs"), F.count_if(F.col("delay") <= on_time_s).alias("on_time"))
     )
-    week = Window.partitionBy("line").orderBy(F.unix_date("obs_date")).rangeBetween(1 - WEEK_DAYS, 0)
+    by_date = Window.partitionBy("line").orderBy(F.unix_date("obs_date"))
+    week = by_date.rangeBetween(1 - WEEK_DAYS, 0)
     return daily.select(
         "line",
         "obs_date",

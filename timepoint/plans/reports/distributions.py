@@ -41,7 +41,7 @@ def anomalies(
     )
     excess = F.col("delay") - F.col("median_delay")
     centred = Lookup(medians, group).join(usable).withColumn("deviation", F.abs(excess))
-    spread = lower_median(centred, group, "deviation").select(*group, F.col("median").alias("spread"))
+    spread = lower_median(centred, group, "deviation").withColumnRenamed("median", "spread")
     return (
         centred.where(excess > min_excess_s)
         .join(spread, group)

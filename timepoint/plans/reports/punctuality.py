@@ -37,7 +37,8 @@ def mean_delay(delays: DataFrame, *keys: str) -> DataFrame:
 
 def mean_of_minima(minima: DataFrame, *keys: str) -> DataFrame:
     """The number of ``minima`` per key and their mean, ``avg_delay``."""
-    return minima.groupBy(*keys).agg(F.count("*").alias("minima"), F.avg("delay").alias("avg_delay"))
+    figures = F.count("*").alias("minima"), F.avg("delay").alias("avg_delay")
+    return minima.groupBy(*keys).agg(*figures)
 
 
 def most_punctual_stops(docs: DataFrame, count: int) -> DataFrame:

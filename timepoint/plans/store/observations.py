@@ -1,4 +1,4 @@
-"""A store without repeats: one row per observation, holding the least delay ever reported for it."""
+"""A store without repeats: one row per observation, with the least delay ever reported for it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

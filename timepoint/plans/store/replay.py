@@ -11,7 +11,7 @@ REPLAYED = "doc_id string, topic string, msg_key binary, msg_value binary"
 
 
 def replay_documents(docs: DataFrame, address: str) -> None:
-    """Send each document to its collection's topic on Kafka, or write a Parquet folder per topic."""
+    """Send each document to its collection's topic on Kafka, or write a folder per topic."""
     messages = encode_delays(docs, F.col("store_name")).select(column_names(REPLAYED))
     options = kafka_options(address)
     if options is None:

@@ -96,7 +96,9 @@ def stop_versions(landing: Landing) -> DataFrame:
     )
 
 
-def _unanswered(kind: str, due: DataFrame, payloads: DataFrame, request: Sequence[str]) -> DataFrame:
+def _unanswered(
+    kind: str, due: DataFrame, payloads: DataFrame, request: Sequence[str]
+) -> DataFrame:
     answers = parse_responses(payloads).select(*request, F.col("result").isNull().alias("failed"))
     return (
         due.select(*request, F.lit(True).alias("due"))

@@ -15,7 +15,9 @@ _SETTINGS = {
 }
 
 
-def build_session(app_name: str = "timepoint", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "timepoint", settings: dict[str, str] | None = None
+) -> SparkSession:
     """Get or create the session; ``settings`` override the defaults above."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()

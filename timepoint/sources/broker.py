@@ -58,4 +58,4 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """The three columns that the Kafka connector publishes."""
-    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")

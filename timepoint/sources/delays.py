@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.functions.codes import TRANSPORTS
-from timepoint.functions.jsontext import INTEGER, TEXT, read_fields
+from timepoint.functions.jsontext import INTEGER, TEXT, with_json_fields
 from timepoint.functions.times import parse_instant
 from timepoint.operators.projection import with_columns_once
 from timepoint.sources.schemas import LOG_POSITION
@@ -36,11 +36,13 @@ def decode_delays(messages: DataFrame) -> DataFrame:
     layout = {member: kind for member, (_, kind) in DELAY_MEMBERS.items()}
     topic = F.col("topic")
     store_name = F.when(topic.isin(*DELAY_TOPICS.values()), F.replace(topic, F.lit(_TOPIC_SUFFIX)))
-    fields = read_fields("msg_value", layout, list(layout))
     doc_id = F.concat_ws("-", *LOG_POSITION)
-    parsed = messages.withColumns({"doc_id": doc_id, "store_name": store_name, "fields": fields})
-    columns = {name: F.col("fields")[member] for member, (name, _) in DELAY_MEMBERS.items()}
-    return with_columns_once(parsed, **columns, readable=F.col("fields").isNotNull()).drop("fields")
+    addressed = messages.withColumns({"doc_id": doc_id, "store_name": store_name})
+    return with_columns_once(
+        with_json_fields(addressed, "msg_value", layout, list(layout)),
+        **{name: F.col("fields")[member] for member, (name, _) in DELAY_MEMBERS.items()},
+        readable=F.col("fields").isNotNull(),
+    ).drop("fields")
 
 
 def encode_delays(delays: DataFrame, store_name: Column) -> DataFrame:

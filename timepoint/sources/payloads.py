@@ -37,11 +37,12 @@ class Landing(NamedTuple):
     @classmethod
     def at(cls, spark: SparkSession, stops: str, lines: str, departures: str) -> "Landing":
         """Read the responses from three Parquet paths."""
-        return cls(
+        scans = (
             read_parquet(spark, stops, schemas.STOP_PAYLOADS),
             read_parquet(spark, lines, schemas.LINE_PAYLOADS),
             read_parquet(spark, departures, schemas.DEPARTURE_PAYLOADS),
         )
+        return cls(*(spread(scan, "response_id") for scan in scans))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Landing":
@@ -59,7 +60,7 @@ class Landing(NamedTuple):
 
     def departure_records(self) -> DataFrame:
         """One row per departure of a requested line from a requested post."""
-        return records(spread(self.departures, "response_id"), DEPARTURE)
+        return records(self.departures, DEPARTURE)
 
 
 def parse_responses(payloads: DataFrame) -> DataFrame:

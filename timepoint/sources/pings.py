@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.functions.geo import VEHICLE, on_globe
-from timepoint.functions.jsontext import NUMBER, TEXT, read_fields
+from timepoint.functions.jsontext import NUMBER, TEXT, with_json_fields
 from timepoint.functions.times import parse_feed_time
 from timepoint.operators.projection import with_columns_once
 from timepoint.sources.tables import read_table, spread
@@ -30,14 +30,9 @@ def decode_pings(messages: DataFrame) -> DataFrame:
     message key; ``fleet_no`` is the physical vehicle.
     """
     wanted = ("VehicleNumber", "Time", "Lat", "Lon")
-    parsed = messages.withColumns(
-        {
-            "vehicle_id": F.col("msg_key").cast("string"),
-            "fields": read_fields("msg_value", PING_LAYOUT, wanted),
-        }
-    )
     return with_columns_once(
-        parsed,
+        with_json_fields(messages, "msg_value", PING_LAYOUT, wanted),
+        vehicle_id=F.col("msg_key").cast("string"),
         fleet_no=F.col("fields.VehicleNumber"),
         ping_ts=parse_feed_time("fields.Time"),
         lat=F.col("fields.Lat"),
@@ -62,7 +57,7 @@ def sound_pings(pings: DataFrame) -> DataFrame:
 
 
 def has_possible_position() -> Column:
-    """Whether a ping is on the globe and not at 0, 0, which receivers send when they have no fix."""
+    """Whether a ping is on the globe and not at 0, 0, which receivers send without a fix."""
     return on_globe(VEHICLE) & ((F.col("lat") != 0) | (F.col("lon") != 0))
 
 

@@ -145,8 +145,8 @@ class KeyedTable(_Table):
 
     def _folders_in_use(self) -> list[str]:
         names = self._versions()
-        start = max((at for at, name in enumerate(names) if name.split(".")[1] == "full"), default=0)
-        return [f"{self.path}/{name}" for name in names[start:]]
+        full = [at for at, name in enumerate(names) if name.split(".")[1] == "full"]
+        return [f"{self.path}/{name}" for name in names[max(full, default=0) :]]
 
     def _publish(self, rows: DataFrame, kind: str, delivery: str) -> None:
         numbers = (int(name.removeprefix("version=").split(".")[0]) for name in self._versions())

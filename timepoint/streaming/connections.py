@@ -22,10 +22,13 @@ LONGEST_WAIT_S = 600
 _CALL = ("vehicle_id", "stop_id", "observed_at")
 
 
-def next_buses(trams: DataFrame, buses: DataFrame, longest_wait_s: int = LONGEST_WAIT_S) -> DataFrame:
+def next_buses(
+    trams: DataFrame, buses: DataFrame, longest_wait_s: int = LONGEST_WAIT_S
+) -> DataFrame:
     """Each distinct tram call with the earliest bus call in its stop group within the wait.
 
-    Calls are ``vehicle_id``, ``stop_id`` and ``observed_at``. Ties go to the smaller slot, then stop.
+    Calls are ``vehicle_id``, ``stop_id`` and ``observed_at``. Ties go to the smaller slot, then to
+    the smaller stop.
     """
     group = stop_group("stop_id").alias("stop_group")
     trams, buses = trams.select(group, *_CALL).distinct(), buses.select(group, *_CALL)

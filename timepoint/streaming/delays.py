@@ -1,5 +1,6 @@
 """Live delays: pings are matched with the timetable, published, and stored."""
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,12 @@ def closed_delays(
     pings = complete_pings(decode_pings(messages))
     if all_pings_advance_time:
         matched = deviations(pings.withWatermark("ping_ts", lateness), timetable, tolerance_deg)
-    else:
-        matched = deviations(pings, timetable, tolerance_deg).withWatermark("ping_ts", lateness)
-    return least_delay(matched, *CALL, "ping_ts")
+        return least_delay(matched, *CALL, "ping_ts")
+    # A new stream's mark stands at 1970, which must not make the pings of a reset clock late.
+    event_time = F.greatest("ping_ts", F.timestamp_seconds(F.lit(1)))
+    matched = deviations(pings, timetable, tolerance_deg).withColumn("event_time", event_time)
+    watched = matched.withWatermark("event_time", lateness)
+    return least_delay(watched, *CALL, "ping_ts", "event_time").drop("event_time")
 
 
 def start_delay_stream(
@@ -72,6 +76,7 @@ def run_delay_stream(
     progress: str | None = None,
 ) -> None:
     """Run a delay stream until it ends or reaches the limit, logging to the table ``progress``."""
+    run = dataclasses.replace(run, count_state=True) if progress else run
     query = start_delay_stream(spark, transport, source, timetable, output, run)
     record = ProgressLog(spark, progress).record if progress else None
     wait_for(query, limit_s=run_limit_s, on_poll=record)
@@ -81,7 +86,8 @@ def read_published(spark: SparkSession, log: str, *message_columns: str) -> Data
     """The delays in a Parquet log, decoded again."""
     messages = AppendTable(spark, log, schemas.MESSAGES).read()
     ping_ts = F.col("observed_at").alias("ping_ts")
-    return with_observed_at(decode_delays(messages)).select(*CALL, ping_ts, "delay", *message_columns)
+    records = with_observed_at(decode_delays(messages))
+    return records.select(*CALL, ping_ts, "delay", *message_columns)
 
 
 def replay_with_restart(
@@ -106,7 +112,8 @@ def replay_with_restart(
     last_offset = read_published(spark, output, "msg_offset").agg(F.max("msg_offset")).first()[0]
     deliver(messages.where(F.col("broker_ts") >= stop_at), "after")
     run_no = F.when(F.col("msg_offset") <= last_offset, 1).otherwise(2)
-    return read_published(spark, output, "msg_offset").withColumn("run_no", run_no).drop("msg_offset")
+    published = read_published(spark, output, "msg_offset")
+    return published.withColumn("run_no", run_no).drop("msg_offset")
 
 
 def start_store_sink(

@@ -65,7 +65,8 @@ def start_decoded_pings(
 def distinct_pings_table(spark: SparkSession, path: str) -> AppendTable:
     """Every complete ping once."""
     schema = (
-        "topic string, vehicle_id string, fleet_no string, ping_ts timestamp, lat double, lon double"
+        "topic string, vehicle_id string, fleet_no string, ping_ts timestamp, "
+        "lat double, lon double"
     )
     return AppendTable(spark, path, schema)
 
@@ -100,7 +101,8 @@ def last_positions_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_last_positions(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep each vehicle's newest ping. Pings from the future are ignored, or they would stick."""
-    newest = F.max(F.struct("ping_ts", "broker_ts", *schemas.LOG_POSITION, "vehicle_id", "lat", "lon"))
+    recency = ("ping_ts", "broker_ts", *schemas.LOG_POSITION)
+    newest = F.max(F.struct(*recency, "vehicle_id", "lat", "lon"))
     positions = (
         sound_pings(decode_pings(messages))
         .where(seconds_in_transit() >= -CLOCK_SLACK_S)

@@ -1,6 +1,6 @@
 """A table of what a stream did in each of its deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,8 +53,8 @@ class ProgressLog:
         return self._table.read()
 
     def _rows(self, reports: list[str]) -> DataFrame:
-        def state_total(field: str):
-            return F.aggregate(f"stateOperators.{field}", F.lit(0).cast("bigint"), lambda a, b: a + b)
+        def state_total(field: str) -> Column:
+            return F.expr(f"aggregate(stateOperators.{field}, 0L, (total, part) -> total + part)")
 
         mark = F.col("eventTime.watermark")
         return (

@@ -1,4 +1,4 @@
-"""Stream queries over a data folder: each replays a table as a stream and returns what it stored."""
+"""Stream queries over a data folder: each streams a table and returns what it stored."""
 
 import datetime as dt
 from collections.abc import Callable
@@ -66,7 +66,8 @@ def delay_store_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     store = DelayStore(spark, f"{folder}/store")
     source = table_path(data_dir, "delay_messages")
     wait_for(delays.start_store_sink(source, store, StreamRun(f"{folder}/checkpoint")))
-    return store.read().select("store_name", "msg_partition", "msg_offset", *CALL, "ts_text", "delay")
+    position = ("store_name", "msg_partition", "msg_offset")
+    return store.read().select(*position, *CALL, "ts_text", "delay")
 
 
 def punctuality_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,9 @@ def punctuality_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.run_end_to_end(landing, pings, new_folder(spark, "end-to-end"))
 
 
-def ping_decode_stream(spark: SparkSession, data_dir: str, name: str = "decoded_pings") -> DataFrame:
+def ping_decode_stream(
+    spark: SparkSession, data_dir: str, name: str = "decoded_pings"
+) -> DataFrame:
     """Decode the position feed into a typed table that is queried by name."""
     _catch_up(feed.start_decoded_pings, _pings(spark, data_dir), name=name)
     return spark.table(name)
@@ -94,14 +97,16 @@ def scheduled_time_distance_stream(
     spark: SparkSession, data_dir: str, name: str = "due_distances"
 ) -> DataFrame:
     """Report how far from its stop a vehicle is in the very second it is due to depart."""
-    pings, timetable = _pings(spark, data_dir, *TRANSPORTS), read_table(spark, data_dir, "timetable")
+    pings = _pings(spark, data_dir, *TRANSPORTS)
+    timetable = read_table(spark, data_dir, "timetable")
     _catch_up(tracking.start_due_distances, pings, timetable, name=name)
     return spark.table(name)
 
 
 def delay_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a keyed table of every bus and tram delay so far, the newest minute included."""
-    pings, timetable = _pings(spark, data_dir, *TRANSPORTS), read_table(spark, data_dir, "timetable")
+    pings = _pings(spark, data_dir, *TRANSPORTS)
+    timetable = read_table(spark, data_dir, "timetable")
     path = _catch_up(tracking.start_delay_snapshot, pings, timetable)
     return tracking.delay_snapshot_table(spark, path).read()
 

@@ -15,7 +15,9 @@ from timepoint.streaming.runner import Delivery, StreamRun, for_each_delivery
 
 def line_windows_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each line's delays per sliding window."""
-    schema = "line bigint, window_start timestamp, records bigint, avg_delay double, max_delay bigint"
+    schema = (
+        "line bigint, window_start timestamp, records bigint, avg_delay double, max_delay bigint"
+    )
     return KeyedTable(spark, path, schema, ["line", "window_start"])
 
 

@@ -23,11 +23,13 @@ class StreamRun:
 
     A stream resumes from its ``checkpoint``, which no other stream may share. It ends when it has
     caught up, unless ``follow`` is set; then it looks for new input every ``interval``.
+    ``count_state`` has it report how many rows its state holds, at a read for every write.
     """
 
     checkpoint: str
     follow: bool = False
     interval: str = "5 seconds"
+    count_state: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Delivery:
 def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
     """Start a stream whose sink is set."""
     trigger = {"processingTime": run.interval} if run.follow else {"availableNow": True}
-    with _state_defaults(spark):
+    with _state_defaults(spark, run):
         return writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start()
 
 
@@ -112,7 +114,7 @@ def with_retries(action: Callable[[], None], retries: int, pause_s: float) -> No
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, run: StreamRun) -> Iterator[None]:
     """Keep state on disk and split it over all cores, unless the session has its own settings.
 
     A stream copies the settings when it starts, so the session is put back as it was.
@@ -120,6 +122,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(run.count_state),
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -46,4 +46,5 @@ def start_sessions(
         merged = merge_spans(fresh.unionByName(touched), ["fleet_no"], silence_s)
         table.upsert(merged.withColumnRenamed("rows", "pings"), delivery.id, replacing=touched)
 
-    return for_each_delivery(decode_pings(messages).select("fleet_no", "ping_ts").dropna(), merge, run)
+    reports = decode_pings(messages).select("fleet_no", "ping_ts").dropna()
+    return for_each_delivery(reports, merge, run)
