@@ -11,6 +11,7 @@ from tests import awkward_data
 from tests.builders import write_tables
 from timepoint.session import build_session
 from timepoint.sources.schemas import TABLES
+from timepoint.storage import files
 
 pytest.register_assert_rewrite("tests.sql_check")
 
@@ -72,3 +73,26 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+
+
+@pytest.fixture
+def break_writes(monkeypatch: pytest.MonkeyPatch) -> Callable[..., list[str]]:
+    """A function that plans how the next table writes go, and returns what is left of the plan.
+
+    A write is ``ok``, fails ``before`` anything is stored, or fails ``after`` it is stored.
+    """
+    publish, plan = files.publish_folder, []
+
+    def publish_as_planned(*arguments):
+        outcome = plan.pop(0) if plan else "ok"
+        folder = None if outcome == "before" else publish(*arguments)
+        if outcome != "ok":
+            raise OSError("planned failure")
+        return folder
+
+    def add_to_plan(*outcomes: str) -> list[str]:
+        plan.extend(outcomes)
+        return plan
+
+    monkeypatch.setattr(files, "publish_folder", publish_as_planned)
+    return add_to_plan

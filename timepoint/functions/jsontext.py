@@ -19,26 +19,38 @@ _PLAIN_VALUE = {
     INTEGER: r"-?(?:0|[1-9]\d*+)",
 }
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+}
+
 
-def parse_object(column: str, schema: str, result: str) -> Column:
-    """Parse a column's JSON object once and evaluate ``result``; null if the object is malformed.
+def parse_flawless(column: str, *fields: str) -> Column:
+    """A struct of the ``name type`` fields; null if the text is malformed or any field mistyped.
 
-    ``result`` is SQL over ``parsed.fields``, and ``parsed.flaw``, which is null if all fields had
-    their declared types. The text is parsed as the first member of an enclosing object, whose
-    second member is only reached if the text is exactly one JSON value.
+    The text is parsed in a list, followed by a seal. That the seal arrives as the list's second
+    and last element shows that the text was exactly one JSON value.
     """
+    seal, options = f"xxhash64({column})", ", ".join(f"'{k}', '{v}'" for k, v in _STRICT.items())
     return F.expr(f"""
         transform(
           array(from_json(
-            concat('{{"fields":', string({column}), ',"closed":true}}'),
-            'fields struct<{schema}>, closed boolean, flaw string',
-            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                'columnNameOfCorruptRecord', 'flaw'))),
-          parsed -> CASE WHEN parsed.closed AND parsed.fields IS NOT NULL THEN {result} END
+            concat('{{"list":[', string({column}), ',{{"_seal":', {seal}, '}}]}}'),
+            'list array<struct<{", ".join([*fields, "_seal bigint"])}>>, flaw string',
+            map({options}))),
+          parsed -> CASE WHEN parsed.flaw IS NULL AND get(parsed.list, 1)._seal = {seal}
+                         THEN get(parsed.list, 0) END
         )[0]
     """)
 
 
+def parse_field_by_field(column: str, *fields: str) -> Column:
+    """Like :func:`parse_flawless`, but a mistyped field alone is null. This takes two passes."""
+    parsed = F.from_json(F.col(column).cast("string"), ", ".join(fields), _STRICT)
+    return F.when(parse_flawless(column).isNotNull(), parsed)
+
+
 def with_json_fields(
     rows: DataFrame, column: str, layout: Mapping[str, str], wanted: Sequence[str]
 ) -> DataFrame:
@@ -50,13 +62,9 @@ def with_json_fields(
     """
     members = ",".join(f'"{name}":{_PLAIN_VALUE[kind]}' for name, kind in layout.items())
     follows_layout = F.expr(rf"string({column}) RLIKE r'^\{{{members}\}}\z'")
-    cut_out = F.expr(_struct({name: f"try_cast(raw_{name} AS {layout[name]})" for name in wanted}))
-
-    # Texts are parsed as variants, because only a variant tells "7" from 7.
-    kinds = {name: "variant" if layout[name] == TEXT else layout[name] for name in wanted}
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
-    typed = _struct({name: _typed(f"parsed.fields.`{name}`", layout[name]) for name in wanted})
-    fields = F.when(follows_layout, cut_out).otherwise(parse_object(column, schema, typed))
+    cut_out = F.struct(*(F.expr(f"try_cast(raw_{n} AS {layout[n]}) AS {n}") for n in wanted))
+    parsed = _parse_typed(column, {name: layout[name] for name in wanted})
+    fields = F.when(follows_layout, cut_out).otherwise(parsed)
     cut = rows.selectExpr("*", *_cuts(column, layout))
     return cut.select(*rows.columns, fields.alias("fields"))
 
@@ -73,11 +81,18 @@ def _cuts(column: str, layout: Mapping[str, str]) -> Iterator[str]:
         start += f" + octet_length(raw_{name}) + {len(quote)}"
 
 
-def _typed(value: str, kind: str) -> str:
-    if kind != TEXT:
-        return value
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN string({value}) END"
+def _parse_typed(column: str, kinds: Mapping[str, str]) -> Column:
+    """Texts are parsed as variants, because only a variant tells "7" from 7."""
+
+    def typed(parsed: Column, name: str) -> Column:
+        if kinds[name] != TEXT:
+            return parsed[name].alias(name)
+        is_text = F.schema_of_variant(parsed[name]) == "STRING"
+        return F.when(is_text, parsed[name].cast(TEXT)).alias(name)
 
+    def all_typed(parsed: Column) -> Column:
+        return F.when(parsed.isNotNull(), F.struct(*(typed(parsed, name) for name in kinds)))
 
-def _struct(fields: Mapping[str, str]) -> str:
-    return "struct(" + ", ".join(f"{value} AS `{name}`" for name, value in fields.items()) + ")"
+    fields = (f"{name} {'variant' if kind == TEXT else kind}" for name, kind in kinds.items())
+    # Passing the parsed object to a function keeps Spark from parsing it again for each field.
+    return F.transform(F.array(parse_field_by_field(column, *fields)), all_typed)[0]

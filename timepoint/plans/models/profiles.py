@@ -42,12 +42,12 @@ def cluster_profiles(
 
     K-means can settle on a poor grouping, so the tightest of several attempts is kept.
     """
-    features = array_to_vector(F.array(*PERIODS))
+    profile = F.array(*PERIODS)
     vectors, seen = checkpoint_and_measure(
-        profiles.withColumn("features", features).sortWithinPartitions("stop_id"),
-        stops=F.count("*"),
+        profiles.withColumn("features", array_to_vector(profile)).sortWithinPartitions("stop_id"),
+        profiles_differ=F.min(profile) < F.max(profile),
     )
-    if seen["stops"]:
+    if seen["profiles_differ"]:
         kmeans = KMeans(k=clusters, maxIter=50, tol=0.05, predictionCol="cluster_no")
         fits = (kmeans.fit(vectors, {kmeans.seed: seed}) for seed in range(attempts))
         clustered = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.jsontext import parse_object
+from timepoint.functions.jsontext import parse_field_by_field, parse_flawless
 from timepoint.operators.projection import with_columns_once
 from timepoint.sources import schemas
 from timepoint.sources.tables import read_parquet, spread, table_path
@@ -65,14 +65,10 @@ class Landing(NamedTuple):
 
 def parse_responses(payloads: DataFrame) -> DataFrame:
     """Add ``result``: the list of records, or null for a failed response."""
-    typed = parse_object(
-        "body", f"result {_RECORDS}", "if(parsed.flaw IS NULL, parsed.fields.result, NULL)"
-    )
+    typed = parse_flawless("body", f"result {_RECORDS}")["result"]
     # One stray element makes the typed parser give up on its whole list. Such a body is read again
     # as a variant, whose cast nulls only the element.
-    tolerant = parse_object(
-        "body", "result variant", f"try_cast(parsed.fields.result AS {_RECORDS})"
-    )
+    tolerant = parse_field_by_field("body", "result variant")["result"].try_cast(_RECORDS)
     return with_columns_once(payloads, result=F.coalesce(typed, tolerant))
 
 
