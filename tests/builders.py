@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.sources import schemas
+from timepoint import schemas
 from timepoint.sources.pings import decode_pings
 from timepoint.sources.tables import table_path
 

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_data
 from tests.builders import write_tables
+from timepoint.schemas import TABLES
 from timepoint.session import build_session
-from timepoint.sources.schemas import TABLES
 from timepoint.storage import files
 
 pytest.register_assert_rewrite("tests.sql_check")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from timepoint.catalog import plain_sql
-from timepoint.sources.schemas import TABLES
+from timepoint.schemas import TABLES
 from timepoint.sources.tables import table_path
 
 

@@ -51,12 +51,12 @@ def test_from_the_download_to_a_report_stage_by_stage(spark, timepoint, sample_d
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), trams.toArrow())
 
 
-def test_queries_read_only_the_edition_in_force(timepoint):
-    summary = "query timetable_summary --data-dir {work}"
+def test_queries_read_only_the_edition_in_force(spark, timepoint, sample_dir, tmp_path):
     timepoint("import-timetable {download} --output {work}/timetable.parquet")
-    first = timepoint(summary)
     timepoint("import-timetable {download} --output {work}/timetable.parquet --overwrite")
-    assert sorted(timepoint(summary).splitlines()) == sorted(first.splitlines())
+    timepoint("query timetable_anchor --data-dir {work} --save {work}/anchored")
+    anchored = spark.read.parquet(f"{tmp_path}/anchored")
+    assert anchored.count() == expected(sample_dir, "timetable_import").num_rows
 
 
 def test_query_parameters_are_options(timepoint):
@@ -65,7 +65,7 @@ def test_query_parameters_are_options(timepoint):
 
 
 def test_a_topic_can_be_watched(timepoint, tmp_path):
-    deliver(tmp_path / "log", [message("notes", "k", "to and fro and to"), message("other", "", "")])
+    deliver(tmp_path / "log", [message("notes", "k", "to and fro and to"), message("bus", "", "")])
     assert "to and fro and to" in timepoint("watch-topic --source {work}/log --topic notes")
     assert "3 rows" in timepoint("watch-topic --source {work}/log --topic notes --count-words")
 

@@ -19,7 +19,8 @@ from tests.builders import (
     response,
     rows_of,
 )
-from timepoint.sources import broker, payloads, schemas
+from timepoint import schemas
+from timepoint.sources import broker, payloads
 from timepoint.sources.delays import decode_delays, encode_delays
 from timepoint.sources.pings import decode_pings
 

@@ -8,12 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, delay_message, deliver, departure, message, ping, rows_of
 from tests.sql_check import assert_same_rows, expected
-from timepoint import jobs
+from timepoint import jobs, schemas
 from timepoint.plans.store.documents import DelayStore
-from timepoint.plans.timetable.editions import read_timetable
-from timepoint.sources import schemas
 from timepoint.sources.broker import stream_messages
 from timepoint.sources.payloads import Landing
+from timepoint.sources.timetable import read_timetable
 from timepoint.storage.tables import AppendTable
 from timepoint.streaming import delays, sinks
 from timepoint.streaming.end_to_end import run_end_to_end

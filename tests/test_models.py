@@ -5,9 +5,9 @@ import pytest
 
 from tests.builders import MIDNIGHT, at, doc, frame, rows_of
 from tests.sql_check import expected
+from timepoint import schemas
 from timepoint.plans.models import forecasts, profiles
 from timepoint.plans.models.queries import DEFAULT_SPLIT_AT
-from timepoint.sources import schemas
 from timepoint.sources.delays import read_delay_docs
 
 SPLIT = DEFAULT_SPLIT_AT.replace(tzinfo=None)

@@ -9,6 +9,7 @@ from timepoint.plans.reports import queries as reports
 from timepoint.plans.timetable import editions
 from timepoint.sources.pings import read_pings, sound_pings
 from timepoint.sources.tables import read_table
+from timepoint.sources.timetable import read_timetable
 
 
 @pytest.fixture
@@ -52,5 +53,5 @@ def test_matching_is_one_equi_join_without_python(
 
 def test_a_stream_reads_only_the_timetable_of_its_transport(spark, sample_dir, tmp_path, plan_of):
     editions.store_timetable(read_table(spark, sample_dir, "timetable"), str(tmp_path))
-    plan = plan_of(editions.read_timetable(spark, str(tmp_path), "tram"))
+    plan = plan_of(read_timetable(spark, str(tmp_path), "tram"))
     assert re.search(r"PartitionFilters: .*transport#\d+ = tram", plan)

@@ -16,12 +16,12 @@ from tests.builders import (
     pings_and_timetable,
     rows_of,
 )
+from timepoint import schemas
 from timepoint.plans.feed import quality
 from timepoint.plans.operations.delays import backfill
 from timepoint.plans.reports.punctuality import reportable
 from timepoint.plans.store.documents import DelayStore
 from timepoint.plans.store.observations import ObservationStore
-from timepoint.sources import schemas
 from timepoint.sources.pings import decode_pings, read_pings
 
 

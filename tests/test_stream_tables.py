@@ -11,8 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, deliver, ping, rows_of
 from tests.sql_check import assert_same_rows, expected
-from timepoint import jobs
-from timepoint.sources import schemas
+from timepoint import jobs, schemas
 from timepoint.sources.broker import stream_messages
 from timepoint.sources.tables import stream_parquet, table_path
 from timepoint.streaming import alerts, connections, feed, reports, sessions, tracking, words

@@ -5,23 +5,44 @@ import logging
 
 import pytest
 
-from tests.builders import SERVICE_DATE, at, departure, frame, rows_of, write_tables
+from tests.builders import SERVICE_DATE, at, body, departure, frame, rows_of, write_tables
 from tests.sql_check import assert_same_rows, expected
-from timepoint import jobs
+from timepoint import jobs, schemas
 from timepoint.plans.timetable import cleaning, editions
 from timepoint.plans.timetable.cleaning import TIMETABLE_COLUMNS
-from timepoint.sources import schemas
 from timepoint.sources.payloads import Landing
 from timepoint.sources.tables import read_table, table_path
+from timepoint.sources.timetable import read_timetable
 
 
 @pytest.fixture
-def download(spark, awkward_dir):
+def landing(spark, awkward_dir):
     return Landing.in_folder(spark, awkward_dir)
 
 
-def test_bus_tram_and_combined_timetables_are_plain_parquet(spark, download, awkward_dir, tmp_path):
-    editions.import_timetable(download, str(tmp_path))
+def test_a_download_asks_again_only_for_what_failed(spark, tmp_path):
+    # Files stand in for the service; their content is made up for the test.
+    stop = {"zespol": "1001", "nazwa_zespolu": "Quay", "szer_geo": "44.2", "dlug_geo": "-36.4"}
+    (tmp_path / "stops").write_text(body(stop | {"slupek": "01"}, stop | {"slupek": "02"}))
+    (tmp_path / "1001-01").write_text(body({"linia": "33"}, {"linia": "N#1"}))
+    (tmp_path / "1001-01-33").write_text(body({"brygada": "1", "czas": "07:00:00"}))
+    (tmp_path / "1001-01-N#1").write_text(body())
+    (tmp_path / "1001-02-33").write_text(body({"brygada": "1", "czas": "08:00:00"}))
+    names = ("stops", "{zespol}-{slupek}", "{zespol}-{slupek}-{linia}")
+    places = *(f"{tmp_path.as_uri()}/{name}" for name in names), f"{tmp_path}/data"
+
+    assert rows_of(jobs.download_timetable(spark, *places, 2)) == [("lines", "1001", "02", None, 1)]
+    (tmp_path / "1001-02").write_text(body({"linia": "33"}))
+    assert rows_of(jobs.download_timetable(spark, *places, 2)) == []
+
+    landed = Landing.in_folder(spark, places[-1])
+    assert [len(set(rows_of(responses, "response_id"))) for responses in landed] == [1, 3, 3]
+    wanted = [departure("07:00:00"), departure("08:00:00", stop_id="1001/02")]
+    assert rows_of(cleaning.build_timetable(landed)) == wanted
+
+
+def test_bus_tram_and_combined_timetables_are_plain_parquet(spark, landing, awkward_dir, tmp_path):
+    editions.import_timetable(landing, str(tmp_path))
     (edition,) = tmp_path.glob("edition=*")
     combined = spark.read.parquet(str(edition))
     assert_same_rows(combined, expected(awkward_dir, "timetable_import"))
@@ -36,21 +57,21 @@ def test_an_import_supersedes_another_only_when_asked(spark, tmp_path):
     editions.store_timetable(frame(spark, schemas.TIMETABLE, old), path)
     with pytest.raises(FileExistsError, match="not empty"):
         editions.store_timetable(frame(spark, schemas.TIMETABLE, new), path)
-    assert rows_of(editions.read_timetable(spark, path), *TIMETABLE_COLUMNS) == old
+    assert rows_of(read_timetable(spark, path), *TIMETABLE_COLUMNS) == old
     editions.store_timetable(frame(spark, schemas.TIMETABLE, new), path, overwrite=True)
-    assert rows_of(editions.read_timetable(spark, path), *TIMETABLE_COLUMNS) == new
+    assert rows_of(read_timetable(spark, path), *TIMETABLE_COLUMNS) == new
 
 
-def test_an_import_leaves_a_folder_of_other_things_alone(download, tmp_path):
+def test_an_import_leaves_a_folder_of_other_things_alone(landing, tmp_path):
     (tmp_path / "notes.txt").write_text("not a timetable")
     with pytest.raises(FileExistsError, match="something other"):
-        editions.import_timetable(download, str(tmp_path), overwrite=True)
+        editions.import_timetable(landing, str(tmp_path), overwrite=True)
 
 
 def test_the_audit_accounts_for_every_imported_row(spark, sample_dir):
-    download = Landing.in_folder(spark, sample_dir)
-    outcomes = dict(rows_of(cleaning.audit_import(download)))
-    imported = cleaning.build_timetable(download).count()
+    landing = Landing.in_folder(spark, sample_dir)
+    outcomes = dict(rows_of(cleaning.audit_import(landing)))
+    imported = cleaning.build_timetable(landing).count()
     assert outcomes["kept"] + outcomes["kept_bad_clock"] == imported
 
 
@@ -72,22 +93,22 @@ def test_the_service_date_is_today_by_default(spark):
 
 
 def test_a_refresh_can_be_interrupted_and_repeated(
-    spark, download, awkward_dir, tmp_path, break_writes
+    spark, landing, awkward_dir, tmp_path, break_writes
 ):
     path, old = str(tmp_path / "timetable"), read_table(spark, awkward_dir, "timetable")
 
     def in_force():
-        return rows_of(editions.read_timetable(spark, path), *TIMETABLE_COLUMNS)
+        return rows_of(read_timetable(spark, path), *TIMETABLE_COLUMNS)
 
     editions.store_timetable(old, path)
     break_writes("before")
     with pytest.raises(OSError, match="planned"):
-        editions.refresh_timetable(download, path, str(tmp_path / "interrupted"))
+        editions.refresh_timetable(landing, path, str(tmp_path / "interrupted"))
     assert in_force() == rows_of(old)
 
-    editions.refresh_timetable(download, path, str(tmp_path / "changes"))
-    assert in_force() == rows_of(cleaning.build_timetable(download).distinct())
+    editions.refresh_timetable(landing, path, str(tmp_path / "changes"))
+    assert in_force() == rows_of(cleaning.build_timetable(landing).distinct())
 
-    repeated = editions.refresh_timetable(download, path, str(tmp_path / "repeated"))
+    repeated = editions.refresh_timetable(landing, path, str(tmp_path / "repeated"))
     assert set(rows_of(repeated, "change_kind")) == {("kept",)}
     assert len(list(tmp_path.glob("timetable/edition=*"))) == 2

@@ -18,11 +18,11 @@ from tests.builders import (
     pings_and_timetable,
     rows_of,
 )
+from timepoint import schemas
 from timepoint.plans.network import journeys, trips
 from timepoint.plans.operations.queries import trip_alignment
 from timepoint.plans.operations.shapes import infer_shapes
 from timepoint.plans.operations.trip_matching import align_visits
-from timepoint.sources import schemas
 
 
 def place(north: float, east: float) -> tuple[float, float]:

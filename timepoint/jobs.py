@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint import schemas
 from timepoint.functions.codes import TRANSPORTS
 from timepoint.plans.feed import quality
 from timepoint.plans.models import forecasts
@@ -21,12 +22,13 @@ from timepoint.plans.store.documents import DelayStore
 from timepoint.plans.store.observations import ObservationStore
 from timepoint.plans.store.replay import replay_documents
 from timepoint.plans.timetable import cleaning, editions
-from timepoint.sources import schemas
+from timepoint.plans.timetable.download import download
 from timepoint.sources.broker import stream_messages
 from timepoint.sources.delays import DELAY_TOPICS
 from timepoint.sources.payloads import Landing
 from timepoint.sources.pings import decode_pings
 from timepoint.sources.tables import read_parquet
+from timepoint.sources.timetable import read_timetable
 from timepoint.storage.workspace import new_folder, observe
 from timepoint.streaming import (
     alerts,
@@ -47,6 +49,21 @@ _log = logging.getLogger(__name__)
 Transport = Literal["bus", "tram"]
 
 
+def download_timetable(
+    spark: SparkSession,
+    stops_url: str,
+    lines_url: str,
+    departures_url: str,
+    folder: str,
+    connections: int = 8,
+) -> DataFrame:
+    """Land the timetable service's responses that a folder lacks, and list those that failed.
+
+    In the addresses, ``{zespol}``, ``{slupek}`` and ``{linia}`` stand for group, post and line.
+    """
+    return download(spark, stops_url, lines_url, departures_url, folder, connections)
+
+
 def import_timetable(
     spark: SparkSession,
     stops: str,
@@ -66,8 +83,8 @@ def refresh_timetable(
     spark: SparkSession, stops: str, lines: str, departures: str, timetable: str, changes: str
 ) -> DataFrame:
     """Merge a new download into a stored timetable, write the changes and count them by kind."""
-    download = Landing.at(spark, stops, lines, departures)
-    listed = editions.refresh_timetable(download, timetable, changes)
+    landing = Landing.at(spark, stops, lines, departures)
+    listed = editions.refresh_timetable(landing, timetable, changes)
     return listed.groupBy("change_kind").count()
 
 
@@ -75,7 +92,7 @@ def anchor_timetable(
     spark: SparkSession, timetable: str, output: str, service_date: dt.date | None = None
 ) -> None:
     """Write the timetable with real times for a service date, today by default."""
-    anchored = cleaning.anchor(editions.read_timetable(spark, timetable), service_date)
+    anchored = cleaning.anchor(read_timetable(spark, timetable), service_date)
     counted, counts = observe(anchored, rows=F.count("*"), bad=F.count_if(cleaning.has_bad_clock()))
     counted.write.parquet(output)
     _log.info("%(bad)d of %(rows)d departures have a malformed clock", counts.get)
@@ -165,7 +182,7 @@ def track_schedule(
         "snapshot": tracking.start_delay_snapshot,
         "due-distances": tracking.start_due_distances,
     }[table]
-    inputs = stream_messages(spark, source, transports), editions.read_timetable(spark, timetable)
+    inputs = stream_messages(spark, source, transports), read_timetable(spark, timetable)
     wait_for(start(*inputs, output, StreamRun(checkpoint, follow)), limit_s=run_limit_s)
 
 
@@ -263,7 +280,7 @@ def validate_pings(spark: SparkSession, archive: str, output: str) -> DataFrame:
 def backfill_delays(spark: SparkSession, archive: str, timetable: str, output: str) -> None:
     """Recompute signed delays from archived messages, replacing the service dates they cover."""
     pings = decode_pings(read_parquet(spark, archive, schemas.MESSAGES))
-    backfill(pings, editions.read_timetable(spark, timetable), output)
+    backfill(pings, read_timetable(spark, timetable), output)
 
 
 def train_model(

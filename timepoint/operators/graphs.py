@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.joins import Lookup
-from timepoint.storage.workspace import write_and_count, write_and_measure, write_step
+from timepoint.storage.workspace import write_and_count, write_and_measure
 
 _PAGERANK_STEPS_PER_CHECK = 8
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from timepoint import schemas
 from timepoint.functions.times import DAY_S, seconds_of, utc_date
-from timepoint.sources import schemas
 from timepoint.sources.pings import CLOCK_SLACK_S, has_possible_position, seconds_in_transit
 from timepoint.sources.tables import read_parquet
 from timepoint.storage.workspace import checkpoint, checkpoint_and_measure

@@ -8,6 +8,7 @@ from timepoint.operators.inspection import partition_sizes
 from timepoint.plans.feed import quality, reconciliation
 from timepoint.sources.pings import read_pings
 from timepoint.sources.tables import read_table
+from timepoint.sources.timetable import timetable_in
 from timepoint.storage.workspace import new_folder
 
 
@@ -37,18 +38,18 @@ def match_tolerance_sweep(
     spark: SparkSession, data_dir: str, tolerances_microdeg: Sequence[int] = (25, 50, 100, 200, 400)
 ) -> DataFrame:
     """Show what tighter and looser position tolerances would match."""
-    timetable = read_table(spark, data_dir, "timetable")
+    timetable = timetable_in(spark, data_dir)
     pings = read_pings(spark, data_dir)
     return reconciliation.tolerance_sweep(pings, timetable, tolerances_microdeg)
 
 
 def slot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which slots are silent, unscheduled, never at their stops, or measured."""
-    timetable = read_table(spark, data_dir, "timetable")
+    timetable = timetable_in(spark, data_dir)
     return reconciliation.slot_coverage(read_pings(spark, data_dir), timetable)
 
 
 def stop_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stops that are listed away from where vehicles halt."""
-    timetable = read_table(spark, data_dir, "timetable")
+    timetable = timetable_in(spark, data_dir)
     return reconciliation.check_stop_positions(read_pings(spark, data_dir), timetable)

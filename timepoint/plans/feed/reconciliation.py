@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from timepoint.functions.geo import STOP, VEHICLE, Position, degrees_apart
 from timepoint.operators.matching import MATCH_TOLERANCE_DEG, match_stops, slot_posts
 from timepoint.operators.medians import lower_median
+from timepoint.schemas import LOG_POSITION
 from timepoint.sources.pings import complete_pings, sound_pings
-from timepoint.sources.schemas import LOG_POSITION
 from timepoint.storage.workspace import checkpoint
 
 _MICRODEGREES = 1_000_000

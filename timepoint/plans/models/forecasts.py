@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.times import DAY_S, period_no, seconds_of, utc_date, utc_hour
 from timepoint.plans.models.effects import EFFECTS, EffectModel
 from timepoint.plans.network.stops import LONGEST_HOP_S, stop_to_stop
-from timepoint.plans.reports.dashboards import ON_TIME_S
-from timepoint.sources.delays import plausible, timed
+from timepoint.sources.delays import ON_TIME_S, plausible, timed
 from timepoint.sources.tables import read_parquet
 from timepoint.storage.workspace import checkpoint
 

@@ -6,41 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.functions.times import HOUR_S
 from timepoint.plans.network import journeys, service, stops, trips
-from timepoint.sources.tables import read_table
+from timepoint.sources.timetable import timetable_in
 
 
 def scheduled_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each line's planned service at each stop: span, frequency and longest wait."""
-    return service.planned_headways(read_table(spark, data_dir, "timetable"))
+    return service.planned_headways(timetable_in(spark, data_dir))
 
 
 def route_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover which stop follows which on each line, and in what planned time."""
-    return service.planned_links(read_table(spark, data_dir, "timetable"))
+    return service.planned_links(timetable_in(spark, data_dir))
 
 
 def scheduled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each slot's day into trips, with their first and last stop and time."""
-    return trips.trips(trips.trip_calls(read_table(spark, data_dir, "timetable")))
+    return trips.trips(trips.trip_calls(timetable_in(spark, data_dir)))
 
 
 def stop_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score stop groups by how much of the scheduled service flows through them."""
-    return service.centrality(read_table(spark, data_dir, "timetable"))
+    return service.centrality(timetable_in(spark, data_dir))
 
 
 def walking_transfers(
     spark: SparkSession, data_dir: str, walk_m: float = stops.WALK_M
 ) -> DataFrame:
     """List the pairs of stops that are near enough to walk between."""
-    return stops.walkable_pairs(read_table(spark, data_dir, "timetable"), walk_m)
+    return stops.walkable_pairs(timetable_in(spark, data_dir), walk_m)
 
 
 def interchange_clusters(
     spark: SparkSession, data_dir: str, walk_m: float = stops.WALK_M
 ) -> DataFrame:
     """Merge stops that are linked by short walks into interchange areas."""
-    return stops.interchange_areas(read_table(spark, data_dir, "timetable"), walk_m)
+    return stops.interchange_areas(timetable_in(spark, data_dir), walk_m)
 
 
 def earliest_arrivals(
@@ -48,10 +48,10 @@ def earliest_arrivals(
 ) -> DataFrame:
     """Find which stop groups can be reached from each other within some minutes, and how soon."""
     start_s = start.hour * HOUR_S + start.minute * 60 + start.second
-    timetable = read_table(spark, data_dir, "timetable")
+    timetable = timetable_in(spark, data_dir)
     return journeys.earliest_arrivals(timetable, start_s, minutes * 60)
 
 
 def rides_to_tram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rides between each stop group and the tram network."""
-    return journeys.rides_to_tram(read_table(spark, data_dir, "timetable"))
+    return journeys.rides_to_tram(timetable_in(spark, data_dir))

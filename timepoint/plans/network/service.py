@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.codes import stop_group
-from timepoint.functions.times import clock_seconds, clock_text
+from timepoint.functions.times import clock_text
 from timepoint.operators.graphs import pagerank
 from timepoint.operators.medians import median_of_few_values
-from timepoint.operators.projection import with_columns_once
 from timepoint.operators.sequences import moves
 from timepoint.plans.network.stops import LONGEST_HOP_S, stop_to_stop
-
-
-def with_valid_clock(timetable: DataFrame) -> DataFrame:
-    """The rows with a valid clock, as ``clock`` in seconds since the start of the service date."""
-    clocked = with_columns_once(timetable, clock=clock_seconds("stop_time").cast("bigint"))
-    return clocked.where(F.col("clock").isNotNull())
+from timepoint.sources.timetable import with_valid_clock
 
 
 def planned_headways(timetable: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.codes import stop_group
 from timepoint.functions.times import clock_seconds, clock_text
-from timepoint.plans.network.service import with_valid_clock
 from timepoint.plans.network.stops import LONGEST_HOP_S, stop_to_stop
+from timepoint.sources.timetable import with_valid_clock
 
 TRIP = ("line", "vehicle_id", "trip_no")
 ROUTE = ("line", "origin_stop_id", "terminus_stop_id")

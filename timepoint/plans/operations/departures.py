@@ -10,8 +10,8 @@ from timepoint.functions.times import seconds_of
 from timepoint.operators.matching import match_stops, slot_posts
 from timepoint.operators.proximity import nearest_in_cell
 from timepoint.operators.sequences import as_of
-from timepoint.plans.reports.dashboards import ON_TIME_S
 from timepoint.plans.timetable.cleaning import anchor
+from timepoint.sources.delays import ON_TIME_S
 from timepoint.sources.pings import complete_pings, sound_pings
 from timepoint.storage.workspace import checkpoint
 

@@ -10,8 +10,8 @@ from timepoint.functions.times import utc_date
 from timepoint.operators.graphs import with_component
 from timepoint.operators.proximity import nearest_within
 from timepoint.operators.sequences import spells, with_previous
+from timepoint.schemas import LOG_POSITION
 from timepoint.sources.pings import sound_pings
-from timepoint.sources.schemas import LOG_POSITION
 from timepoint.storage.workspace import checkpoint, write_step
 
 # No bus or tram is faster than this; a faster step is a jump of the position receiver.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.plans import DEFAULT_SERVICE_DATE
 from timepoint.plans.operations import delays, departures, fleet, shapes, stop_events, trip_matching
 from timepoint.sources.pings import read_pings
-from timepoint.sources.tables import read_table
+from timepoint.sources.timetable import timetable_in
 from timepoint.storage.workspace import new_folder
 
 
@@ -87,4 +87,4 @@ def route_shape_inference(
 
 
 def _pings_and_timetable(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_pings(spark, data_dir), read_table(spark, data_dir, "timetable")
+    return read_pings(spark, data_dir), timetable_in(spark, data_dir)

@@ -7,10 +7,7 @@ from timepoint.functions.geo import STOP
 from timepoint.functions.times import utc_date, utc_hour
 from timepoint.operators.matching import least_delay
 from timepoint.plans.network.stops import stop_positions, stop_to_stop
-from timepoint.sources.delays import plausible, timed
-
-# Up to this many seconds off the timetable a vehicle counts as on time.
-ON_TIME_S = 180
+from timepoint.sources.delays import ON_TIME_S, plausible, timed
 
 WEEK_DAYS = 7
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from timepoint.functions.times import utc_hour
 from timepoint.plans.reports import dashboards, distributions, punctuality
 from timepoint.sources.delays import read_delay_docs, with_observed_at
-from timepoint.sources.tables import read_parquet, read_table
+from timepoint.sources.tables import read_parquet
+from timepoint.sources.timetable import timetable_in
 from timepoint.storage.workspace import new_folder
 
 
@@ -83,7 +84,7 @@ def delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map mean delay on a grid over the network, hour by hour."""
-    timetable = read_table(spark, data_dir, "timetable")
+    timetable = timetable_in(spark, data_dir)
     return dashboards.heatmap(read_delay_docs(spark, data_dir), timetable)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from timepoint import schemas
 from timepoint.functions.codes import TRANSPORTS
-from timepoint.sources import schemas
 from timepoint.storage.tables import AppendTable
 
 _DOCUMENT = (

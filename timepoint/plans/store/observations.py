@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint import schemas
 from timepoint.operators.matching import CALL, least_delay
-from timepoint.sources import schemas
 from timepoint.sources.delays import decode_delays, with_observed_at
 from timepoint.storage.tables import AppendTable, KeyedTable
 from timepoint.storage.workspace import checkpoint

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.schemas import column_names
 from timepoint.sources.broker import kafka_options, to_kafka_records
 from timepoint.sources.delays import encode_delays
-from timepoint.sources.schemas import column_names
 
 REPLAYED = "doc_id string, topic string, msg_key binary, msg_value binary"
 

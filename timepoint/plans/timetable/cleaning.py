@@ -5,10 +5,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint import schemas
 from timepoint.functions.codes import composite_id, decimal_number, line_number
 from timepoint.functions.times import clock_seconds, on_service_date, seconds_of
 from timepoint.operators.joins import Lookup
-from timepoint.sources import schemas
 from timepoint.sources.payloads import LINE_AT_POST, POST, Landing
 
 TIMETABLE_COLUMNS = schemas.column_names(schemas.TIMETABLE)

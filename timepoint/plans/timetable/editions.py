@@ -1,32 +1,30 @@
-"""The stored timetable: importing, reading and refreshing its editions.
+"""Importing and refreshing the stored timetable.
 
-An edition is the Parquet folder ``edition=<n>``. It is the combined timetable, and its subfolders
-``transport=bus`` and ``transport=tram`` are the other two. A new edition supersedes the old one
-without touching it, so running streams and interrupted imports are safe.
+A new edition supersedes the old one without touching it, so running streams and interrupted imports
+are safe.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.codes import transport_of
+from timepoint import schemas
 from timepoint.plans.timetable.cleaning import TIMETABLE_COLUMNS, build_timetable
-from timepoint.sources import schemas
 from timepoint.sources.payloads import Landing
 from timepoint.sources.tables import read_parquet
+from timepoint.sources.timetable import read_timetable, timetable_editions, with_transport
 from timepoint.storage import files
-from timepoint.storage.tables import EditionTable
 from timepoint.storage.workspace import observe
 
 
 def store_timetable(timetable: DataFrame, path: str, overwrite: bool = False) -> None:
     """Store a timetable as the edition in force; refuse a path in use unless ``overwrite``."""
-    table = _editions(timetable.sparkSession, path)
+    table = timetable_editions(timetable.sparkSession, path)
     entries = files.names_in(table.spark, path)
     if entries and not overwrite:
         raise FileExistsError(f"{path} is not empty; ask to overwrite it to publish a new edition")
     if len(entries) > len(table.editions()):
         raise FileExistsError(f"{path} holds something other than timetable editions")
-    table.publish(_with_transport(timetable))
+    table.publish(with_transport(timetable))
 
 
 def import_timetable(landing: Landing, path: str, overwrite: bool = False) -> DataFrame:
@@ -35,19 +33,6 @@ def import_timetable(landing: Landing, path: str, overwrite: bool = False) -> Da
     return read_timetable(landing.stops.sparkSession, path)
 
 
-def read_timetable(spark: SparkSession, path: str, transport: str | None = None) -> DataFrame:
-    """The edition in force with its ``transport`` column: whole, or the bus or tram part.
-
-    A plain Parquet table with the timetable's columns serves as well.
-    """
-    table = _editions(spark, path)
-    if table.editions():
-        timetable = table.read()
-    else:
-        timetable = _with_transport(read_parquet(spark, path, schemas.TIMETABLE))
-    return timetable.where(F.col("transport") == transport) if transport else timetable
-
-
 def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every distinct row of either edition, its ``change_kind`` being added, removed or kept."""
     in_old, in_new = F.bool_or(~F.col("is_new")), F.bool_or("is_new")
@@ -76,11 +61,3 @@ def refresh_timetable(landing: Landing, path: str, changes_path: str) -> DataFra
     if counts.get["changed"]:
         store_timetable(changes.where(kind != "removed"), path, overwrite=True)
     return changes
-
-
-def _editions(spark: SparkSession, path: str) -> EditionTable:
-    return EditionTable(spark, path, f"{schemas.TIMETABLE}, transport string", "transport")
-
-
-def _with_transport(timetable: DataFrame) -> DataFrame:
-    return timetable.withColumn("transport", transport_of("line"))

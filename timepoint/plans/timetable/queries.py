@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from timepoint.plans import DEFAULT_SERVICE_DATE
 from timepoint.plans.timetable import cleaning, editions, landing
 from timepoint.sources.payloads import Landing
-from timepoint.sources.tables import read_table, table_path
+from timepoint.sources.tables import table_path
+from timepoint.sources.timetable import read_timetable, timetable_in
 from timepoint.storage.workspace import new_folder
 
 _log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ def timetable_import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def timetable_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new download into a copy of the timetable in force and list the changes."""
     folder = new_folder(spark, "timetable-refresh")
-    editions.store_timetable(read_table(spark, data_dir, "timetable"), f"{folder}/timetable")
+    editions.store_timetable(timetable_in(spark, data_dir), f"{folder}/timetable")
     download = Landing.in_folder(spark, data_dir)
     return editions.refresh_timetable(download, f"{folder}/timetable", f"{folder}/changes")
 
@@ -38,7 +39,7 @@ def timetable_anchor(
     spark: SparkSession, data_dir: str, service_date: dt.date = DEFAULT_SERVICE_DATE
 ) -> DataFrame:
     """Give every departure its real time on a service date, logging how many clocks are bad."""
-    timetable = read_table(spark, data_dir, "timetable")
+    timetable = timetable_in(spark, data_dir)
     _log.info("%d malformed clocks", timetable.where(cleaning.has_bad_clock()).count())
     return cleaning.anchor(timetable, service_date)
 
@@ -46,7 +47,7 @@ def timetable_anchor(
 def timetable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up the bus and tram timetables: rows, bad clocks, lines, slots and stops."""
     return (
-        editions.read_timetable(spark, table_path(data_dir, "timetable"))
+        read_timetable(spark, table_path(data_dir, "timetable"))
         .groupBy("transport")
         .agg(
             F.count("*").alias("row_count"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.sources import schemas
+from timepoint import schemas
 from timepoint.sources.tables import stream_parquet
 
 _KAFKA_SCHEME = "kafka://"

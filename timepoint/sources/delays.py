@@ -7,7 +7,7 @@ from timepoint.functions.codes import TRANSPORTS
 from timepoint.functions.jsontext import INTEGER, TEXT, with_json_fields
 from timepoint.functions.times import parse_instant
 from timepoint.operators.projection import with_columns_once
-from timepoint.sources.schemas import LOG_POSITION
+from timepoint.schemas import LOG_POSITION
 from timepoint.sources.tables import read_table
 
 # The members of a delay message in their published order, each with its column and type.
@@ -23,6 +23,9 @@ DELAY_MEMBERS = {
 _TOPIC_SUFFIX = "Delay"
 DELAY_TOPICS = {transport: transport + _TOPIC_SUFFIX for transport in TRANSPORTS}
 
+# Up to this many seconds off the timetable a vehicle counts as on time.
+ON_TIME_S = 180
+
 # From this many seconds on, a delay is taken for a match with the wrong departure.
 OUTLIER_DELAY_S = 10000
 

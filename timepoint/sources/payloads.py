@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from timepoint import schemas
 from timepoint.functions.jsontext import parse_field_by_field, parse_flawless
 from timepoint.operators.projection import with_columns_once
-from timepoint.sources import schemas
 from timepoint.sources.tables import read_parquet, spread, table_path
 
 # The service's keys: stop group and post; a post's name, latitude, longitude and direction; the

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.sources.schemas import TABLES, column_names
+from timepoint.schemas import TABLES, column_names
 from timepoint.storage import files
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.sources.schemas import column_names
+from timepoint.schemas import column_names
 from timepoint.storage import files
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from timepoint import schemas
 from timepoint.functions.times import format_instant
 from timepoint.operators.matching import CALL, MATCH_TOLERANCE_DEG, deviations, least_delay
 from timepoint.plans.store.documents import DelayStore
-from timepoint.plans.timetable.editions import read_timetable
-from timepoint.sources import schemas
 from timepoint.sources.broker import stream_messages
 from timepoint.sources.delays import DELAY_TOPICS, decode_delays, encode_delays, with_observed_at
 from timepoint.sources.pings import complete_pings, decode_pings
+from timepoint.sources.timetable import read_timetable
 from timepoint.storage.tables import AppendTable
 from timepoint.streaming import sinks
 from timepoint.streaming.progress import ProgressLog

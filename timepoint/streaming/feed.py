@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from timepoint import schemas
 from timepoint.functions.sketches import distinct_sketch
 from timepoint.functions.times import HOUR_S, period_no, seconds_of, utc_date
-from timepoint.sources import schemas
 from timepoint.sources.pings import (
     CLOCK_SLACK_S,
     complete_pings,

@@ -6,15 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from timepoint import schemas
 from timepoint.functions.codes import TRANSPORTS
 from timepoint.operators.matching import CALL
 from timepoint.plans.store.documents import DelayStore
-from timepoint.plans.timetable.editions import read_timetable
-from timepoint.sources import schemas
 from timepoint.sources.broker import stream_messages
 from timepoint.sources.delays import DELAY_TOPICS
 from timepoint.sources.payloads import Landing
 from timepoint.sources.tables import read_table, spread, stream_parquet, table_path
+from timepoint.sources.timetable import read_timetable, timetable_in
 from timepoint.storage.workspace import new_folder
 from timepoint.streaming import (
     alerts,
@@ -98,7 +98,7 @@ def scheduled_time_distance_stream(
 ) -> DataFrame:
     """Report how far from its stop a vehicle is in the very second it is due to depart."""
     pings = _pings(spark, data_dir, *TRANSPORTS)
-    timetable = read_table(spark, data_dir, "timetable")
+    timetable = timetable_in(spark, data_dir)
     _catch_up(tracking.start_due_distances, pings, timetable, name=name)
     return spark.table(name)
 
@@ -106,7 +106,7 @@ def scheduled_time_distance_stream(
 def delay_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a keyed table of every bus and tram delay so far, the newest minute included."""
     pings = _pings(spark, data_dir, *TRANSPORTS)
-    timetable = read_table(spark, data_dir, "timetable")
+    timetable = timetable_in(spark, data_dir)
     path = _catch_up(tracking.start_delay_snapshot, pings, timetable)
     return tracking.delay_snapshot_table(spark, path).read()
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.sources import schemas
+from timepoint import schemas
 from timepoint.sources.broker import kafka_options, to_kafka_records
 from timepoint.storage.tables import AppendTable, KeyedTable
 from timepoint.storage.workspace import checkpoint_and_measure

@@ -13,8 +13,8 @@ from timepoint.functions.geo import STOP, VEHICLE, metres_apart
 from timepoint.functions.times import DAY_S, second_of_day
 from timepoint.operators.joins import Lookup
 from timepoint.operators.matching import CALL, deviations, least_delay
-from timepoint.plans.network.service import with_valid_clock
 from timepoint.sources.pings import complete_pings, decode_pings
+from timepoint.sources.timetable import with_valid_clock
 from timepoint.storage.tables import AppendTable, KeyedTable
 from timepoint.streaming import sinks
 from timepoint.streaming.runner import StreamRun
