@@ -2,6 +2,7 @@
 
 import json
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,8 +28,8 @@ def places(tmp_path):
     """The paths of a tram delay stream whose timetable has departures at 07:00 and 24:10."""
     departures = [departure(clock) for clock in ("07:00:00", "24:10:00", "7:01")]
     deliver(tmp_path / "timetable", departures, schemas.TIMETABLE)
-    names = ("source", "timetable", "output", "checkpoint", "progress")
-    return {name: str(tmp_path / name) for name in names}
+    paths = {name: str(tmp_path / name) for name in ("source", "timetable", "output", "progress")}
+    return paths | {"run": StreamRun(str(tmp_path / "checkpoint"))}
 
 
 @pytest.fixture
@@ -68,9 +69,9 @@ def test_only_matched_pings_advance_event_time(run_on):
 def test_all_pings_advance_event_time_on_request(spark, tmp_path, places):
     deliver(tmp_path / "source", [ping(at("07:00:10")), ping(at("09:00:00"), position=FAR_AWAY)])
     inputs = stream_messages(spark, places["source"]), read_timetable(spark, places["timetable"])
-    closed = delays.closed_delays(*inputs, all_pings_advance_time=True)
+    closed = delays.closed_delays(*inputs, delays.DelayRules(all_pings_advance_time=True))
     table = AppendTable(spark, places["output"], "delay bigint")
-    wait_for(sinks.append_to(closed, table, StreamRun(places["checkpoint"])))
+    wait_for(sinks.append_to(closed, table, places["run"]))
     assert rows_of(table.read()) == [(10,)]
 
 
@@ -100,7 +101,8 @@ def test_a_crash_just_after_publishing_publishes_nothing_twice(run_on, break_wri
 def test_a_following_stream_stops_at_its_run_limit_and_resumes(spark, tmp_path, places, run_on):
     deliver(tmp_path / "source", [ping(at("07:00:10"))])
     started = time.monotonic()
-    jobs.stream_delays(spark, "tram", **places, follow=True, run_limit_s=1)
+    following = {"run": replace(places["run"], follow=True, run_limit_s=1)}
+    jobs.stream_delays(spark, "tram", **places | following)
     assert time.monotonic() - started >= 1
     assert not spark.streams.active
     assert run_on(ping(at("07:10:00"))) == [10]
@@ -113,8 +115,7 @@ def test_the_store_sink_retries_a_write_three_times(spark, tmp_path, places, bre
         kinds = ("bus", "tram")
         new = [delay_message(at(0), delay, store=kind) for delay in new_delays for kind in kinds]
         deliver(tmp_path / "source", new)
-        run = StreamRun(places["checkpoint"])
-        wait_for(delays.start_store_sink(places["source"], store, run, pause_s=0))
+        wait_for(delays.start_store_sink(places["source"], store, places["run"], pause_s=0))
         return rows_of(store.read(), "delay", "store_name")
 
     break_writes("before", "after", "before")

@@ -117,4 +117,5 @@ def test_a_key_that_is_cut_into_blocks_keeps_all_its_observations(spark):
     right = [("hot", 100 * n + 20, 100 * n) for n in range(200)]
     wrong = [(key, seen, planned + 3000) for key, seen, planned in right]
     candidates = frame(spark, "key string, seen bigint, planned bigint", right + wrong)
-    assert rows_of(alignment.align(candidates, ["key"], block_rows=31)) == right
+    aligned = alignment.align(candidates, ["key"], block_rows=31)
+    assert rows_of(aligned.where("picked").drop("picked")) == right

@@ -27,19 +27,19 @@ class Case(NamedTuple):
 
 
 def all_topics(start):
-    def job(spark, source, timetable, output, checkpoint):
-        wait_for(start(stream_messages(spark, source), output, StreamRun(checkpoint)))
+    def job(spark, source, timetable, output, run):
+        wait_for(start(stream_messages(spark, source), output, run))
 
     return job
 
 
-def connect(spark, source, timetable, output, checkpoint):
-    jobs.follow_delays(spark, "connections", source, output, checkpoint)
+def connect(spark, source, timetable, output, run):
+    jobs.follow_delays(spark, "connections", source, output, run)
 
 
-def count_words(spark, source, timetable, output, checkpoint):
+def count_words(spark, source, timetable, output, run):
     texts = stream_parquet(spark, source, schemas.TEXTS, "doc_id")
-    wait_for(words.start_word_counts(texts, output, StreamRun(checkpoint)))
+    wait_for(words.start_word_counts(texts, output, run))
 
 
 of_pings, of_delays = partial(Case, "ping_messages"), partial(Case, "delay_messages")
@@ -89,9 +89,15 @@ def arrive_in_parts(data_dir, table, folder, parts=3):
 def test_shuffled_deliveries_and_a_crash_give_the_same_table(
     spark, awkward_dir, tmp_path, break_writes, name
 ):
-    case = CASES[name]
-    places = {place: str(tmp_path / place) for place in ("source", "output", "checkpoint")}
-    run = partial(case.job, spark, timetable=table_path(awkward_dir, "timetable"), **places)
+    case, output = CASES[name], str(tmp_path / "output")
+    run = partial(
+        case.job,
+        spark,
+        source=str(tmp_path / "source"),
+        timetable=table_path(awkward_dir, "timetable"),
+        output=output,
+        run=StreamRun(str(tmp_path / "checkpoint")),
+    )
     for number in arrive_in_parts(awkward_dir, case.source, tmp_path / "source"):
         if number == 1:
             break_writes("after")
@@ -99,7 +105,7 @@ def test_shuffled_deliveries_and_a_crash_give_the_same_table(
                 run()
         else:
             run()
-    assert_same_rows(case.open_table(spark, places["output"]).read(), expected(awkward_dir, name))
+    assert_same_rows(case.open_table(spark, output).read(), expected(awkward_dir, name))
 
 
 def test_the_archive_holds_every_byte_once_and_can_be_replayed(spark, awkward_dir, tmp_path):

@@ -7,6 +7,7 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,11 @@ from timepoint.session import build_session
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A resulting table is shown, or written to ``--save``."""
     options = vars(build_parser().parse_args(arguments))
-    command, save, show = (options.pop(name, None) for name in ("command", "save", "show"))
+    command, save, show = (options.get(name) for name in ("command", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("timepoint").setLevel(logging.INFO)
-    result = command(spark or build_session(f"timepoint {command.__name__}"), **options)
+    options["spark"] = spark or build_session(f"timepoint {command.__name__}")
+    result = _call(command, options)
     if save:
         result.write.parquet(save)
     elif isinstance(result, DataFrame):
@@ -46,21 +48,42 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_command(commands: Any, name: str, function: Callable) -> None:
-    text, signature = inspect.getdoc(function).replace("``", ""), inspect.signature(function)
+    text = _explanation(function)
     parser = commands.add_parser(name, help=text.splitlines()[0], description=text)
     parser.set_defaults(command=function)
-    for parameter in list(signature.parameters.values())[1:]:
-        settings = _option_settings(parameter.annotation)
-        if parameter.default is parameter.empty:
-            settings["required"] = True
-        else:
-            settings |= {"default": parameter.default, "help": "default: %(default)s"}
-        parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)
-    if signature.return_annotation is DataFrame:
+    _add_options(parser, function)
+    if inspect.signature(function).return_annotation is DataFrame:
         parser.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
         parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
 
+def _add_options(parser: Any, function: Callable) -> None:
+    """An option per parameter. A dataclass of settings gets a group with an option per field."""
+    for name, parameter in inspect.signature(function).parameters.items():
+        kind = parameter.annotation
+        if is_dataclass(kind):
+            _add_options(parser.add_argument_group(name, _explanation(kind)), kind)
+        elif kind is not SparkSession:
+            settings = _option_settings(kind)
+            if parameter.default is parameter.empty:
+                settings["required"] = True
+            else:
+                settings |= {"default": parameter.default, "help": "default: %(default)s"}
+            parser.add_argument("--" + name.replace("_", "-"), **settings)
+
+
+def _call(function: Callable, options: dict[str, Any]) -> Any:
+    def argument(name: str, kind: Any) -> Any:
+        return _call(kind, options) if is_dataclass(kind) else options[name]
+
+    parameters = inspect.signature(function).parameters
+    return function(*(argument(name, parameters[name].annotation) for name in parameters))
+
+
+def _explanation(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _option_settings(annotation: Any) -> dict[str, Any]:
     origin, members = typing.get_origin(annotation), typing.get_args(annotation)
     if annotation is bool:

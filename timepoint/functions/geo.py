@@ -1,5 +1,6 @@
 """Positions and distances. Coordinates are degrees, distances metres."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -32,16 +33,14 @@ def degrees_apart(a: Position, b: Position) -> Column:
 
 def metres_apart(a: Position, b: Position) -> Column:
     """Great-circle distance by the haversine formula; null if a coordinate is."""
-    haversine = f"""(
-        pow(sin(radians({b.lat} - {a.lat}) / 2), 2)
-        + cos(radians({a.lat})) * cos(radians({b.lat}))
-          * pow(sin(radians({b.lon} - {a.lon}) / 2), 2)
-    )"""
-    # Floating-point error can push the haversine just outside [0, 1].
-    return F.expr(f"""
-        CASE WHEN {a.lat} + {a.lon} + {b.lat} + {b.lon} IS NOT NULL
-             THEN 2 * {EARTH_RADIUS_M} * asin(sqrt(least(abs({haversine}), 1))) END
-    """)
+    return F.expr(_metres_apart(a, b))
+
+
+def nearest_of(places: str, place_at: Position, to: Position, details: Sequence[str]) -> Column:
+    """The ``distance_m`` and ``details`` of the nearest struct in an array; details break ties."""
+    distance = _metres_apart(to, Position(*(f"place.{name}" for name in place_at)))
+    fields = ", ".join([f"{distance} AS distance_m", *(f"place.{n} AS {n}" for n in details)])
+    return F.expr(f"array_min(transform({places}, place -> struct({fields})))")
 
 
 def in_space(at: Position) -> dict[str, Column]:
@@ -51,3 +50,16 @@ def in_space(at: Position) -> dict[str, Column]:
         "y": F.expr(f"{EARTH_RADIUS_M} * cos(radians({at.lat})) * sin(radians({at.lon}))"),
         "z": F.expr(f"{EARTH_RADIUS_M} * sin(radians({at.lat}))"),
     }
+
+
+def _metres_apart(a: Position, b: Position) -> str:
+    haversine = f"""
+        pow(sin(radians({b.lat} - {a.lat}) / 2), 2)
+        + cos(radians({a.lat})) * cos(radians({b.lat}))
+          * pow(sin(radians({b.lon} - {a.lon}) / 2), 2)
+    """
+    # Floating-point error can push the haversine just outside [0, 1].
+    return f"""
+        CASE WHEN {a.lat} + {a.lon} + {b.lat} + {b.lon} IS NOT NULL
+             THEN 2 * {EARTH_RADIUS_M} * asin(sqrt(least(abs({haversine}), 1))) END
+    """

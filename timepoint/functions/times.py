@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 HOUR_S = 3600
 DAY_S = 24 * HOUR_S
 
+# The clock 99:59:59.
+LAST_CLOCK_S = 100 * HOUR_S - 1
+
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:[0-5]\d:[0-5]\d"
 _FRACTION = r"(?:\.\d+)?"

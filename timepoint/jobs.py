@@ -1,8 +1,7 @@
 """The jobs that a scheduler runs: each reads from and writes to the places that it is given.
 
 A ``source`` or a stream's ``output`` is an address: ``kafka://host:port`` or a Parquet log. A
-stream resumes from its ``checkpoint`` and ends when it has caught up, unless told to ``follow`` its
-source; it stops cleanly after ``run_limit_s`` either way.
+stream's ``run`` names its checkpoint and its run limit, 7200 seconds by default.
 """
 
 import datetime as dt
@@ -42,12 +41,29 @@ from timepoint.streaming import (
     words,
 )
 from timepoint.streaming.end_to_end import run_end_to_end
-from timepoint.streaming.runner import DEFAULT_RUN_LIMIT_S, StreamRun, wait_for
+from timepoint.streaming.progress import ProgressLog
+from timepoint.streaming.runner import StreamRun, wait_for
 
 _log = logging.getLogger(__name__)
 
 Transport = Literal["bus", "tram"]
 
+_LIVE_TABLES = {
+    "decoded": feed.decoded_pings_table,
+    "distinct": feed.distinct_pings_table,
+    "last-positions": feed.last_positions_table,
+    "activity": feed.hourly_activity_table,
+    "sessions": sessions.sessions_table,
+    "best-delays": tracking.best_delays_table,
+    "snapshot": tracking.delay_snapshot_table,
+    "due-distances": tracking.due_distances_table,
+    "line-windows": reports.line_windows_table,
+    "stop-report": reports.stop_report_table,
+    "alerts": alerts.alerts_table,
+    "connections": connections.connections_table,
+    "progress": ProgressLog,
+}
+
 
 def download_timetable(
     spark: SparkSession,
@@ -104,30 +120,21 @@ def stream_delays(
     source: str,
     timetable: str,
     output: str,
-    checkpoint: str,
-    follow: bool = False,
-    run_limit_s: float = DEFAULT_RUN_LIMIT_S,
+    run: StreamRun,
+    rules: delays.DelayRules = delays.USUAL_RULES,
     progress: str | None = None,
 ) -> None:
     """Match bus or tram positions with the timetable and publish the delays.
 
     ``progress`` is the path of a table that gets a row for every delivery.
     """
-    run = StreamRun(checkpoint, follow)
-    delays.run_delay_stream(spark, transport, source, timetable, output, run, run_limit_s, progress)
+    delays.run_delay_stream(spark, transport, source, timetable, output, run, rules, progress)
 
 
-def store_delays(
-    spark: SparkSession,
-    source: str,
-    store: str,
-    checkpoint: str,
-    follow: bool = False,
-    run_limit_s: float = DEFAULT_RUN_LIMIT_S,
-) -> None:
+def store_delays(spark: SparkSession, source: str, store: str, run: StreamRun) -> None:
     """Move published delays into the bus and tram collections."""
-    query = delays.start_store_sink(source, DelayStore(spark, store), StreamRun(checkpoint, follow))
-    wait_for(query, limit_s=run_limit_s)
+    query = delays.start_store_sink(source, DelayStore(spark, store), run)
+    wait_for(query, limit_s=run.run_limit_s)
 
 
 def end_to_end(
@@ -148,9 +155,7 @@ def follow_pings(
     table: Literal["archive", "decoded", "distinct", "last-positions", "activity", "sessions"],
     source: str,
     output: str,
-    checkpoint: str,
-    follow: bool = False,
-    run_limit_s: float = DEFAULT_RUN_LIMIT_S,
+    run: StreamRun,
 ) -> None:
     """Keep one of the tables that are made from the position feed alone."""
     start = {
@@ -161,8 +166,8 @@ def follow_pings(
         "activity": feed.start_hourly_activity,
         "sessions": sessions.start_sessions,
     }[table]
-    messages = stream_messages(spark, source, TRANSPORTS)
-    wait_for(start(messages, output, StreamRun(checkpoint, follow)), limit_s=run_limit_s)
+    messages = stream_messages(spark, source, TRANSPORTS, run.per_delivery)
+    wait_for(start(messages, output, run), limit_s=run.run_limit_s)
 
 
 def track_schedule(
@@ -171,10 +176,8 @@ def track_schedule(
     source: str,
     timetable: str,
     output: str,
-    checkpoint: str,
+    run: StreamRun,
     transports: Sequence[Transport] = TRANSPORTS,
-    follow: bool = False,
-    run_limit_s: float = DEFAULT_RUN_LIMIT_S,
 ) -> None:
     """Keep one of the tables that hold the position feed against the timetable."""
     start = {
@@ -182,8 +185,9 @@ def track_schedule(
         "snapshot": tracking.start_delay_snapshot,
         "due-distances": tracking.start_due_distances,
     }[table]
-    inputs = stream_messages(spark, source, transports), read_timetable(spark, timetable)
-    wait_for(start(*inputs, output, StreamRun(checkpoint, follow)), limit_s=run_limit_s)
+    messages = stream_messages(spark, source, transports, run.per_delivery)
+    inputs = messages, read_timetable(spark, timetable)
+    wait_for(start(*inputs, output, run), limit_s=run.run_limit_s)
 
 
 def follow_delays(
@@ -191,20 +195,23 @@ def follow_delays(
     table: Literal["line-windows", "stop-report", "alerts", "connections"],
     source: str,
     output: str,
-    checkpoint: str,
-    follow: bool = False,
-    run_limit_s: float = DEFAULT_RUN_LIMIT_S,
+    run: StreamRun,
 ) -> None:
     """Keep one of the tables that are made from the delay topics."""
     tram, bus = DELAY_TOPICS["tram"], DELAY_TOPICS["bus"]
-    start, topics_per_input = {
+    start, reads = {
         "line-windows": (reports.start_line_windows, [[tram, bus]]),
         "stop-report": (reports.start_stop_report, [[tram, bus]]),
         "alerts": (alerts.start_alerts, [[tram, bus]]),
         "connections": (connections.start_connections, [[tram], [bus]]),
     }[table]
-    inputs = (stream_messages(spark, source, topics) for topics in topics_per_input)
-    wait_for(start(*inputs, output, StreamRun(checkpoint, follow)), limit_s=run_limit_s)
+    inputs = (stream_messages(spark, source, topics, run.per_delivery) for topics in reads)
+    wait_for(start(*inputs, output, run), limit_s=run.run_limit_s)
+
+
+def read_live(spark: SparkSession, table: Literal[*_LIVE_TABLES], path: str) -> DataFrame:
+    """Give the current rows of a table that a stream keeps at ``path``, running or not."""
+    return _LIVE_TABLES[table](spark, path).read()
 
 
 def watch_topic(

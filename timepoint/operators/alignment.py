@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 REWARD_S = 600
 RECENT_S = 900
@@ -31,12 +32,26 @@ _BLOCK_ROWS = 8192
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def align(candidates: DataFrame, keys: Sequence[str], block_rows: int = _BLOCK_ROWS) -> DataFrame:
-    """The picked rows of ``candidates``, which are distinct in keys, ``seen`` and ``planned``.
+def align(
+    candidates: DataFrame,
+    keys: Sequence[str],
+    tie_breaks: Sequence[str] = (),
+    block_rows: int = _BLOCK_ROWS,
+) -> DataFrame:
+    """Add ``picked`` to candidates that have the times ``seen`` and ``planned``, in seconds.
 
-    Both times are in seconds, and a key covers a bounded stretch of time such as a day. A key with
-    more than ``block_rows`` candidates is cut into consecutive blocks that are aligned separately.
+    A row without ``planned`` is never picked. A key covers a bounded stretch of time such as a day.
+    One with more than ``block_rows`` candidates is cut into consecutive blocks that are aligned
+    separately. ``candidates`` is read twice.
     """
+
+    def align_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in ("seen", "planned", *tie_breaks)])
+        seen, planned = block["seen"].to_numpy(), block["planned"].to_numpy()
+        offered, picked = np.flatnonzero(~np.isnan(planned)), np.zeros(len(block), bool)
+        picked[offered[best_chain(seen[offered], planned[offered])]] = True
+        return block.drop_columns("block").append_column("picked", pa.array(picked))
+
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("seen"))
     later_blocks = (
         candidates.groupBy(*keys, "seen")
@@ -47,7 +62,7 @@ def align(candidates: DataFrame, keys: Sequence[str], block_rows: int = _BLOCK_R
     return (
         candidates.join(later_blocks, [*keys, "seen"], "left")
         .groupBy(*keys, "block")
-        .applyInArrow(_align_block, candidates.schema)
+        .applyInArrow(align_block, StructType(list(candidates.schema)).add("picked", "boolean"))
     )
 
 
@@ -65,14 +80,8 @@ def best_chain(seen: np.ndarray, planned: np.ndarray) -> list[int]:
         best = through.argmax()
         if through[best] > score[at]:
             score[at], previous[at] = through[best], best
-    chain, at = [], score.argmax() if score.max() > 0 else -1
+    chain, at = [], score.argmax() if score.max(initial=0) > 0 else -1
     while at >= 0:
         chain.append(int(at))
         at = previous[at]
     return chain[::-1]
-
-
-def _align_block(block: pa.Table) -> pa.Table:
-    block = block.drop_columns("block").sort_by([("seen", "ascending"), ("planned", "ascending")])
-    chain = best_chain(block["seen"].to_numpy(), block["planned"].to_numpy())
-    return block.take(pa.array(chain, pa.int64()))

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +22,28 @@ class Lookup:
 
     Up to the broadcast limit it is broadcast, and the large side is not shuffled at all. Beyond
     the limit both sides are shuffled on the keys and a salt, which splits a hot key over several
-    tasks.
+    tasks. ``size`` is for rows that are already computed and measured, in bytes.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        row_bytes = " + ".join(_bytes_in(f"`{part.name}`", part.dataType) for part in rows.schema)
-        self.keys = list(keys)
-        self.rows, measured = checkpoint_and_measure(rows, size=F.expr(f"sum({row_bytes})"))
-        self.is_broadcast = (measured["size"] or 0) <= _broadcast_limit(rows.sparkSession)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: int | None = None):
+        if size is None:
+            rows, measured = checkpoint_and_measure(rows, size=F.sum(_row_bytes(rows.schema)))
+            size = measured["size"] or 0
+        self.rows, self.keys = rows, list(keys)
+        self.is_broadcast = size <= _broadcast_limit(rows.sparkSession)
+
+    @classmethod
+    def per_part(
+        cls, rows: DataFrame, column: str, keys: Mapping[str, Sequence[str]], value: str
+    ) -> list["Lookup"]:
+        """Lookups of ``value`` in the parts that ``column`` names, each on its own keys."""
+        size = _row_bytes(rows.schema)
+        sizes = {part: F.sum(F.when(F.col(column) == part, size)) for part in keys}
+        rows, measured = checkpoint_and_measure(rows, **sizes)
+        return [
+            cls(rows.where(F.col(column) == part).select(*by, value), by, measured[part] or 0)
+            for part, by in keys.items()
+        ]
 
     def join(self, facts: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join ``facts``, as the left side, on equal keys and an optional further condition."""
@@ -99,6 +113,10 @@ def _memory_bytes(setting: str) -> int:
     return int(number) * 1024 ** "bkmgt".index(unit or "m")
 
 
+def _row_bytes(schema: StructType) -> Column:
+    return F.expr(" + ".join(_bytes_in(f"`{field.name}`", field.dataType) for field in schema))
+
+
 def _bytes_in(value: str, kind: DataType) -> str:
     """SQL for the size of a value in Spark's row format, or slightly more."""
     if isinstance(kind, (StringType, BinaryType)):

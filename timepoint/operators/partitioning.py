@@ -1,9 +1,14 @@
-"""Looking at how a table is laid out."""
+"""How rows are divided among tasks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def deal_out(rows: DataFrame, by: str) -> DataFrame:
+    """Give every core a share of the rows, ahead of work that is large for their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
+
+
 def partition_sizes(rows: DataFrame) -> DataFrame:
     """The ``row_count`` of every non-empty Spark partition, counted where the rows are."""
     partition_no = F.spark_partition_id().alias("partition_no")

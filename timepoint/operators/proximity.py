@@ -13,8 +13,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.geo import Position, in_space, metres_apart
+from timepoint.functions.geo import Position, in_space, metres_apart, nearest_of
 from timepoint.operators.joins import Lookup
+from timepoint.operators.partitioning import deal_out
 from timepoint.storage.workspace import checkpoint, write_and_count, write_step
 
 _AXES = ("x", "y", "z")
@@ -52,8 +53,10 @@ def nearest_within(
         .select(name, *place_at, _each_cube_near(radius_m, side_m))
     )
     located = probes.withColumns(in_space(probe_at)).select(*ids, *probe_at, _cube(side_m))
-    nearest = nearest_in_cell(located, ids, probe_at, listed, place_at, [name], radius_m)
-    return nearest.select(*ids, name, "distance_m")
+    nearest = nearest_in_cell(located, ids, probe_at, listed, place_at, [name])
+    in_reach = F.col("distance_m") <= radius_m
+    found = (F.when(in_reach, F.col(column)).alias(column) for column in (name, "distance_m"))
+    return nearest.select(*ids, *found)
 
 
 def nearest_in_cell(
@@ -63,28 +66,25 @@ def nearest_in_cell(
     places: DataFrame,
     place_at: Position,
     details: Sequence[str] = (),
-    radius_m: float | None = None,
-    crowded: int = CROWDED_CELL,
 ) -> DataFrame:
-    """For each value of ``ids``, the nearest of the places that share a ``cell`` with its probes.
+    """For each probe, the nearest of the places that share its ``cell``, which may be any key.
 
-    Returns the ids, ``distance_m`` and the place's ``details``, which also break ties. ``cell`` may
-    be any key. Crowded cells are subdivided first, so a probe is compared with few places however
-    many share its cell.
+    Probes are distinct in ``ids``, and a cell's places in position. Returns the ids, ``distance_m``
+    and the place's ``details``, which also break ties.
+
+    A probe is joined to the short list of its cell's places, so probes needn't be grouped again.
+    Only if a cell is crowded are cells subdivided first, and the answers of their parts merged.
     """
-    lookup = Lookup(places, ["cell"])
-    if not lookup.rows.groupBy("cell").count().where(F.col("count") > crowded).isEmpty():
-        probes, places = _subdivide(probes, ids, probe_at, lookup.rows, place_at, crowded)
-        lookup = Lookup(places, ["cell", "part"])
-    distance = metres_apart(probe_at, place_at)
-    found = F.when(F.col("distance_m").isNotNull(), F.struct("distance_m", *details))
-    return (
-        lookup.join(probes, "left", None if radius_m is None else distance <= radius_m)
-        .select(*ids, *details, distance.alias("distance_m"))
-        .groupBy(*ids)
-        .agg(F.min(found).alias("found"))
-        .select(*ids, "found.*")
-    )
+    key, places = ["cell"], checkpoint(places)
+    if is_crowded := not places.groupBy(key).count().where(f"count > {CROWDED_CELL}").isEmpty():
+        probes, places = _subdivide(probes, ids, probe_at, places, place_at)
+        key.append("part")
+    lists = places.groupBy(key).agg(F.collect_list(F.struct(*place_at, *details)).alias("places"))
+    nearest = nearest_of("places", place_at, probe_at, details).alias("found")
+    found = Lookup(lists, key).join(probes, "left").select(*ids, nearest)
+    if is_crowded:
+        found = found.groupBy(*ids).agg(F.min("found").alias("found"))
+    return found.select(*ids, "found.*")
 
 
 def out_of_reach(
@@ -110,7 +110,7 @@ def pairs_within(
         *keys, F.col(name).alias("second"), *_as_other(at), _each_cube_near(radius_m, side_m)
     )
     # A dense area yields far more pairs than it has places, so deal its places out to all cores.
-    dealt = firsts.repartition(places.sparkSession.sparkContext.defaultParallelism, "first")
+    dealt = deal_out(firsts, "first")
     distance = metres_apart(at, _OTHER)
     return (
         Lookup(seconds, [*keys, "cell"])
@@ -149,7 +149,6 @@ def _subdivide(
     probe_at: Position,
     places: DataFrame,
     place_at: Position,
-    crowded: int,
 ) -> tuple[DataFrame, DataFrame]:
     """Cut crowded cells into ``part``s until none is crowded, and send probes to the useful ones.
 
@@ -168,7 +167,8 @@ def _subdivide(
     final_probes, final_places = [], []
     while True:
         sizes = places.groupBy(*key).agg(F.count("*").alias("places"), *_box())
-        to_cut, parts_to_cut = write_and_count(sizes.where(f"places > {crowded} AND {extent} > 0"))
+        crowded = sizes.where(f"places > {CROWDED_CELL} AND {extent} > 0")
+        to_cut, parts_to_cut = write_and_count(crowded)
         if not parts_to_cut:
             break
         cutting = Lookup(to_cut, key)
@@ -179,7 +179,7 @@ def _subdivide(
         probes = write_step(
             Lookup(parts, key)
             .join(probes)
-            .withColumn("known_m", F.min(to_sample).over(Window.partitionBy(*ids, *probe_at)))
+            .withColumn("known_m", F.min(to_sample).over(Window.partitionBy(*ids)))
             .where(_metres_to_box() <= F.col("known_m") + _SLACK_M)
             .withColumn("part", F.col("finer"))
             .select(probes.columns)

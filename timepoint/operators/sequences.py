@@ -77,12 +77,15 @@ def as_of(
     """
     at, period_s = seconds_of(time), _period_for(back_s + ahead_s)
     details = [name for name in events.columns if name not in (*keys, time)]
+    # Without details the aggregate has only fixed-width values, and Spark needn't sort for it.
+    marked = events.select(*keys, time, (F.struct(details) if details else F.lit(0)).alias("event"))
     asked = probes.select(*keys, time, *carry, F.lit(True).alias("asked"))
+    with_time = F.struct(time, *(f"event.{name}" for name in details))
     timeline = (
-        events.select(*keys, time, F.struct(time, *details).alias("event"))
-        .unionByName(asked, allowMissingColumns=True)
+        marked.unionByName(asked, allowMissingColumns=True)
         .groupBy(*keys, time)
         .agg(*(F.min(name).alias(name) for name in ("event", "asked", *carry)))
+        .withColumn("event", F.when(F.col("event").isNotNull(), with_time))
         .withColumn("period", _each_period(at - ahead_s, at + back_s, period_s))
     )
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.operators.inspection import partition_sizes
+from timepoint.operators.partitioning import partition_sizes
 from timepoint.plans.feed import quality, reconciliation
 from timepoint.sources.pings import read_pings
 from timepoint.sources.tables import read_table

@@ -63,13 +63,16 @@ def tolerance_sweep(
 
 def slot_coverage(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     """For every slot of either side: what is planned, what reports, and if it is measurable."""
+    # A ping may match several posts, so matched pings are told apart. The others are only counted.
+    matched = F.col(STOP.lat).isNotNull()
+    ping = (F.when(matched, F.col(name)) for name in LOG_POSITION)
     reported = (
         match_stops(complete_pings(pings), slot_posts(timetable), how="left")
-        .groupBy("vehicle_id", "fleet_no", *LOG_POSITION)
-        .agg(F.bool_or(F.col(STOP.lat).isNotNull()).alias("matched"))
+        .groupBy("vehicle_id", "fleet_no", matched.alias("matched"), *ping)
+        .count()
         .groupBy("vehicle_id")
         .agg(
-            F.count("*").alias("pings"),
+            F.sum(F.when(F.col("matched"), 1).otherwise(F.col("count"))).alias("pings"),
             F.count_if("matched").alias("matched_pings"),
             F.count_distinct("fleet_no").alias("vehicles"),
         )

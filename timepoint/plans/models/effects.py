@@ -1,7 +1,7 @@
 """Additive models over categories with any number of levels.
 
 A factor is a tuple of columns, such as line and stop; a level is one combination of their values.
-The model is a table with an ``effect`` per ``level``, and a row's score is the sum of its levels'
+The model is a table with an ``effect`` per level, and a row's score is the sum of its levels'
 effects. The table grows with the network and stays distributed, in training and in scoring.
 
 Training replaces each level by the mean signal of its rows, pulled towards the overall mean when
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from timepoint.operators.joins import Lookup
 from timepoint.storage.workspace import checkpoint, checkpoint_and_measure
 
-EFFECTS = "level string, effect double"
+# The ``factor`` of the one effect that every row gets.
+_BASE = "base"
 
-_BASE_LEVEL = "base"
 _FOLDS = 5
 _RIDGE = 1e-4
 
@@ -33,19 +33,20 @@ _NEAR_CERTAIN = 7.0
 
 @dataclass(frozen=True)
 class EffectModel:
-    """The shape of a model. Each level is lent ``prior_rows`` rows of average signal."""
+    """The shape of a model. Each level is lent ``prior_rows`` rows of average signal.
+
+    The columns of the factors must not be null in training.
+    """
 
     factors: Sequence[Sequence[str]]
     prior_rows: float
     family: str = "gaussian"
 
     def fit(self, rows: DataFrame, day: Column, signal: Column, label: Column) -> DataFrame:
-        """The effects table that predicts ``label``; empty if there are no rows to learn from."""
-        columns = sorted({column for factor in self.factors for column in factor})
+        """The effects table that predicts ``label``. Without rows its base effect is null."""
         training, seen = checkpoint_and_measure(
             rows.select(
-                F.monotonically_increasing_id().alias("row_id"),
-                *columns,
+                *self._columns,
                 F.pmod(day, F.lit(_FOLDS)).alias("fold"),
                 signal.alias("signal"),
                 label.cast("double").alias("label"),
@@ -54,66 +55,69 @@ class EffectModel:
             lowest=F.min("label"),
             highest=F.max("label"),
         )
+        means = checkpoint(self._level_means(training, seen["mean"]))
         if seen["lowest"] == seen["highest"]:
-            return self._base_only(training, seen["lowest"])
-
-        levelled = training.select("*", F.posexplode(self._levels()).alias("factor", "level"))
-        means = Lookup(self._level_means(levelled, seen["mean"]), ["factor", "level", "fold"])
-        features = (
-            F.sum(F.when(F.col("factor") == factor, F.col("other_days_mean")))
-            for factor in range(len(self.factors))
-        )
-        examples = (
-            means.join(levelled)
-            .groupBy("row_id", "label")
-            .agg(array_to_vector(F.array(*features)).alias("features"))
+            base, weights = self._score_of_only_label(seen["lowest"]), [0.0] * len(self.factors)
+        else:
+            examples = self._look_up(training, means, "other_days_mean", "fold").select(
+                "label", array_to_vector("values").alias("features")
+            )
+            regression = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE)
+            fitted = regression.fit(checkpoint(examples))
+            base, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
+
+        weight = F.map_from_arrays(F.lit(list(self._named)), F.lit(weights))[F.col("factor")]
+        effects = means.select("factor", *self._columns, (weight * F.col("mean")).alias("effect"))
+        base_effect = rows.sparkSession.range(0, 1, 1, 1).select(
+            F.lit(_BASE).alias("factor"), F.lit(base).cast("double").alias("effect")
         )
-        regression = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE)
-        fitted = regression.fit(checkpoint(examples))
-        weight = F.lit(fitted.coefficients.toArray().tolist())[F.col("factor")]
-        effects = means.rows.groupBy("level").agg(F.max(weight * F.col("mean")).alias("effect"))
-        return effects.union(_base(training, fitted.intercept))
+        return effects.distinct().unionByName(base_effect, allowMissingColumns=True)
 
     def score(self, rows: DataFrame, effects: DataFrame) -> DataFrame:
-        """Add ``score`` to distinct rows. Unseen levels add nothing; an empty model gives null."""
-        levels = F.explode(F.array_append(self._levels(), _BASE_LEVEL))
-        return (
-            Lookup(effects, ["level"])
-            .join(rows.withColumn("level", levels), "left")
-            .groupBy(rows.columns)
-            .agg(F.sum("effect").alias("score"))
-        )
-
-    def _levels(self) -> Column:
-        def part(column: str) -> Column:
-            return F.concat_ws("=", F.lit(column), F.col(column).cast("string"))
-
-        return F.array(*(F.concat_ws(", ", *map(part, factor)) for factor in self.factors))
-
-    def _level_means(self, levelled: DataFrame, overall_mean: float) -> DataFrame:
-        all_folds = Window.partitionBy("level")
+        """Add ``score``. Unseen levels add nothing; a model that learnt from no rows gives null."""
+        base = effects.where(F.col("factor") == _BASE).agg(F.max("effect")).first()[0]
+        parts = (F.col("values")[at] for at in range(len(self.factors)))
+        scored = self._look_up(rows, effects, "effect").withColumn("score", sum(parts, F.lit(base)))
+        return scored.drop("values")
+
+    @property
+    def _columns(self) -> list[str]:
+        return sorted({column for factor in self.factors for column in factor})
+
+    @property
+    def _named(self) -> dict[str, Sequence[str]]:
+        return {", ".join(sorted(factor)): factor for factor in self.factors}
+
+    def _look_up(self, rows: DataFrame, table: DataFrame, value: str, *more_keys: str) -> DataFrame:
+        """Add ``values``: for each factor, the table's ``value`` at the row's level, or else 0.
+
+        Factors are joined one by one, so that those with few and hot levels are never shuffled on.
+        """
+        keys = {name: [*factor, *more_keys] for name, factor in self._named.items()}
+        found = [f"{value}_{at}" for at in range(len(keys))]
+        for name, lookup in zip(found, Lookup.per_part(table, "factor", keys, value)):
+            rows = lookup.join(rows, "left").withColumnRenamed(value, name)
+        values = F.array(*(F.coalesce(name, F.lit(0.0)) for name in found))
+        return rows.withColumn("values", values).drop(*found)
+
+    def _level_means(self, training: DataFrame, overall_mean: float | None) -> DataFrame:
+        grouped_on = (F.when(F.col(column).isNotNull(), column) for column in self._columns)
+        all_folds = Window.partitionBy(self._columns)
         excess, rows = (F.sum(name).over(all_folds) for name in ("excess", "rows"))
         other_days_mean = (excess - F.col("excess")) / (rows - F.col("rows") + self.prior_rows)
         return (
-            levelled.groupBy("factor", "level", "fold")
+            training.groupingSets([[*by, "fold"] for by in self.factors], *self._columns, "fold")
             .agg(F.sum(F.col("signal") - overall_mean).alias("excess"), F.count("*").alias("rows"))
             .select(
-                "factor",
-                "level",
+                F.concat_ws(", ", *grouped_on).alias("factor"),
+                *self._columns,
                 "fold",
                 other_days_mean.alias("other_days_mean"),
                 (excess / (rows + self.prior_rows)).alias("mean"),
             )
         )
 
-    def _base_only(self, training: DataFrame, label: float | None) -> DataFrame:
-        if label is None:
-            return _base(training, 0.0).limit(0)
-        if self.family == "binomial":
-            return _base(training, _NEAR_CERTAIN if label else -_NEAR_CERTAIN)
-        return _base(training, label)
-
-
-def _base(training: DataFrame, effect: float) -> DataFrame:
-    one_row = training.sparkSession.range(0, 1, 1, 1)
-    return one_row.select(F.lit(_BASE_LEVEL).alias("level"), F.lit(float(effect)).alias("effect"))
+    def _score_of_only_label(self, label: float | None) -> float | None:
+        if self.family == "binomial" and label is not None:
+            return _NEAR_CERTAIN if label else -_NEAR_CERTAIN
+        return label

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.times import DAY_S, period_no, seconds_of, utc_date, utc_hour
-from timepoint.plans.models.effects import EFFECTS, EffectModel
+from timepoint.plans.models.effects import EffectModel
 from timepoint.plans.network.stops import LONGEST_HOP_S, stop_to_stop
 from timepoint.sources.delays import ON_TIME_S, plausible, timed
-from timepoint.sources.tables import read_parquet
-from timepoint.storage.workspace import checkpoint
+from timepoint.storage.workspace import checkpoint, observe
 
 _log = logging.getLogger(__name__)
 
@@ -40,19 +39,21 @@ _PROBABILITY_DIGITS = 5
 
 def forecast_delays(docs: DataFrame, split_at: dt.datetime, folder: str) -> DataFrame:
     """Each later document's ``delay`` beside its ``predicted_delay``, 0 if nothing was learnt."""
-    usable = _usable_docs(docs)
-    training, scored = _learn(DELAY_MODEL, usable, "observed_at", split_at, folder, _log_delay())
+    training, later = _split(_usable_docs(docs), "observed_at", split_at)
+    training, baseline = observe(training, median=F.percentile_approx("delay", 0.5))
+    scored = _learn(DELAY_MODEL, training, later, folder, _log_delay())
     seconds = F.greatest(F.exp("score") - _DELAY_SHIFT_S, F.lit(0.0))
     predicted = scored.select("doc_id", "delay", F.round(seconds, 3).alias("predicted_delay"))
     predictions = _save(predicted, f"{folder}/predictions")
-    _report(_errors(predictions, training, "delay", "predicted_delay"), folder)
+    _report(_errors(predictions, baseline.get["median"], "delay", "predicted_delay"), folder)
     return predictions
 
 
 def forecast_late_risk(docs: DataFrame, split_at: dt.datetime, folder: str) -> DataFrame:
     """Whether each later document ``is_late``, beside the ``late_probability`` given to it."""
-    usable, is_late = _usable_docs(docs), F.col("delay") > ON_TIME_S
-    _, scored = _learn(LATE_MODEL, usable, "observed_at", split_at, folder, _log_delay(), is_late)
+    training, later = _split(_usable_docs(docs), "observed_at", split_at)
+    is_late = F.col("delay") > ON_TIME_S
+    scored = _learn(LATE_MODEL, training, later, folder, _log_delay(), is_late)
     probability = 1 / (1 + F.exp(-F.coalesce("score", F.lit(0.0))))
     predicted = scored.select(
         "doc_id",
@@ -76,13 +77,13 @@ def forecast_travel_times(docs: DataFrame, split_at: dt.datetime, folder: str) -
         "to_stop_id",
         F.col("gap_s").alias("travel_s"),
     )
-    drives = checkpoint(drives)
-    signal = F.log("travel_s")
-    training, scored = _learn(TRAVEL_MODEL, drives, "started_at", split_at, folder, signal)
+    training, later = _split(checkpoint(drives), "started_at", split_at)
+    training, baseline = observe(training, median=F.percentile_approx("travel_s", 0.5))
+    scored = _learn(TRAVEL_MODEL, training, later, folder, F.log("travel_s"))
     seconds = F.least(F.greatest(F.exp("score"), F.lit(1.0)), F.lit(float(LONGEST_HOP_S)))
     predicted = scored.select(*drives.columns, F.round(seconds, 3).alias("predicted_s"))
     predictions = _save(predicted, f"{folder}/predictions")
-    _report(_errors(predictions, training, "travel_s", "predicted_s"), folder)
+    _report(_errors(predictions, baseline.get["median"], "travel_s", "predicted_s"), folder)
     return predictions
 
 
@@ -118,28 +119,35 @@ def _log_delay() -> Column:
     return F.log(F.greatest("delay", F.lit(0)) + _DELAY_SHIFT_S)
 
 
+def _split(rows: DataFrame, time: str, split_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows before a moment and those from it on, with the calendar parts of their time."""
+    weekday = F.weekday(utc_date(time))
+    rows = rows.withColumns(
+        {
+            "day": period_no(time, DAY_S),
+            "hour": utc_hour(time),
+            "weekday": weekday,
+            "weekend": weekday >= 5,
+        }
+    )
+    return rows.where(F.col(time) < split_at), rows.where(F.col(time) >= split_at)
+
+
 def _learn(
     model: EffectModel,
-    rows: DataFrame,
-    time: str,
-    split_at: dt.datetime,
+    training: DataFrame,
+    later: DataFrame,
     folder: str,
     signal: Column,
     label: Column | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Fit and save a model of ``label``, by default the signal; return training and scored rows."""
-    weekday = F.weekday(utc_date(time))
-    rows = rows.withColumns({"hour": utc_hour(time), "weekday": weekday, "weekend": weekday >= 5})
-    training, later = rows.where(F.col(time) < split_at), rows.where(F.col(time) >= split_at)
-    label = signal if label is None else label
-    effects = model.fit(training, period_no(time, DAY_S), signal, label)
-    effects.write.parquet(f"{folder}/model")
-    return training, model.score(later, read_parquet(rows.sparkSession, f"{folder}/model", EFFECTS))
+) -> DataFrame:
+    """Fit and save a model of ``label``, by default the signal, and score the later rows."""
+    effects = model.fit(training, F.col("day"), signal, signal if label is None else label)
+    return model.score(later, _save(effects, f"{folder}/model"))
 
 
-def _errors(predictions: DataFrame, training: DataFrame, actual: str, predicted: str) -> DataFrame:
+def _errors(predictions: DataFrame, median: int | None, actual: str, predicted: str) -> DataFrame:
     """The mean absolute error, beside that of always predicting the training median."""
-    median = training.agg(F.percentile_approx(actual, 0.5)).first()[0]
     return predictions.agg(
         F.count("*").alias("scored_rows"),
         F.avg(F.abs(F.col(actual) - F.col(predicted))).alias("mean_absolute_error"),

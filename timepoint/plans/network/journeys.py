@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.codes import FIRST_BUS_LINE, stop_group
 from timepoint.operators.joins import Lookup
+from timepoint.operators.partitioning import deal_out
 from timepoint.plans.network.service import group_calls, group_hops
 from timepoint.storage.workspace import checkpoint, write_and_count, write_and_measure, write_step
 
@@ -28,8 +29,9 @@ def earliest_arrivals(timetable: DataFrame, start_s: int, horizon_s: int) -> Dat
     reached = reached.withColumns({"group": F.col("origin"), "at": F.lit(start_s)})
     improved = reached
     while True:
+        # At a hub few rows board very many rides, so the origins are dealt out to all cores.
         boarded = (
-            boardings.join(improved, where=F.col("leaves") >= F.col("at"))
+            boardings.join(deal_out(improved, "origin"), where=F.col("leaves") >= F.col("at"))
             .groupBy("origin", *ride)
             .agg(F.min("leaves").alias("boarded"))
         )

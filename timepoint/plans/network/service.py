@@ -12,15 +12,18 @@ from timepoint.plans.network.stops import LONGEST_HOP_S, stop_to_stop
 from timepoint.sources.timetable import with_valid_clock
 
 
-def planned_headways(timetable: DataFrame) -> DataFrame:
-    """First and last departure, and the waits between departures, per line and stop."""
+def planned_gaps(timetable: DataFrame) -> DataFrame:
+    """Each distinct ``clock`` of a line at a stop, with the ``gap_s`` since the one before."""
     # Clocks are distinct by now, so a window holds no more rows than a clock can show seconds.
     in_order = Window.partitionBy("line", "stop_id").orderBy("clock")
+    clocks = with_valid_clock(timetable).select("line", "stop_id", "clock").distinct()
+    return clocks.withColumn("gap_s", F.col("clock") - F.lag("clock").over(in_order))
+
+
+def planned_headways(timetable: DataFrame) -> DataFrame:
+    """First and last departure, and the waits between departures, per line and stop."""
     return (
-        with_valid_clock(timetable)
-        .select("line", "stop_id", "clock")
-        .distinct()
-        .withColumn("gap_s", F.col("clock") - F.lag("clock").over(in_order))
+        planned_gaps(timetable)
         .groupBy("line", "stop_id")
         .agg(
             F.count("*").alias("departures"),

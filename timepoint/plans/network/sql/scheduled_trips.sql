@@ -1,20 +1,6 @@
--- uses: clocked_timetable
-WITH moments AS (
-  SELECT line, vehicle_id, clock, stop_time, min(stop_group) AS stop_group,
-         min(stop_id) AS first_stop, max(stop_id) AS last_stop, count(DISTINCT stop_id) AS calls
-  FROM clocked_timetable
-  WHERE clock IS NOT NULL
-  GROUP BY line, vehicle_id, clock, stop_time
-), marked AS (
-  SELECT *, clock - lag(clock) OVER slot > 900 OR stop_group = lag(stop_group) OVER slot
-            OR stop_group = lag(stop_group, 2) OVER slot AS opens
-  FROM moments
-  WINDOW slot AS (PARTITION BY line, vehicle_id ORDER BY clock)
-)
-SELECT line, vehicle_id, trip_no, arg_min(first_stop, clock) AS origin_stop_id,
-       arg_max(last_stop, clock) AS terminus_stop_id, min(stop_time) AS first_time,
-       max(stop_time) AS last_time, sum(calls)::bigint AS calls
-FROM (SELECT *, 1 + count(*) FILTER (opens)
-                    OVER (PARTITION BY line, vehicle_id ORDER BY clock)::int AS trip_no
-      FROM marked)
+-- uses: trip_calls
+SELECT line, vehicle_id, trip_no, first(stop_id ORDER BY clock, stop_id) AS origin_stop_id,
+       last(stop_id ORDER BY clock, stop_id) AS terminus_stop_id, min(stop_time) AS first_time,
+       max(stop_time) AS last_time, count(*) AS calls
+FROM trip_calls
 GROUP BY ALL

@@ -1,0 +1,18 @@
+-- uses: clocked_timetable
+-- Each distinct call of a slot with the number of its trip.
+WITH moments AS (
+  SELECT line, vehicle_id, clock, stop_time, min(stop_group) AS stop_group,
+         list(DISTINCT stop_id) AS stops
+  FROM clocked_timetable
+  WHERE clock IS NOT NULL
+  GROUP BY line, vehicle_id, clock, stop_time
+), marked AS (
+  SELECT *, clock - lag(clock) OVER slot > 900 OR stop_group = lag(stop_group) OVER slot
+            OR stop_group = lag(stop_group, 2) OVER slot AS opens
+  FROM moments
+  WINDOW slot AS (PARTITION BY line, vehicle_id ORDER BY clock)
+)
+SELECT line, vehicle_id, trip_no, clock, stop_time, unnest(stops) AS stop_id
+FROM (SELECT *, 1 + count(*) FILTER (opens)
+                    OVER (PARTITION BY line, vehicle_id ORDER BY clock)::int AS trip_no
+      FROM marked)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.geo import STOP, VEHICLE
-from timepoint.functions.times import seconds_of
+from timepoint.functions.times import LAST_CLOCK_S, on_service_date, seconds_of
 from timepoint.operators.matching import match_stops, slot_posts
 from timepoint.operators.proximity import nearest_in_cell
 from timepoint.operators.sequences import as_of
@@ -29,7 +29,8 @@ def adherence(
     """Judge each departure by its slot's nearest ping at the stop: early, on time, late, unseen."""
     keys = ["vehicle_id", "stop_id"]
     due = _departures(timetable, service_date).select(*keys, F.col("scheduled_at").alias("time"))
-    seen = match_stops(complete_pings(pings), slot_posts(timetable, "stop_id")).select(
+    in_reach = _around(complete_pings(pings), service_date, search_s)
+    seen = match_stops(in_reach, slot_posts(timetable, "stop_id")).select(
         *keys, F.col("ping_ts").alias("time")
     )
     ahead = seconds_of("before.time") - seconds_of("time")
@@ -59,7 +60,8 @@ def distance_when_due(
 ) -> DataFrame:
     """How far from the stop each departure's slot was, going by its latest recent position."""
     due = _departures(timetable, service_date).select(*DEPARTURE, *STOP).distinct()
-    fixes = checkpoint(sound_pings(pings).select("vehicle_id", "ping_ts", *VEHICLE))
+    in_reach = _around(sound_pings(pings), service_date, max_age_s)
+    fixes = checkpoint(in_reach.select("vehicle_id", "ping_ts", *VEHICLE))
     times = fixes.select("vehicle_id", F.col("ping_ts").alias("scheduled_at"))
     latest = checkpoint(
         as_of(due, times, ["vehicle_id"], "scheduled_at", back_s=max_age_s)
@@ -71,7 +73,14 @@ def distance_when_due(
     probes = due.join(latest, ["vehicle_id", "scheduled_at"], "left").select("*", moment)
     needed = fixes.join(latest, ["vehicle_id", "ping_ts"], "left_semi")
     positions = needed.select(moment, *VEHICLE).distinct()
-    return nearest_in_cell(probes, [*DEPARTURE, "ping_ts"], STOP, positions, VEHICLE)
+    nearest = nearest_in_cell(probes, [*DEPARTURE, "ping_ts", *STOP], STOP, positions, VEHICLE)
+    return nearest.groupBy(*DEPARTURE, "ping_ts").agg(F.min("distance_m").alias("distance_m"))
+
+
+def _around(pings: DataFrame, service_date: dt.date, margin_s: int) -> DataFrame:
+    """The pings within a margin of the times that a service date's clocks can show."""
+    ends = (on_service_date(service_date, F.lit(s)) for s in (-margin_s, LAST_CLOCK_S + margin_s))
+    return pings.where(F.col("ping_ts").between(*ends))
 
 
 def _departures(timetable: DataFrame, service_date: dt.date) -> DataFrame:

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.plans import DEFAULT_SERVICE_DATE
-from timepoint.plans.operations import delays, departures, fleet, shapes, stop_events, trip_matching
+from timepoint.plans.operations import (
+    delays,
+    departures,
+    fleet,
+    reliability,
+    shapes,
+    stop_events,
+    trip_matching,
+)
 from timepoint.sources.pings import read_pings
 from timepoint.sources.timetable import timetable_in
 from timepoint.storage.workspace import new_folder
@@ -51,6 +59,23 @@ def distance_at_departure(
     return departures.distance_when_due(*_pings_and_timetable(spark, data_dir), service_date)
 
 
+def trip_completion(
+    spark: SparkSession, data_dir: str, service_date: dt.date = DEFAULT_SERVICE_DATE
+) -> DataFrame:
+    """Tell whether each trip of a service date ran whole, in part or not at all."""
+    return reliability.trip_outcomes(*_pings_and_timetable(spark, data_dir), service_date)
+
+
+def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much longer than planned a passenger waits for each line at each stop."""
+    return reliability.excess_waits(*_pings_and_timetable(spark, data_dir))
+
+
+def running_time_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the links between stops where the timetable allows too little time, or too much."""
+    return reliability.review_running_times(*_pings_and_timetable(spark, data_dir))
+
+
 def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each physical vehicle's distance and mean speed per day."""
     return fleet.daily_distance(read_pings(spark, data_dir))

@@ -1,0 +1,10 @@
+-- uses: clocked_timetable, arrival_gaps
+WITH planned_gaps AS (
+  SELECT line, stop_id, clock - lag(clock) OVER (PARTITION BY line, stop_id ORDER BY clock) AS gap
+  FROM clocked_timetable
+)
+SELECT *, real_wait_s - planned_wait_s AS excess_wait_s
+FROM (SELECT line, stop_id, sum(gap * gap) / sum(gap) / 2 AS planned_wait_s
+      FROM planned_gaps WHERE gap BETWEEN 1 AND 3600 GROUP BY ALL)
+JOIN (SELECT line, stop_id, sum(gap * gap) / sum(gap) / 2 AS real_wait_s
+      FROM arrival_gaps WHERE gap > 0 GROUP BY ALL) USING (line, stop_id)

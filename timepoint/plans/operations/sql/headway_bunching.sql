@@ -1,16 +1,5 @@
--- uses: stop_matches
-WITH seen AS (
-  SELECT DISTINCT line, stop_id, vehicle_id, ping_epoch FROM stop_matches
-), gaps AS (
-  SELECT line, stop_id,
-         ping_epoch - lag(ping_epoch) OVER (PARTITION BY line, stop_id ORDER BY ping_epoch) AS gap
-  FROM seen s
-  WHERE NOT EXISTS (FROM seen e
-                    WHERE e.line = s.line AND e.stop_id = s.stop_id AND e.vehicle_id = s.vehicle_id
-                      AND s.ping_epoch - e.ping_epoch BETWEEN 1 AND 120)
-)
+-- uses: arrival_gaps
 SELECT line, stop_id, count(*) AS headways, avg(gap) AS avg_headway_s, max(gap) AS max_headway_s,
        count(*) FILTER (gap < 120) AS bunched
-FROM gaps
-WHERE gap <= 3600
+FROM arrival_gaps
 GROUP BY ALL

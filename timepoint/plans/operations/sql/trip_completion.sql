@@ -1,0 +1,10 @@
+-- uses: trip_calls, departure_adherence
+SELECT line, vehicle_id, trip_no, min(scheduled_at) AS starts_at, count(*) AS calls,
+       count(seen_at) AS seen_calls, count(*) FILTER (verdict = 'on_time') AS on_time_calls,
+       first(signed_delay ORDER BY clock, signed_delay) FILTER (verdict <> 'unseen') AS first_delay,
+       last(signed_delay ORDER BY clock, signed_delay) FILTER (verdict <> 'unseen') AS last_delay,
+       CASE WHEN seen_calls = 0 THEN 'missed' WHEN seen_calls < calls / 2 THEN 'partial'
+            ELSE 'run' END AS outcome
+FROM (SELECT *, date '2024-02-29' + to_seconds(clock) AS scheduled_at FROM trip_calls)
+JOIN departure_adherence USING (vehicle_id, stop_id, scheduled_at)
+GROUP BY line, vehicle_id, trip_no

@@ -13,6 +13,9 @@ from timepoint.sources.pings import complete_pings, sound_pings
 # A vehicle not seen at a stop for longer than this has left it.
 VISIT_GAP_S = 120
 
+# A longer gap between two vehicles is a break in the service.
+LONGEST_HEADWAY_S = HOUR_S
+
 # A physical vehicle while it works a slot.
 DUTY = ("vehicle_id", "fleet_no")
 
@@ -36,10 +39,8 @@ def visits(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     )
 
 
-def real_headways(
-    pings: DataFrame, timetable: DataFrame, bunched_below_s: int = 120, longest_s: int = HOUR_S
-) -> DataFrame:
-    """The gaps between a line's arrivals at each stop; longer ones are breaks in the service."""
+def arrival_gaps(pings: DataFrame, timetable: DataFrame) -> DataFrame:
+    """The ``gap_s`` between each two consecutive arrivals of a line's vehicles at a stop."""
     stop = ["line", "stop_id"]
     seen = (
         match_stops(complete_pings(pings), slot_posts(timetable, *stop))
@@ -52,10 +53,15 @@ def real_headways(
         .where(gap.isNull())
         .select(*stop, "ping_ts")
     )
+    return with_previous(arrivals, stop, ["ping_ts"], LONGEST_HEADWAY_S).where(gap.isNotNull())
+
+
+def real_headways(pings: DataFrame, timetable: DataFrame, bunched_below_s: int = 120) -> DataFrame:
+    """How far apart a line's vehicles arrive at each stop, and how often they come bunched."""
+    gap = F.col("gap_s")
     return (
-        with_previous(arrivals, stop, ["ping_ts"], longest_s)
-        .where(gap.isNotNull())
-        .groupBy(stop)
+        arrival_gaps(pings, timetable)
+        .groupBy("line", "stop_id")
         .agg(
             F.count("*").alias("headways"),
             F.avg(gap).alias("avg_headway_s"),

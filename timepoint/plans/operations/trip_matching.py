@@ -17,6 +17,8 @@ from timepoint.storage.workspace import checkpoint
 # One working day ends and the next begins at 03:30, when hardly anything runs.
 _DAY_CHANGE_S = 3 * HOUR_S + 1800
 
+_VISIT = (*DUTY, "stop_id", "arrived_at", "left_at")
+
 
 def align_visits(
     pings: DataFrame, timetable: DataFrame, max_early_s: int = 600, max_late_s: int = 5400
@@ -26,31 +28,24 @@ def align_visits(
     ``signed_delay`` is ``left_at`` minus ``scheduled_at``. ``nearest_delay`` is what the nearest
     departure in the same limits would have given, so the two differ where order matters.
     """
-    stays = checkpoint(visits(pings, timetable).select(*DUTY, "stop_id", "arrived_at", "left_at"))
+    stays = visits(pings, timetable).select(*_VISIT)
     offers = checkpoint(_offers(stays, trip_calls(timetable), max_early_s, max_late_s))
-    # Two posts may share a position, but a vehicle serves only one departure in one second.
-    candidates = offers.groupBy(*DUTY, "seen", "planned").agg(
-        F.min(F.struct("stop_id", "line", "trip_no", "clock")).alias("call")
-    )
     working_day = period_no(F.col("seen") - _DAY_CHANGE_S, DAY_S)
-    picks = align(candidates.withColumn("day", working_day), [*DUTY, "day"])
-
-    visit, delay = [*DUTY, "stop_id", "seen"], F.col("seen") - F.col("planned")
-    nearest = offers.groupBy(visit).agg(
-        F.min_by(delay, 2 * F.abs(delay) - F.signum(delay) / 2).alias("nearest_delay")
-    )
+    delay = F.col("seen") - F.col("planned")
+    served = {
+        "service_date": utc_date(F.col("planned") - F.col("clock")),
+        "line": F.col("line"),
+        "trip_no": F.col("trip_no"),
+        "scheduled_at": F.timestamp_seconds("planned"),
+        "signed_delay": delay,
+    }
     return (
-        stays.withColumn("seen", seconds_of("left_at"))
-        .join(picks.select(*DUTY, "seen", "planned", "call.*"), visit, "left")
-        .join(nearest, visit, "left")
-        .select(
-            *stays.columns,
-            utc_date(F.col("planned") - F.col("clock")).alias("service_date"),
-            "line",
-            "trip_no",
-            F.timestamp_seconds("planned").alias("scheduled_at"),
-            delay.alias("signed_delay"),
-            "nearest_delay",
+        align(offers.withColumn("day", working_day), [*DUTY, "day"], ["stop_id", "line", "clock"])
+        .groupBy(*_VISIT)
+        .agg(
+            *(F.max(F.when(F.col("picked"), value)).alias(name) for name, value in served.items()),
+            # Of two departures equally near, the quarter second favours the earlier.
+            F.min_by(delay, F.abs(delay - 0.25)).alias("nearest_delay"),
         )
     )
 
@@ -64,14 +59,7 @@ def _offers(stays: DataFrame, calls: DataFrame, max_early_s: int, max_late_s: in
     delay = F.pmod(seen - clock + max_early_s, F.lit(DAY_S)) - max_early_s
     return (
         Lookup(by_hour, ["vehicle_id", "stop_id", "hour"])
-        .join(stays.withColumn("hour", utc_hour("left_at")), where=delay <= max_late_s)
-        .select(
-            *DUTY,
-            "stop_id",
-            "line",
-            "trip_no",
-            "clock",
-            seen.alias("seen"),
-            (seen - delay).alias("planned"),
-        )
+        .join(stays.withColumn("hour", utc_hour("left_at")), "left", delay <= max_late_s)
+        .withColumns({"seen": seen, "planned": seen - delay})
+        .drop("hour")
     )

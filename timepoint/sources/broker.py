@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from timepoint import schemas
 from timepoint.sources.tables import stream_parquet
+from timepoint.storage.tables import AppendTable
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -22,6 +23,11 @@ def kafka_options(address: str) -> dict[str, str] | None:
     return {"kafka.bootstrap.servers": address.removeprefix(_KAFKA_SCHEME)}
 
 
+def message_log(spark: SparkSession, path: str) -> AppendTable:
+    """A Parquet log that messages are appended to."""
+    return AppendTable(spark, path, schemas.MESSAGES)
+
+
 def stream_messages(
     spark: SparkSession,
     address: str,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timepoint.operators.partitioning import deal_out
 from timepoint.schemas import TABLES, column_names
 from timepoint.storage import files
 
@@ -27,8 +28,7 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     Well-compressed text can be a single split and still be minutes of work. A table with enough
     splits, which is any large one, is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if _leaves_cores_idle(rows) else rows
+    return deal_out(rows, by) if _leaves_cores_idle(rows) else rows
 
 
 def stream_parquet(
@@ -53,7 +53,7 @@ def stream_parquet(
     folder, slash, name = path.rpartition("/")
     stream = reader.parquet(f"{folder}{slash}{{{name}}}").select(column_names(schema))
     if _leaves_cores_idle(read_parquet(spark, path, schema)):
-        return stream.repartition(spark.sparkContext.defaultParallelism, spread_by)
+        return deal_out(stream, spread_by)
     return stream
 
 

@@ -23,6 +23,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a mounted file system rather than HDFS or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, located = _locate(spark, path)

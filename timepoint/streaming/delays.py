@@ -1,25 +1,22 @@
 """Live delays: pings are matched with the timetable, published, and stored."""
 
-import dataclasses
 import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint import schemas
 from timepoint.functions.times import format_instant
 from timepoint.operators.matching import CALL, MATCH_TOLERANCE_DEG, deviations, least_delay
 from timepoint.plans.store.documents import DelayStore
-from timepoint.sources.broker import stream_messages
+from timepoint.sources.broker import message_log, stream_messages
 from timepoint.sources.delays import DELAY_TOPICS, decode_delays, encode_delays, with_observed_at
 from timepoint.sources.pings import complete_pings, decode_pings
 from timepoint.sources.timetable import read_timetable
-from timepoint.storage.tables import AppendTable
 from timepoint.streaming import sinks
 from timepoint.streaming.progress import ProgressLog
 from timepoint.streaming.runner import (
-    DEFAULT_RUN_LIMIT_S,
     Delivery,
     StreamRun,
     for_each_delivery,
@@ -27,40 +24,58 @@ from timepoint.streaming.runner import (
     with_retries,
 )
 
-ALLOWED_LATENESS = "1 minute"
 STORE_RETRIES = 3
 
 
+@dataclass(frozen=True)
+class DelayRules:
+    """When a ping counts as being at a stop, and when as too late.
+
+    Only pings that match a stop advance event time, which keeps most wrong clocks from closing rows
+    early. ``all_pings_advance_time`` lets any complete ping do so: rows then close sooner on a
+    quiet network, if the feed's clocks are sound.
+    """
+
+    tolerance_deg: float = MATCH_TOLERANCE_DEG
+    lateness: str = "1 minute"
+    all_pings_advance_time: bool = False
+
+
+USUAL_RULES = DelayRules()
+
+
 def closed_delays(
-    messages: DataFrame,
-    timetable: DataFrame,
-    lateness: str = ALLOWED_LATENESS,
-    tolerance_deg: float = MATCH_TOLERANCE_DEG,
-    all_pings_advance_time: bool = False,
+    messages: DataFrame, timetable: DataFrame, rules: DelayRules = USUAL_RULES
 ) -> DataFrame:
-    """The least delay per call and ping time, emitted once event time is ``lateness`` past it.
+    """The least delay per call and ping time, emitted once event time is the lateness past it.
 
-    Pings that arrive after that are dropped. Only pings that match a stop advance event time,
-    which keeps most wrong clocks from closing rows early. ``all_pings_advance_time`` lets any
-    complete ping do so: rows then close sooner on a quiet network, if the feed's clocks are sound.
+    Pings that arrive after that are dropped.
     """
     pings = complete_pings(decode_pings(messages))
-    if all_pings_advance_time:
-        matched = deviations(pings.withWatermark("ping_ts", lateness), timetable, tolerance_deg)
-        return least_delay(matched, *CALL, "ping_ts")
-    # A new stream's mark stands at 1970, which must not make the pings of a reset clock late.
-    event_time = F.greatest("ping_ts", F.timestamp_seconds(F.lit(1)))
-    matched = deviations(pings, timetable, tolerance_deg).withColumn("event_time", event_time)
-    watched = matched.withWatermark("event_time", lateness)
-    return least_delay(watched, *CALL, "ping_ts", "event_time").drop("event_time")
+    if rules.all_pings_advance_time:
+        watched = pings.withWatermark("ping_ts", rules.lateness)
+        return least_delay(deviations(watched, timetable, rules.tolerance_deg), *CALL, "ping_ts")
+    matched = (
+        deviations(pings, timetable, rules.tolerance_deg)
+        # A new stream's mark stands at 1970, which must not make the pings of a reset clock late.
+        .withColumn("event_time", F.greatest("ping_ts", F.timestamp_seconds(F.lit(1))))
+        .withWatermark("event_time", rules.lateness)
+    )
+    return least_delay(matched, *CALL, "ping_ts", "event_time").drop("event_time")
 
 
 def start_delay_stream(
-    spark: SparkSession, transport: str, source: str, timetable: str, output: str, run: StreamRun
+    spark: SparkSession,
+    transport: str,
+    source: str,
+    timetable: str,
+    output: str,
+    run: StreamRun,
+    rules: DelayRules = USUAL_RULES,
 ) -> StreamingQuery:
     """Start publishing the delays of ``bus`` or ``tram``; source and output are addresses."""
-    messages = stream_messages(spark, source, [transport])
-    delays = closed_delays(messages, read_timetable(spark, timetable, transport))
+    messages = stream_messages(spark, source, [transport], run.per_delivery)
+    delays = closed_delays(messages, read_timetable(spark, timetable, transport), rules)
     spelled_out = delays.withColumn("ts_text", format_instant("ping_ts"))
     return sinks.publish(encode_delays(spelled_out, F.lit(transport)), output, run)
 
@@ -72,44 +87,47 @@ def run_delay_stream(
     timetable: str,
     output: str,
     run: StreamRun,
-    run_limit_s: float | None = DEFAULT_RUN_LIMIT_S,
+    rules: DelayRules = USUAL_RULES,
     progress: str | None = None,
 ) -> None:
-    """Run a delay stream until it ends or reaches the limit, logging to the table ``progress``."""
-    run = dataclasses.replace(run, count_state=True) if progress else run
-    query = start_delay_stream(spark, transport, source, timetable, output, run)
+    """Run a delay stream until it ends or reaches its limit, logging to the table ``progress``."""
+    run = replace(run, count_state=True) if progress else run
+    query = start_delay_stream(spark, transport, source, timetable, output, run, rules)
     record = ProgressLog(spark, progress).record if progress else None
-    wait_for(query, limit_s=run_limit_s, on_poll=record)
+    wait_for(query, limit_s=run.run_limit_s, on_poll=record)
 
 
 def read_published(spark: SparkSession, log: str, *message_columns: str) -> DataFrame:
     """The delays in a Parquet log, decoded again."""
-    messages = AppendTable(spark, log, schemas.MESSAGES).read()
+    messages = message_log(spark, log).read()
     ping_ts = F.col("observed_at").alias("ping_ts")
     records = with_observed_at(decode_delays(messages))
     return records.select(*CALL, ping_ts, "delay", *message_columns)
 
 
 def replay_with_restart(
-    messages: DataFrame, transport: str, timetable: str, stop_at: dt.datetime, folder: str
+    messages: DataFrame,
+    transport: str,
+    timetable: str,
+    stop_at: dt.datetime,
+    folder: str,
+    progress: str | None = None,
 ) -> DataFrame:
     """Rehearse an outage on archived pings; return the delays with the run that published each.
 
     The first run gets the messages that reached the broker before ``stop_at``. The second resumes
-    from its checkpoint and gets the rest. Both log their progress to ``<folder>/progress``.
+    from its checkpoint and gets the rest.
     """
     spark, output = messages.sparkSession, f"{folder}/delays"
-    feed = AppendTable(spark, f"{folder}/pings", schemas.MESSAGES)
-    run = StreamRun(f"{folder}/checkpoint")
+    feed = message_log(spark, f"{folder}/pings")
+    run = StreamRun(f"{folder}/checkpoint", run_limit_s=None)
 
     def deliver(part: DataFrame, name: str) -> None:
         feed.append(part.where(F.col("topic") == transport), name)
-        run_delay_stream(
-            spark, transport, feed.path, timetable, output, run, None, f"{folder}/progress"
-        )
+        run_delay_stream(spark, transport, feed.path, timetable, output, run, progress=progress)
 
     deliver(messages.where(F.col("broker_ts") < stop_at), "before")
-    last_offset = read_published(spark, output, "msg_offset").agg(F.max("msg_offset")).first()[0]
+    last_offset = message_log(spark, output).read().agg(F.max("msg_offset")).first()[0]
     deliver(messages.where(F.col("broker_ts") >= stop_at), "after")
     run_no = F.when(F.col("msg_offset") <= last_offset, 1).otherwise(2)
     published = read_published(spark, output, "msg_offset")
@@ -132,6 +150,6 @@ def start_store_sink(
         finally:
             docs.unpersist()
 
-    records = decode_delays(stream_messages(store.spark, source, list(DELAY_TOPICS.values())))
-    docs = records.where("readable").drop("msg_key", "msg_value")
+    messages = stream_messages(store.spark, source, list(DELAY_TOPICS.values()), run.per_delivery)
+    docs = decode_delays(messages).where("readable").drop("msg_key", "msg_value")
     return for_each_delivery(docs, store_delivery, run)

@@ -56,7 +56,7 @@ def delay_stream_progress(
 ) -> DataFrame:
     """Record what the tram delay stream does in each delivery, before and after a restart."""
     folder = new_folder(spark, "progress")
-    _rehearse_outage(spark, data_dir, stop_at, folder)
+    _rehearse_outage(spark, data_dir, stop_at, folder, f"{folder}/progress")
     return ProgressLog(spark, f"{folder}/progress").read().orderBy("batch_no")
 
 
@@ -194,15 +194,18 @@ def _published_delays(spark: SparkSession, data_dir: str, transport: str) -> Dat
         source=table_path(data_dir, "ping_messages"),
         timetable=table_path(data_dir, "timetable"),
         output=f"{folder}/delays",
-        run=StreamRun(f"{folder}/checkpoint"),
-        run_limit_s=None,
+        run=StreamRun(f"{folder}/checkpoint", run_limit_s=None),
     )
     return delays.read_published(spark, f"{folder}/delays")
 
 
 def _rehearse_outage(
-    spark: SparkSession, data_dir: str, stop_at: dt.datetime, folder: str
+    spark: SparkSession,
+    data_dir: str,
+    stop_at: dt.datetime,
+    folder: str,
+    progress: str | None = None,
 ) -> DataFrame:
     messages = spread(read_table(spark, data_dir, "ping_messages"), "msg_offset")
     timetable = table_path(data_dir, "timetable")
-    return delays.replay_with_restart(messages, "tram", timetable, stop_at, folder)
+    return delays.replay_with_restart(messages, "tram", timetable, stop_at, folder, progress)

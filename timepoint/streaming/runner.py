@@ -9,26 +9,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_log = logging.getLogger(__name__)
+from timepoint.storage import files
 
-DEFAULT_RUN_LIMIT_S = 7200
+_log = logging.getLogger(__name__)
 
 _POLL_S = 5.0
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a stream keeps its progress, and whether it waits for more input.
+    """Where a stream keeps its progress, and for how long it runs.
 
     A stream resumes from its ``checkpoint``, which no other stream may share. It ends when it has
-    caught up, unless ``follow`` is set; then it looks for new input every ``interval``.
-    ``count_state`` has it report how many rows its state holds, at a read for every write.
+    caught up, unless ``follow`` is set; then it looks for new input every ``interval``. A job stops
+    it cleanly after ``run_limit_s`` either way.
+
+    ``per_delivery`` bounds a delivery: in messages for Kafka, in files for a log. ``count_state``
+    has the stream report how many rows its state holds, at the price of a read for every write.
     """
 
     checkpoint: str
     follow: bool = False
     interval: str = "5 seconds"
+    run_limit_s: float | None = 7200
+    per_delivery: int | None = None
     count_state: bool = False
 
 
@@ -125,6 +133,9 @@ def _state_defaults(spark: SparkSession, run: StreamRun) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(run.count_state),
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if files.is_mounted(spark, run.checkpoint):
+        # Spark's usual way to rename a file starts several processes on such a file system.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint import schemas
-from timepoint.sources.broker import kafka_options, to_kafka_records
+from timepoint.sources.broker import kafka_options, message_log, to_kafka_records
 from timepoint.storage.tables import AppendTable, KeyedTable
 from timepoint.storage.workspace import checkpoint_and_measure
 from timepoint.streaming.runner import Delivery, StreamRun, for_each_delivery, start
@@ -25,7 +24,7 @@ def publish(messages: DataFrame, address: str, run: StreamRun) -> StreamingQuery
     if options is not None:
         writer = to_kafka_records(messages).writeStream.format("kafka").options(**options)
         return start(spark, writer, run)
-    log = AppendTable(spark, address, schemas.MESSAGES)
+    log = message_log(spark, address)
 
     def append(rows: DataFrame, delivery: Delivery) -> bool:
         row_no = F.monotonically_increasing_id() % _OFFSETS_PER_DELIVERY

@@ -21,8 +21,8 @@ def word_counts_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_word_counts(
-    texts: DataFrame, path: str, run: StreamRun, output_mode: str = "complete"
+    texts: DataFrame, path: str, run: StreamRun, output_mode: str = "update"
 ) -> StreamingQuery:
-    """Keep the full counts after each delivery. ``update`` mode suits a large vocabulary better."""
+    """Keep the full counts after each delivery; ``complete`` mode writes them all every time."""
     table = word_counts_table(texts.sparkSession, path)
     return sinks.keep_current(count_words(texts), table, run, output_mode=output_mode)
