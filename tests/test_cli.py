@@ -1,6 +1,7 @@
 """The command line, used the way the README describes it."""
 
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,6 @@ from tests.sql_check import assert_same_rows, expected
 from timepoint import jobs
 from timepoint.catalog import named_queries, public_functions
 from timepoint.cli import main
-from timepoint.streaming.reports import stop_report_table
 
 
 @pytest.fixture
@@ -34,6 +34,14 @@ def test_every_command_explains_itself(capsys):
         assert "usage: timepoint" in capsys.readouterr().out
 
 
+def test_every_command_is_in_the_documentation():
+    root = Path(__file__).parents[1]
+    readme = (root / "README.md").read_text("utf-8")
+    listing = (root / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in public_functions(jobs) if name.replace("_", "-") not in readme] == []
+    assert [name for name in named_queries() if f"`{name}`" not in listing] == []
+
+
 def test_from_the_download_to_a_report_stage_by_stage(spark, timepoint, sample_dir, tmp_path):
     timepoint("import-timetable {download} --output {work}/timetable.parquet")
     timepoint(
@@ -75,7 +83,8 @@ def test_a_followed_table_can_be_read_back(spark, timepoint, sample_dir, tmp_pat
         "follow-delays --table stop-report --source {data}/delay_messages.parquet "
         "--output {work}/stops --checkpoint {work}/checkpoint"
     )
-    report = stop_report_table(spark, f"{tmp_path}/stops").read()
+    timepoint("read-live --table stop-report --path {work}/stops --save {work}/report")
+    report = spark.read.parquet(f"{tmp_path}/report")
     assert_same_rows(report, expected(sample_dir, "stop_punctuality_stream"))
 
 

@@ -1,5 +1,6 @@
 """Messages and responses, sound and damaged. All of them are made up for the tests."""
 
+import itertools
 import json
 
 import pytest
@@ -63,9 +64,9 @@ def test_any_slip_of_one_character_reads_as_a_strict_parser_would(spark):
 def test_a_field_of_the_wrong_type_leaves_the_others_alone(spark):
     sound = {"VehicleNumber": "7001", "Time": at("07:15:00"), "Lat": HOME[0], "Lon": HOME[1]}
     damage = [
-        (name, wrong)
-        for name in sound
-        for wrong in (None, True, [1], {"Lat": 1}, "1.5" if name in ("Lat", "Lon") else 7001)
+        *itertools.product(sound, (None, True, [1], {"Lat": 1})),
+        *itertools.product(("Lat", "Lon"), ("1.5", "", "NaN", "Infinity")),
+        *itertools.product(("VehicleNumber", "Time"), (7001, 0.5)),
     ]
     texts = [compact(json.loads(SOUND_PING) | {name: wrong}) for name, wrong in damage]
     assert decode(spark, texts, "fleet_no", "ping_ts", "lat", "lon") == [

@@ -64,6 +64,14 @@ def test_a_keyed_table_follows_upserts_and_removals_through_folds(spark, tmp_pat
     assert not any(folder in in_use for folder in table.superseded_folders())
 
 
+def test_small_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_after=1)
+    table.upsert(spark.range(200_000).selectExpr("sha(string(id)) AS key", "0 AS value"), "large")
+    table.upsert(frame(spark, SCHEMA, [("a", 1)]), "small")
+    assert table.superseded_folders() == []
+    assert table.read().count() == 200_001
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     first, second = new_folder(spark, "trial"), new_folder(spark, "trial")
     assert first != second

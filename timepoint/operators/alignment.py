@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 REWARD_S = 600
 RECENT_S = 900
@@ -28,6 +28,9 @@ EARLY_START_COST = 3.0
 # More candidates than a vehicle that stops every minute has in a day.
 _BLOCK_ROWS = 8192
 
+# The steps to this many candidates from all earlier ones are priced in one array.
+_ROWS_AT_ONCE = 64
+
 # Ship this module's functions with the job, so that executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -44,13 +47,17 @@ def align(
     One with more than ``block_rows`` candidates is cut into consecutive blocks that are aligned
     separately. ``candidates`` is read twice.
     """
+    schema = candidates.withColumn("picked", F.lit(True)).schema
+    arrow_schema = to_arrow_schema(schema)
 
     def align_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([(name, "ascending") for name in ("seen", "planned", *tie_breaks)])
         seen, planned = block["seen"].to_numpy(), block["planned"].to_numpy()
         offered, picked = np.flatnonzero(~np.isnan(planned)), np.zeros(len(block), bool)
         picked[offered[best_chain(seen[offered], planned[offered])]] = True
-        return block.drop_columns("block").append_column("picked", pa.array(picked))
+        marked = block.drop_columns("block").append_column("picked", pa.array(picked))
+        # Timestamps arrive in the session's zone but must leave in UTC.
+        return marked.cast(arrow_schema)
 
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("seen"))
     later_blocks = (
@@ -62,7 +69,7 @@ def align(
     return (
         candidates.join(later_blocks, [*keys, "seen"], "left")
         .groupBy(*keys, "block")
-        .applyInArrow(align_block, StructType(list(candidates.schema)).add("picked", "boolean"))
+        .applyInArrow(align_block, schema)
     )
 
 
@@ -70,16 +77,17 @@ def best_chain(seen: np.ndarray, planned: np.ndarray) -> list[int]:
     """The positions of the best-scoring picks among candidates that are sorted by ``seen``."""
     delay = seen - planned
     start_cost = np.maximum(LATE_START_COST * delay, -EARLY_START_COST * delay)
-    earlier, recent = np.searchsorted(seen, seen), np.searchsorted(seen, seen - RECENT_S)
     score, previous = REWARD_S - start_cost, np.full(len(seen), -1)
-    for at in np.flatnonzero(earlier):
-        end, since = earlier[at], recent[at]
-        cost = np.full(end, start_cost[at])
-        cost[since:] = np.abs(delay[since:end] - delay[at])
-        through = np.where(planned[:end] < planned[at], score[:end] - cost + REWARD_S, -np.inf)
-        best = through.argmax()
-        if through[best] > score[at]:
-            score[at], previous[at] = through[best], best
+    for first in range(0, len(seen), _ROWS_AT_ONCE):
+        these, so_far = np.s_[first : first + _ROWS_AT_ONCE, None], np.s_[: first + _ROWS_AT_ONCE]
+        since = seen[these] - seen[so_far]
+        cost = np.where(since <= RECENT_S, np.abs(delay[these] - delay[so_far]), start_cost[these])
+        in_order = (since > 0) & (planned[these] > planned[so_far])
+        for at, gains in enumerate(np.where(in_order, REWARD_S - cost, -np.inf), first):
+            through = score[so_far] + gains
+            best = through.argmax()
+            if through[best] > score[at]:
+                score[at], previous[at] = through[best], best
     chain, at = [], score.argmax() if score.max(initial=0) > 0 else -1
     while at >= 0:
         chain.append(int(at))

@@ -56,20 +56,15 @@ class Lookup:
         return _join(salted, copies.hint("merge"), [*self.keys, "salt"], how, where).drop("salt")
 
 
-def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A full outer join on shared columns, as an inner join plus the rows without a partner.
+def full_outer_join(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join on shared columns, as a left join plus the small side's unpaired rows.
 
-    Adaptive execution can split a hot key, the null key included, in each of these three joins.
-    It cannot do so in a full outer join.
+    Spark's own full outer join can neither broadcast a side nor split a hot key, the null key
+    included. Both of these joins can.
     """
-    keys, left, right = list(keys), checkpoint(left).hint("merge"), checkpoint(right).hint("merge")
-    left_only = left.join(right.select(keys).distinct(), keys, "left_anti")
-    right_only = right.join(left.select(keys).distinct(), keys, "left_anti")
-    return (
-        left.join(right, keys)
-        .unionByName(left_only, allowMissingColumns=True)
-        .unionByName(right_only, allowMissingColumns=True)
-    )
+    large, lookup = checkpoint(large), Lookup(small, keys)
+    unpaired = lookup.rows.join(large.select(*keys).distinct().hint("merge"), [*keys], "left_anti")
+    return lookup.join(large, "left").unionByName(unpaired, allowMissingColumns=True)
 
 
 def _join(

@@ -54,7 +54,7 @@ def stops_with_lines(landing: Landing, post_filter: Column | None = None) -> Dat
     lines = landing.line_records().select(*LINE_AT_POST, F.lit(True).alias("has_line"))
     if post_filter is not None:
         stops, lines = stops.where(post_filter), lines.where(post_filter)
-    paired = full_outer_join(stops, lines, POST)
+    paired = full_outer_join(lines, stops, POST)
     return paired.select(*POST, *POST_DETAILS, "linia", "has_stop", "has_line").fillna(False)
 
 
@@ -64,7 +64,7 @@ def wide_timetable(landing: Landing) -> DataFrame:
         *LINE_AT_POST, *DEPARTURE, F.lit(True).alias("has_departure")
     )
     return (
-        full_outer_join(stops_with_lines(landing), departures, LINE_AT_POST)
+        full_outer_join(departures, stops_with_lines(landing), LINE_AT_POST)
         .select(*POST, *POST_DETAILS, "linia", *DEPARTURE, "has_stop", "has_line", "has_departure")
         .fillna(False)
     )

@@ -3,14 +3,11 @@
 import uuid
 from collections.abc import Sequence
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, located = _locate(spark, path)
@@ -39,10 +36,17 @@ def names_in(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     system, located = _locate(spark, path)
     if not system.exists(located):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(located))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
+    names = (entry.rpartition("/")[2] for entry in _texts_of(spark, paths))
     return sorted(name for name in names if name.startswith(prefix) and name[0] not in "_.")
 
 
+def bytes_in(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def publish_folder(
     rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()
 ) -> str:
@@ -73,3 +77,17 @@ def read_folders(
     if not folders:
         return reader.parquet().limit(0)
     return (reader.option("basePath", root) if root else reader).parquet(*folders)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _texts_of(spark: SparkSession, array: JavaArray) -> list[str]:
+    """Fetch a Java array as one text; thousands of elements one by one would take seconds."""
+    java = spark._jvm.java
+    objects = spark.sparkContext._gateway.new_array(java.lang.Object, len(array))
+    java.lang.System.arraycopy(array, 0, objects, 0, len(array))
+    join = spark._jvm.org.apache.hadoop.util.StringUtils.join
+    return join("\n", java.util.Arrays.asList(objects)).splitlines()

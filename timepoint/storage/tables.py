@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from timepoint.schemas import column_names
 from timepoint.storage import files
 
+# Opening a folder costs a reader about as much as reading this much of it.
+_OPENING_BYTES = 4 * 1024**2
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -83,8 +86,8 @@ class KeyedTable(_Table):
 
     A delivery stores only the rows that it changes, so its cost doesn't grow with the table.
     Folders are named ``version=<n>.<full or changes>.<delivery>``. The current rows are the newest
-    full version overlaid with the changes after it, which are folded into a new full version
-    once there are ``fold_after`` of them.
+    full version overlaid with the changes after it. Every ``fold_after`` deliveries these are
+    folded into a new full version, provided that they have become costlier to read than it is.
     """
 
     keys: Sequence[str]
@@ -115,7 +118,7 @@ class KeyedTable(_Table):
             gone = replacing.select(*self.keys, F.lit(False).alias("present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._publish(changes, "changes", delivery)
-        if len(self._folders_in_use()) > self.fold_after:
+        if self._is_worth_folding():
             self._publish(self.read(), "full", delivery)
         return True
 
@@ -148,6 +151,13 @@ class KeyedTable(_Table):
         full = [at for at, name in enumerate(names) if name.split(".")[1] == "full"]
         return [f"{self.path}/{name}" for name in names[max(full, default=0) :]]
 
+    def _is_worth_folding(self) -> bool:
+        full, *changes = self._folders_in_use()
+        if len(changes) % self.fold_after:
+            return False
+        changed = sum(files.bytes_in(self.spark, folder) + _OPENING_BYTES for folder in changes)
+        return changed >= files.bytes_in(self.spark, full)
+
     def _publish(self, rows: DataFrame, kind: str, delivery: str) -> None:
         numbers = (int(name.removeprefix("version=").split(".")[0]) for name in self._versions())
         name = f"version={max(numbers, default=0) + 1:012d}.{kind}.{delivery}"

@@ -28,6 +28,8 @@ def summarise_archive(spark: SparkSession, path: str) -> DataFrame:
     """The messages, offsets and bytes that an archive holds per topic, date and partition."""
     return (
         read_parquet(spark, path, f"{schemas.MESSAGES}, broker_date date")
+        # As a folder name, an empty text reads back as null.
+        .fillna("", ["topic"])
         .groupBy("topic", "broker_date", "msg_partition")
         .agg(
             F.count("*").alias("messages"),

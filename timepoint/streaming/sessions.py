@@ -12,7 +12,7 @@ from timepoint.functions.times import seconds_of
 from timepoint.operators.sequences import merge_spans, short_spans
 from timepoint.sources.pings import decode_pings
 from timepoint.storage.tables import KeyedTable
-from timepoint.storage.workspace import checkpoint
+from timepoint.storage.workspace import checkpoint_and_measure
 from timepoint.streaming.runner import Delivery, StreamRun, for_each_delivery
 
 SILENCE_S = 300
@@ -31,13 +31,17 @@ def start_sessions(
     table = sessions_table(messages.sparkSession, path)
 
     def merge(pings: DataFrame, delivery: Delivery) -> None:
-        fresh = checkpoint(short_spans(pings, ["fleet_no"], "ping_ts", silence_s))
+        fresh, new = checkpoint_and_measure(
+            short_spans(pings, ["fleet_no"], "ping_ts", silence_s),
+            reach_from=seconds_of(F.min("started_at")) - silence_s,
+        )
         reach = fresh.groupBy("fleet_no").agg(
             (seconds_of(F.min("started_at")) - silence_s).alias("reach_from"),
             (seconds_of(F.max("ended_at")) + silence_s).alias("reach_to"),
         )
         touched = (
             table.read()
+            .where(F.col("ended_at") >= F.lit(new["reach_from"]).cast("timestamp"))
             .join(reach, "fleet_no")
             .where(seconds_of("ended_at") >= F.col("reach_from"))
             .where(seconds_of("started_at") <= F.col("reach_to"))
