@@ -55,7 +55,7 @@ def align(
         seen, planned = block["seen"].to_numpy(), block["planned"].to_numpy()
         offered, picked = np.flatnonzero(~np.isnan(planned)), np.zeros(len(block), bool)
         picked[offered[best_chain(seen[offered], planned[offered])]] = True
-        marked = block.drop_columns("block").append_column("picked", pa.array(picked))
+        marked = block.append_column("picked", pa.array(picked)).select(arrow_schema.names)
         # Timestamps arrive in the session's zone but must leave in UTC.
         return marked.cast(arrow_schema)
 
