@@ -96,11 +96,15 @@ def test_nearly_all_sample_visits_are_aligned_and_in_order(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def shapes(spark):
-    """What is learnt from noisy drives with jumps, of which only the fifth takes another street."""
+    """What is learnt from noisy drives and a layover. Only the fifth drive is diverted."""
     random = Random(1)
     paths = dict.fromkeys(STARTS_S, STREET) | {STARTS_S[4]: DIVERTED}
     drives = (drive(path, start, random) for start, path in paths.items())
-    return infer_shapes(*pings_and_timetable(spark, itertools.chain(*drives), TIMETABLE))
+    layover = [
+        ping(at(STARTS_S[0] + 900 + 30 * number), position=place(1.5 + number % 2 * 0.03, 2))
+        for number in range(10)
+    ]
+    return infer_shapes(*pings_and_timetable(spark, itertools.chain(*drives, layover), TIMETABLE))
 
 
 def test_the_learnt_path_follows_the_street_round_the_corner(shapes):

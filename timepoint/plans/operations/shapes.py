@@ -37,9 +37,10 @@ _POINT_SPACING_M = 60
 _MIN_DRIVES = 3
 _MOST_POINTS_PER_LEG = 200
 
-# A detour is at least two real moves between consecutive pings that are off the path.
+# A detour is at least two moves between consecutive pings that are off the path. Shorter steps are
+# the noise of a standing vehicle's receiver.
 _MIN_DETOUR_STEPS = 2
-_SHORTEST_STEP_M = 20
+_SHORTEST_STEP_M = 60
 _LONGEST_STEP_S = 90
 
 

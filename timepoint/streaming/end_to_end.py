@@ -16,11 +16,12 @@ from timepoint.streaming.runner import StreamRun, wait_for
 def run_end_to_end(landing: Landing, pings: str, folder: str, overwrite: bool = False) -> DataFrame:
     """Work through a download and the pings waiting at an address; return the hourly report.
 
-    Everything is kept under ``folder``. With ``overwrite`` a later call publishes a new edition of
-    the timetable there, and the streams resume where they stopped.
+    Everything is kept under ``folder``, which serves as a data folder afterwards. With
+    ``overwrite`` a later call publishes a new edition of the timetable there, and the streams
+    resume where they stopped.
     """
     spark = landing.stops.sparkSession
-    timetable, delay_log = f"{folder}/timetable", f"{folder}/delay_messages.parquet"
+    timetable, delay_log = f"{folder}/timetable.parquet", f"{folder}/delay_messages.parquet"
 
     def run(name: str) -> StreamRun:
         return StreamRun(f"{folder}/checkpoints/{name}")
