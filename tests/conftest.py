@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from tests import awkward_data
 from tests.builders import write_tables
 from timepoint.schemas import TABLES
-from timepoint.session import build_session
+from timepoint.session import build_session, overriding
 from timepoint.storage import files
 
 pytest.register_assert_rewrite("tests.sql_check")
@@ -37,18 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """A function that changes a session setting until the test ends."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(overriding(spark, {key: value}))
 
 
 @pytest.fixture(scope="session")

@@ -144,6 +144,7 @@ def test_kafka_records_and_log_messages_are_interchangeable(spark):
 
 def test_an_address_is_a_broker_list_or_a_path(spark):
     assert broker.kafka_options("kafka://a:1,b:2") == {"kafka.bootstrap.servers": "a:1,b:2"}
+    assert broker.kafka_options("kafka://a:1?startingOffsets=latest")["startingOffsets"] == "latest"
     assert broker.kafka_options("hdfs:///kafka/log") is None
     with pytest.raises(ValueError, match="topics"):
         broker.stream_messages(spark, "kafka://a:1")

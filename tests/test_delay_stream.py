@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import at, delay_message, deliver, departure, message, ping, rows_of
 from tests.sql_check import assert_same_rows, expected
 from timepoint import jobs, schemas
+from timepoint.operators.joins import BROADCAST_LIMIT_SETTING
 from timepoint.plans.store.documents import DelayStore
 from timepoint.sources.broker import stream_messages
 from timepoint.sources.payloads import Landing
@@ -18,7 +19,7 @@ from timepoint.storage.tables import AppendTable
 from timepoint.streaming import delays, sinks
 from timepoint.streaming.end_to_end import run_end_to_end
 from timepoint.streaming.progress import ProgressLog
-from timepoint.streaming.runner import StreamRun, wait_for
+from timepoint.streaming.runner import StreamRun, start, wait_for
 
 FAR_AWAY = (45.0, -36.4)
 
@@ -75,6 +76,22 @@ def test_all_pings_advance_event_time_on_request(spark, tmp_path, places):
     assert rows_of(table.read()) == [(10,)]
 
 
+def test_a_timetable_too_large_to_broadcast_is_not_shuffled_per_delivery(
+    spark, tmp_path, places, configure, capsys
+):
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    deliver(tmp_path / "source", [ping(at("07:00:10")), ping(at("07:10:00"))])
+    inputs = stream_messages(spark, places["source"]), read_timetable(spark, places["timetable"])
+    writer = delays.closed_delays(*inputs).writeStream.option("path", places["output"])
+    query = start(spark, writer, places["run"])
+    wait_for(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert plan.partition("SortMergeJoin")[2].count("Exchange") == 1
+    assert rows_of(spark.read.parquet(places["output"]), "delay") == [(10,)]
+
+
 def test_a_delay_is_published_under_its_slot_exact_to_the_second(spark, run_on, places):
     run_on(ping(at("23:40:02")), ping(at("23:59:00")))
     ((topic, key, value),) = rows_of(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from timepoint.session import overriding
 from timepoint.storage.workspace import checkpoint, checkpoint_and_measure, runs_locally
 
 BROADCAST_LIMIT_SETTING = "spark.timepoint.broadcastLimitBytes"
@@ -22,7 +23,9 @@ class Lookup:
 
     Up to the broadcast limit it is broadcast, and the large side is not shuffled at all. Beyond
     the limit both sides are shuffled on the keys and a salt, which splits a hot key over several
-    tasks. ``size`` is for rows that are already computed and measured, in bytes.
+    tasks. A stream has the lookup shuffled once, when it starts.
+
+    ``size`` is for rows that are already computed and measured, in bytes.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: int | None = None):
@@ -53,7 +56,10 @@ class Lookup:
         # The salt comes from the row itself, so a retried task sends it to the same place.
         salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
         copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        return _join(salted, copies.hint("merge"), [*self.keys, "salt"], how, where).drop("salt")
+        keys = [*self.keys, "salt"]
+        if facts.isStreaming:
+            copies = _ready_to_merge(copies, keys)
+        return _join(salted, copies.hint("merge"), keys, how, where).drop("salt")
 
 
 def full_outer_join(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,6 +83,16 @@ def _join(
     return facts.join(side.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def _ready_to_merge(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Store rows partitioned and sorted for a join, so that each delivery only has to read them."""
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    partitions = int(chosen or spark.sparkContext.defaultParallelism)
+    # A checkpoint made by adaptive execution forgets how its rows are laid out.
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(rows.repartition(partitions, *keys).sortWithinPartitions(keys))
+
+
 def _salt_count(facts: DataFrame) -> int:
     """Into how many parts to split each key, at the price of as many copies of the lookup.
 

@@ -1,5 +1,6 @@
 """Matching pings with the stops of their own slot. Works on batches and streams of pings."""
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,9 @@ def match_stops(
     posts: DataFrame,
     tolerance_deg: float = MATCH_TOLERANCE_DEG,
     how: str = "inner",
+    keys: Sequence[str] = ("vehicle_id",),
 ) -> DataFrame:
-    """Join pings to the ``posts`` rows with their ``vehicle_id`` that lie within the tolerance.
+    """Join pings to the ``posts`` rows with equal ``keys`` that lie within the tolerance.
 
     The join is on slot and grid cell, a post being listed in each cell that its tolerance reaches.
     A ping thus meets only the posts next to it, and a busy slot is spread over its cells.
@@ -44,7 +46,7 @@ def match_stops(
     listed = posts.selectExpr("*", f"explode(array_distinct(array({corners}))) AS cell")
     located = pings.selectExpr("*", f"{cell(*VEHICLE)} AS cell")
     close_enough = degrees_apart(VEHICLE, STOP) < tolerance_deg
-    return Lookup(listed, ["vehicle_id", "cell"]).join(located, how, close_enough).drop("cell")
+    return Lookup(listed, [*keys, "cell"]).join(located, how, close_enough).drop("cell")
 
 
 def slot_posts(timetable: DataFrame, *columns: str) -> DataFrame:
@@ -73,9 +75,9 @@ def deviations(
 
     Clocks count from the start of the ping's own date, and early counts the same as late.
     """
+    posts = timed_posts(timetable).withColumn("topic", transport_of("line"))
     return (
-        match_stops(pings, timed_posts(timetable), tolerance_deg)
-        .where(F.col("topic") == transport_of("line"))
+        match_stops(pings, posts, tolerance_deg, keys=["topic", "vehicle_id"])
         .withColumn("clock", second_of_day("ping_ts"))
         .select(*CALL, "ping_ts", F.abs(offset_to_nearest("clocks", "clock")).alias("delay"))
     )

@@ -151,7 +151,7 @@ def _errors(predictions: DataFrame, median: int | None, actual: str, predicted:
     return predictions.agg(
         F.count("*").alias("scored_rows"),
         F.avg(F.abs(F.col(actual) - F.col(predicted))).alias("mean_absolute_error"),
-        F.avg(F.abs(F.col(actual) - F.lit(median))).alias("baseline_error"),
+        F.avg(F.abs(F.col(actual) - F.lit(median).cast("double"))).alias("baseline_error"),
     )
 
 

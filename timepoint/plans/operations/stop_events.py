@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.times import HOUR_S, seconds_of, utc_hour
 from timepoint.operators.matching import match_stops, slot_posts
 from timepoint.operators.medians import median_of_few_values
-from timepoint.operators.sequences import merge_spans, short_spans, with_previous
+from timepoint.operators.sequences import merge_spans, with_previous
 from timepoint.plans.network.stops import stop_to_stop
 from timepoint.sources.pings import complete_pings, sound_pings
 
@@ -29,7 +29,9 @@ def sightings(pings: DataFrame, timetable: DataFrame) -> DataFrame:
 def visits(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     """Each stay of a vehicle at a stop, with arrival, leaving and dwell time."""
     keys = [*DUTY, "stop_id"]
-    spans = short_spans(sightings(pings, timetable), keys, "ping_ts", VISIT_GAP_S)
+    spans = sightings(pings, timetable).selectExpr(
+        *keys, "ping_ts AS started_at", "ping_ts AS ended_at", "1 AS rows"
+    )
     return merge_spans(spans, keys, VISIT_GAP_S).select(
         *keys,
         F.col("started_at").alias("arrived_at"),

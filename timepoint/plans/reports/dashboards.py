@@ -74,13 +74,13 @@ def growth_by_segment(docs: DataFrame, worsened_s: int = 60) -> DataFrame:
     """How much delay slots gain or shed between each two consecutive stops."""
     usable = timed(plausible(docs), "vehicle_id", "stop_id")
     readings = least_delay(usable, "vehicle_id", "observed_at", "stop_id")
-    gain = F.col("delay") - F.col("previous_delay")
+    gain = F.try_subtract("delay", "previous_delay")
     return (
         stop_to_stop(readings, ["vehicle_id"], "observed_at", carry=["delay"])
         .groupBy("from_stop_id", "to_stop_id")
         .agg(
             F.count("*").alias("runs"),
-            F.sum(gain).alias("total_gain"),
+            F.try_sum(gain).alias("total_gain"),
             F.count_if(gain > worsened_s).alias("worsened"),
         )
     )

@@ -14,6 +14,7 @@ from timepoint.storage.workspace import checkpoint
 DAILY_COVERAGE = "store_name string, obs_date date, docs bigint, pairs binary"
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_LARGEST_BIGINT = 2**63 - 1
 
 
 def line_percentiles(docs: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -39,13 +40,15 @@ def anomalies(
         .where(F.col("values") >= min_group)
         .select(*group, F.col("median").alias("median_delay"))
     )
-    excess = F.col("delay") - F.col("median_delay")
-    centred = Lookup(medians, group).join(usable).withColumn("deviation", F.abs(excess))
+    apart = F.try_subtract(F.greatest("delay", "median_delay"), F.least("delay", "median_delay"))
+    deviation = F.coalesce(apart, F.lit(_LARGEST_BIGINT))
+    centred = Lookup(medians, group).join(usable).withColumn("deviation", deviation)
     spread = lower_median(centred, group, "deviation").withColumnRenamed("median", "spread")
     return (
-        centred.where(excess > min_excess_s)
+        centred.where(F.col("delay") > F.col("median_delay"))
+        .where(F.col("deviation") > min_excess_s)
         .join(spread, group)
-        .where(excess > spreads * F.col("spread").cast("decimal(20)"))
+        .where(F.col("deviation") > F.try_multiply("spread", F.lit(spreads)))
         .select("doc_id", *group, "delay", "median_delay", "spread")
     )
 

@@ -1,5 +1,8 @@
 """A Spark session with settings that suit these jobs. The library works with any other too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -21,3 +24,19 @@ def build_session(
     """Get or create the session; ``settings`` override the defaults above."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

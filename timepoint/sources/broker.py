@@ -1,10 +1,12 @@
 """Message logs as streams.
 
 An address is either ``kafka://host:port[,host:port]`` or the path of a Parquet log with the same
-six columns, so every stream job runs unchanged on a live broker and on an archive.
+six columns, so every stream job runs unchanged on a live broker and on an archive. Options for the
+Kafka connector follow a question mark, as in ``kafka://host:9093?kafka.security.protocol=SSL``.
 """
 
 from collections.abc import Sequence
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ def kafka_options(address: str) -> dict[str, str] | None:
     """The connector options for a Kafka address, or ``None`` if the address is a path."""
     if not address.startswith(_KAFKA_SCHEME):
         return None
-    return {"kafka.bootstrap.servers": address.removeprefix(_KAFKA_SCHEME)}
+    servers, _, options = address.removeprefix(_KAFKA_SCHEME).partition("?")
+    return {"kafka.bootstrap.servers": servers, **dict(parse_qsl(options))}
 
 
 def message_log(spark: SparkSession, path: str) -> AppendTable:
@@ -44,7 +47,7 @@ def stream_messages(
         return log.where(F.col("topic").isin(*topics)) if topics else log
     if not topics:
         raise ValueError("name the topics to read from Kafka")
-    options |= {"subscribe": ",".join(topics), "startingOffsets": "earliest"}
+    options = {"startingOffsets": "earliest", **options, "subscribe": ",".join(topics)}
     if per_delivery:
         options["maxOffsetsPerTrigger"] = str(per_delivery)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())

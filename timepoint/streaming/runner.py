@@ -2,13 +2,13 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from timepoint.session import overriding
 from timepoint.storage import files
 
 _log = logging.getLogger(__name__)
@@ -56,7 +56,8 @@ class Delivery:
 def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
     """Start a stream whose sink is set."""
     trigger = {"processingTime": run.interval} if run.follow else {"availableNow": True}
-    with _state_defaults(spark, run):
+    # A stream copies the settings when it starts, so the session can be put back as it was.
+    with overriding(spark, _state_defaults(spark, run)):
         return writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start()
 
 
@@ -121,12 +122,8 @@ def with_retries(action: Callable[[], None], retries: int, pause_s: float) -> No
     return action()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession, run: StreamRun) -> Iterator[None]:
-    """Keep state on disk and split it over all cores, unless the session has its own settings.
-
-    A stream copies the settings when it starts, so the session is put back as it was.
-    """
+def _state_defaults(spark: SparkSession, run: StreamRun) -> dict[str, str]:
+    """Settings that keep state on disk and split it over all cores, where the session has none."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -136,11 +133,4 @@ def _state_defaults(spark: SparkSession, run: StreamRun) -> Iterator[None]:
     if files.is_mounted(spark, run.checkpoint):
         # Spark's usual way to rename a file starts several processes on such a file system.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
