@@ -2,13 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import MIDNIGHT, at, doc, frame, rows_of
+from tests.builders import MIDNIGHT, SERVICE_DATE, at, doc, frame, rows_of
 from tests.sql_check import expected
-from timepoint import schemas
+from timepoint import jobs, schemas
 from timepoint.plans.models import forecasts, profiles
 from timepoint.plans.models.queries import DEFAULT_SPLIT_AT
+from timepoint.plans.operations.departures import DEPARTURE
+from timepoint.plans.operations.queries import departure_adherence
 from timepoint.sources.delays import read_delay_docs
+from timepoint.sources.tables import table_path
 
 SPLIT = DEFAULT_SPLIT_AT.replace(tzinfo=None)
 
@@ -36,6 +40,16 @@ def test_predicted_delays_beat_the_training_median(spark, request, tmp_path, fol
     assert metrics["baseline_error"] == pytest.approx(baseline, rel=0.01)
 
 
+def test_a_saved_model_predicts_the_delays_that_pings_show_later(spark, sample_dir, tmp_path):
+    store, timetable = (table_path(sample_dir, name) for name in ("delay_docs", "timetable"))
+    jobs.train_model(spark, "delay", store, MIDNIGHT, str(tmp_path))
+    predicted = jobs.predict_delays(spark, timetable, SERVICE_DATE, str(tmp_path))
+    measured = departure_adherence(spark, sample_dir).withColumn("delay", F.abs("signed_delay"))
+    both = predicted.join(measured, list(DEPARTURE)).where("delay IS NOT NULL")
+    guesses, delays = np.array(rows_of(both, "predicted_delay", "delay")).T
+    assert np.abs(guesses - delays).mean() < 0.95 * np.abs(np.median(delays) - delays).mean()
+
+
 @pytest.mark.parametrize(("folder", "least"), [("sample_dir", 0.65), ("large_sample_dir", 0.75)])
 def test_late_rows_get_the_higher_risk(spark, request, tmp_path, folder, least):
     data_dir = request.getfixturevalue(folder)

@@ -122,6 +122,26 @@ def test_the_archive_holds_every_byte_once_and_can_be_replayed(spark, awkward_di
     assert_same_rows(replayed, expected(awkward_dir, "ping_decode_stream"))
 
 
+def test_deduplication_with_a_lateness_forgets_and_drops_old_pings(spark, tmp_path):
+    source, output = str(tmp_path / "source"), str(tmp_path / "output")
+    for hours in ((1, 1, 9), (1, 2, 9, 10)):
+        deliver(tmp_path / "source", [ping(at(3600 * hour)) for hour in hours])
+        run = StreamRun(str(tmp_path / "checkpoint"))
+        jobs.follow_pings(spark, "distinct", source, output, run, lateness="2 hours")
+    kept = rows_of(jobs.read_live(spark, "distinct", output), "ping_ts")
+    assert [time.hour for (time,) in kept] == [1, 9, 10]
+
+
+def test_complete_mode_stores_all_counts_with_every_bounded_delivery(spark, tmp_path):
+    for text in ("a b", "b c"):
+        deliver(tmp_path / "source", [(0, text)], schemas.TEXTS)
+    texts = stream_parquet(spark, str(tmp_path / "source"), schemas.TEXTS, "doc_id", 1)
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    wait_for(words.start_word_counts(texts, str(tmp_path / "counts"), run, "complete"))
+    _, second = sorted(tmp_path.glob("counts/version=*"))
+    assert rows_of(spark.read.parquet(str(second))) == [("a", 1), ("b", 2), ("c", 1)]
+
+
 def test_a_named_table_can_be_queried_while_its_stream_runs(spark, tmp_path):
     deliver(tmp_path / "source", [])
     run = StreamRun(str(tmp_path / "checkpoint"), follow=True, interval="100 milliseconds")

@@ -20,6 +20,7 @@ from tests.builders import (
 )
 from timepoint import schemas
 from timepoint.plans.network import journeys, trips
+from timepoint.plans.operations import reliability
 from timepoint.plans.operations.queries import trip_alignment
 from timepoint.plans.operations.shapes import infer_shapes
 from timepoint.plans.operations.trip_matching import align_visits
@@ -125,6 +126,26 @@ def test_only_the_diverted_drive_is_flagged(shapes):
     assert at(STARTS_S[4]) < started_at < ended_at < at(STARTS_S[4] + LEG_S)
 
 
+def test_a_missed_trip_is_named_and_lengthens_the_wait(spark):
+    sent = [call for start in STARTS_S if start != STARTS_S[3] for call in calls_at_stops(start)]
+    inputs = pings_and_timetable(spark, sent, TIMETABLE)
+    outcomes = reliability.trip_outcomes(*inputs, SERVICE_DATE)
+    assert rows_of(outcomes.where("outcome <> 'run'"), "trip_no", "outcome") == [(4, "missed")]
+    # Two in eleven passengers turn up during the doubled gap, and wait 900 seconds longer.
+    waits = rows_of(reliability.excess_waits(*inputs), "planned_wait_s", "excess_wait_s")
+    assert waits == [(900, pytest.approx(900 * 2 / 11))] * len(STOPS)
+
+
+def test_a_link_that_always_overruns_is_tight_and_the_one_that_makes_up_for_it_slack(spark):
+    sent = [
+        ping(at(start + into_trip_s), position=position)
+        for start in STARTS_S
+        for into_trip_s, position in zip((0, LEG_S + 31, 2 * LEG_S), STOPS.values())
+    ]
+    review = reliability.review_running_times(*pings_and_timetable(spark, sent, TIMETABLE))
+    assert rows_of(review, "from_stop_id", "verdict") == [("A/01", "tight"), ("B/01", "slack")]
+
+
 def test_rides_are_counted_along_a_long_chain_of_lines(spark):
     chain = [
         departure("07:00:00", f"{100 + link}/1", f"{group:03}/01")

@@ -7,6 +7,7 @@ stream's ``run`` names its checkpoint and its run limit, 7200 seconds by default
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,12 +157,16 @@ def follow_pings(
     source: str,
     output: str,
     run: StreamRun,
+    lateness: str | None = None,
 ) -> None:
-    """Keep one of the tables that are made from the position feed alone."""
+    """Keep one of the tables that are made from the position feed alone.
+
+    ``distinct`` remembers every ping, unless it is given a ``lateness`` such as ``2 days``.
+    """
     start = {
         "archive": feed.start_archive,
         "decoded": feed.start_decoded_pings,
-        "distinct": feed.start_distinct_pings,
+        "distinct": partial(feed.start_distinct_pings, lateness=lateness),
         "last-positions": feed.start_last_positions,
         "activity": feed.start_hourly_activity,
         "sessions": sessions.start_sessions,
@@ -305,3 +310,10 @@ def train_model(
     }[model]
     train(read_parquet(spark, store, schemas.DELAY_DOCS), split_at, folder)
     return spark.read.parquet(f"{folder}/metrics")
+
+
+def predict_delays(
+    spark: SparkSession, timetable: str, service_date: dt.date, folder: str
+) -> DataFrame:
+    """Predict the delay of each departure of a date, with the delay model saved in a folder."""
+    return forecasts.predict_departures(read_timetable(spark, timetable), service_date, folder)

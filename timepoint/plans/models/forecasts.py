@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from timepoint.functions.times import DAY_S, period_no, seconds_of, utc_date, utc_hour
 from timepoint.plans.models.effects import EffectModel
 from timepoint.plans.network.stops import LONGEST_HOP_S, stop_to_stop
+from timepoint.plans.operations.departures import DEPARTURE
+from timepoint.plans.timetable.cleaning import anchor
 from timepoint.sources.delays import ON_TIME_S, plausible, timed
 from timepoint.storage.workspace import checkpoint, observe
 
@@ -42,13 +44,20 @@ def forecast_delays(docs: DataFrame, split_at: dt.datetime, folder: str) -> Data
     training, later = _split(_usable_docs(docs), "observed_at", split_at)
     training, baseline = observe(training, median=F.percentile_approx("delay", 0.5))
     scored = _learn(DELAY_MODEL, training, later, folder, _log_delay())
-    seconds = F.greatest(F.exp("score") - _DELAY_SHIFT_S, F.lit(0.0))
-    predicted = scored.select("doc_id", "delay", F.round(seconds, 3).alias("predicted_delay"))
+    predicted = scored.select("doc_id", "delay", _predicted_delay())
     predictions = _save(predicted, f"{folder}/predictions")
     _report(_errors(predictions, baseline.get["median"], "delay", "predicted_delay"), folder)
     return predictions
 
 
+def predict_departures(timetable: DataFrame, service_date: dt.date, folder: str) -> DataFrame:
+    """Each departure of a date with the ``predicted_delay`` that a saved delay model gives it."""
+    departures = anchor(timetable, service_date).select("line", *DEPARTURE).dropna().distinct()
+    effects = timetable.sparkSession.read.parquet(f"{folder}/model")
+    scored = DELAY_MODEL.score(_with_calendar(departures, "scheduled_at"), effects)
+    return scored.select(*departures.columns, _predicted_delay())
+
+
 def forecast_late_risk(docs: DataFrame, split_at: dt.datetime, folder: str) -> DataFrame:
     """Whether each later document ``is_late``, beside the ``late_probability`` given to it."""
     training, later = _split(_usable_docs(docs), "observed_at", split_at)
@@ -119,10 +128,14 @@ def _log_delay() -> Column:
     return F.log(F.greatest("delay", F.lit(0)) + _DELAY_SHIFT_S)
 
 
-def _split(rows: DataFrame, time: str, split_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows before a moment and those from it on, with the calendar parts of their time."""
+def _predicted_delay() -> Column:
+    seconds = F.greatest(F.exp("score") - _DELAY_SHIFT_S, F.lit(0.0))
+    return F.round(seconds, 3).alias("predicted_delay")
+
+
+def _with_calendar(rows: DataFrame, time: str) -> DataFrame:
     weekday = F.weekday(utc_date(time))
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             "day": period_no(time, DAY_S),
             "hour": utc_hour(time),
@@ -130,6 +143,11 @@ def _split(rows: DataFrame, time: str, split_at: dt.datetime) -> tuple[DataFrame
             "weekend": weekday >= 5,
         }
     )
+
+
+def _split(rows: DataFrame, time: str, split_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows before a moment and those from it on, with the calendar parts of their time."""
+    rows = _with_calendar(rows, time)
     return rows.where(F.col(time) < split_at), rows.where(F.col(time) >= split_at)
 
 

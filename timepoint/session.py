@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream that runs for weeks must not pile up the checkpoints of its deliveries.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let streams and loops reuse the code that Spark has generated before.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
