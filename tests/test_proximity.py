@@ -18,7 +18,7 @@ PLACES = "name int, stop_lat double, stop_lon double"
 
 
 def scatter(count: int, seed: int) -> list[tuple[int, float, float]]:
-    """Numbered positions around 0, 0, across the date line and round the north pole."""
+    """Numbered positions around 0, 0, across the date line and at the north pole."""
     random, spots = Random(seed), []
     while len(spots) < count:
         north, east = random.uniform(-0.015, 0.015), random.uniform(-0.015, 0.015)

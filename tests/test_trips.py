@@ -108,7 +108,7 @@ def shapes(spark):
     return infer_shapes(*pings_and_timetable(spark, itertools.chain(*drives, layover), TIMETABLE))
 
 
-def test_the_learnt_path_follows_the_street_round_the_corner(shapes):
+def test_the_learnt_path_follows_the_street_around_the_corner(shapes):
     points = rows_of(shapes.paths, "point_no", "stop_id", "lat", "lon")
     assert [stop_id for _, stop_id, *_ in points if stop_id] == list(STOPS)
     street = [along(STREET, second) for second in range(601)]

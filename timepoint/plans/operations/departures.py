@@ -26,7 +26,7 @@ def adherence(
     early_s: int = 60,
     late_s: int = ON_TIME_S,
 ) -> DataFrame:
-    """Judge each departure by its slot's nearest ping at the stop: early, on time, late, unseen."""
+    """Rate each departure by its slot's nearest ping at the stop: early, on time, late, unseen."""
     keys = ["vehicle_id", "stop_id"]
     due = _departures(timetable, service_date).select(*keys, F.col("scheduled_at").alias("time"))
     in_reach = _around(complete_pings(pings), service_date, search_s)
