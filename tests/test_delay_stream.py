@@ -1,6 +1,7 @@
 """The delay streams and the store sink, delivery by delivery."""
 
 import json
+import threading
 import time
 from dataclasses import replace
 
@@ -19,7 +20,7 @@ from timepoint.storage.tables import AppendTable
 from timepoint.streaming import delays, sinks
 from timepoint.streaming.end_to_end import run_end_to_end
 from timepoint.streaming.progress import ProgressLog
-from timepoint.streaming.runner import StreamRun, start, wait_for
+from timepoint.streaming.runner import StreamRun, for_each_delivery, start, wait_for
 
 FAR_AWAY = (45.0, -36.4)
 
@@ -125,6 +126,23 @@ def test_a_following_stream_stops_at_its_run_limit_and_resumes(spark, tmp_path,
     assert run_on(ping(at("07:10:00"))) == [10]
 
 
+def test_the_delivery_in_hand_at_the_run_limit_is_finished(spark, tmp_path, places):
+    deliver(tmp_path / "source", [ping(at(0))])
+    begun = threading.Event()
+
+    def handle_slowly(rows, delivery):
+        begun.set()
+        time.sleep(1)
+        rows.count()
+
+    run = replace(places["run"], follow=True)
+    query = for_each_delivery(stream_messages(spark, places["source"]), handle_slowly, run)
+    begun.wait(60)
+    wait_for(query, limit_s=0)
+    assert not query.isActive
+    assert query.lastProgress.numInputRows == 1
+
+
 def test_the_store_sink_retries_a_write_three_times(spark, tmp_path, places, break_writes):
     store = DelayStore(spark, places["output"])
 

@@ -8,10 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, metres, rows_of
+from tests.builders import (
+    SERVICE_DATE,
+    at,
+    departure,
+    frame,
+    metres,
+    ping,
+    pings_and_timetable,
+    rows_of,
+)
 from timepoint.functions.geo import STOP, VEHICLE
 from timepoint.operators import proximity
 from timepoint.operators.graphs import pagerank, with_component
+from timepoint.plans.operations.departures import distance_when_due
 
 PROBES = "id int, lat double, lon double"
 PLACES = "name int, stop_lat double, stop_lon double"
@@ -72,6 +82,17 @@ def test_nearest_place_where_a_third_of_them_stand_within_metres(spark):
     assert nearest(spark, probes, places, 100) == list(nearest_by_brute_force(probes, places, 100))
 
 
+def test_the_nearest_of_many_vehicles_that_report_under_one_slot_at_once_counts(spark):
+    spots = [spot for _, *spot in scatter(2 * proximity.CROWDED_CELL, 11)]
+    sent = [ping(at("07:00:00"), position=spot) for spot in spots]
+    due = [departure(clock, position=(0.001, 0.002)) for clock in ("07:02:00", "07:02:01")]
+    found = distance_when_due(*pings_and_timetable(spark, sent, due), SERVICE_DATE)
+    assert rows_of(found, "scheduled_at", "distance_m") == [
+        (at("07:02:00"), pytest.approx(min(metres(spot, (0.001, 0.002)) for spot in spots))),
+        (at("07:02:01"), None),
+    ]
+
+
 def test_probes_out_of_reach(spark):
     probes, places = scatter(300, 6), scatter(300, 7)
     far = proximity.out_of_reach(

@@ -17,6 +17,9 @@ BROADCAST_LIMIT_SETTING = "spark.timepoint.broadcastLimitBytes"
 _HEAP_SHARE = 1 / 20
 _LARGEST_BROADCAST = 256 * 1024**2
 
+# Shuffling this much more per core is too cheap to matter.
+_SPARE_BYTES_PER_CORE = 1024**2
+
 
 class Lookup:
     """The smaller side of a join, computed once and measured.
@@ -32,7 +35,7 @@ class Lookup:
         if size is None:
             rows, measured = checkpoint_and_measure(rows, size=F.sum(_row_bytes(rows.schema)))
             size = measured["size"] or 0
-        self.rows, self.keys = rows, list(keys)
+        self.rows, self.keys, self.size = rows, list(keys), size
         self.is_broadcast = size <= _broadcast_limit(rows.sparkSession)
 
     @classmethod
@@ -52,7 +55,7 @@ class Lookup:
         """Join ``facts``, as the left side, on equal keys and an optional further condition."""
         if self.is_broadcast:
             return _join(facts, F.broadcast(self.rows), self.keys, how, where)
-        salts = _salt_count(facts)
+        salts = _salt_count(facts, self.size)
         # The salt comes from the row itself, so a retried task sends it to the same place.
         salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
         copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -86,23 +89,29 @@ def _join(
 def _ready_to_merge(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Store rows partitioned and sorted for a join, so that each delivery only has to read them."""
     spark = rows.sparkSession
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    partitions = int(chosen or spark.sparkContext.defaultParallelism)
     # A checkpoint made by adaptive execution forgets how its rows are laid out.
     with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
-        return checkpoint(rows.repartition(partitions, *keys).sortWithinPartitions(keys))
+        return checkpoint(rows.repartition(_shuffle_tasks(spark), *keys).sortWithinPartitions(keys))
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
-def _salt_count(facts: DataFrame) -> int:
+def _salt_count(facts: DataFrame, lookup_bytes: int) -> int:
     """Into how many parts to split each key, at the price of as many copies of the lookup.
 
-    Adaptive execution splits just the hot keys, as finely as they need, provided that no later step
-    counts on the join's partitioning; two salts see to that. Stateful streams go without it.
+    A batch takes as many as come cheap. Adaptive execution splits the hot keys further as needed,
+    provided that no later step counts on the join's partitioning; two salts see to that. Stateful
+    streams go without it, so they weigh a hot key's share against the copies.
     """
     spark = facts.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if not facts.isStreaming and spark.conf.get("spark.sql.adaptive.enabled") == "true":
-        return 2
-    return math.isqrt(spark.sparkContext.defaultParallelism) + 1
+        cheap_copies = cores * _SPARE_BYTES_PER_CORE // max(lookup_bytes, 1)
+        return max(2, min(cheap_copies, _shuffle_tasks(spark)))
+    return math.isqrt(cores) + 1
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

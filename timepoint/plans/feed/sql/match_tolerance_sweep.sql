@@ -4,7 +4,8 @@ WITH per_ping AS (
   FROM (SELECT *, unnest([25, 50, 100, 200, 400]) AS tolerance_microdeg FROM complete_pings) p
   LEFT JOIN (SELECT DISTINCT vehicle_id, stop_id, stop_lat, stop_lon FROM timetable) t
     ON t.vehicle_id = p.vehicle_id
-   AND abs(lat - stop_lat) < tolerance_microdeg / 1e6 AND abs(lon - stop_lon) < tolerance_microdeg / 1e6
+   AND abs(lat - stop_lat) < tolerance_microdeg / 1e6
+   AND abs(lon - stop_lon) < tolerance_microdeg / 1e6
   GROUP BY ALL
 )
 SELECT topic, tolerance_microdeg, count(*) AS pings,

@@ -6,5 +6,6 @@ SELECT stop_id, stop_lat, stop_lon, count(lat) AS nearby_pings,
 FROM (SELECT DISTINCT stop_id, stop_lat, stop_lon, fleet_no, ping_ts, lat, lon
       FROM (SELECT DISTINCT vehicle_id, stop_id, stop_lat, stop_lon FROM timetable) t
       LEFT JOIN sound_pings p
-        ON p.vehicle_id = t.vehicle_id AND abs(lat - stop_lat) < 2e-4 AND abs(lon - stop_lon) < 2e-4)
+        ON p.vehicle_id = t.vehicle_id AND abs(lat - stop_lat) < 2e-4
+        AND abs(lon - stop_lon) < 2e-4)
 GROUP BY stop_id, stop_lat, stop_lon

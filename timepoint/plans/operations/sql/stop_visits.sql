@@ -1,6 +1,7 @@
 -- uses: stop_matches
 WITH marked AS (
-  SELECT *, ping_ts - lag(ping_ts) OVER (PARTITION BY vehicle_id, fleet_no, stop_id ORDER BY ping_ts)
+  SELECT *, ping_ts - lag(ping_ts)
+     OVER (PARTITION BY vehicle_id, fleet_no, stop_id ORDER BY ping_ts)
             > INTERVAL 120 SECOND AS opens
   FROM (SELECT DISTINCT vehicle_id, fleet_no, stop_id, ping_ts FROM stop_matches WHERE is_sound)
 ), numbered AS (

@@ -5,7 +5,8 @@ SELECT fleet_no, ping_ts::date AS ping_date, count(*) FILTER (metres / gap > 35)
        3.6 * distance_m / nullif(tracked_s, 0) AS avg_speed_kmh
 FROM (SELECT *, 2 * 6378137 * asin(sqrt(least(1,
                   sin(radians(lat - last_lat) / 2) ** 2
-                  + cos(radians(lat)) * cos(radians(last_lat)) * sin(radians(lon - last_lon) / 2) ** 2
+                  + cos(radians(lat)) * cos(radians(last_lat))
+                    * sin(radians(lon - last_lon) / 2) ** 2
                 ))) AS metres
       FROM vehicle_steps WHERE gap <= 300)
 GROUP BY fleet_no, ping_date

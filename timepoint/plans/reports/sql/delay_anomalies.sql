@@ -1,5 +1,6 @@
 -- uses: timed_docs
-SELECT *, quantile_disc(abs(delay - median_delay), 0.5) OVER (PARTITION BY line, hour_of_day) AS spread
+SELECT *, quantile_disc(abs(delay - median_delay), 0.5)
+       OVER (PARTITION BY line, hour_of_day) AS spread
 FROM (SELECT doc_id, line, hour_of_day, delay,
              quantile_disc(delay, 0.5) OVER (PARTITION BY line, hour_of_day) AS median_delay
       FROM timed_docs

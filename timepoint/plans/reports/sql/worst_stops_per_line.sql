@@ -1,5 +1,6 @@
 -- uses: timed_docs
-SELECT line, row_number() OVER (PARTITION BY line ORDER BY avg(delay) DESC, stop_id)::int AS rank_no,
+SELECT line, row_number()
+       OVER (PARTITION BY line ORDER BY avg(delay) DESC, stop_id)::int AS rank_no,
        stop_id, count(*) AS minima, avg(delay) AS avg_delay
 FROM (SELECT line, stop_id, vehicle_id, obs_date, hour_of_day, min(delay) AS delay
       FROM timed_docs

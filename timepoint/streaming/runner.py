@@ -15,6 +15,9 @@ _log = logging.getLogger(__name__)
 
 _POLL_S = 5.0
 
+# How long past its run limit a stream may take to finish the delivery in hand.
+_GRACE_S = 60.0
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -89,6 +92,7 @@ def wait_for(
 ) -> None:
     """Wait until the streams end or the limit passes, then stop them. A failure stops them all.
 
+    At the limit a delivery gets a minute to finish; one that needs longer is repeated next time.
     ``on_poll`` sees every stream every few seconds, and once more when it has stopped.
     """
     deadline = time.monotonic() + (float("inf") if limit_s is None else limit_s)
@@ -105,6 +109,8 @@ def wait_for(
             while query.isActive and (left_s := deadline - time.monotonic()) > 0.001:
                 query.awaitTermination(min(left_s, _POLL_S))
                 look()
+            _finish_delivery(query, deadline + _GRACE_S)
+            query.stop()
     finally:
         for query in queries:
             query.stop()
@@ -122,6 +128,17 @@ def with_retries(action: Callable[[], None], retries: int, pause_s: float) -> No
     return action()
 
 
+def _finish_delivery(query: StreamingQuery, deadline: float) -> None:
+    def last_finished() -> int | None:
+        return (query.lastProgress or {}).get("batchId")
+
+    before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+        if time.monotonic() > deadline:
+            return
+        time.sleep(0.01)
+
+
 def _state_defaults(spark: SparkSession, run: StreamRun) -> dict[str, str]:
     """Settings that keep state on disk and split it over all cores, where the session has none."""
     defaults = {

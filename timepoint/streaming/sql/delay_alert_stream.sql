@@ -1,7 +1,8 @@
 -- uses: delay_records
 -- A stretch runs from one low reading to the next, and holds an alert if it has a high reading.
 WITH readings AS (
-  SELECT *, count(*) FILTER (delay <= 120) OVER (PARTITION BY vehicle_id ORDER BY observed_at) AS stretch
+  SELECT *, count(*) FILTER (delay <= 120)
+     OVER (PARTITION BY vehicle_id ORDER BY observed_at) AS stretch
   FROM (SELECT vehicle_id, observed_at, min(delay) AS delay FROM delay_records
         WHERE delay < 10000 AND vehicle_id IS NOT NULL AND observed_at IS NOT NULL
         GROUP BY ALL)
