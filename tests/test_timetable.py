@@ -5,7 +5,7 @@ import logging
 
 import pytest
 
-from tests.builders import SERVICE_DATE, at, body, departure, frame, rows_of, write_tables
+from tests.builders import SERVICE_DATE, at, body, departure, frame, response, rows_of, write_tables
 from tests.sql_check import assert_same_rows, expected
 from timepoint import jobs, schemas
 from timepoint.plans.timetable import cleaning, editions
@@ -36,7 +36,7 @@ def test_a_download_asks_again_only_for_what_failed(spark, tmp_path):
     assert rows_of(jobs.download_timetable(spark, *places, 2)) == []
 
     landed = Landing.in_folder(spark, places[-1])
-    assert [len(set(rows_of(responses, "response_id"))) for responses in landed] == [1, 3, 3]
+    assert [len(set(rows_of(responses, "response_id"))) for responses in landed[:3]] == [1, 3, 3]
     wanted = [departure("07:00:00"), departure("08:00:00", stop_id="1001/02")]
     assert rows_of(cleaning.build_timetable(landed)) == wanted
 
@@ -51,6 +51,31 @@ def test_bus_tram_and_combined_timetables_are_plain_parquet(spark, landing, awkw
         assert rows_of(alone) == rows_of(combined.where(lines), *TIMETABLE_COLUMNS)
 
 
+@pytest.mark.parametrize(("inherit", "hours"), [(False, [7]), (True, [7, 8])])
+def test_a_departure_without_a_brigade_takes_the_last_one_on_request(
+    spark, tmp_path, inherit, hours
+):
+    stop = {"zespol": "1001", "slupek": "01", "nazwa_zespolu": "Quay"}
+    first = body(
+        {"brygada": "1", "czas": "07:00:00"},
+        {"czas": "08:00:00"},
+        {"brygada": None, "czas": "09:00:00"},
+        {"czas": "10:00:00"},
+        {"brygada": "1", "czas": None},
+    )
+    bodies = first, body({"czas": "11:00:00"})
+    write_tables(
+        tmp_path,
+        stop_payloads=[response(body(stop | {"szer_geo": "44.2", "dlug_geo": "-36.4"}))],
+        line_payloads=[response("1001", "01", body({"linia": "33"}))],
+        departure_payloads=[response("1001", "01", "33", text) for text in bodies],
+    )
+    inputs = (table_path(tmp_path, f"{kind}_payloads") for kind in ("stop", "line", "departure"))
+    jobs.import_timetable(spark, *inputs, f"{tmp_path}/timetable", inherit=inherit)
+    imported = rows_of(read_timetable(spark, f"{tmp_path}/timetable"), *TIMETABLE_COLUMNS)
+    assert imported == [departure(f"{hour:02}:00:00") for hour in hours]
+
+
 def test_an_import_supersedes_another_only_when_asked(spark, tmp_path):
     old, new = ([departure(clock)] for clock in ("07:00:00", "08:00:00"))
     path = str(tmp_path)

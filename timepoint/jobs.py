@@ -88,12 +88,15 @@ def import_timetable(
     departures: str,
     output: str,
     overwrite: bool = False,
+    inherit: bool = False,
 ) -> None:
     """Build the bus, tram and combined timetables from the landed responses.
 
-    An output that is in use is refused, unless ``overwrite`` lets a new edition supersede it.
+    An output that is in use is refused, unless ``overwrite`` lets a new edition supersede it. With
+    ``inherit``, a record that lacks a key takes it from the records before it in its response.
     """
-    editions.import_timetable(Landing.at(spark, stops, lines, departures), output, overwrite)
+    landing = Landing.at(spark, stops, lines, departures, inherit)
+    editions.import_timetable(landing, output, overwrite)
 
 
 def refresh_timetable(

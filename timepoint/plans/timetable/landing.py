@@ -27,9 +27,10 @@ def stop_list(landing: Landing) -> DataFrame:
 
 def inherited_fields(landing: Landing) -> DataFrame:
     """Every field of every record of all responses, missing keys inherited from earlier records."""
+    kinds = {"stop": landing.stops, "line": landing.lines, "departure": landing.departures}
     stops, lines, departures = (
         carry_forward(payloads).select(F.lit(kind).alias("payload_kind"), "*")
-        for kind, payloads in zip(("stop", "line", "departure"), landing)
+        for kind, payloads in kinds.items()
     )
     return stops.union(lines).union(departures)
 

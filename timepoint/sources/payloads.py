@@ -28,21 +28,27 @@ _RECORDS = "array<struct<values: array<struct<key: string, value: string>>>>"
 
 
 class Landing(NamedTuple):
-    """The three sets of responses that one download of the timetable leaves behind."""
+    """The three sets of responses that one download of the timetable leaves behind.
+
+    With ``inherit``, a record that lacks a key takes its value from the records before it.
+    """
 
     stops: DataFrame
     lines: DataFrame
     departures: DataFrame
+    inherit: bool = False
 
     @classmethod
-    def at(cls, spark: SparkSession, stops: str, lines: str, departures: str) -> "Landing":
+    def at(
+        cls, spark: SparkSession, stops: str, lines: str, departures: str, inherit: bool = False
+    ) -> "Landing":
         """Read the responses from three Parquet paths."""
         scans = (
             read_parquet(spark, stops, schemas.STOP_PAYLOADS),
             read_parquet(spark, lines, schemas.LINE_PAYLOADS),
             read_parquet(spark, departures, schemas.DEPARTURE_PAYLOADS),
         )
-        return cls(*(spread(scan, "response_id") for scan in scans))
+        return cls(*(spread(scan, "response_id") for scan in scans), inherit)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Landing":
@@ -52,15 +58,15 @@ class Landing(NamedTuple):
 
     def stop_records(self, *more_keys: str) -> DataFrame:
         """One row per listed version of a post."""
-        return records(self.stops, (*POST, *POST_DETAILS, *more_keys))
+        return records(self.stops, (*POST, *POST_DETAILS, *more_keys), self.inherit)
 
     def line_records(self) -> DataFrame:
         """One row per line listed at a requested post."""
-        return records(self.lines, ("linia",))
+        return records(self.lines, ("linia",), self.inherit)
 
     def departure_records(self) -> DataFrame:
         """One row per departure of a requested line from a requested post."""
-        return records(self.departures, DEPARTURE)
+        return records(self.departures, DEPARTURE, self.inherit)
 
 
 def parse_responses(payloads: DataFrame) -> DataFrame:
@@ -72,19 +78,22 @@ def parse_responses(payloads: DataFrame) -> DataFrame:
     return with_columns_once(payloads, result=F.coalesce(typed, tolerant))
 
 
-def records(payloads: DataFrame, keys: Sequence[str]) -> DataFrame:
+def records(payloads: DataFrame, keys: Sequence[str], inherit: bool = False) -> DataFrame:
     """One row per record: response id, request columns, ``record_no`` and a column per key.
 
-    The last entry of a key wins, and an absent key is null.
+    The last entry of a key wins. An absent key is null, or with ``inherit`` as in the last record
+    of the same response that has it.
 
     Spark sizes records by the compressed responses that they came from, and would broadcast many
     times what it means to. So joins of records are shuffled unless they ask for something else.
     """
-    last_entry = "int(array_position(reverse(entries.key), '{}'))"
-    values = {
-        key: F.expr(f"get(entries, size(entries) - {last_entry.format(key)}).value") for key in keys
-    }
-    flat = with_columns_once(_entries(payloads), **values)
+    from_end = "int(array_position(reverse(entries.key), '{}'))"
+    entries = {key: F.expr(f"get(entries, size(entries) - {from_end.format(key)})") for key in keys}
+    flat = with_columns_once(_entries(payloads), **entries)
+    if inherit:
+        so_far = Window.partitionBy("response_id").orderBy("record_no")
+        flat = flat.withColumns({key: F.last(key, ignorenulls=True).over(so_far) for key in keys})
+    flat = flat.withColumns({key: F.col(f"{key}.value") for key in keys})
     return flat.drop("entries", "record_count").hint("merge")
 
 
