@@ -1,7 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaObject
@@ -47,6 +48,17 @@ def bytes_in(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """An unused hidden path in ``parent``. What the block leaves there is removed when it ends."""
+    folder = f"{parent}/_writing-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, located = _locate(spark, folder)
+        system.delete(located, True)
+
+
 def publish_folder(
     rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()
 ) -> str:
@@ -55,14 +67,14 @@ def publish_folder(
     The rows go to a hidden folder that is then renamed. That takes a file system which renames
     folders atomically, such as HDFS or an object store with a hierarchical namespace.
     """
-    spark = rows.sparkSession
-    hidden, target = f"{parent}/_writing-{uuid.uuid4().hex}", f"{parent}/{name}"
-    rows.write.partitionBy(*partition_by).parquet(hidden)
-    system, destination = _locate(spark, target)
-    if system.exists(destination):
-        raise FileExistsError(f"another writer has published {target}")
-    if not system.rename(_locate(spark, hidden)[1], destination):
-        raise OSError(f"could not rename {hidden} to {target}")
+    spark, target = rows.sparkSession, f"{parent}/{name}"
+    with temporary_folder(spark, parent) as hidden:
+        rows.write.partitionBy(*partition_by).parquet(hidden)
+        system, destination = _locate(spark, target)
+        if system.exists(destination):
+            raise FileExistsError(f"another writer has published {target}")
+        if not system.rename(_locate(spark, hidden)[1], destination):
+            raise OSError(f"could not rename {hidden} to {target}")
     return target
 
 

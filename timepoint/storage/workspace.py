@@ -2,13 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder of the innermost running function that tidies up after itself.
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
@@ -55,9 +63,27 @@ def write_step(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which every join multiplies, so in a loop the
     estimate soon means nothing. A written table is planned by its real size.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark, scratch = rows.sparkSession, _scratch.get()
+    folder = f"{scratch}/{uuid.uuid4().hex[:12]}" if scratch else new_folder(spark, "step")
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def tidies_up(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame write its result, and remove the steps that led to it."""
+
+    @wraps(compute)
+    def tidily(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        spark, outer = rows.sparkSession, _scratch.get()
+        with files.temporary_folder(spark, f"{shared_folder(spark)}/timepoint") as scratch:
+            _scratch.set(scratch)
+            try:
+                result = compute(rows, *arguments, **options)
+            finally:
+                _scratch.set(outer)
+            return write_step(result)
+
+    return tidily
 
 
 def write_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
