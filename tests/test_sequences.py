@@ -2,6 +2,7 @@
 
 import itertools
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -87,35 +88,61 @@ def test_spells_are_stitched_across_days(spark, labels):
     assert rows_of(found.selectExpr(*columns)) == wanted
 
 
+def test_the_closest_events_are_found_across_any_number_of_days(spark):
+    random, rows, wanted = Random(7), [], []
+    for key, times in histories(8).items():
+        events = [time for time in times if random.random() < 0.02]
+        rows += [(key, time, time if time in events else None) for time in times]
+        for time in times:
+            before, after = [e for e in events if e <= time], [e for e in events if e >= time]
+            wanted.append((key, time, max(before, default=None), min(after, default=None)))
+    marked = frame(spark, "key string, time bigint, event bigint", rows)
+    found = sequences.with_closest(marked, ["key"], "time", "event")
+    assert rows_of(found, "key", "time", "before", "after") == wanted
+
+
+REACH_S = 1200
+
+
 def chain_score(chain) -> float:
     score = 0.0
     for (last_seen, last_planned), (seen, planned) in itertools.pairwise([(-1e9, -1e9), *chain]):
         if seen <= last_seen or planned <= last_planned:
             return -np.inf
-        delay = seen - planned
-        if seen - last_seen <= alignment.RECENT_S:
-            cost = abs(delay - (last_seen - last_planned))
-        else:
-            cost = max(alignment.LATE_START_COST * delay, -alignment.EARLY_START_COST * delay)
-        score += alignment.REWARD_S - cost
+        delay, pause = seen - planned, seen - last_seen
+        carried = last_seen - last_planned if pause <= REACH_S else 0
+        skipped = max(planned - last_planned - 300, 0) if pause <= REACH_S else 0
+        change_cost = 1 if pause <= alignment.PAUSE_S else alignment.PAUSED_CHANGE_COST
+        score += alignment.REWARD_S - change_cost * abs(delay - carried)
+        score -= alignment.SKIP_COST * skipped
+        score -= alignment.EARLY_COST * max(min(carried, 0) - delay, 0)
     return score
 
 
-TIMES = st.integers(0, 16).map(lambda step: 150 * step)
+CANDIDATES = st.builds(
+    lambda seen, delay: (150 * seen, 150 * (seen - delay)), st.integers(0, 24), st.integers(-2, 6)
+)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.sets(st.tuples(TIMES, TIMES), min_size=1, max_size=9).map(sorted))
+@given(st.sets(CANDIDATES, min_size=1, max_size=9).map(sorted))
 def test_no_chain_scores_more_than_the_aligned_one(candidates):
-    picked = [candidates[place] for place in alignment.best_chain(*np.array(candidates).T)]
+    seen, planned = np.array(candidates).T
+    with mock.patch.object(alignment, "_ROWS_AT_ONCE", 4):
+        picked = alignment.best_chain(seen, planned, planned + 300, REACH_S)
     every_choice = itertools.product((False, True), repeat=len(candidates))
     best = max(chain_score(itertools.compress(candidates, choice)) for choice in every_choice)
-    assert chain_score(picked) == best
-
-
-def test_a_key_that_is_cut_into_blocks_keeps_all_its_observations(spark):
-    right = [("hot", 100 * n + 20, 100 * n) for n in range(200)]
-    wrong = [(key, seen, planned + 3000) for key, seen, planned in right]
-    candidates = frame(spark, "key string, seen bigint, planned bigint", right + wrong)
-    aligned = alignment.align(candidates, ["key"], block_rows=31)
-    assert rows_of(aligned.where("picked").drop("picked")) == right
+    assert chain_score([candidates[place] for place in picked]) == best
+
+
+def test_aligning_in_stretches_equals_aligning_a_key_as_a_whole(spark):
+    random = Random(9)
+    times = itertools.accumulate(random.choices([100, 700, 1200, 2500], [20, 3, 1, 1], k=2000))
+    rows = sorted({(seen, seen - random.randint(-300, 900)) for seen in times for _ in range(5)})
+    seen, planned = np.array(rows).T
+    whole = [rows[place] for place in alignment.best_chain(seen, planned, planned + 300, REACH_S)]
+    candidates = frame(spark, "seen bigint, planned bigint", [*rows, (5, None)])
+    candidates = candidates.selectExpr("*", "planned + 300 AS next_planned", "'hot' AS key")
+    aligned = rows_of(alignment.align(candidates, ["key"], REACH_S), "seen", "planned", "picked")
+    assert len(aligned) == len(rows) + 1
+    assert chain_score([row[:2] for row in aligned if row[2]]) == chain_score(whole)

@@ -73,8 +73,40 @@ def test_a_slot_starts_a_new_trip_where_it_turns_or_rests(spark):
     ]
 
 
-def test_a_growing_delay_is_not_credited_to_the_next_trip(spark):
-    delays = [150 * number for number in range(len(STARTS_S))]
+def test_trips_are_cut_as_a_person_would_draw_them(spark):
+    drawn = {
+        "A B A B A": ["A B", "B A", "A B", "B A"],
+        "A B C B A": ["A B C", "C B A"],
+        "A B/1 B/2 C": ["A B/1 B/2 C"],
+        "A/1 B/1 B/2 A/2 A/1 B/1": ["A/1 B/1", "B/2 A/2", "A/1 B/1"],
+        "A B C A B C A": ["A B C A", "A B C A"],
+        "D A B C A B C A": ["D A B C A", "A B C A"],
+    }
+    rows = [
+        departure(clock_of(120 * number), f"1/{stops}", stop_id)
+        for stops in drawn
+        for number, stop_id in enumerate(stops.split())
+    ]
+    calls = trips.trip_calls(frame(spark, schemas.TIMETABLE, rows))
+    listed, found = rows_of(calls, "vehicle_id", "trip_no", "call_no", "stop_id"), {}
+    for (slot, _), own in itertools.groupby(listed, lambda row: row[:2]):
+        found.setdefault(slot.removeprefix("1/"), []).append(" ".join(row[3] for row in own))
+    assert found == drawn
+
+
+def test_a_long_duty_through_the_night_is_aligned_whole_beyond_one_headway(spark):
+    loop = [(f"{number}/01", place(number, 0)) for number in range(10)]
+    calls = [(50_400 + 60 * n, *loop[n % 10], 700 * n // 1099) for n in range(1100)]
+    planned = [departure(clock_of(due), "33/1", stop, spot) for due, stop, spot, _ in calls]
+    sent = [ping(at(due + delay), position=spot) for due, _, spot, delay in calls]
+    aligned = align_visits(*pings_and_timetable(spark, sent, planned))
+    wanted = [(at(due), delay) for due, _, _, delay in calls]
+    assert rows_of(aligned, "scheduled_at", "signed_delay") == wanted
+
+
+@pytest.mark.parametrize("growth_s", [150, 380])
+def test_a_growing_delay_is_not_credited_to_the_next_trip(spark, growth_s):
+    delays = [growth_s * number for number in range(len(STARTS_S))]
     sent = [call for start in map(sum, zip(STARTS_S, delays)) for call in calls_at_stops(start)]
     off_duty = ping(at("12:00:00"), position=STOPS["A/01"])
     aligned = align_visits(*pings_and_timetable(spark, [*sent, *sent, off_duty], TIMETABLE))
@@ -84,7 +116,7 @@ def test_a_growing_delay_is_not_credited_to_the_next_trip(spark):
         for number, delay in enumerate(delays, 1)
         for stop_id in STOPS
     ]
-    assert (1500, -300) in [row[3:] for row in found]
+    assert any(delay > 900 and nearest < 0 for *_, delay, nearest in found[1:])
 
 
 def test_nearly_all_sample_visits_are_aligned_and_in_order(spark, sample_dir):
@@ -126,6 +158,91 @@ def test_only_the_diverted_drive_is_flagged(shapes):
     assert at(STARTS_S[4]) < started_at < ended_at < at(STARTS_S[4] + LEG_S)
 
 
+def test_two_drives_round_a_corner_teach_no_path_and_are_no_detours(spark):
+    sent = [*drive(STREET, STARTS_S[0], Random(2)), *drive(STREET, STARTS_S[1], Random(3))]
+    paths, detours = infer_shapes(*pings_and_timetable(spark, sent, TIMETABLE))
+    assert rows_of(paths, "stop_id", "leg_learnt") == [(stop_id, False) for stop_id in STOPS]
+    assert rows_of(detours) == []
+
+
+@pytest.fixture(scope="module")
+def long_shapes(spark):
+    """Slot 1 drives 19 km round a corner from A to B, and slot 2 round the other by way of X.
+
+    Slot 1 once crawls along its sibling's streets for two hours. Its last leg can't be driven.
+    """
+    a, b, x, far = place(0, 0), place(10, 10), place(0, 10), place(500, 0)
+    stops = {"33/1": {0: ("A", a), 900: ("B", b), 960: ("F", far)}}
+    stops["33/2"] = {0: ("A", a), 450: ("X", x), 900: ("B", b)}
+    planned = [
+        departure(clock_of(clock), slot, *stop)
+        for slot, own in stops.items()
+        for clock, stop in own.items()
+    ]
+
+    def drive_by(corner, slot, day, slowness=1):
+        path = [a, *(np.add(corner, end) / 2 for end in (a, corner, b)), b]
+        return [
+            ping(at(slowness * second, day), slot, along(path, second / 1.5), slot)
+            for second in range(0, 901, 2)
+        ]
+
+    usual = [(place(10, 0), "33/1"), (x, "33/2")]
+    sent = [one for way in usual for day in range(5) for one in drive_by(*way, day)]
+    return infer_shapes(*pings_and_timetable(spark, sent + drive_by(x, "33/1", 5, 8)[::5], planned))
+
+
+def test_a_long_bent_leg_keeps_its_spacing_and_an_impossible_one_is_marked(long_shapes):
+    own = long_shapes.paths.where("terminus_stop_id = 'F'")
+    *learnt, last = rows_of(own, "point_no", "stop_id", "leg_learnt", "lat", "lon")
+    assert (learnt[-1][1:3], last[1:3]) == (("B", True), ("F", False))
+    assert len(learnt) > metres(place(0, 0), place(10, 10)) / 61
+    assert max(metres(a[3:], b[3:]) for a, b in itertools.pairwise(learnt)) < 250
+
+
+def test_two_hours_on_a_sibling_route_are_a_detour(long_shapes):
+    ((slot, started_at, ended_at),) = rows_of(
+        long_shapes.detours, "vehicle_id", "started_at", "ended_at"
+    )
+    assert slot == "33/1"
+    assert at(0, 5) < started_at < at("00:05:00", 5) < at("01:55:00", 5) < ended_at
+
+
+def test_a_trip_is_judged_by_how_much_of_its_route_was_covered(spark):
+    seen = {
+        "1/whole": (0, range(6), "run"),
+        "1/late": (960, range(6), "run"),
+        "1/passing unseen": (0, [0, 5], "run"),
+        "1/abandoned": (0, range(3), "partial"),
+        "1/parked": (0, [], "missed"),
+        "1/silent": (0, [], "no_feed"),
+    }
+    planned = [
+        departure(clock_of(36_000 + 180 * n), slot, f"{n}/01", place(n, 0))
+        for slot in seen
+        for n in range(6)
+    ]
+    sent = [ping(at(second), "1/parked", place(9, 9)) for second in range(35_000, 38_000, 300)]
+    for slot, (delay, stops, _) in seen.items():
+        sent += [ping(at(36_000 + 180 * n + delay), slot, place(n, 0)) for n in stops]
+    outcomes = reliability.trip_outcomes(*pings_and_timetable(spark, sent, planned), SERVICE_DATE)
+    wanted = {slot: outcome for slot, (*_, outcome) in seen.items()}
+    assert dict(rows_of(outcomes, "vehicle_id", "outcome")) == wanted
+
+
+def test_a_punctual_line_has_no_excess_wait_whatever_the_feed_covers(spark):
+    rush, quiet = range(25_200, 32_400, 900), range(32_400, 72_000, 3600)
+    planned = [
+        departure(clock_of(start + LEG_S * number), stop_id=stop_id, position=position)
+        for start in (*rush, *quiet)
+        for number, (stop_id, position) in enumerate(STOPS.items())
+    ]
+    sent = [call for day in (0, 86_400) for start in rush for call in calls_at_stops(day + start)]
+    del sent[10]
+    waits = reliability.excess_waits(*pings_and_timetable(spark, sent, planned))
+    assert rows_of(waits, "planned_wait_s", "excess_wait_s") == [(450, 0)] * len(STOPS)
+
+
 def test_a_missed_trip_is_named_and_lengthens_the_wait(spark):
     sent = [call for start in STARTS_S if start != STARTS_S[3] for call in calls_at_stops(start)]
     inputs = pings_and_timetable(spark, sent, TIMETABLE)

@@ -4,10 +4,10 @@ Each observation has some candidate plan entries. The alignment picks at most on
 observation, so that the picks move strictly forward through the plan, and maximises a score:
 
 * every pick earns ``REWARD_S``;
-* a pick soon after the previous one costs the change in delay, as delay builds up gradually;
-* a pick without a recent predecessor costs a share of its delay, far more if it is early.
-
-A delay can thus grow to any size without being mistaken for an early run of the next entry.
+* it costs the change in delay since the previous pick, as delay builds up gradually. After a pause,
+  such as a layover, a change costs less, but the delay is still carried over;
+* it costs a share of the planned time that it skips, and much for becoming earlier than planned;
+* a pick with no predecessor within ``reach_s`` is priced as if that had been punctual.
 """
 
 import sys
@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 REWARD_S = 600
-RECENT_S = 900
-LATE_START_COST = 0.25
-EARLY_START_COST = 3.0
-
-# More candidates than a vehicle that stops every minute has in a day.
-_BLOCK_ROWS = 8192
+PAUSE_S = 900
+PAUSED_CHANGE_COST = 0.25
+SKIP_COST = 0.125
+EARLY_COST = 2.0
 
-# The steps to this many candidates from all earlier ones are priced in one array.
+# The steps to this many candidates from those within reach are priced in one array.
 _ROWS_AT_ONCE = 64
 
 # Ship this module's functions with the job, so that executors needn't have the package installed.
@@ -36,59 +34,74 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def align(
-    candidates: DataFrame,
-    keys: Sequence[str],
-    tie_breaks: Sequence[str] = (),
-    block_rows: int = _BLOCK_ROWS,
+    candidates: DataFrame, keys: Sequence[str], reach_s: int, tie_breaks: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``picked`` to candidates that have the times ``seen`` and ``planned``, in seconds.
+    """Add ``picked`` to candidates that have the times ``seen``, ``planned`` and ``next_planned``.
 
-    A row without ``planned`` is never picked. A key covers a bounded stretch of time such as a day.
-    One with more than ``block_rows`` candidates is cut into consecutive blocks that are aligned
-    separately. ``candidates`` is read twice.
+    Times are in seconds, and the last is that of the plan's following entry. A row without
+    ``planned`` is never picked. The delays of any two candidates must differ by at most
+    ``reach_s``. A longer gap between observations then separates a key's candidates into stretches
+    that can't affect each other, and these are aligned in parallel. ``candidates`` is read thrice.
     """
-    schema = candidates.withColumn("picked", F.lit(True)).schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def align_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in ("seen", "planned", *tie_breaks)])
-        seen, planned = block["seen"].to_numpy(), block["planned"].to_numpy()
-        offered, picked = np.flatnonzero(~np.isnan(planned)), np.zeros(len(block), bool)
-        picked[offered[best_chain(seen[offered], planned[offered])]] = True
-        marked = block.append_column("picked", pa.array(picked)).select(arrow_schema.names)
+    unplanned = candidates.where(F.col("planned").isNull()).withColumn("picked", F.lit(False))
+    arrow_schema = to_arrow_schema(unplanned.schema)
+
+    def align_stretch(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("seen", "planned", *tie_breaks)])
+        picked = np.zeros(len(rows), bool)
+        times = (rows[name].to_numpy() for name in ("seen", "planned", "next_planned"))
+        picked[best_chain(*times, reach_s)] = True
+        marked = rows.append_column("picked", pa.array(picked)).select(arrow_schema.names)
         # Timestamps arrive in the session's zone but must leave in UTC.
         return marked.cast(arrow_schema)
 
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("seen"))
-    later_blocks = (
-        candidates.groupBy(*keys, "seen")
-        .count()
-        .select(*keys, "seen", F.floor((so_far - 1) / block_rows).alias("block"))
-        .where(F.col("block") > 0)
-    )
+    offered = candidates.where(F.col("planned").isNotNull())
+    offered = offered.withColumn("period", F.floor(F.col("seen") / reach_s))
+    empty_periods = F.col("period") - F.rank().over(Window.partitionBy(*keys).orderBy("period"))
+    stretches = offered.select(*keys, "period").distinct().withColumn("stretch", empty_periods)
     return (
-        candidates.join(later_blocks, [*keys, "seen"], "left")
-        .groupBy(*keys, "block")
-        .applyInArrow(align_block, schema)
+        offered.join(stretches, [*keys, "period"])
+        .groupBy(*keys, "stretch")
+        .applyInArrow(align_stretch, unplanned.schema)
+        .union(unplanned)
     )
 
 
-def best_chain(seen: np.ndarray, planned: np.ndarray) -> list[int]:
-    """The positions of the best-scoring picks among candidates that are sorted by ``seen``."""
+def best_chain(
+    seen: np.ndarray, planned: np.ndarray, next_planned: np.ndarray, reach_s: int
+) -> list[int]:
+    """The positions of the best-scoring picks among candidates that are sorted by ``seen``.
+
+    A candidate is compared with those within reach, and with the best of all older ones.
+    """
     delay = seen - planned
-    start_cost = np.maximum(LATE_START_COST * delay, -EARLY_START_COST * delay)
-    score, previous = REWARD_S - start_cost, np.full(len(seen), -1)
+    early = np.maximum(-delay, 0)
+    start_gain = REWARD_S - PAUSED_CHANGE_COST * abs(delay) - EARLY_COST * early
+    oldest = np.searchsorted(seen, seen - reach_s)
+    # The last score, at position -1, is that of picking nothing.
+    score, previous = np.zeros(len(seen) + 1), np.full(len(seen), -1)
+    best_of_older, older = -1, 0
     for first in range(0, len(seen), _ROWS_AT_ONCE):
-        these, so_far = np.s_[first : first + _ROWS_AT_ONCE, None], np.s_[: first + _ROWS_AT_ONCE]
-        since = seen[these] - seen[so_far]
-        cost = np.where(since <= RECENT_S, np.abs(delay[these] - delay[so_far]), start_cost[these])
-        in_order = (since > 0) & (planned[these] > planned[so_far])
-        for at, gains in enumerate(np.where(in_order, REWARD_S - cost, -np.inf), first):
-            through = score[so_far] + gains
+        end = min(first + _ROWS_AT_ONCE, len(seen))
+        these, near = np.s_[first:end, None], np.s_[oldest[first] : end]
+        since = seen[these] - seen[near]
+        cost = (
+            np.where(since > PAUSE_S, PAUSED_CHANGE_COST, 1) * abs(delay[these] - delay[near])
+            + SKIP_COST * np.maximum(planned[these] - next_planned[near], 0)
+            + EARLY_COST * np.maximum(early[these] - early[near], 0)
+        )
+        follows = (since > 0) & (since <= reach_s) & (planned[these] > planned[near])
+        for at, gains in enumerate(np.where(follows, REWARD_S - cost, -np.inf), first):
+            while older < oldest[at]:
+                best_of_older = older if score[older] > score[best_of_older] else best_of_older
+                older += 1
+            through, afresh = score[near] + gains, score[best_of_older] + start_gain[at]
             best = through.argmax()
-            if through[best] > score[at]:
-                score[at], previous[at] = through[best], best
-    chain, at = [], score.argmax() if score.max(initial=0) > 0 else -1
+            if through[best] > afresh:
+                score[at], previous[at] = through[best], oldest[first] + best
+            else:
+                score[at], previous[at] = afresh, best_of_older
+    chain, at = [], score.argmax() if score.max() > 0 else -1
     while at >= 0:
         chain.append(int(at))
         at = previous[at]

@@ -102,6 +102,36 @@ def as_of(
     )
 
 
+def with_closest(rows: DataFrame, keys: Sequence[str], time: str, event: str) -> DataFrame:
+    """Add ``before`` and ``after``: the key's closest non-null ``event``, however far away.
+
+    Rows must be distinct in keys and time, and a row's own event is both. Days are searched on
+    their own, and only each day's first and last event meet the key's other days.
+    """
+
+    def last(column: str, window: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(window)
+
+    rows = rows.withColumn("period", period_no(time, DAY_S))
+    event_time = F.when(F.col(event).isNotNull(), F.col(time))
+    of_key, of_day = Window.partitionBy(*keys), Window.partitionBy(*keys, "period")
+    other_days = (
+        rows.groupBy(*keys, "period")
+        .agg(F.min_by(event, event_time).alias("first"), F.max_by(event, event_time).alias("last"))
+        .select(
+            *keys,
+            "period",
+            last("last", _before(of_key.orderBy("period"))).alias("before"),
+            last("first", _before(of_key.orderBy(F.desc("period")))).alias("after"),
+        )
+    )
+    closest = {
+        side: F.coalesce(last(event, _so_far(of_day.orderBy(order))), side)
+        for side, order in (("before", F.asc(time)), ("after", F.desc(time)))
+    }
+    return rows.join(other_days, [*keys, "period"]).withColumns(closest).drop("period")
+
+
 def short_spans(rows: DataFrame, keys: Sequence[str], time: str, max_gap_s: int) -> DataFrame:
     """Reduce rows to spans (``started_at``, ``ended_at``, ``rows``) too short to hold a gap.
 

@@ -1,65 +1,125 @@
 """Trips and routes, which the timetable implies but doesn't name.
 
-A slot starts a new trip after a break, and where it turns: at a terminus it calls twice running in
-the same stop group, or goes straight back to the group that it came from. A route is one direction
-of a line, known by its first and last stop.
+A slot starts a new trip after a break, where it goes straight back to the stop group that it came
+from, and where it has completed a round. If it calls there just once, that call ends one trip and
+starts the next. A route is one direction of a line, known by its first and last stop.
 """
 
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.codes import stop_group
-from timepoint.functions.times import clock_seconds, clock_text
-from timepoint.plans.network.stops import LONGEST_HOP_S, stop_to_stop
+from timepoint.functions.times import DAY_S, clock_text
+from timepoint.plans.network.stops import LONGEST_HOP_S
 from timepoint.sources.timetable import with_valid_clock
 
-TRIP = ("line", "vehicle_id", "trip_no")
+SLOT = ("line", "vehicle_id")
+TRIP = (*SLOT, "trip_no")
 ROUTE = ("line", "origin_stop_id", "terminus_stop_id")
 
+_MOMENT = (
+    "line bigint, vehicle_id string, clock bigint, next_clock bigint, trip_no int, shared boolean"
+)
+
+# Ship this module's functions with the job, so that executors needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def trip_calls(timetable: DataFrame) -> DataFrame:
-    """Each distinct ``clock`` and ``stop_id`` of a slot, with its ``trip_no`` counted from 1."""
-    slot = ["line", "vehicle_id"]
-    calls = with_valid_clock(timetable).select(*slot, "clock", "stop_id").distinct()
-    # One row per clock, so a window holds no more rows than a clock can show seconds.
-    moments = calls.groupBy(*slot, "clock").agg(F.min(stop_group("stop_id")).alias("group"))
-    in_order = Window.partitionBy(slot).orderBy("clock")
-    here, last, last_but_one = (F.lag("group", back).over(in_order) for back in range(3))
-    after_break = F.col("clock") - F.lag("clock").over(in_order) > LONGEST_HOP_S
-    numbered = moments.withColumn("opens", after_break | here.isin(last, last_but_one)).select(
-        *slot, "clock", (F.count_if("opens").over(in_order) + 1).cast("int").alias("trip_no")
+    """The calls of each trip: ``clock`` and ``stop_id``, with ``trip_no`` and ``call_no`` from 1.
+
+    A ``shared`` call is listed under both of its trips, and under the earlier it ``hands_over``.
+    ``next_clock`` is that of the slot's following call, or a day later after its last. Calls at one
+    clock stay together, in the order of their ids.
+    """
+    calls = with_valid_clock(timetable).select(*SLOT, "clock", "stop_id").distinct()
+    # One row per clock, so a slot has no more rows than a clock can show seconds.
+    moments = (
+        calls.groupBy(*SLOT, "clock")
+        .agg(F.min("stop_id").alias("stop_id"))
+        .withColumn("group", stop_group("stop_id"))
+        .groupBy(*SLOT)
+        .applyInArrow(_number_trips, _MOMENT)
+    )
+    in_order = Window.partitionBy(*TRIP).orderBy("clock", "stop_id")
+    return (
+        calls.join(moments, [*SLOT, "clock"])
+        .withColumn("hands_over", F.expr("explode(if(shared, array(true, false), array(false)))"))
+        .withColumn("trip_no", F.col("trip_no") - F.col("hands_over").cast("int"))
+        .withColumn("call_no", F.row_number().over(in_order))
     )
-    return calls.join(numbered, [*slot, "clock"])
 
 
 def trips(calls: DataFrame) -> DataFrame:
     """One row per trip of :func:`trip_calls`: where and when it starts and ends."""
-    first, last = F.min(F.struct("clock", "stop_id")), F.max(F.struct("clock", "stop_id"))
     return calls.groupBy(*TRIP).agg(
-        first["stop_id"].alias("origin_stop_id"),
-        last["stop_id"].alias("terminus_stop_id"),
+        F.min_by("stop_id", "call_no").alias("origin_stop_id"),
+        F.max_by("stop_id", "call_no").alias("terminus_stop_id"),
         clock_text("min(clock)").alias("first_time"),
         clock_text("max(clock)").alias("last_time"),
         F.count("*").alias("calls"),
     )
 
 
-def route_legs(calls: DataFrame) -> DataFrame:
-    """The stop-to-stop legs that most trips of a route drive, with ``leg_no`` in driving order."""
-    ends = trips(calls).select(*TRIP, *ROUTE[1:], clock_seconds("first_time").alias("starts"))
-    route_trips = ends.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
-    along = Window.partitionBy(*ROUTE).orderBy("into_trip_s", "from_stop_id", "to_stop_id")
+def slot_legs(calls: DataFrame) -> DataFrame:
+    """The stop-to-stop legs of each ``pattern``, a sequence of stops, that a slot drives.
+
+    A leg has its route, its ``leg_no`` from 1, the most time that is planned for it, and the number
+    of the slot's ``trips`` with that pattern.
+    """
+    trip = Window.partitionBy(*TRIP)
+    in_order = trip.orderBy("call_no")
+    legs = calls.select(
+        *SLOT,
+        F.min_by("stop_id", "call_no").over(trip).alias("origin_stop_id"),
+        F.max_by("stop_id", "call_no").over(trip).alias("terminus_stop_id"),
+        F.bit_xor(F.xxhash64("line", "call_no", "stop_id")).over(trip).alias("pattern"),
+        F.col("call_no").alias("leg_no"),
+        F.col("stop_id").alias("from_stop_id"),
+        F.lead("stop_id").over(in_order).alias("to_stop_id"),
+        (F.lead("clock").over(in_order) - F.col("clock")).alias("gap_s"),
+    )
+    return (
+        legs.where(F.col("to_stop_id").isNotNull())
+        .groupBy(legs.columns[:-1])
+        .agg(F.max("gap_s").alias("planned_s"), F.count("*").alias("trips"))
+    )
+
+
+def _number_trips(moments: pa.Table) -> pa.Table:
+    moments = moments.sort_by("clock")
+    clocks, stops, groups = (moments[name].to_pylist() for name in ("clock", "stop_id", "group"))
+    opens, shared = np.zeros((2, len(moments)), bool)
+    for at, is_shared in _later_starts(clocks, stops, groups):
+        opens[at], shared[at] = True, is_shared
     return (
-        stop_to_stop(calls, TRIP, "clock")
-        .join(ends, list(TRIP))
-        .groupBy(*ROUTE, "from_stop_id", "to_stop_id")
-        .agg(
-            F.count("*").alias("driven"),
-            F.avg(F.col("clock") - F.col("starts")).alias("into_trip_s"),
-            F.max("gap_s").alias("planned_s"),
-        )
-        .join(route_trips, list(ROUTE))
-        .where(2 * F.col("driven") > F.col("trips"))
-        .withColumn("leg_no", F.row_number().over(along))
-        .select(*ROUTE, "leg_no", "from_stop_id", "to_stop_id", "planned_s")
+        moments.select([*SLOT, "clock"])
+        .append_column("next_clock", [[*clocks[1:], clocks[-1] + DAY_S]])
+        .append_column("trip_no", [1 + np.cumsum(opens, dtype=np.int32)])
+        .append_column("shared", [shared])
     )
+
+
+def _later_starts(
+    clocks: Sequence[int], stops: Sequence[str], groups: Sequence[str]
+) -> Iterator[tuple[int, bool]]:
+    """The position of each call that starts a further trip, and whether it also ends one."""
+    origin, came_from, hops = groups[0], None, set()
+    for at in range(len(stops) - 1):
+        here, ahead, hop = groups[at], groups[at + 1], (stops[at], stops[at + 1])
+        if clocks[at + 1] - clocks[at] > LONGEST_HOP_S:
+            yield at + 1, False
+            origin, came_from, hops = ahead, None, set()
+            continue
+        turns = ahead != here and came_from is not None and (ahead == came_from or here == origin)
+        if turns or hop in hops:
+            yield at, groups[at - 1] != here
+            origin, came_from, hops = here, None, set()
+        hops.add(hop)
+        came_from = here if ahead != here else came_from

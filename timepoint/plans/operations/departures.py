@@ -17,13 +17,16 @@ from timepoint.storage.workspace import checkpoint
 
 DEPARTURE = ("vehicle_id", "stop_id", "scheduled_at")
 
+# A vehicle that leaves more than this ahead of time is early.
+EARLY_S = 60
+
 
 def adherence(
     pings: DataFrame,
     timetable: DataFrame,
     service_date: dt.date,
     search_s: int = 900,
-    early_s: int = 60,
+    early_s: int = EARLY_S,
     late_s: int = ON_TIME_S,
 ) -> DataFrame:
     """Rate each departure by its slot's nearest ping at the stop: early, on time, late, unseen."""

@@ -96,9 +96,15 @@ def standstill_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.standstill_hotspots(*_pings_and_timetable(spark, data_dir))
 
 
-def trip_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    max_early_s: int = trip_matching.MAX_EARLY_S,
+    max_late_s: int = trip_matching.MAX_LATE_S,
+) -> DataFrame:
     """Credit each stop visit to a scheduled trip, keeping a vehicle's visits in order."""
-    return trip_matching.align_visits(*_pings_and_timetable(spark, data_dir))
+    inputs = _pings_and_timetable(spark, data_dir)
+    return trip_matching.align_visits(*inputs, max_early_s, max_late_s)
 
 
 def route_shape_inference(

@@ -6,46 +6,52 @@ uneven gaps cost passengers, and where the timetable itself is at fault.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.times import on_service_date
+from timepoint.functions.times import DAY_S, HOUR_S, seconds_of, utc_date
 from timepoint.operators.joins import Lookup
 from timepoint.operators.medians import median_of_few_values
+from timepoint.operators.sequences import merge_spans, short_spans
 from timepoint.plans.network.service import planned_gaps
 from timepoint.plans.network.stops import stop_to_stop
-from timepoint.plans.network.trips import TRIP, trip_calls
-from timepoint.plans.operations.departures import DEPARTURE, adherence
-from timepoint.plans.operations.stop_events import DUTY, LONGEST_HEADWAY_S, arrival_gaps, visits
+from timepoint.plans.network.trips import SLOT, TRIP, trip_calls
+from timepoint.plans.operations.departures import EARLY_S
+from timepoint.plans.operations.stop_events import DUTY, LONGEST_HEADWAY_S, visits
+from timepoint.plans.operations.trip_matching import align_visits
+from timepoint.sources.delays import ON_TIME_S
+from timepoint.sources.pings import complete_pings
 from timepoint.sources.timetable import with_valid_clock
 
+# A vehicle can pass a stop between two pings, so a trip needn't be seen right to its ends.
+WHOLE_TRIP_SHARE = 0.8
+
+# Nothing is known of what a slot does while it sends nothing for longer than this.
+SILENCE_S = HOUR_S
+
 
 def trip_outcomes(pings: DataFrame, timetable: DataFrame, service_date: dt.date) -> DataFrame:
-    """Per planned trip: how many calls were seen and on time, and its first and last seen delay.
+    """Per planned trip: its seen and punctual calls, its first and last delay, and its outcome.
 
-    A vehicle can pass a stop between two pings, so a trip has ``run`` if half its calls were seen.
-    With fewer it is ``partial``, and with none ``missed``.
+    ``covered`` is the share of its calls from the first seen one to the last, however late those
+    were. A trip has ``run`` if that is nearly all, and is otherwise ``partial``. One that wasn't
+    seen was ``missed`` if its slot was reporting at the time, and else has ``no_feed``.
     """
-    due = on_service_date(service_date, F.col("clock"))
-    calls = trip_calls(timetable).withColumn("scheduled_at", due)
-    seen_call = F.when(F.col("seen_at").isNotNull(), F.struct("clock", "signed_delay"))
-    outcome = (
-        F.when(F.col("seen_calls") == 0, "missed")
-        .when(2 * F.col("seen_calls") < F.col("calls"), "partial")
-        .otherwise("run")
-    )
+    delay = F.col("signed_delay")
+    seen_call = F.when(delay.isNotNull(), F.col("call_no"))
     return (
-        calls.join(adherence(pings, timetable, service_date), list(DEPARTURE))
+        _calls_as_served(pings, timetable, service_date)
         .groupBy(*TRIP)
         .agg(
-            F.min("scheduled_at").alias("starts_at"),
+            F.timestamp_seconds(F.min("planned")).alias("starts_at"),
             F.count("*").alias("calls"),
-            F.count("seen_at").alias("seen_calls"),
-            F.count_if(F.col("verdict") == "on_time").alias("on_time_calls"),
-            F.min(seen_call)["signed_delay"].alias("first_delay"),
-            F.max(seen_call)["signed_delay"].alias("last_delay"),
+            F.count(delay).alias("seen_calls"),
+            F.count_if(delay.between(-EARLY_S, ON_TIME_S)).alias("on_time_calls"),
+            F.min_by(delay, seen_call).alias("first_delay"),
+            F.max_by(delay, seen_call).alias("last_delay"),
+            F.max("covered").alias("covered"),
+            F.max("outcome").alias("outcome"),
         )
-        .withColumn("outcome", outcome)
     )
 
 
@@ -53,18 +59,37 @@ def excess_waits(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     """The planned and the real mean wait of a passenger who turns up at random, per line and stop.
 
     More passengers arrive during a long gap than during a short one, so uneven gaps lengthen the
-    wait even if every vehicle runs. A stop needs both a planned and a real gap to be listed.
+    wait even if every vehicle runs. Both waits are taken over the same departures: the unbroken
+    series of those that the feed shows to have been served or not. A stop that a vehicle passed
+    unseen counts as served. A stop needs both a planned and a real gap to be listed.
     """
+    stop = ["line", "stop_id"]
+    # A stop's date has one row per clock, so these windows are bounded.
+    by_clock = Window.partitionBy(*stop, "service_date").orderBy("clock")
+    as_served = Window.partitionBy(*stop, "service_date", "series").orderBy("served")
+    gap = F.col("clock") - F.lag("clock").over(by_clock)
+    continues = (gap == F.col("gap_s")) & (gap <= LONGEST_HEADWAY_S)
 
-    def mean_wait(gaps: DataFrame, name: str) -> DataFrame:
-        gap = F.col("gap_s")
-        in_service = gaps.where(gap.between(1, LONGEST_HEADWAY_S)).groupBy("line", "stop_id")
-        return in_service.agg((F.sum(gap * gap) / F.sum(2 * gap)).alias(name))
+    def mean_wait(gaps: str) -> Column:
+        return F.try_divide(F.sum(F.col(gaps) ** 2), 2 * F.sum(gaps))
 
-    planned = mean_wait(planned_gaps(timetable), "planned_wait_s")
-    real = mean_wait(arrival_gaps(pings, timetable), "real_wait_s")
-    excess = F.col("real_wait_s") - F.col("planned_wait_s")
-    return planned.join(real, ["line", "stop_id"]).withColumn("excess_wait_s", excess)
+    return (
+        _calls_as_served(pings, timetable)
+        .where("NOT hands_over AND (watched OR served IS NOT NULL)")
+        .groupBy(*stop, "service_date", "clock")
+        .agg(F.min("served").alias("served"))
+        .join(planned_gaps(timetable), [*stop, "clock"])
+        .withColumn("planned_gap", F.when(continues, gap))
+        .withColumn("series", F.count_if(F.col("planned_gap").isNull()).over(by_clock))
+        .withColumn("real_gap", F.col("served") - F.lag("served").over(as_served))
+        .groupBy(stop)
+        .agg(
+            mean_wait("planned_gap").alias("planned_wait_s"),
+            mean_wait("real_gap").alias("real_wait_s"),
+        )
+        .dropna()
+        .withColumn("excess_wait_s", F.col("real_wait_s") - F.col("planned_wait_s"))
+    )
 
 
 def review_running_times(
@@ -100,3 +125,72 @@ def review_running_times(
     )
     reviewed = planned.rows.join(driven, link, "left").fillna(0, ["runs", "slow_runs", "fast_runs"])
     return reviewed.withColumn("verdict", verdict)
+
+
+def _calls_as_served(
+    pings: DataFrame, timetable: DataFrame, service_date: dt.date | None = None
+) -> DataFrame:
+    """The calls of a service date, or of all on which their slot reported, and what became of them.
+
+    ``served`` is the second of leaving; for an unseen pass it takes the delay seen next to it.
+    ``covered`` and ``outcome`` are those of the call's trip.
+    """
+    call = [*SLOT, "stop_id", "service_date", "planned"]
+    credited = (
+        align_visits(pings, timetable)
+        .withColumn("planned", seconds_of("scheduled_at"))
+        .groupBy(call)
+        .agg(F.min("signed_delay").alias("signed_delay"))
+    )
+    trip, is_seen = Window.partitionBy(*TRIP, "service_date"), F.col("signed_delay").isNotNull()
+
+    def of_seen(column: str) -> tuple[Column, Column]:
+        return tuple(end(F.when(is_seen, F.col(column))).over(trip) for end in (F.min, F.max))
+
+    def last_delay(order: Column) -> Column:
+        return F.last("signed_delay", ignorenulls=True).over(trip.orderBy(order))
+
+    (first, last), (one_stop, other_stop) = of_seen("call_no"), of_seen("stop_id")
+    # Being seen at a terminus that the trip shares with another doesn't show that it set off.
+    set_off = ~of_seen("shared")[0] | (one_stop != other_stop)
+    covered = F.when(set_off, (last - first + 1) / F.count("*").over(trip)).otherwise(0.0)
+    outcome = (
+        F.when(covered >= WHOLE_TRIP_SHARE, "run")
+        .when(covered > 0, "partial")
+        .when(F.min("watched").over(trip), "missed")
+        .otherwise("no_feed")
+    )
+    passed = (outcome == "run") | (covered > 0) & F.col("call_no").between(first, last)
+    delay = F.coalesce(last_delay(F.asc("call_no")), last_delay(F.desc("call_no")))
+    served = F.when(passed, F.col("planned") + delay)
+    return (
+        _dated_calls(pings, timetable, service_date)
+        .join(credited, call, "left")
+        .withColumns({"covered": covered, "outcome": outcome, "served": served})
+    )
+
+
+def _dated_calls(pings: DataFrame, timetable: DataFrame, service_date: dt.date | None) -> DataFrame:
+    """Calls with their ``planned`` second, and whether their slot was ``watched`` at that time."""
+    slot, calls = ["vehicle_id"], trip_calls(timetable)
+    spans = short_spans(complete_pings(pings), slot, "ping_ts", SILENCE_S)
+    last_clocks = with_valid_clock(timetable).groupBy(slot).agg(F.max("clock").alias("last_clock"))
+    start, end = seconds_of("started_at"), seconds_of("ended_at")
+    days = F.sequence(*(F.unix_date(utc_date(at)) for at in (start - F.col("last_clock"), end)))
+    # Spans lie over an hour apart, so a service date has few.
+    reporting = (
+        merge_spans(spans, slot, SILENCE_S)
+        .join(last_clocks, slot)
+        .withColumn("day", F.explode(days))
+        .groupBy(*slot, F.date_from_unix_date("day").alias("service_date"))
+        .agg(F.collect_list(F.struct(start.alias("start"), end.alias("end"))).alias("spans"))
+    )
+    if service_date:
+        calls = calls.withColumn("service_date", F.lit(service_date))
+        calls = calls.join(reporting, [*slot, "service_date"], "left")
+    else:
+        calls = calls.join(reporting, slot)
+    planned = F.unix_date("service_date").cast("bigint") * DAY_S + F.col("clock")
+    watched = F.exists("spans", lambda span: planned.between(span["start"], span["end"]))
+    marks = {"planned": planned, "watched": F.coalesce(watched, F.lit(False))}
+    return calls.withColumns(marks).drop("spans")

@@ -3,6 +3,9 @@
 The timetable gives each direction's stops in order. The pings that vehicles send between two
 consecutive stops fill in the way between: they are binned by how far along they are, and the median
 position of a bin is a point of the path. Medians shrug off noise, jumps and the odd detour.
+
+A drive is held only against its own slot's way between the two stops at which it was seen, and only
+if all of that way has been learnt.
 """
 
 from typing import NamedTuple
@@ -14,28 +17,27 @@ from timepoint.functions.geo import VEHICLE, Position, metres_apart
 from timepoint.operators.joins import Lookup
 from timepoint.operators.matching import match_stops, slot_posts
 from timepoint.operators.proximity import out_of_reach
-from timepoint.operators.sequences import as_of, with_previous
+from timepoint.operators.sequences import with_closest, with_previous
 from timepoint.plans.network.stops import stop_positions
-from timepoint.plans.network.trips import ROUTE, route_legs, trip_calls
+from timepoint.plans.network.trips import ROUTE, slot_legs, trip_calls
 from timepoint.plans.operations.fleet import PREVIOUS, TOP_SPEED_MPS, track
 from timepoint.plans.operations.stop_events import DUTY
 from timepoint.storage.workspace import checkpoint
 
 _LEG = ["line", "from_stop_id", "to_stop_id"]
+_DRIVE = ["vehicle_id", *_LEG]
 _FROM, _TO = Position("from_lat", "from_lon"), Position("to_lat", "to_lon")
 _NEXT = Position("next_lat", "next_lon")
 
-# A vehicle that was at none of its stops for this long before or after a ping is out of service.
-_IN_SERVICE_S = 1800
-
 # Departures are planned to the minute, so a leg may really have that much longer.
 _CLOCK_STEP_S = 60
 
-# A path has a point about every 60 metres where at least three drives agree. The points of a leg
-# longer than 12 kilometres lie further apart.
+# A path has a point about every 60 metres where at least three drives agree.
 _POINT_SPACING_M = 60
 _MIN_DRIVES = 3
-_MOST_POINTS_PER_LEG = 200
+
+# A straight piece of more corridor widths than this could hide a corner that looks like a detour.
+_LONGEST_PIECE = 4
 
 # A detour is at least two moves between consecutive pings that are off the path. Shorter steps are
 # the noise of a standing vehicle's receiver.
@@ -52,26 +54,70 @@ class RouteShapes(NamedTuple):
 
 
 def infer_shapes(pings: DataFrame, timetable: DataFrame, corridor_m: float = 80.0) -> RouteShapes:
-    """Learn each route's path, and flag the drives that stray over ``corridor_m`` from their line.
+    """Learn each route's path, and flag the drives that stray over ``corridor_m`` from theirs.
 
-    A path point is a stop, with its ``stop_id``, or a learnt point, with the ``pings`` behind it.
-    A detour gives the stops between which it happened, its times, length and middle position.
+    A path follows the route's most usual sequence of stops. A point is a stop, with its
+    ``stop_id``, or a learnt point, with the ``pings`` behind it. ``leg_learnt`` is false on a leg
+    of which too little is known; no drive over it is flagged. A detour gives the stops between
+    which it happened, its times, length and middle position.
     """
-    legs = checkpoint(_placed_legs(timetable))
-    line_legs = legs.select(*_LEG, *_FROM, *_TO).distinct()
+    driven = checkpoint(slot_legs(trip_calls(timetable)))
     underway = checkpoint(_between_stops(pings, timetable))
-    points = checkpoint(_leg_points(underway, line_legs))
+    points = _leg_points(underway, checkpoint(_placed_legs(driven, timetable)))
+    points = checkpoint(_with_pieces(points, _LONGEST_PIECE * corridor_m))
 
     along = Window.partitionBy(*ROUTE).orderBy("leg_no", "progress")
-    repeats_last_stop = F.col("stop_id") == F.lag("stop_id").over(along)
     paths = (
-        legs.join(points, _LEG)
-        .withColumn("keep", F.when(repeats_last_stop, False).otherwise(True))
-        .where("keep")
-        .select(*ROUTE, F.row_number().over(along).alias("point_no"), "stop_id", *VEHICLE, "pings")
+        _usual_legs(driven)
+        .join(points, _LEG)
+        .where("progress > 0 OR leg_no = 1")
+        .withColumn("point_no", F.row_number().over(along))
+        .select(*ROUTE, "point_no", "stop_id", *VEHICLE, "pings", "leg_learnt")
+    )
+    ways = checkpoint(_learnt_ways(underway, driven, points))
+    judged = Lookup(ways.select("drive.*", "way").distinct(), _DRIVE).join(underway)
+    trail = _trail(ways.select("way", *_LEG).distinct().join(points, _LEG), corridor_m / 2)
+    return RouteShapes(paths, _detours(out_of_reach(judged, trail, VEHICLE, corridor_m, ["way"])))
+
+
+def _usual_legs(driven: DataFrame) -> DataFrame:
+    """The legs of the pattern that most trips of each route have."""
+    by_use = Window.partitionBy(*ROUTE).orderBy(F.desc("trips"), "pattern")
+    return (
+        driven.groupBy(*ROUTE, "pattern", "leg_no", "from_stop_id", "to_stop_id")
+        .agg(F.sum("trips").alias("trips"))
+        .withColumn("rank", F.rank().over(by_use))
+        .where("rank = 1")
+    )
+
+
+def _learnt_ways(underway: DataFrame, driven: DataFrame, points: DataFrame) -> DataFrame:
+    """For each kind of ``drive``, the legs of its slot's shortest ``way``, if all are learnt.
+
+    There are several if the vehicle passed stops unseen, or left them out.
+    """
+    slot = ["line", "vehicle_id", "pattern"]
+    firsts = driven.select(*slot, "from_stop_id", F.col("leg_no").alias("first"))
+    lasts = driven.select(*slot, "to_stop_id", F.col("leg_no").alias("last"))
+    of_drive = Window.partitionBy("drive")
+    return (
+        underway.select(_DRIVE)
+        .distinct()
+        .join(firsts, ["line", "vehicle_id", "from_stop_id"])
+        .join(lasts, [*slot, "to_stop_id"])
+        .where("first <= last")
+        .groupBy(F.struct(_DRIVE).alias("drive"), "vehicle_id")
+        .agg(F.expr("min(struct(last - first, pattern, first, last)) AS way"))
+        .selectExpr(
+            "drive", "vehicle_id", "way.pattern", "explode(sequence(way.first, way.last)) AS leg_no"
+        )
+        .join(driven, ["vehicle_id", "pattern", "leg_no"])
+        .join(points.where("progress = 0"), _LEG)
+        .withColumn("way", F.bit_xor(F.xxhash64(*_LEG)).over(of_drive))
+        .withColumn("way_learnt", F.min("leg_learnt").over(of_drive))
+        .where("way_learnt")
+        .select("drive", "way", *_LEG)
     )
-    off_path = out_of_reach(underway, _trail(points, corridor_m / 2), VEHICLE, corridor_m, ["line"])
-    return RouteShapes(paths, _detours(off_path))
 
 
 def _detours(off_path: DataFrame) -> DataFrame:
@@ -93,24 +139,28 @@ def _detours(off_path: DataFrame) -> DataFrame:
     )
 
 
-def _placed_legs(timetable: DataFrame) -> DataFrame:
-    """The legs with their ends. One too long to drive in its time is a flaw of the timetable."""
+def _placed_legs(driven: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Each line's legs with their ends, which are null for a stop without a possible position."""
     positions = stop_positions(timetable)
     return (
-        route_legs(checkpoint(trip_calls(timetable)))
-        .join(positions.toDF("from_stop_id", *_FROM), "from_stop_id")
-        .join(positions.toDF("to_stop_id", *_TO), "to_stop_id")
-        .where(metres_apart(_FROM, _TO) <= TOP_SPEED_MPS * (F.col("planned_s") + _CLOCK_STEP_S))
+        driven.groupBy(_LEG)
+        .agg(F.max("planned_s").alias("planned_s"))
+        .join(positions.toDF("from_stop_id", *_FROM), "from_stop_id", "left")
+        .join(positions.toDF("to_stop_id", *_TO), "to_stop_id", "left")
     )
 
 
 def _between_stops(pings: DataFrame, timetable: DataFrame) -> DataFrame:
-    """The positions of vehicles in service, with the stops where they were last and next seen."""
-    positions = checkpoint(track(pings, DUTY))
-    seen = match_stops(positions, slot_posts(timetable, "line", "stop_id"))
-    at_stops = seen.select(*DUTY, "ping_ts", "line", "stop_id")
+    """The positions of vehicles between the stops where they were last and next seen."""
+    positions = track(pings, DUTY)
+    at_stop = F.when(F.col("stop_id").isNotNull(), F.struct("ping_ts", "line", "stop_id"))
+    marked = checkpoint(
+        match_stops(positions, slot_posts(timetable, "line", "stop_id"), how="left")
+        .groupBy(positions.columns)
+        .agg(F.min(at_stop).alias("at_stop"))
+    )
     return (
-        as_of(positions, at_stops, DUTY, "ping_ts", _IN_SERVICE_S, _IN_SERVICE_S, carry=VEHICLE)
+        with_closest(marked, DUTY, "ping_ts", "at_stop")
         .where(F.col("before.ping_ts") < F.col("after.ping_ts"))
         .select(
             *positions.columns,
@@ -124,8 +174,11 @@ def _between_stops(pings: DataFrame, timetable: DataFrame) -> DataFrame:
 
 def _leg_points(underway: DataFrame, legs: DataFrame) -> DataFrame:
     """The two stops of each leg and the points learnt between them, at ``progress`` 0 to 1."""
-    wanted = F.ceil(metres_apart(_FROM, _TO) / _POINT_SPACING_M)
-    binned = legs.withColumn("bins", F.least(wanted, F.lit(_MOST_POINTS_PER_LEG))).where("bins > 0")
+    length_m = metres_apart(_FROM, _TO)
+    # A leg too long to drive in its time is a flaw of the timetable, and has no path to learn.
+    can_be_driven = length_m <= TOP_SPEED_MPS * (F.col("planned_s") + _CLOCK_STEP_S)
+    binned = legs.where(can_be_driven & (length_m > 0))
+    binned = binned.withColumn("bins", F.ceil(length_m / _POINT_SPACING_M))
     behind, ahead = metres_apart(_FROM, VEHICLE), metres_apart(VEHICLE, _TO)
     bin_no = F.least(F.floor(F.col("bins") * behind / (behind + ahead)), F.col("bins") - 1)
     learnt = (
@@ -151,18 +204,30 @@ def _leg_points(underway: DataFrame, legs: DataFrame) -> DataFrame:
     return stops.unionByName(learnt, allowMissingColumns=True)
 
 
+def _with_pieces(points: DataFrame, longest_piece_m: float) -> DataFrame:
+    """Add to each point the straight piece to the next of its leg, and ``leg_learnt``."""
+    of_leg = Window.partitionBy(_LEG)
+    along = of_leg.orderBy("progress")
+    is_placed = F.min(F.col("lat").isNotNull()).over(of_leg)
+    was_driven = F.count("pings").over(of_leg) > 0
+    allowed_m = F.when(was_driven, longest_piece_m).otherwise(_POINT_SPACING_M)
+    return (
+        points.withColumns({to: F.lead(axis).over(along) for axis, to in zip(VEHICLE, _NEXT)})
+        .withColumn("piece_m", F.when(F.col("progress") < 1, metres_apart(VEHICLE, _NEXT)))
+        .withColumn("leg_learnt", is_placed & (F.max("piece_m").over(of_leg) <= allowed_m))
+    )
+
+
 def _trail(points: DataFrame, spacing_m: float) -> DataFrame:
-    """Positions at most ``spacing_m`` apart along the straight pieces between a leg's points.
+    """Positions at most ``spacing_m`` apart along the straight pieces of each ``way``.
 
-    They are snapped to a grid of some ten metres, so a street that many legs share is laid once.
+    They are snapped to a grid of some ten metres, so the ends that pieces share are laid once.
     """
-    along = Window.partitionBy(_LEG).orderBy("progress")
     return (
-        points.withColumns({to: F.lead(axis).over(along) for axis, to in zip(VEHICLE, _NEXT)})
-        .withColumn("pieces", F.floor(metres_apart(VEHICLE, _NEXT) / spacing_m) + 1)
+        points.withColumn("pieces", F.floor(F.col("piece_m") / spacing_m) + 1)
         .selectExpr("*", "explode(sequence(0, pieces)) AS piece")
         .selectExpr(
-            "line",
+            "way",
             "rint(1e4 * (lat + (next_lat - lat) * piece / pieces)) / 1e4 AS lat",
             "pmod(next_lon - lon + 180, 360) - 180 AS eastward",
             "rint(1e4 * (lon + eastward * piece / pieces)) / 1e4 AS lon",

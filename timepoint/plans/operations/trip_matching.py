@@ -1,7 +1,8 @@
 """Crediting stop visits to scheduled trips in order.
 
 Taking the nearest departure, as the delay streams do, makes a vehicle that is more than half a
-cycle late look early for its next trip. Here a vehicle's visits of a day are aligned as a whole.
+cycle late look early for its next trip. Here all visits of a vehicle between two long rests are
+aligned as a whole, by night as by day.
 """
 
 from pyspark.sql import DataFrame
@@ -14,23 +15,35 @@ from timepoint.plans.network.trips import trip_calls
 from timepoint.plans.operations.stop_events import DUTY, visits
 from timepoint.storage.workspace import checkpoint
 
-# One working day ends and the next begins at 03:30, when hardly anything runs.
-_DAY_CHANGE_S = 3 * HOUR_S + 1800
+MAX_EARLY_S = 600
+MAX_LATE_S = 5400
+
+# A vehicle can carry its delay across a pause of this length.
+_LONGEST_LAYOVER_S = 2 * HOUR_S
 
 _VISIT = (*DUTY, "stop_id", "arrived_at", "left_at")
 
 
 def align_visits(
-    pings: DataFrame, timetable: DataFrame, max_early_s: int = 600, max_late_s: int = 5400
+    pings: DataFrame,
+    timetable: DataFrame,
+    max_early_s: int = MAX_EARLY_S,
+    max_late_s: int = MAX_LATE_S,
 ) -> DataFrame:
     """Every visit with the trip and departure that it served; null for a visit that served none.
 
+    A visit can serve a departure from ``max_early_s`` before it to ``max_late_s`` after it, which
+    together must be less than a day. A call that two trips share counts for the later.
+
     ``signed_delay`` is ``left_at`` minus ``scheduled_at``. ``nearest_delay`` is what the nearest
     departure in the same limits would have given, so the two differ where order matters.
     """
+    if min(max_early_s, max_late_s) < 0 or max_early_s + max_late_s >= DAY_S:
+        raise ValueError("the limits must not be negative, and together be less than a day")
     stays = visits(pings, timetable).select(*_VISIT)
-    offers = checkpoint(_offers(stays, trip_calls(timetable), max_early_s, max_late_s))
-    working_day = period_no(F.col("seen") - _DAY_CHANGE_S, DAY_S)
+    calls = trip_calls(timetable).where(~F.col("hands_over"))
+    offers = checkpoint(_offers(stays, calls, max_early_s, max_late_s))
+    reach_s = max(_LONGEST_LAYOVER_S, max_early_s + max_late_s)
     delay = F.col("seen") - F.col("planned")
     served = {
         "service_date": utc_date(F.col("planned") - F.col("clock")),
@@ -40,7 +53,7 @@ def align_visits(
         "signed_delay": delay,
     }
     return (
-        align(offers.withColumn("day", working_day), [*DUTY, "day"], ["stop_id", "line", "clock"])
+        align(offers, DUTY, reach_s, ["stop_id", "line", "clock"])
         .groupBy(*_VISIT)
         .agg(
             *(F.max(F.when(F.col("picked"), value)).alias(name) for name, value in served.items()),
@@ -55,11 +68,13 @@ def _offers(stays: DataFrame, calls: DataFrame, max_early_s: int, max_late_s: in
     clock, seen = F.col("clock"), seconds_of("left_at")
     first, last = period_no(clock - max_early_s, HOUR_S), period_no(clock + max_late_s, HOUR_S)
     hours = F.transform(F.sequence(first, last), lambda hour: F.pmod(hour, F.lit(24)))
-    by_hour = calls.withColumn("hour", F.explode(hours))
+    by_hour = calls.drop("shared", "hands_over", "call_no")
+    by_hour = by_hour.withColumn("hour", F.explode(F.array_distinct(hours)))
     delay = F.pmod(seen - clock + max_early_s, F.lit(DAY_S)) - max_early_s
     return (
         Lookup(by_hour, ["vehicle_id", "stop_id", "hour"])
         .join(stays.withColumn("hour", utc_hour("left_at")), "left", delay <= max_late_s)
         .withColumns({"seen": seen, "planned": seen - delay})
-        .drop("hour")
+        .withColumn("next_planned", F.col("planned") + F.col("next_clock") - clock)
+        .drop("hour", "next_clock")
     )
