@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
+from timepoint.operators import joins
 from timepoint.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, full_outer_join
 from timepoint.operators.matching import MATCH_TOLERANCE_DEG, match_stops
 from timepoint.operators.medians import lower_median
+from timepoint.streaming.runner import StreamRun, start, wait_for
 
 
 @pytest.fixture
@@ -50,6 +52,31 @@ def test_a_shuffled_hot_key_is_spread_over_many_tasks(spark, configure):
     assert sizes.agg(F.max("facts") / F.sum("facts")).first()[0] < 0.05
 
 
+def test_a_stream_stores_cold_keys_once_and_splits_a_hot_one(
+    spark, tmp_path, configure, monkeypatch
+):
+    def store_and_note(rows, keys):
+        stored.append(store(rows, keys))
+        return stored[0]
+
+    store, stored = joins._ready_to_merge, []
+    monkeypatch.setattr(joins, "_ready_to_merge", store_and_note)
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    configure("spark.sql.shuffle.partitions", "32")
+    facts = spark.range(0, 30_000, 1, 2).selectExpr("id", "int(if(id % 3 = 0, 0, id % 999)) AS key")
+    facts.write.parquet(f"{tmp_path}/facts")
+    stream = spark.readStream.schema(facts.schema).parquet(f"{tmp_path}/facts")
+    joined = Lookup(spark.range(999).toDF("key"), ["key"]).join(stream)
+    writer = joined.writeStream.option("path", f"{tmp_path}/joined")
+    wait_for(start(spark, writer, StreamRun(f"{tmp_path}/checkpoint")))
+
+    assert rows_of(stored[0].groupBy("key").count()) == [(0, 10), *((n, 1) for n in range(1, 999))]
+    per_task = spark.read.parquet(f"{tmp_path}/joined").groupBy(F.input_file_name()).count()
+    sizes = [size for (size,) in rows_of(per_task, "count")]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 5000
+
+
 def test_full_outer_join_keeps_both_sides(sides):
     facts, details = sides
     plain = facts.join(details, "key", "full")

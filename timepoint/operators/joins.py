@@ -1,15 +1,18 @@
 """Joins that tolerate a hot key."""
 
-import math
-import re
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from timepoint.session import overriding
-from timepoint.storage.workspace import checkpoint, checkpoint_and_measure, runs_locally
+from timepoint.storage.workspace import (
+    checkpoint,
+    checkpoint_and_measure,
+    runs_locally,
+    scratch_folder,
+)
 
 BROADCAST_LIMIT_SETTING = "spark.timepoint.broadcastLimitBytes"
 
@@ -17,6 +20,9 @@ BROADCAST_LIMIT_SETTING = "spark.timepoint.broadcastLimitBytes"
 _HEAP_SHARE = 1 / 20
 _LARGEST_BROADCAST = 256 * 1024**2
 
+# A stream builds its broadcast anew for every delivery.
+_LARGEST_STREAM_BROADCAST = 16 * 1024**2
+
 # Shuffling this much more per core is too cheap to matter.
 _SPARE_BYTES_PER_CORE = 1024**2
 
@@ -26,7 +32,8 @@ class Lookup:
 
     Up to the broadcast limit it is broadcast, and the large side is not shuffled at all. Beyond
     the limit both sides are shuffled on the keys and a salt, which splits a hot key over several
-    tasks. A stream has the lookup shuffled once, when it starts.
+    tasks. A stream has the lookup shuffled and stored once, when it starts, with further copies
+    only of the keys that are hot in its waiting input.
 
     ``size`` is for rows that are already computed and measured, in bytes.
     """
@@ -53,17 +60,40 @@ class Lookup:
 
     def join(self, facts: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join ``facts``, as the left side, on equal keys and an optional further condition."""
-        if self.is_broadcast:
+        if self.is_broadcast and not (facts.isStreaming and self.size > _LARGEST_STREAM_BROADCAST):
             return _join(facts, F.broadcast(self.rows), self.keys, how, where)
-        salts = _salt_count(facts, self.size)
+        salts = self._salts_by_key(facts) if facts.isStreaming else _salt_count(facts, self.size)
         # The salt comes from the row itself, so a retried task sends it to the same place.
-        salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
-        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        hashable = (name for name, kind in facts.dtypes if "map<" not in kind)
+        salted = facts.withColumn("salt", F.pmod(F.hash(*hashable), salts))
+        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*self.keys, "salt"]
         if facts.isStreaming:
             copies = _ready_to_merge(copies, keys)
         return _join(salted, copies.hint("merge"), keys, how, where).drop("salt")
 
+    def _salts_by_key(self, stream: DataFrame) -> Column:
+        """One salt for most keys, and for a hot one as many as the tasks that it would fill.
+
+        Stateful streams go without adaptive execution, so the first rows of each partition of the
+        waiting input are looked at instead. There can't be more hot keys than tasks.
+        """
+        spark, counts = stream.sparkSession, {}
+        tasks = _shuffle_tasks(spark)
+        key = F.xxhash64(*(F.col(k).try_cast(self.rows.schema[k].dataType) for k in self.keys))
+
+        def count_keys(waiting: DataFrame, _: int) -> None:
+            first_rows = waiting.mapInArrow(lambda batches: islice(batches, 1), waiting.schema)
+            counts.update(first_rows.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
+
+        with scratch_folder(spark) as folder:
+            look = stream.select(key.alias("key")).writeStream.foreachBatch(count_keys)
+            look.trigger(once=True).start(checkpointLocation=folder).awaitTermination()
+        total = counts.pop(None, 0)
+        hot = {own: n * tasks // total for own, n in counts.items() if n * tasks >= 2 * total}
+        salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        return F.coalesce(F.try_element_at(salts.cast("map<bigint, int>"), key), F.lit(1))
+
 
 def full_outer_join(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full outer join on shared columns, as a left join plus the small side's unpaired rows.
@@ -90,8 +120,13 @@ def _ready_to_merge(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Store rows partitioned and sorted for a join, so that each delivery only has to read them."""
     spark = rows.sparkSession
     # A checkpoint made by adaptive execution forgets how its rows are laid out.
-    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
-        return checkpoint(rows.repartition(_shuffle_tasks(spark), *keys).sortWithinPartitions(keys))
+    fixed_plans = spark.newSession()
+    fixed_plans.conf.set("spark.sql.adaptive.enabled", "false")
+    with scratch_folder(spark) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        stored = fixed_plans.read.schema(rows.schema).parquet(f"{folder}/rows")
+        laid_out = stored.repartition(_shuffle_tasks(spark), *keys).sortWithinPartitions(keys)
+        return checkpoint(laid_out)
 
 
 def _shuffle_tasks(spark: SparkSession) -> int:
@@ -99,19 +134,15 @@ def _shuffle_tasks(spark: SparkSession) -> int:
     return int(chosen or spark.sparkContext.defaultParallelism)
 
 
-def _salt_count(facts: DataFrame, lookup_bytes: int) -> int:
-    """Into how many parts to split each key, at the price of as many copies of the lookup.
+def _salt_count(facts: DataFrame, lookup_bytes: int) -> Column:
+    """Into how many parts a batch splits each key: as many as copies of the lookup come cheap.
 
-    A batch takes as many as come cheap. Adaptive execution splits the hot keys further as needed,
-    provided that no later step counts on the join's partitioning; two salts see to that. Stateful
-    streams go without it, so they weigh a hot key's share against the copies.
+    Adaptive execution splits the hot keys further as needed, provided that no later step counts on
+    the join's partitioning; two salts see to that.
     """
     spark = facts.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not facts.isStreaming and spark.conf.get("spark.sql.adaptive.enabled") == "true":
-        cheap_copies = cores * _SPARE_BYTES_PER_CORE // max(lookup_bytes, 1)
-        return max(2, min(cheap_copies, _shuffle_tasks(spark)))
-    return math.isqrt(cores) + 1
+    spare_bytes = spark.sparkContext.defaultParallelism * _SPARE_BYTES_PER_CORE
+    return F.lit(max(2, min(spare_bytes // max(lookup_bytes, 1), _shuffle_tasks(spark))))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -123,16 +154,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     heaps = ["spark.driver.memory"]
     if not runs_locally(spark):
         heaps.append("spark.executor.memory")
-    smallest_heap = min(_memory_bytes(spark.conf.get(heap, "1g")) for heap in heaps)
+    mebibytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb
+    smallest_heap = min(mebibytes(spark.conf.get(heap, "1g")) for heap in heaps) * 1024**2
     return min(int(smallest_heap * _HEAP_SHARE), _LARGEST_BROADCAST)
 
 
-def _memory_bytes(setting: str) -> int:
-    """A memory setting such as ``8g``; a bare number counts mebibytes."""
-    number, unit = re.match(r"\s*(\d+)([bkmgt]?)", setting.lower()).groups()
-    return int(number) * 1024 ** "bkmgt".index(unit or "m")
-
-
 def _row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join(_bytes_in(f"`{field.name}`", field.dataType) for field in schema))
 

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any
@@ -45,6 +46,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/timepoint/{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """An unused path in the shared folder, which is removed again when the block ends."""
+    return files.temporary_folder(spark, f"{shared_folder(spark)}/timepoint")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows now, so that several later steps can read them without repeating the work."""
     shared_folder(rows.sparkSession)
@@ -75,7 +81,7 @@ def tidies_up(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(compute)
     def tidily(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
         spark, outer = rows.sparkSession, _scratch.get()
-        with files.temporary_folder(spark, f"{shared_folder(spark)}/timepoint") as scratch:
+        with scratch_folder(spark) as scratch:
             _scratch.set(scratch)
             try:
                 result = compute(rows, *arguments, **options)
