@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.builders import rows_of
+from tests.builders import at, deliver, ping, rows_of
 from tests.sql_check import expected
 from timepoint.plans.feed.queries import ping_partition_sizes
 from timepoint.plans.network.queries import stop_centrality
@@ -70,3 +70,9 @@ def test_centrality_is_the_long_run_share_of_a_random_walk(spark, data_dir):
 def test_partition_sizes_add_up_to_the_table(spark, data_dir):
     sizes = dict(rows_of(ping_partition_sizes(spark, data_dir)))
     assert sum(sizes.values()) == expected(data_dir, "pings").num_rows
+
+
+def test_partition_sizes_show_an_uneven_archive(spark, tmp_path):
+    for count in (1, 7, 40):
+        deliver(tmp_path / "ping_messages.parquet", [ping(at(0))] * count)
+    assert rows_of(ping_partition_sizes(spark, str(tmp_path)), "row_count") == [(1,), (7,), (40,)]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.operators.partitioning import partition_sizes
-from timepoint.plans.feed import quality, reconciliation
+from timepoint.plans.feed import line_inference, quality, reconciliation
 from timepoint.sources.pings import read_pings
 from timepoint.sources.tables import read_table
 from timepoint.sources.timetable import timetable_in
@@ -53,3 +53,8 @@ def stop_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stops that are listed away from where vehicles halt."""
     timetable = timetable_in(spark, data_dir)
     return reconciliation.check_stop_positions(read_pings(spark, data_dir), timetable)
+
+
+def vehicle_line_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from the stops it serves which line each vehicle drives, whatever key it sends."""
+    return line_inference.infer_lines(read_pings(spark, data_dir), timetable_in(spark, data_dir))
