@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.plans import DEFAULT_SERVICE_DATE
-from timepoint.plans.timetable import cleaning, editions, landing
+from timepoint.plans.timetable import cleaning, editions, gtfs, landing
 from timepoint.sources.payloads import Landing
 from timepoint.sources.tables import table_path
 from timepoint.sources.timetable import read_timetable, timetable_in
@@ -106,3 +106,19 @@ def stop_line_departures_outer(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests that an incomplete download still has to make."""
     return landing.open_requests(Landing.in_folder(spark, data_dir))
+
+
+def timetable_gtfs_export(
+    spark: SparkSession,
+    data_dir: str,
+    agency_name: str = "City Transit",
+    agency_url: str = "https://transit.example.org",
+    first_date: dt.date = DEFAULT_SERVICE_DATE,
+    last_date: dt.date = DEFAULT_SERVICE_DATE + dt.timedelta(days=365),
+) -> DataFrame:
+    """Write the timetable as a GTFS feed, and return its departures as read back from the files."""
+    folder = new_folder(spark, "gtfs")
+    details = gtfs.FeedDetails(agency_name, agency_url, first_date, last_date)
+    export = gtfs.export_feed(timetable_in(spark, data_dir), folder, details)
+    _log.info("%d rows with a malformed clock are not in the feed at %s", export.left_out, folder)
+    return gtfs.read_departures(spark, folder)
