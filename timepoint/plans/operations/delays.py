@@ -1,5 +1,7 @@
 """Delays computed in batch."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,26 @@ def signed_delays(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     A ping at 00:10 is thus credited to the previous date's 24:10. ``signed_delay`` is negative
     when early. Ties go to the earlier departure, then to the earlier service date.
     """
+    ahead_s = F.col("nearest.ahead_s")
+    return (
+        nearest_departures(pings, timetable)
+        .groupBy(*CALL, "ping_ts")
+        .agg(F.min("nearest").alias("nearest"))
+        .select(
+            *CALL,
+            "ping_ts",
+            F.date_add(utc_date("ping_ts"), "nearest.day_offset").alias("service_date"),
+            F.timestamp_seconds(seconds_of("ping_ts") + ahead_s).alias("scheduled_at"),
+            (-ahead_s).alias("signed_delay"),
+        )
+    )
+
+
+def nearest_departures(pings: DataFrame, timetable: DataFrame) -> DataFrame:
+    """For each ping and post that it is at, the ``nearest`` departure. Works on streams too.
+
+    That is a struct of ``apart_s``, ``ahead_s`` and the ``day_offset`` of its service date.
+    """
 
     def offer(day_offset: int) -> Column:
         ahead = offset_to_nearest("clocks", f"clock - {day_offset} * {DAY_S}")
@@ -35,30 +57,32 @@ def signed_delays(pings: DataFrame, timetable: DataFrame) -> DataFrame:
             F.lit(day_offset).alias("day_offset"),
         )
 
-    ahead_s = F.col("nearest.ahead_s")
     return (
         match_stops(complete_pings(pings), timed_posts(timetable))
         .withColumn("clock", second_of_day("ping_ts"))
         .select(*CALL, "ping_ts", F.least(offer(0), offer(-1)).alias("nearest"))
-        .groupBy(*CALL, "ping_ts")
-        .agg(F.min("nearest").alias("nearest"))
-        .select(
-            *CALL,
-            "ping_ts",
-            F.date_add(utc_date("ping_ts"), "nearest.day_offset").alias("service_date"),
-            F.timestamp_seconds(seconds_of("ping_ts") + ahead_s).alias("scheduled_at"),
-            (-ahead_s).alias("signed_delay"),
-        )
     )
 
 
-def backfill(pings: DataFrame, timetable: DataFrame, path: str) -> DataFrame:
+def backfill(
+    pings: DataFrame,
+    timetable: DataFrame,
+    path: str,
+    first_date: dt.date | None = None,
+    last_date: dt.date | None = None,
+) -> DataFrame:
     """Store signed delays by service date, and return all that the table now holds.
 
     The dates that this run computes replace their earlier versions, all at once; other dates stay.
+    It computes none before ``first_date`` or after ``last_date``. A service date needs the pings of
+    its own date and the next.
     """
-    spark = pings.sparkSession
-    _history(spark, path).publish(signed_delays(pings, timetable))
+    spark, delays = pings.sparkSession, signed_delays(pings, timetable)
+    if first_date:
+        delays = delays.where(F.col("service_date") >= first_date)
+    if last_date:
+        delays = delays.where(F.col("service_date") <= last_date)
+    _history(spark, path).publish(delays)
     return read_backfill(spark, path)
 
 
