@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -45,13 +46,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample network at a middling size."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The sample network at a size that models can learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -72,9 +73,9 @@ def break_writes(monkeypatch: pytest.MonkeyPatch) -> Callable[..., list[str]]:
 
     A write is ``ok``, fails ``before`` anything is stored, or fails ``after`` it is stored.
     """
-    publish, plan = files.publish_folder, []
+    plan = []
 
-    def publish_as_planned(*arguments):
+    def publish_as_planned(publish, *arguments):
         outcome = plan.pop(0) if plan else "ok"
         folder = None if outcome == "before" else publish(*arguments)
         if outcome != "ok":
@@ -85,5 +86,12 @@ def break_writes(monkeypatch: pytest.MonkeyPatch) -> Callable[..., list[str]]:
         plan.extend(outcomes)
         return plan
 
-    monkeypatch.setattr(files, "publish_folder", publish_as_planned)
+    for name in ("publish_folder", "publish_text"):
+        monkeypatch.setattr(files, name, partial(publish_as_planned, getattr(files, name)))
     return add_to_plan
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -148,3 +148,17 @@ def test_an_address_is_a_broker_list_or_a_path(spark):
     assert broker.kafka_options("hdfs:///kafka/log") is None
     with pytest.raises(ValueError, match="topics"):
         broker.stream_messages(spark, "kafka://a:1")
+
+
+def test_a_subscription_reads_its_topics_from_the_start_unless_told_otherwise():
+    assert broker.subscription("kafka://a:1", ["bus", "tram"], per_delivery=500) == {
+        "kafka.bootstrap.servers": "a:1",
+        "subscribe": "bus,tram",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+    }
+    assert broker.subscription("kafka://a:1?startingOffsets=latest&subscribe=other", ["bus"]) == {
+        "kafka.bootstrap.servers": "a:1",
+        "subscribe": "bus",
+        "startingOffsets": "latest",
+    }

@@ -1,26 +1,27 @@
 """The delay streams and the store sink, delivery by delivery."""
 
 import json
-import threading
 import time
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, delay_message, deliver, departure, message, ping, rows_of
+from tests.builders import at, delay_message, deliver, departure, frame, message, ping, rows_of
 from tests.sql_check import assert_same_rows, expected
 from timepoint import jobs, schemas
 from timepoint.operators.joins import BROADCAST_LIMIT_SETTING
 from timepoint.plans.store.documents import DelayStore
 from timepoint.sources.broker import stream_messages
+from timepoint.sources.delays import read_delay_docs
 from timepoint.sources.payloads import Landing
 from timepoint.sources.timetable import read_timetable
-from timepoint.storage.tables import AppendTable
-from timepoint.streaming import delays, sinks
+from timepoint.storage.live import AppendTable
+from timepoint.streaming import backlog, delays, sinks
 from timepoint.streaming.end_to_end import run_end_to_end
 from timepoint.streaming.progress import ProgressLog
-from timepoint.streaming.runner import StreamRun, for_each_delivery, start, wait_for
+from timepoint.streaming.runner import StreamRun, for_each_delivery, start, state_defaults, wait_for
 
 FAR_AWAY = (45.0, -36.4)
 
@@ -126,21 +127,59 @@ def test_a_following_stream_stops_at_its_run_limit_and_resumes(spark, tmp_path,
     assert run_on(ping(at("07:10:00"))) == [10]
 
 
-def test_the_delivery_in_hand_at_the_run_limit_is_finished(spark, tmp_path, places):
-    deliver(tmp_path / "source", [ping(at(0))])
-    begun = threading.Event()
+@pytest.mark.parametrize("follow", [False, True])
+def test_a_delivery_that_outlasts_the_limit_commits_and_no_other_begins(
+    spark, tmp_path, places, follow
+):
+    for second in range(2):
+        deliver(tmp_path / "source", [ping(at(second))])
+    handled = []
 
     def handle_slowly(rows, delivery):
-        begun.set()
         time.sleep(1)
-        rows.count()
+        handled.append(rows.count())
+
+    run = replace(places["run"], follow=follow, interval="0 seconds", run_limit_s=0.5)
+    query = for_each_delivery(stream_messages(spark, places["source"], (), 1), handle_slowly, run)
+    assert wait_for(query).input_left
+    assert (handled, query.isActive, query.exception()) == ([1], False, None)
+    assert [commit.name for commit in tmp_path.glob("checkpoint/commits/[0-9]*")] == ["0"]
+
+
+def test_short_runs_drain_a_backlog_and_tell_when_it_is_gone(spark, tmp_path, places):
+    for clock in ("07:00:10", "07:02:00", "07:04:00"):
+        deliver(tmp_path / "source", [ping(at(clock))])
+    short = places | {"run": replace(places["run"], run_limit_s=0, per_delivery=1)}
+    # The last run has no input, but publishes what the one before has closed.
+    told = [jobs.stream_delays(spark, "tram", **short).input_left for _ in range(4)]
+    assert told == [True, True, True, False]
+    assert rows_of(delays.read_published(spark, places["output"]), "delay") == [(10,), (120,)]
+
+
+def test_short_runs_into_one_of_spark_s_own_sinks_each_make_headway(spark, tmp_path, places):
+    for second in range(3):
+        deliver(tmp_path / "source", [ping(at(second))])
+    run, stored = replace(places["run"], run_limit_s=0, per_delivery=1), [0]
+    while jobs.follow_pings(spark, "archive", places["source"], places["output"], run).input_left:
+        stored.append(spark.read.parquet(places["output"]).count())
+        assert stored[-1] >= len(stored) - 1
+    assert spark.read.parquet(places["output"]).count() == 3
+
+
+def test_spans_of_arrival_become_deliveries_however_uneven(spark, tmp_path, places, monkeypatch):
+    monkeypatch.setattr(backlog, "_MESSAGES_PER_FILE", 4)
+    sent = [ping(at(3600 * hour)) for hour, count in ((5, 2), (1, 1), (3, 10)) for _ in range(count)]
+    files = backlog.queue_by_arrival(frame(spark, schemas.MESSAGES, sent), 3600, places["source"])
+    messages, sizes = stream_messages(spark, places["source"], (), files), []
+    wait_for(for_each_delivery(messages, lambda rows, _: sizes.append(rows.count()), places["run"]))
+    assert (files, sizes) == (3, [1, 10, 2])
+
 
-    run = replace(places["run"], follow=True)
-    query = for_each_delivery(stream_messages(spark, places["source"]), handle_slowly, run)
-    begun.wait(60)
-    wait_for(query, limit_s=0)
-    assert not query.isActive
-    assert query.lastProgress.numInputRows == 1
+def test_a_cluster_that_starts_with_two_cores_still_splits_state_finely(spark, places):
+    cluster = Mock(_jvm=spark._jvm, _jsc=spark._jsc)
+    cluster.sparkContext.configure_mock(master="yarn", defaultParallelism=2)
+    cluster.conf.get.return_value = None
+    assert state_defaults(cluster, places["run"])["spark.sql.shuffle.partitions"] == "200"
 
 
 def test_the_store_sink_retries_a_write_three_times(spark, tmp_path, places, break_writes):
@@ -153,9 +192,9 @@ def test_the_store_sink_retries_a_write_three_times(spark, tmp_path, places, bre
         wait_for(delays.start_store_sink(places["source"], store, places["run"], pause_s=0))
         return rows_of(store.read(), "delay", "store_name")
 
-    break_writes("before", "after", "before")
+    break_writes("before", "before", "after")
     assert store_delays(1) == [(1, "bus"), (1, "tram")]
-    break_writes("ok", "before", "before", "before", "before")
+    break_writes("before", "before", "before", "before")
     with pytest.raises(StreamingQueryException, match="planned failure"):
         store_delays(2)
     assert store_delays() == [(1, "bus"), (1, "tram"), (2, "bus"), (2, "tram")]
@@ -164,7 +203,7 @@ def test_the_store_sink_retries_a_write_three_times(spark, tmp_path, places, bre
 def test_the_whole_flow_can_be_run_again_in_its_folder(spark, awkward_dir, tmp_path):
     inputs = Landing.in_folder(spark, awkward_dir), f"{awkward_dir}/ping_messages.parquet"
     run_end_to_end(*inputs, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/delay_docs.parquet").count()
+    stored = read_delay_docs(spark, str(tmp_path)).count()
     report = run_end_to_end(*inputs, str(tmp_path), overwrite=True)
     assert_same_rows(report, expected(awkward_dir, "punctuality_end_to_end"))
-    assert spark.read.parquet(f"{tmp_path}/delay_docs.parquet").count() == stored
+    assert read_delay_docs(spark, str(tmp_path)).count() == stored

@@ -7,22 +7,32 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
-from timepoint.storage.tables import AppendTable, EditionTable, KeyedTable
-from timepoint.storage.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
+from timepoint.storage import files
+from timepoint.storage.live import AppendTable, KeyedTable, bucket_of
+from timepoint.storage.tables import DeliveryLog, EditionTable
+from timepoint.storage.workspace import (
+    SHARED_FOLDER_SETTING,
+    new_folder,
+    shared_folder,
+    tidies_up,
+    write_step,
+)
 
 SCHEMA = "key string, value int"
 
 
-def test_a_repeated_delivery_is_appended_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA)
+@pytest.mark.parametrize("kind", [DeliveryLog, AppendTable])
+def test_a_repeated_delivery_is_appended_once(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path / "table"), SCHEMA)
     assert rows_of(table.read()) == []
     added = [table.append(frame(spark, SCHEMA, [("a", 1)]), name) for name in ("1", "2", "1")]
     assert added == [True, True, False]
     assert rows_of(table.read()) == [("a", 1), ("a", 1)]
 
 
-def test_a_failed_write_leaves_no_rows_and_can_be_made_again(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
+@pytest.mark.parametrize("kind", [DeliveryLog, AppendTable])
+def test_a_failed_write_leaves_no_rows_and_can_be_made_again(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), SCHEMA)
     rows = spark.range(0, 4, 1, 4).selectExpr("'a' AS key", "int(id) AS value")
     failing = rows.withColumn("key", F.expr("if(value = 3, raise_error('lost'), key)"))
     with pytest.raises(PySparkException):
@@ -32,6 +42,47 @@ def test_a_failed_write_leaves_no_rows_and_can_be_made_again(spark, tmp_path):
     assert rows_of(table.read()) == rows_of(rows)
 
 
+def test_a_table_opens_as_few_files_after_many_deliveries_as_after_few(spark, tmp_path):
+    table, opened = AppendTable(spark, str(tmp_path), SCHEMA, max_files=3), []
+    for number in range(20):
+        rows = spark.range(number, number + 1, 1, 1).selectExpr("'a' AS key", "int(id) AS value")
+        table.append(rows, f"stream@{number}")
+        opened.append(table.read())
+    assert max(len(rows.inputFiles()) for rows in opened) == 3
+    for count in (3, 20):
+        assert rows_of(opened[count - 1]) == [("a", number) for number in range(count)]
+
+
+@pytest.mark.parametrize("failure", ["before", "after"])
+def test_an_interrupted_merge_loses_and_doubles_nothing(spark, tmp_path, break_writes, failure):
+    table, rows = AppendTable(spark, str(tmp_path), SCHEMA, max_files=1), [("a", 1)]
+    table.append(frame(spark, SCHEMA, rows), "stream@0")
+    break_writes("ok", failure)
+    with pytest.raises(OSError, match="planned"):
+        table.append(frame(spark, SCHEMA, rows), "stream@1")
+    assert not table.append(frame(spark, SCHEMA, rows), "stream@1")
+    assert rows_of(table.read()) == rows * 2
+    table.merge_small_files()
+    assert (rows_of(table.read()), len(table.read().inputFiles())) == (rows * 2, 1)
+
+
+@pytest.mark.parametrize("overtaken", ["delivery", "merge"])
+def test_a_writer_that_is_overtaken_keeps_the_other_s_rows(spark, tmp_path, monkeypatch, overtaken):
+    table, publish = AppendTable(spark, str(tmp_path), SCHEMA, max_files=1), files.publish_text
+    table.append(frame(spark, SCHEMA, [("a", 1)]), "first")
+    turns = iter(["delivery", "merge"])
+
+    def publish_second(*arguments):
+        if next(turns) == overtaken:
+            monkeypatch.setattr(files, "publish_text", publish)
+            table.append(frame(spark, SCHEMA, [("b", 2)]), "quick")
+        publish(*arguments)
+
+    monkeypatch.setattr(files, "publish_text", publish_second)
+    table.append(frame(spark, SCHEMA, [("c", 3)]), "slow")
+    assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_editions_replace_the_table_or_single_partitions(spark, tmp_path):
     table = EditionTable(spark, str(tmp_path), SCHEMA, "key")
     table.publish(frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
@@ -42,8 +93,11 @@ def test_editions_replace_the_table_or_single_partitions(spark, tmp_path):
     assert rows_of(table.read_newest_partitions()) == [("a", 1), ("b", 2), ("c", 2)]
 
 
-def test_a_keyed_table_follows_upserts_and_removals_through_folds(spark, tmp_path):
-    table, wanted = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_after=2), {}
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_keyed_table_follows_upserts_and_removals_through_merges(spark, tmp_path, bucketed):
+    parts, max_files = ({"bucket": bucket_of("key")}, 1) if bucketed else ({}, 6)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], parts=parts, max_files=max_files)
+    wanted = {}
     deliveries = [
         ({"a": 5, "b": 5, None: 5}, []),
         ({"a": 1, None: 1}, []),
@@ -65,12 +119,29 @@ def test_a_keyed_table_follows_upserts_and_removals_through_folds(spark, tmp_pat
 
 
 def test_small_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_after=1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_files=1)
     table.upsert(spark.range(200_000).selectExpr("sha(string(id)) AS key", "0 AS value"), "large")
     table.upsert(frame(spark, SCHEMA, [("a", 1)]), "small")
     assert table.superseded_folders() == []
     assert table.read().count() == 200_001
 
+    gone = spark.range(1).selectExpr("sha(string(id)) AS key")
+    table.upsert(frame(spark, SCHEMA, [("a", 2)]), "merged with the small", replacing=gone)
+    assert len(table.superseded_folders()) == 2
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 199_999), (2, 1)]
+
+
+def test_a_tidy_function_leaves_only_its_result(spark):
+    steps = []
+
+    @tidies_up
+    def doubled(rows):
+        steps.append(write_step(rows))
+        return steps[0].union(steps[0])
+
+    assert doubled(spark.range(3)).count() == 6
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     first, second = new_folder(spark, "trial"), new_folder(spark, "trial")

@@ -16,13 +16,17 @@ from tests.builders import (
     pings_and_timetable,
     rows_of,
 )
+from tests.sql_check import assert_same_rows, expected
 from timepoint import schemas
+from timepoint.functions.times import utc_date
 from timepoint.plans.feed import quality
 from timepoint.plans.operations.delays import backfill
 from timepoint.plans.reports.punctuality import reportable
 from timepoint.plans.store.documents import DelayStore
 from timepoint.plans.store.observations import ObservationStore
 from timepoint.sources.pings import decode_pings, read_pings
+from timepoint.sources.timetable import timetable_in
+from timepoint.streaming.queries import delay_store_compaction
 
 
 def test_an_incomplete_document_is_added_without_touching_the_others(spark, tmp_path):
@@ -31,13 +35,27 @@ def test_an_incomplete_document_is_added_without_touching_the_others(spark, tmp_
     old_files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
     new_ids = [store.insert("tram", stop_name="Quay", delay=7) for _ in range(2)]
 
-    trams = spark.read.parquet(f"{tmp_path}/store_name=tram")
+    trams = store.read("tram")
     assert rows_of(trams, "delay", "line") == [(5, 33), (7, None), (7, None)]
     assert rows_of(trams.where("delay = 7"), "doc_id") == sorted(zip(set(new_ids)))
     assert all(path.read_bytes() == content for path, content in old_files.items())
     assert rows_of(reportable(store.read()), "delay") == [(5,)]
 
 
+def test_a_collection_s_date_is_read_alone(spark, tmp_path):
+    store = DelayStore(spark, str(tmp_path))
+    docs = [doc(at(0, days), days, store=kind) for days in (0, 1) for kind in ("bus", "tram")]
+    store.load(frame(spark, schemas.DELAY_DOCS, docs), "documents")
+    alone = store.read("bus", SERVICE_DATE)
+    assert (rows_of(alone, "store_name", "delay"), len(alone.inputFiles())) == ([("bus", 0)], 1)
+
+
+def test_many_deliveries_leave_each_date_whole_and_in_few_files(spark, sample_dir):
+    summary = delay_store_compaction(spark, sample_dir).toArrow()
+    assert_same_rows(summary.drop("data_files"), expected(sample_dir, "stored_by_date"))
+    assert set(summary["data_files"].to_pylist()) <= {1, 2, 3, 4}
+
+
 def test_a_document_with_an_unknown_field_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="dealy"):
         DelayStore(spark, str(tmp_path)).insert("tram", dealy=7)
@@ -74,6 +92,17 @@ def test_a_backfill_replaces_only_the_service_dates_that_it_computes(spark, tmp_
     assert run_on(at("24:12:00")) == [(eve, -60), (SERVICE_DATE, 120)]
 
 
+def test_backfills_date_by_date_equal_one_of_the_whole_archive(spark, sample_dir, tmp_path):
+    pings, timetable = read_pings(spark, sample_dir), timetable_in(spark, sample_dir)
+    dates = SERVICE_DATE, SERVICE_DATE + dt.timedelta(days=1)
+    for date in dates:
+        recent = pings.where(utc_date("broker_ts") >= date)
+        daily = backfill(recent, timetable, f"{tmp_path}/daily", date, date)
+    whole = backfill(pings, timetable, f"{tmp_path}/whole")
+    assert rows_of(daily) == rows_of(whole.where(whole["service_date"].between(*dates)))
+    assert set(rows_of(daily, "service_date")) == set(zip(dates))
+
+
 def test_bad_messages_are_quarantined_byte_for_byte(spark, tmp_path):
     # The bytes that are no text are made up for the test.
     sent = [ping(at(1)), message("tram", b"\xff", b"\x00\xfe"), ping(at(2), position=(0, 0))]

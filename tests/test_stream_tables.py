@@ -1,5 +1,6 @@
 """A stream's table must not depend on arrival order, batching, restarts or crashes."""
 
+import re
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -9,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, deliver, ping, rows_of
+from tests.builders import at, delay_message, deliver, departure, ping, rows_of
 from tests.sql_check import assert_same_rows, expected
 from timepoint import jobs, schemas
 from timepoint.sources.broker import stream_messages
 from timepoint.sources.tables import stream_parquet, table_path
-from timepoint.streaming import alerts, connections, feed, reports, sessions, tracking, words
+from timepoint.sources.timetable import read_timetable
+from timepoint.storage import files
+from timepoint.streaming import alerts, board, connections, feed, reports, sessions, tracking, words
 from timepoint.streaming.runner import StreamRun, wait_for
 
 
@@ -37,6 +40,11 @@ def connect(spark, source, timetable, output, run):
     jobs.follow_delays(spark, "connections", source, output, run)
 
 
+def keep_board(spark, source, timetable, output, run):
+    inputs = stream_messages(spark, source), read_timetable(spark, timetable)
+    wait_for(board.start_board(*inputs, output, run))
+
+
 def count_words(spark, source, timetable, output, run):
     texts = stream_parquet(spark, source, schemas.TEXTS, "doc_id")
     wait_for(words.start_word_counts(texts, output, run))
@@ -63,6 +71,7 @@ CASES = {
     "scheduled_time_distance_stream": of_pings(
         partial(jobs.track_schedule, table="due-distances"), tracking.due_distances_table
     ),
+    "departure_board_stream": of_pings(keep_board, board.board_table),
     "line_delay_window_stream": of_delays(
         all_topics(reports.start_line_windows), reports.line_windows_table
     ),
@@ -108,6 +117,69 @@ def test_shuffled_deliveries_and_a_crash_give_the_same_table(
     assert_same_rows(case.open_table(spark, output).read(), expected(awkward_dir, name))
 
 
+def a_delay(time, number, delay=400):
+    return delay_message(time, delay, slot=f"133/{number}", stop_id=f"{number}/01", store="bus")
+
+
+def a_named_delay(time, number, delay=400):
+    *position, value = a_delay(time, number, delay)
+    return *position, value.replace(b"Quay", b"Quay %d" % number)
+
+
+def a_ping(time, number, delay=None):
+    return ping(time, fleet_no=str(number))
+
+
+@pytest.mark.parametrize(
+    ("name", "record", "days_read"),
+    [
+        ("stop_punctuality_stream", a_named_delay, 1),
+        ("delay_alert_stream", partial(a_delay, delay=0), 2),
+        ("tram_bus_connection_stream", a_delay, 1),
+        ("vehicle_sessions_stream", a_ping, 2),
+    ],
+)
+def test_a_very_late_record_reads_only_the_parts_that_it_can_change(
+    spark, tmp_path, monkeypatch, name, record, days_read
+):
+    def run_on(records):
+        trams = [("tramDelay", *rest) for _, *rest in records if "connection" in name]
+        deliver(tmp_path / "source", records + trams)
+        run = StreamRun(str(tmp_path / "checkpoint"))
+        CASES[name].job(spark, str(tmp_path / "source"), None, str(tmp_path / "output"), run)
+
+    def read_and_note(spark, schema, folders, root):
+        parts.update(re.findall(r"(bucket=\d+)/(\S*)", " ".join(folders)))
+        return read(spark, schema, folders, root)
+
+    run_on([record(at("12:00:00", days), n) for days in (0, 14, 28) for n in range(6)])
+    read, parts = files.read_folders, set()
+    monkeypatch.setattr(files, "read_folders", read_and_note)
+    run_on([record(at("12:01:00", 14), 3, delay=300)])
+    assert len({folder.name for folder in tmp_path.rglob("bucket=*")}) > 3
+    assert (len(dict(parts)), len(parts)) == (1, days_read)
+
+
+def test_the_board_shifts_a_slot_s_departures_until_its_delay_is_stale(spark, tmp_path):
+    clocks = {"33/1": ["23:50:00", "24:05:00", "24:40:00"], "33/2": ["00:06:00", "00:07:00"]}
+    rows = [departure(clock, slot) for slot, own in clocks.items() for clock in own]
+    deliver(tmp_path / "timetable", rows, schemas.TIMETABLE)
+    places = {name: str(tmp_path / name) for name in ("source", "timetable", "output")}
+
+    def board_after(message):
+        deliver(tmp_path / "source", [message])
+        run = StreamRun(str(tmp_path / "checkpoint"), run_limit_s=0)
+        jobs.track_schedule(spark, "departure-board", **places, run=run, name="board")
+        return rows_of(spark.table("board"), "board_no", "vehicle_id", "live_delay", "expected_at")
+
+    assert board_after(ping(at("23:51:30"))) == [
+        (1, "33/2", None, at("24:06:00")),
+        (2, "33/1", 90, at("24:06:30")),
+        (3, "33/2", None, at("24:07:00")),
+    ]
+    assert board_after(ping(at("24:21:31"), slot="9/9")) == [(1, "33/1", None, at("24:40:00"))]
+
+
 def test_the_archive_holds_every_byte_once_and_can_be_replayed(spark, awkward_dir, tmp_path):
     source, archive, decoded = (str(tmp_path / name) for name in ("source", "archive", "decoded"))
     for _ in arrive_in_parts(awkward_dir, "ping_messages", tmp_path / "source"):
@@ -138,8 +210,9 @@ def test_complete_mode_stores_all_counts_with_every_bounded_delivery(spark, tmp_
     texts = stream_parquet(spark, str(tmp_path / "source"), schemas.TEXTS, "doc_id", 1)
     run = StreamRun(str(tmp_path / "checkpoint"))
     wait_for(words.start_word_counts(texts, str(tmp_path / "counts"), run, "complete"))
-    _, second = sorted(tmp_path.glob("counts/version=*"))
-    assert rows_of(spark.read.parquet(str(second))) == [("a", 1), ("b", 2), ("c", 1)]
+    _, second = sorted(tmp_path.glob("counts/_data/write=*"))
+    counts = rows_of(spark.read.parquet(str(second)), "word", "word_count")
+    assert counts == [("a", 1), ("b", 2), ("c", 1)]
 
 
 def test_a_named_table_can_be_queried_while_its_stream_runs(spark, tmp_path):

@@ -1,7 +1,8 @@
 """The jobs that a scheduler runs: each reads from and writes to the places that it is given.
 
 A ``source`` or a stream's ``output`` is an address: ``kafka://host:port`` or a Parquet log. A
-stream's ``run`` names its checkpoint and its run limit, 7200 seconds by default.
+stream's ``run`` names its checkpoint and its run limit, 7200 seconds by default, and the job tells
+whether it left input for the next run.
 """
 
 import datetime as dt
@@ -21,10 +22,10 @@ from timepoint.plans.operations.delays import backfill
 from timepoint.plans.store.documents import DelayStore
 from timepoint.plans.store.observations import ObservationStore
 from timepoint.plans.store.replay import replay_documents
-from timepoint.plans.timetable import cleaning, editions
+from timepoint.plans.timetable import cleaning, editions, gtfs
 from timepoint.plans.timetable.download import download
 from timepoint.sources.broker import stream_messages
-from timepoint.sources.delays import DELAY_TOPICS
+from timepoint.sources.delays import DELAY_TOPICS, read_stored_delays
 from timepoint.sources.payloads import Landing
 from timepoint.sources.pings import decode_pings
 from timepoint.sources.tables import read_parquet
@@ -32,6 +33,8 @@ from timepoint.sources.timetable import read_timetable
 from timepoint.storage.workspace import new_folder, observe
 from timepoint.streaming import (
     alerts,
+    backlog,
+    board,
     connections,
     delays,
     feed,
@@ -43,7 +46,7 @@ from timepoint.streaming import (
 )
 from timepoint.streaming.end_to_end import run_end_to_end
 from timepoint.streaming.progress import ProgressLog
-from timepoint.streaming.runner import StreamRun, wait_for
+from timepoint.streaming.runner import Outcome, StreamRun, wait_for
 
 _log = logging.getLogger(__name__)
 
@@ -58,6 +61,7 @@ _LIVE_TABLES = {
     "best-delays": tracking.best_delays_table,
     "snapshot": tracking.delay_snapshot_table,
     "due-distances": tracking.due_distances_table,
+    "departure-board": board.board_table,
     "line-windows": reports.line_windows_table,
     "stop-report": reports.stop_report_table,
     "alerts": alerts.alerts_table,
@@ -118,6 +122,13 @@ def anchor_timetable(
     _log.info("%(bad)d of %(rows)d departures have a malformed clock", counts.get)
 
 
+def export_gtfs(
+    spark: SparkSession, timetable: str, output: str, details: gtfs.FeedDetails
+) -> gtfs.Export:
+    """Publish a timetable as a GTFS feed, check its ids, and count the rows left out."""
+    return gtfs.export_feed(read_timetable(spark, timetable), output, details)
+
+
 def stream_delays(
     spark: SparkSession,
     transport: Transport,
@@ -127,18 +138,23 @@ def stream_delays(
     run: StreamRun,
     rules: delays.DelayRules = delays.USUAL_RULES,
     progress: str | None = None,
-) -> None:
+) -> Outcome:
     """Match bus or tram positions with the timetable and publish the delays.
 
     ``progress`` is the path of a table that gets a row for every delivery.
     """
-    delays.run_delay_stream(spark, transport, source, timetable, output, run, rules, progress)
+    places = source, timetable, output
+    return delays.run_delay_stream(spark, transport, *places, run, rules, progress)
 
 
-def store_delays(spark: SparkSession, source: str, store: str, run: StreamRun) -> None:
+def store_delays(spark: SparkSession, source: str, store: str, run: StreamRun) -> Outcome:
     """Move published delays into the bus and tram collections."""
-    query = delays.start_store_sink(source, DelayStore(spark, store), run)
-    wait_for(query, limit_s=run.run_limit_s)
+    return wait_for(delays.start_store_sink(source, DelayStore(spark, store), run))
+
+
+def describe_store(spark: SparkSession, store: str) -> DataFrame:
+    """Give the documents, mean delay and data files of each collection and date of a store."""
+    return DelayStore(spark, store).summary()
 
 
 def end_to_end(
@@ -161,41 +177,63 @@ def follow_pings(
     output: str,
     run: StreamRun,
     lateness: str | None = None,
-) -> None:
+    name: str | None = None,
+) -> Outcome:
     """Keep one of the tables that are made from the position feed alone.
 
-    ``distinct`` remembers every ping, unless it is given a ``lateness`` such as ``2 days``.
+    ``distinct`` remembers every ping, unless it is given a ``lateness`` such as ``2 days``. SQL can
+    query ``decoded`` by a ``name`` while it grows.
     """
     start = {
         "archive": feed.start_archive,
-        "decoded": feed.start_decoded_pings,
+        "decoded": partial(feed.start_decoded_pings, name=name),
         "distinct": partial(feed.start_distinct_pings, lateness=lateness),
         "last-positions": feed.start_last_positions,
         "activity": feed.start_hourly_activity,
         "sessions": sessions.start_sessions,
     }[table]
     messages = stream_messages(spark, source, TRANSPORTS, run.per_delivery)
-    wait_for(start(messages, output, run), limit_s=run.run_limit_s)
+    return wait_for(start(messages, output, run))
+
+
+def catch_up(
+    spark: SparkSession,
+    source: str,
+    name: str,
+    checkpoint: str,
+    run_limit_s: float = backlog.RUN_LIMIT_S,
+    per_delivery: int | None = None,
+    output: str | None = None,
+) -> Outcome:
+    """Decode waiting position messages for a limited time, into a table queried by ``name``.
+
+    The table is kept at ``output``, by default in the checkpoint's folder.
+    """
+    return backlog.catch_up(spark, source, name, checkpoint, run_limit_s, per_delivery, output)
 
 
 def track_schedule(
     spark: SparkSession,
-    table: Literal["best-delays", "snapshot", "due-distances"],
+    table: Literal["best-delays", "snapshot", "due-distances", "departure-board"],
     source: str,
     timetable: str,
     output: str,
     run: StreamRun,
     transports: Sequence[Transport] = TRANSPORTS,
-) -> None:
-    """Keep one of the tables that hold the position feed against the timetable."""
+    name: str | None = None,
+) -> Outcome:
+    """Keep one of the tables that hold the position feed against the timetable.
+
+    With a ``name``, SQL can query the table while it changes.
+    """
     start = {
         "best-delays": tracking.start_best_delays,
         "snapshot": tracking.start_delay_snapshot,
         "due-distances": tracking.start_due_distances,
+        "departure-board": board.start_board,
     }[table]
     messages = stream_messages(spark, source, transports, run.per_delivery)
-    inputs = messages, read_timetable(spark, timetable)
-    wait_for(start(*inputs, output, run), limit_s=run.run_limit_s)
+    return wait_for(start(messages, read_timetable(spark, timetable), output, run, name))
 
 
 def follow_delays(
@@ -204,7 +242,7 @@ def follow_delays(
     source: str,
     output: str,
     run: StreamRun,
-) -> None:
+) -> Outcome:
     """Keep one of the tables that are made from the delay topics."""
     tram, bus = DELAY_TOPICS["tram"], DELAY_TOPICS["bus"]
     start, reads = {
@@ -214,7 +252,7 @@ def follow_delays(
         "connections": (connections.start_connections, [[tram], [bus]]),
     }[table]
     inputs = (stream_messages(spark, source, topics, run.per_delivery) for topics in reads)
-    wait_for(start(*inputs, output, run), limit_s=run.run_limit_s)
+    return wait_for(start(*inputs, output, run))
 
 
 def read_live(spark: SparkSession, table: Literal[*_LIVE_TABLES], path: str) -> DataFrame:
@@ -235,8 +273,8 @@ def watch_topic(
         "string(msg_key) AS key", "string(msg_value) AS text"
     )
     shown, mode = (words.count_words(texts), "complete") if count_words else (texts, "append")
-    run = StreamRun(new_folder(spark, "watch"), follow)
-    wait_for(sinks.to_console(shown, run, mode), limit_s=run_limit_s)
+    run = StreamRun(new_folder(spark, "watch"), follow, run_limit_s=run_limit_s)
+    wait_for(sinks.to_console(shown, run, mode))
 
 
 def insert_delay(
@@ -275,7 +313,7 @@ def merge_delays(
     """
     observations = ObservationStore(spark, store)
     if kind == "documents":
-        merged = observations.merge(read_parquet(spark, source, schemas.DELAY_DOCS), delivery)
+        merged = observations.merge(read_stored_delays(spark, source), delivery)
     else:
         messages = read_parquet(spark, source, schemas.MESSAGES)
         merged = observations.merge_messages(messages, delivery)
@@ -284,7 +322,7 @@ def merge_delays(
 
 def replay_delays(spark: SparkSession, store: str, output: str) -> None:
     """Publish the stored delays again as messages of the delay topics."""
-    replay_documents(read_parquet(spark, store, schemas.DELAY_DOCS), output)
+    replay_documents(read_stored_delays(spark, store), output)
 
 
 def validate_pings(spark: SparkSession, archive: str, output: str) -> DataFrame:
@@ -292,10 +330,21 @@ def validate_pings(spark: SparkSession, archive: str, output: str) -> DataFrame:
     return quality.validate(decode_pings(read_parquet(spark, archive, schemas.MESSAGES)), output)
 
 
-def backfill_delays(spark: SparkSession, archive: str, timetable: str, output: str) -> None:
-    """Recompute signed delays from archived messages, replacing the service dates they cover."""
+def backfill_delays(
+    spark: SparkSession,
+    archive: str,
+    timetable: str,
+    output: str,
+    first_date: dt.date | None = None,
+    last_date: dt.date | None = None,
+) -> None:
+    """Recompute signed delays from archived messages, replacing the service dates they cover.
+
+    Give ``first_date`` and ``last_date`` unless the archive is complete: a few stale pings, or
+    those after midnight, would otherwise replace a whole earlier date.
+    """
     pings = decode_pings(read_parquet(spark, archive, schemas.MESSAGES))
-    backfill(pings, read_timetable(spark, timetable), output)
+    backfill(pings, read_timetable(spark, timetable), output, first_date, last_date)
 
 
 def train_model(
@@ -311,7 +360,7 @@ def train_model(
         "late-risk": forecasts.forecast_late_risk,
         "travel-time": forecasts.forecast_travel_times,
     }[model]
-    train(read_parquet(spark, store, schemas.DELAY_DOCS), split_at, folder)
+    train(read_stored_delays(spark, store), split_at, folder)
     return spark.read.parquet(f"{folder}/metrics")
 
 

@@ -1,7 +1,7 @@
 """The bus and tram collections of delay documents that the reports read."""
 
+import datetime as dt
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,56 +9,80 @@ from pyspark.sql.types import StructType
 
 from timepoint import schemas
 from timepoint.functions.codes import TRANSPORTS
-from timepoint.storage.tables import AppendTable
+from timepoint.functions.times import parse_instant, utc_date
+from timepoint.sources.delays import OUTLIER_DELAY_S
+from timepoint.storage.live import AppendTable
 
 _DOCUMENT = (
     "doc_id string, vehicle_id string, stop_name string, stop_id string, line bigint, "
     "ts_text string, delay bigint, msg_partition int, msg_offset bigint"
 )
+_SMALL_FILES_PER_DATE = 4
 
 
 class DelayStore:
-    """A folder with the Parquet collections ``store_name=bus`` and ``store_name=tram``.
+    """The ``bus`` and ``tram`` collections, laid out by collection and UTC date of observation.
 
-    Each can be read alone, and the folder as a whole serves as a ``delay_docs`` table. Documents
-    that came from a message also keep its partition and offset.
+    Each collection and date can be read alone, and its small files are merged as deliveries come.
+    The folder serves as the ``delay_docs`` table of a data folder. Documents that came from a
+    message also keep its partition and offset.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._collections = {
-            name: AppendTable(spark, f"{path}/store_name={name}", _DOCUMENT) for name in TRANSPORTS
-        }
+        self.table = AppendTable(
+            spark,
+            path,
+            f"store_name string, {_DOCUMENT}, obs_date date",
+            parts={name: F.col(name) for name in ("store_name", "obs_date")},
+            max_files=_SMALL_FILES_PER_DATE,
+        )
+
+    def load(self, docs: DataFrame, delivery: str) -> None:
+        """Add documents to the collections that their ``store_name`` names, once per delivery.
 
-    def append(self, store_name: str, docs: DataFrame, delivery: str) -> None:
-        """Add documents to a collection, once per delivery. Fields that they lack are null."""
+        Fields that they lack are null.
+        """
         fields = (
             (docs[field.name] if field.name in docs.columns else F.lit(None))
             .cast(field.dataType)
             .alias(field.name)
             for field in StructType.fromDDL(_DOCUMENT)
         )
-        self._collections[store_name].append(docs.select(*fields), delivery)
-
-    def load(self, docs: DataFrame, delivery: str) -> None:
-        """Add documents to the collections that their ``store_name`` names."""
-        for name in self._collections:
-            self.append(name, docs.where(F.col("store_name") == name), delivery)
+        docs = docs.where(F.col("store_name").isin(*TRANSPORTS)).select("store_name", *fields)
+        self.table.append(docs.withColumn("obs_date", utc_date(parse_instant("ts_text"))), delivery)
 
     def insert(self, store_name: str, **fields: str | int | None) -> str:
         """Add one hand-made document under a new id, and return the id."""
         unknown = set(fields) - (set(schemas.column_names(_DOCUMENT)) - {"doc_id"})
         if unknown:
             raise ValueError(f"a delay document cannot be given {', '.join(sorted(unknown))}")
+        if store_name not in TRANSPORTS:
+            raise ValueError(f"there is no collection {store_name}")
         doc_id = uuid.uuid4().hex
-        values = (F.lit(value).alias(name) for name, value in {"doc_id": doc_id, **fields}.items())
-        self.append(store_name, self.spark.range(0, 1, 1, 1).select(*values), f"insert-{doc_id}")
+        document = {"store_name": store_name, "doc_id": doc_id, **fields}
+        values = (F.lit(value).alias(name) for name, value in document.items())
+        self.load(self.spark.range(0, 1, 1, 1).select(*values), f"insert@{doc_id}")
         return doc_id
 
-    def read(self, store_name: str | None = None) -> DataFrame:
-        """The documents of one collection or of both, with their ``store_name``."""
-        collections = (
-            self._collections[name].read().select(F.lit(name).alias("store_name"), "*")
-            for name in ([store_name] if store_name else self._collections)
+    def read(self, store_name: str | None = None, obs_date: dt.date | None = None) -> DataFrame:
+        """The documents of one collection or of both, and of one ``obs_date`` or of all."""
+        if store_name is None:
+            docs = self.table.read()
+            return docs.where(F.col("obs_date") == obs_date) if obs_date else docs
+        dated = f"obs_date={obs_date}/" if obs_date else ""
+        return self.table.read(f"store_name={store_name}/{dated}")
+
+    def summary(self) -> DataFrame:
+        """Per collection and date: its documents, their mean plausible delay and their files."""
+        return (
+            self.read()
+            .withColumn("file", F.input_file_name())
+            .groupBy("store_name", "obs_date")
+            .agg(
+                F.count("*").alias("docs"),
+                F.count("msg_offset").alias("streamed_docs"),
+                F.avg(F.when(F.col("delay") < OUTLIER_DELAY_S, F.col("delay"))).alias("avg_delay"),
+                F.count_distinct("file").alias("data_files"),
+            )
         )
-        return reduce(DataFrame.union, collections)

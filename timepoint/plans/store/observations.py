@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from timepoint import schemas
 from timepoint.operators.matching import CALL, least_delay
 from timepoint.sources.delays import decode_delays, with_observed_at
-from timepoint.storage.tables import AppendTable, KeyedTable
+from timepoint.storage.live import KeyedTable
+from timepoint.storage.tables import DeliveryLog
 from timepoint.storage.workspace import checkpoint
 
 OBSERVATION = ("store_name", *CALL, "observed_at")
@@ -22,7 +23,7 @@ class ObservationStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.observations = KeyedTable(spark, f"{path}/observations", _OBSERVATIONS, OBSERVATION)
-        self.rejects = AppendTable(spark, f"{path}/rejects", schemas.DELAY_DOCS)
+        self.rejects = DeliveryLog(spark, f"{path}/rejects", schemas.DELAY_DOCS)
 
     def merge(self, docs: DataFrame, delivery: str) -> DataFrame:
         """Upsert documents; return every observation with its delay and this merge's ``outcome``.

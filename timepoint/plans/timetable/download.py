@@ -18,7 +18,7 @@ from timepoint.plans.timetable.landing import open_requests
 from timepoint.sources.payloads import LINE_AT_POST, Landing, parse_responses
 from timepoint.sources.tables import table_path
 from timepoint.storage import files
-from timepoint.storage.tables import AppendTable
+from timepoint.storage.tables import DeliveryLog
 from timepoint.storage.workspace import write_and_count
 
 # What an interruption can lose: answers are stored after about this many per connection.
@@ -40,7 +40,7 @@ def download(
     post and line. Executors make the requests, at most ``connections`` at a time.
     """
     stops, lines, departures = tables = [
-        AppendTable(spark, table_path(folder, name), schemas.TABLES[name])
+        DeliveryLog(spark, table_path(folder, name), schemas.TABLES[name])
         for name in ("stop_payloads", "line_payloads", "departure_payloads")
     ]
     for table in tables:
@@ -49,7 +49,7 @@ def download(
     def still_open() -> DataFrame:
         return open_requests(Landing(*(table.read() for table in tables)))
 
-    def land(requests: DataFrame, url: Column, table: AppendTable) -> None:
+    def land(requests: DataFrame, url: Column, table: DeliveryLog) -> None:
         delivery = uuid.uuid4().hex
         first_id = table.read().agg(F.max("response_id") + 1).first()[0] or 0
         answers = {

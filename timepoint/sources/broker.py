@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from timepoint import schemas
 from timepoint.sources.tables import stream_parquet
-from timepoint.storage.tables import AppendTable
+from timepoint.storage.tables import DeliveryLog
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -26,9 +26,21 @@ def kafka_options(address: str) -> dict[str, str] | None:
     return {"kafka.bootstrap.servers": servers, **dict(parse_qsl(options))}
 
 
-def message_log(spark: SparkSession, path: str) -> AppendTable:
+def subscription(
+    address: str, topics: Sequence[str], per_delivery: int | None = None
+) -> dict[str, str]:
+    """The connector options that read some topics at a Kafka address."""
+    if not topics:
+        raise ValueError("name the topics to read from Kafka")
+    options = {"startingOffsets": "earliest", **kafka_options(address)}
+    if per_delivery:
+        options["maxOffsetsPerTrigger"] = str(per_delivery)
+    return options | {"subscribe": ",".join(topics)}
+
+
+def message_log(spark: SparkSession, path: str) -> DeliveryLog:
     """A Parquet log that messages are appended to."""
-    return AppendTable(spark, path, schemas.MESSAGES)
+    return DeliveryLog(spark, path, schemas.MESSAGES)
 
 
 def stream_messages(
@@ -41,15 +53,10 @@ def stream_messages(
 
     ``per_delivery`` bounds a delivery: in messages for Kafka, in files for a log.
     """
-    options = kafka_options(address)
-    if options is None:
+    if kafka_options(address) is None:
         log = stream_parquet(spark, address, schemas.MESSAGES, "msg_offset", per_delivery)
         return log.where(F.col("topic").isin(*topics)) if topics else log
-    if not topics:
-        raise ValueError("name the topics to read from Kafka")
-    options = {"startingOffsets": "earliest", **options, "subscribe": ",".join(topics)}
-    if per_delivery:
-        options["maxOffsetsPerTrigger"] = str(per_delivery)
+    options = subscription(address, topics, per_delivery)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

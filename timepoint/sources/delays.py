@@ -7,8 +7,9 @@ from timepoint.functions.codes import TRANSPORTS
 from timepoint.functions.jsontext import INTEGER, TEXT, with_json_fields
 from timepoint.functions.times import parse_instant
 from timepoint.operators.projection import with_columns_once
-from timepoint.schemas import LOG_POSITION
-from timepoint.sources.tables import read_table
+from timepoint.schemas import DELAY_DOCS, LOG_POSITION
+from timepoint.sources.tables import read_parquet, table_path
+from timepoint.storage.live import AppendTable
 
 # The members of a delay message in their published order, each with its column and type.
 DELAY_MEMBERS = {
@@ -64,9 +65,15 @@ def encode_delays(delays: DataFrame, store_name: Column) -> DataFrame:
     )
 
 
+def read_stored_delays(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of a delay store, or of a plain Parquet table with their columns."""
+    store = AppendTable(spark, path, DELAY_DOCS)
+    return store.read() if store.exists() else read_parquet(spark, path, DELAY_DOCS)
+
+
 def read_delay_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``delay_docs`` of a data folder."""
-    return read_table(spark, data_dir, "delay_docs")
+    return read_stored_delays(spark, table_path(data_dir, "delay_docs"))
 
 
 def plausible(delays: DataFrame, below_s: int = OUTLIER_DELAY_S) -> DataFrame:

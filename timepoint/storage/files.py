@@ -1,13 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# A local file system renames over an existing file, so writers in one process take turns.
+_RENAMING = threading.Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -42,10 +46,30 @@ def names_in(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix) and name[0] not in "_.")
 
 
-def bytes_in(spark: SparkSession, path: str) -> int:
-    """The size of all files in a folder."""
+def file_sizes(spark: SparkSession, folder: str, depth: int) -> dict[str, list[int]]:
+    """The sizes of the data files ``depth`` folders down, by their ``a/b/`` path below it."""
+    system, pattern = _locate(spark, f"{folder}/{'*/' * depth}part-*")
+    sizes: dict[str, list[int]] = {}
+    for status in system.globStatus(pattern) or ():
+        levels = status.getPath().toString().split("/")[-1 - depth : -1]
+        sizes.setdefault("".join(f"{level}/" for level in levels), []).append(status.getLen())
+    return sizes
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, located = _locate(spark, path)
-    return system.getContentSummary(located).getLength()
+    with closing(system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    with temporary_folder(spark, path.rpartition("/")[0]) as hidden:
+        system, located = _locate(spark, f"{hidden}/text")
+        with closing(system.create(located)) as stream:
+            stream.write(text.encode())
+        _move_into_place(spark, f"{hidden}/text", path)
 
 
 @contextmanager
@@ -70,11 +94,7 @@ def publish_folder(
     spark, target = rows.sparkSession, f"{parent}/{name}"
     with temporary_folder(spark, parent) as hidden:
         rows.write.partitionBy(*partition_by).parquet(hidden)
-        system, destination = _locate(spark, target)
-        if system.exists(destination):
-            raise FileExistsError(f"another writer has published {target}")
-        if not system.rename(_locate(spark, hidden)[1], destination):
-            raise OSError(f"could not rename {hidden} to {target}")
+        _move_into_place(spark, hidden, target)
     return target
 
 
@@ -91,6 +111,16 @@ def read_folders(
     return (reader.option("basePath", root) if root else reader).parquet(*folders)
 
 
+def _move_into_place(spark: SparkSession, hidden: str, target: str) -> None:
+    system, destination = _locate(spark, target)
+    with _RENAMING:
+        if not system.exists(destination) and system.rename(_locate(spark, hidden)[1], destination):
+            return
+    if system.exists(destination):
+        raise FileExistsError(f"another writer has published {target}")
+    raise OSError(f"could not rename {hidden} to {target}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -1,25 +1,22 @@
-"""Three ways to change a Parquet table safely: append to it, replace it, or update it by key.
+"""Plain Parquet tables that are appended to or replaced safely.
 
-Every change is a new folder that appears atomically; nothing is overwritten or deleted. A change
-made on behalf of a delivery carries the delivery's id, so making it again has no effect. Several
-writers may append to a table at once; the other two kinds take one writer at a time.
+Every change is a new folder that appears atomically; nothing is overwritten or deleted. For tables
+that change every few seconds, see :mod:`timepoint.storage.live`.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from timepoint.schemas import column_names
 from timepoint.storage import files
 
-# Opening a folder costs a reader about as much as reading this much of it.
-_OPENING_BYTES = 4 * 1024**2
-
 
 @dataclass(frozen=True)
-class _Table:
+class Table:
+    """Where a table is, and its declared schema."""
+
     spark: SparkSession
     path: str
     schema: str
@@ -30,17 +27,23 @@ class _Table:
         return column_names(self.schema)
 
 
-class AppendTable(_Table):
-    """A table that only grows, by one ``delivery=<id>`` folder at a time."""
+class DeliveryLog(Table):
+    """A table that only grows, by one ``delivery=<id>`` folder at a time, from any writers.
+
+    Its files are never merged, so that a stream can read each of them once.
+    """
 
     def append(self, rows: DataFrame, delivery: str) -> bool:
         """Add rows unless this delivery is stored already; tell whether they were added."""
-        name = f"delivery={delivery}"
-        if files.exists(self.spark, f"{self.path}/{name}"):
+        if files.exists(self.spark, self.folder_of(delivery)):
             return False
-        files.publish_folder(rows.select(self.columns), self.path, name)
+        files.publish_folder(rows.select(self.columns), self.path, f"delivery={delivery}")
         return True
 
+    def folder_of(self, delivery: str) -> str:
+        """Where a delivery is stored."""
+        return f"{self.path}/delivery={delivery}"
+
     def read(self) -> DataFrame:
         """All rows appended so far."""
         folders = [self.path] if files.exists(self.spark, self.path) else []
@@ -48,7 +51,7 @@ class AppendTable(_Table):
 
 
 @dataclass(frozen=True)
-class EditionTable(_Table):
+class EditionTable(Table):
     """A table replaced by numbered editions, laid out as ``edition=<n>/<partition>=<value>``."""
 
     partition: str
@@ -78,87 +81,3 @@ class EditionTable(_Table):
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return files.read_folders(self.spark, self.schema, folders, self.path).select(self.columns)
-
-
-@dataclass(frozen=True)
-class KeyedTable(_Table):
-    """A table with one current row per key, for results that a stream keeps changing.
-
-    A delivery stores only the rows that it changes, so its cost doesn't grow with the table.
-    Folders are named ``version=<n>.<full or changes>.<delivery>``. The current rows are the newest
-    full version overlaid with the changes after it. Every ``fold_after`` deliveries these are
-    folded into a new full version, provided that they have become costlier to read than it is.
-    """
-
-    keys: Sequence[str]
-    fold_after: int = 32
-
-    def has(self, delivery: str) -> bool:
-        """Whether a delivery is the last one stored, which is the only one a stream repeats."""
-        return any(name.endswith(f".{delivery}") for name in self._versions()[-1:])
-
-    def replace(self, rows: DataFrame, delivery: str) -> bool:
-        """Make ``rows`` the whole table; tell whether the delivery was new."""
-        if self.has(delivery):
-            return False
-        self._publish(rows.select(self.columns), "full", delivery)
-        return True
-
-    def upsert(self, rows: DataFrame, delivery: str, replacing: DataFrame | None = None) -> bool:
-        """Insert or update rows by key; tell whether the delivery was new.
-
-        Keys of ``replacing`` that are not among the rows leave the table.
-        """
-        if not self._versions():
-            return self.replace(rows, delivery)
-        if self.has(delivery):
-            return False
-        changes = rows.select(*self.columns, F.lit(True).alias("present"))
-        if replacing is not None:
-            gone = replacing.select(*self.keys, F.lit(False).alias("present"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._publish(changes, "changes", delivery)
-        if self._is_worth_folding():
-            self._publish(self.read(), "full", delivery)
-        return True
-
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays as it is when the table changes afterwards."""
-        folders = self._folders_in_use()
-        full = files.read_folders(self.spark, self.schema, folders[:1])
-        if len(folders) < 2:
-            return full
-        schema = f"{self.schema}, present boolean, version string"
-        newest = (
-            files.read_folders(self.spark, schema, folders[1:], self.path)
-            .groupBy(*self.keys)
-            .agg(F.max(F.struct("version", "present", *self.columns)).alias("change"))
-        )
-        same_key = [full[key].eqNullSafe(newest[key]) for key in self.keys]
-        changed = newest.where("change.present").select("change.*").select(self.columns)
-        return full.join(newest, same_key, "left_anti").unionByName(changed)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to expire."""
-        folders = [f"{self.path}/{name}" for name in self._versions()]
-        return folders[: len(folders) - len(self._folders_in_use())]
-
-    def _versions(self) -> list[str]:
-        return files.names_in(self.spark, self.path, "version=")
-
-    def _folders_in_use(self) -> list[str]:
-        names = self._versions()
-        full = [at for at, name in enumerate(names) if name.split(".")[1] == "full"]
-        return [f"{self.path}/{name}" for name in names[max(full, default=0) :]]
-
-    def _is_worth_folding(self) -> bool:
-        full, *changes = self._folders_in_use()
-        if len(changes) % self.fold_after:
-            return False
-        changed = sum(files.bytes_in(self.spark, folder) + _OPENING_BYTES for folder in changes)
-        return changed >= files.bytes_in(self.spark, full)
-
-    def _publish(self, rows: DataFrame, kind: str, delivery: str) -> None:
-        numbers = (int(name.removeprefix("version=").split(".")[0]) for name in self._versions())
-        name = f"version={max(numbers, default=0) + 1:012d}.{kind}.{delivery}"
-        files.publish_folder(rows, self.path, name)

@@ -2,24 +2,27 @@
 
 A late reading can move, split or withdraw an alert, so the readings are kept in a table too. Each
 delivery goes through a slot's readings again only from the first moment that it can have changed.
+Both tables are divided by slot and day, so it reads no other slots' buckets and no earlier days.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.functions.times import seconds_of
+from timepoint.functions.times import DAY_S, period_no
 from timepoint.operators.joins import Lookup
 from timepoint.operators.matching import least_delay
 from timepoint.operators.sequences import spells
 from timepoint.sources.delays import decode_delays, plausible, timed
-from timepoint.storage.tables import KeyedTable
+from timepoint.storage.live import KeyedTable, bucket_of
 from timepoint.storage.workspace import checkpoint
-from timepoint.streaming.runner import Delivery, StreamRun, for_each_delivery
+from timepoint.streaming.runner import Delivery, Stream, StreamRun, for_each_delivery
 
 RAISE_FROM_S = 300
 CLEAR_UP_TO_S = 120
 
+# The day under which open alerts are stored, later than any real one.
+_OPEN_DAY = 10**8
+
 
 def find_alerts(
     readings: DataFrame, raise_from_s: int = RAISE_FROM_S, clear_up_to_s: int = CLEAR_UP_TO_S
@@ -52,22 +55,23 @@ def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
         "vehicle_id string, raised_at timestamp, cleared_at timestamp, readings bigint, "
         "peak_delay bigint"
     )
-    return KeyedTable(spark, f"{path}/alerts", schema, ["vehicle_id", "raised_at"])
+    keys = ["vehicle_id", "raised_at", "cleared_at"]
+    return KeyedTable(spark, f"{path}/alerts", schema, keys, parts=_slot_and_day("cleared_at"))
 
 
-def start_alerts(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def start_alerts(messages: DataFrame, path: str, run: StreamRun) -> Stream:
     """Keep the alerts current from a stream of delay messages."""
     spark = messages.sparkSession
     alerts = alerts_table(spark, path)
     schema = "vehicle_id string, observed_at timestamp, delay bigint"
-    readings = KeyedTable(spark, f"{path}/readings", schema, ["vehicle_id", "observed_at", "delay"])
+    keys, parts = ["vehicle_id", "observed_at", "delay"], _slot_and_day("observed_at")
+    readings = KeyedTable(spark, f"{path}/readings", schema, keys, parts=parts)
 
     def update(records: DataFrame, delivery: Delivery) -> None:
         fresh = checkpoint(least_delay(records, "vehicle_id", "observed_at"))
-        readings.upsert(fresh, delivery.id)
         first_new = fresh.groupBy("vehicle_id").agg(F.min("observed_at").alias("since"))
         in_doubt = (
-            alerts.read()
+            alerts.read_parts_of(fresh.withColumnRenamed("observed_at", "cleared_at"), onward=True)
             .join(first_new, "vehicle_id")
             .where(F.col("cleared_at").isNull() | (F.col("cleared_at") >= F.col("since")))
         )
@@ -78,10 +82,16 @@ def start_alerts(messages: DataFrame, path: str, run: StreamRun) -> StreamingQue
             .agg(F.min("since").alias("since")),
             ["vehicle_id"],
         )
-        earliest = restarts.rows.agg(seconds_of(F.min("since"))).first()[0]
-        recent = readings.read().where(F.col("observed_at") >= F.lit(earliest).cast("timestamp"))
+        oldest_needed = restarts.rows.withColumnRenamed("since", "observed_at")
+        recent = readings.read_parts_of(oldest_needed, onward=True).unionByName(fresh)
         replayed = restarts.join(recent, "left_semi", F.col("observed_at") >= F.col("since"))
         alerts.upsert(find_alerts(replayed), delivery.id, replacing=in_doubt)
+        readings.upsert(fresh, delivery.id)
 
     records = timed(plausible(decode_delays(messages)), "vehicle_id")
     return for_each_delivery(records.select(readings.columns), update, run)
+
+
+def _slot_and_day(time: str) -> dict[str, Column]:
+    day = F.coalesce(period_no(time, DAY_S), F.lit(_OPEN_DAY))
+    return {"bucket": bucket_of("vehicle_id"), "day": day}

@@ -2,20 +2,20 @@
 
 A stream-stream join would list every bus in a tram's waiting time, and would need a watermark that
 drops late records. Instead both streams are kept in tables, and each delivery looks up the next
-bus again for just the trams that it can affect.
+bus again for just the trams that it can affect. The tables are divided by stop group and day, and
+only the parts around those trams are read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.functions.codes import stop_group
-from timepoint.functions.times import period_no, seconds_of
+from timepoint.functions.times import DAY_S, period_no, seconds_of
 from timepoint.operators.sequences import as_of
 from timepoint.sources.delays import decode_delays, timed
-from timepoint.storage.tables import KeyedTable
-from timepoint.storage.workspace import checkpoint_and_measure
-from timepoint.streaming.runner import Delivery, StreamRun, for_each_delivery
+from timepoint.storage.live import KeyedTable, bucket_of
+from timepoint.storage.workspace import checkpoint
+from timepoint.streaming.runner import Delivery, Stream, StreamRun, for_each_delivery
 
 LONGEST_WAIT_S = 600
 
@@ -50,28 +50,27 @@ def connections_table(spark: SparkSession, path: str) -> KeyedTable:
         "bus_stop_id string, wait_s bigint"
     )
     keys = ["tram_vehicle_id", "tram_stop_id", "tram_at"]
-    return KeyedTable(spark, f"{path}/connections", schema, keys)
+    parts = _group_and_day("tram_stop_id", "tram_at")
+    return KeyedTable(spark, f"{path}/connections", schema, keys, parts=parts)
 
 
 def start_connections(
     tram_messages: DataFrame, bus_messages: DataFrame, path: str, run: StreamRun
-) -> StreamingQuery:
+) -> Stream:
     """Keep the connections current from the two delay streams, in whatever order they arrive."""
     spark = tram_messages.sparkSession
     connections = connections_table(spark, path)
     schema = "vehicle_id string, stop_id string, observed_at timestamp"
-    bus_calls = KeyedTable(spark, f"{path}/bus_calls", schema, _CALL)
+    parts = _group_and_day("stop_id", "observed_at")
+    bus_calls = KeyedTable(spark, f"{path}/bus_calls", schema, _CALL, parts=parts)
 
     def update(calls: DataFrame, delivery: Delivery) -> None:
-        earliest = seconds_of(F.min("observed_at")) - LONGEST_WAIT_S
-        fresh, reach = checkpoint_and_measure(calls.distinct(), earliest=earliest)
-        is_recent = F.col("observed_at") >= F.lit(reach["earliest"]).cast("timestamp")
+        fresh = checkpoint(calls.distinct())
         new_trams = fresh.where(F.col("is_tram")).select(*_CALL)
         new_buses = fresh.where(~F.col("is_tram")).select(*_CALL)
 
-        old_trams = connections.read().select(*connections.keys).toDF(*_CALL).where(is_recent)
-        trams = new_trams.union(_near(old_trams, new_buses, periods_later=-1))
-        buses = new_buses.union(_near(bus_calls.read().where(is_recent), trams, periods_later=1))
+        trams = checkpoint(new_trams.union(_near(connections, new_buses, periods_later=-1)))
+        buses = new_buses.union(_near(bus_calls, trams, periods_later=1))
         connections.upsert(next_buses(trams, buses), delivery.id)
         bus_calls.upsert(new_buses, delivery.id)
 
@@ -83,12 +82,16 @@ def start_connections(
     return for_each_delivery(both, update, run)
 
 
-def _near(calls: DataFrame, others: DataFrame, periods_later: int) -> DataFrame:
-    """The calls in the stop group of one of the others, in its waiting period or the one beside."""
+def _group_and_day(stop_id: str, time: str) -> dict[str, Column]:
+    return {"bucket": bucket_of(stop_group(stop_id)), "day": period_no(time, DAY_S)}
 
-    def slot(shift: int) -> Column:
-        period = period_no("observed_at", LONGEST_WAIT_S) + shift
-        return F.struct(stop_group("stop_id").alias("stop_group"), period.alias("period"))
 
-    wanted = others.select(F.explode(F.array(slot(0), slot(periods_later))).alias("wanted"))
-    return calls.join(wanted.distinct(), slot(0) == F.col("wanted"), "left_semi")
+def _near(stored: KeyedTable, others: DataFrame, periods_later: int) -> DataFrame:
+    """Stored calls in the stop group of one of the others, in its waiting period or one beside."""
+    at = seconds_of("observed_at")
+    times = F.explode(F.array(at, at + periods_later * LONGEST_WAIT_S))
+    around = others.select(*_CALL).withColumn("observed_at", times)
+    slot = F.struct(stop_group("stop_id"), period_no(at, LONGEST_WAIT_S))
+    calls = stored.read_parts_of(around.toDF(*stored.keys)).select(*stored.keys).toDF(*_CALL)
+    wanted = around.select(slot.alias("wanted")).distinct()
+    return calls.join(wanted, slot == F.col("wanted"), "left_semi")

@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.functions.times import format_instant
 from timepoint.operators.matching import CALL, MATCH_TOLERANCE_DEG, deviations, least_delay
@@ -18,6 +17,8 @@ from timepoint.streaming import sinks
 from timepoint.streaming.progress import ProgressLog
 from timepoint.streaming.runner import (
     Delivery,
+    Outcome,
+    Stream,
     StreamRun,
     for_each_delivery,
     wait_for,
@@ -72,7 +73,7 @@ def start_delay_stream(
     output: str,
     run: StreamRun,
     rules: DelayRules = USUAL_RULES,
-) -> StreamingQuery:
+) -> Stream:
     """Start publishing the delays of ``bus`` or ``tram``; source and output are addresses."""
     messages = stream_messages(spark, source, [transport], run.per_delivery)
     delays = closed_delays(messages, read_timetable(spark, timetable, transport), rules)
@@ -89,12 +90,12 @@ def run_delay_stream(
     run: StreamRun,
     rules: DelayRules = USUAL_RULES,
     progress: str | None = None,
-) -> None:
+) -> Outcome:
     """Run a delay stream until it ends or reaches its limit, logging to the table ``progress``."""
     run = replace(run, count_state=True) if progress else run
     query = start_delay_stream(spark, transport, source, timetable, output, run, rules)
     record = ProgressLog(spark, progress).record if progress else None
-    wait_for(query, limit_s=run.run_limit_s, on_poll=record)
+    return wait_for(query, on_poll=record)
 
 
 def read_published(spark: SparkSession, log: str, *message_columns: str) -> DataFrame:
@@ -140,15 +141,11 @@ def start_store_sink(
     run: StreamRun,
     retries: int = STORE_RETRIES,
     pause_s: float = 1.0,
-) -> StreamingQuery:
+) -> Stream:
     """Start storing each readable message of the delay topics, exactly once, in its collection."""
 
     def store_delivery(docs: DataFrame, delivery: Delivery) -> None:
-        docs.persist()
-        try:
-            with_retries(lambda: store.load(docs, delivery.id), retries, pause_s)
-        finally:
-            docs.unpersist()
+        with_retries(lambda: store.load(docs, delivery.id), retries, pause_s)
 
     messages = stream_messages(store.spark, source, list(DELAY_TOPICS.values()), run.per_delivery)
     docs = decode_delays(messages).where("readable").drop("msg_key", "msg_value")

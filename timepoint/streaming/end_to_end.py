@@ -24,7 +24,7 @@ def run_end_to_end(landing: Landing, pings: str, folder: str, overwrite: bool =
     timetable, delay_log = f"{folder}/timetable.parquet", f"{folder}/delay_messages.parquet"
 
     def run(name: str) -> StreamRun:
-        return StreamRun(f"{folder}/checkpoints/{name}")
+        return StreamRun(f"{folder}/checkpoints/{name}", run_limit_s=None)
 
     store_timetable(build_timetable(landing, keep_repeats=False), timetable, overwrite)
     files.make_folder(spark, delay_log)

@@ -6,7 +6,6 @@ before it opens.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from timepoint import schemas
 from timepoint.functions.sketches import distinct_sketch
@@ -19,9 +18,9 @@ from timepoint.sources.pings import (
     sound_pings,
 )
 from timepoint.sources.tables import read_parquet
-from timepoint.storage.tables import AppendTable, KeyedTable
+from timepoint.storage.live import AppendTable, KeyedTable
 from timepoint.streaming import sinks
-from timepoint.streaming.runner import StreamRun, start
+from timepoint.streaming.runner import Stream, StreamRun, start
 
 
 def summarise_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +39,7 @@ def summarise_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def start_archive(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def start_archive(messages: DataFrame, path: str, run: StreamRun) -> Stream:
     """Land every message unparsed, in folders by topic and date. The archive can be replayed."""
     dated = messages.withColumn("broker_date", utc_date("broker_ts"))
     writer = dated.writeStream.format("parquet").partitionBy("topic", "broker_date")
@@ -58,7 +57,7 @@ def decoded_pings_table(spark: SparkSession, path: str) -> AppendTable:
 
 def start_decoded_pings(
     messages: DataFrame, path: str, run: StreamRun, name: str | None = None
-) -> StreamingQuery:
+) -> Stream:
     """Decode the feed into a table that SQL can query as ``name``."""
     pings = decode_pings(messages).withColumn("ping_epoch", seconds_of("ping_ts"))
     return sinks.append_to(pings, decoded_pings_table(messages.sparkSession, path), run, name)
@@ -75,7 +74,7 @@ def distinct_pings_table(spark: SparkSession, path: str) -> AppendTable:
 
 def start_distinct_pings(
     messages: DataFrame, path: str, run: StreamRun, lateness: str | None = None
-) -> StreamingQuery:
+) -> Stream:
     """Append each ping in the delivery that first brings it.
 
     This is an aggregate because ``dropDuplicates`` would shuffle every copy of a ping to one task,
@@ -101,7 +100,7 @@ def last_positions_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["fleet_no"])
 
 
-def start_last_positions(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def start_last_positions(messages: DataFrame, path: str, run: StreamRun) -> Stream:
     """Keep each vehicle's newest ping. Pings from the future are ignored, or they would stick."""
     recency = ("ping_ts", "broker_ts", *schemas.LOG_POSITION)
     newest = F.max(F.struct(*recency, "vehicle_id", "lat", "lon"))
@@ -121,7 +120,7 @@ def hourly_activity_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["topic", "hour_start"])
 
 
-def start_hourly_activity(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def start_hourly_activity(messages: DataFrame, path: str, run: StreamRun) -> Stream:
     """Count what reports in each hour; an hour's state is two sketches, whatever the traffic."""
     hour_start = F.timestamp_seconds(period_no("broker_ts", HOUR_S) * HOUR_S)
     activity = (

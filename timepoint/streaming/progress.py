@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.storage.tables import AppendTable
+from timepoint.storage.live import AppendTable
 
 PROGRESS = (
     "run_id string, batch_no bigint, started_at timestamp, duration_ms bigint, rows_read bigint, "

@@ -4,20 +4,22 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from timepoint import schemas
 from timepoint.functions.codes import TRANSPORTS
+from timepoint.functions.times import HOUR_S
 from timepoint.operators.matching import CALL
 from timepoint.plans.store.documents import DelayStore
 from timepoint.sources.broker import stream_messages
-from timepoint.sources.delays import DELAY_TOPICS
+from timepoint.sources.delays import DELAY_TOPICS, read_delay_docs
 from timepoint.sources.payloads import Landing
 from timepoint.sources.tables import read_table, spread, stream_parquet, table_path
 from timepoint.sources.timetable import read_timetable, timetable_in
 from timepoint.storage.workspace import new_folder
 from timepoint.streaming import (
     alerts,
+    backlog,
+    board,
     connections,
     delays,
     end_to_end,
@@ -28,7 +30,7 @@ from timepoint.streaming import (
     words,
 )
 from timepoint.streaming.progress import ProgressLog
-from timepoint.streaming.runner import StreamRun, wait_for
+from timepoint.streaming.runner import Stream, StreamRun, wait_for
 
 # When the restart queries interrupt the stream unless they are given another moment.
 DEFAULT_OUTAGE_AT = dt.datetime(2024, 2, 29, 16, tzinfo=dt.UTC)
@@ -70,6 +72,18 @@ def delay_store_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*position, *CALL, "ts_text", "delay")
 
 
+def delay_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the store in four-hour deliveries, and show that each date stays in a few files."""
+    folder = new_folder(spark, "compaction")
+    store, source = DelayStore(spark, f"{folder}/store"), f"{folder}/log"
+    store.load(read_delay_docs(spark, data_dir), "documents")
+    messages = read_table(spark, data_dir, "delay_messages")
+    per_delivery = backlog.queue_by_arrival(messages, 4 * HOUR_S, source)
+    run = StreamRun(f"{folder}/checkpoint", run_limit_s=None, per_delivery=per_delivery)
+    wait_for(delays.start_store_sink(source, store, run))
+    return store.summary()
+
+
 def punctuality_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from landed responses and raw pings to the hourly report, through every stage."""
     landing, pings = Landing.in_folder(spark, data_dir), table_path(data_dir, "ping_messages")
@@ -77,13 +91,31 @@ def punctuality_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ping_decode_stream(
-    spark: SparkSession, data_dir: str, name: str = "decoded_pings"
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "decoded_pings",
+    run_limit_s: float = StreamRun.run_limit_s,
 ) -> DataFrame:
     """Decode the position feed into a typed table that is queried by name."""
-    _catch_up(feed.start_decoded_pings, _pings(spark, data_dir), name=name)
+    source, checkpoint = table_path(data_dir, "ping_messages"), new_folder(spark, "decoded_pings")
+    backlog.catch_up(spark, source, name, checkpoint, run_limit_s)
     return spark.table(name)
 
 
+def backlog_catch_up_stream(
+    spark: SparkSession, data_dir: str, name: str = "caught_up_pings", run_limit_s: float = 0.0
+) -> DataFrame:
+    """Work off the feed by half days in short runs, and report after each run what is left."""
+    messages, folder = read_table(spark, data_dir, "ping_messages"), new_folder(spark, "backlog")
+    return backlog.rehearse_catching_up(messages, 12 * HOUR_S, name, folder, run_limit_s)
+
+
+def departure_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each stop's next three departures, corrected by their slots' latest delays."""
+    path = _catch_up(board.start_board, _pings(spark, data_dir), timetable_in(spark, data_dir))
+    return board.board_table(spark, path).read()
+
+
 def running_best_delay_stream(
     spark: SparkSession, data_dir: str, name: str = "best_tram_delays"
 ) -> DataFrame:
@@ -179,7 +211,7 @@ def _delays(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return stream_messages(spark, table_path(data_dir, "delay_messages"), topics)
 
 
-def _catch_up(start: Callable[..., StreamingQuery], *inputs: DataFrame, **options: str) -> str:
+def _catch_up(start: Callable[..., Stream], *inputs: DataFrame, **options: str) -> str:
     """Run a stream into a new table until its input is used up; return the table's path."""
     folder = new_folder(inputs[0].sparkSession, start.__name__.removeprefix("start_"))
     wait_for(start(*inputs, f"{folder}/table", StreamRun(f"{folder}/checkpoint"), **options))

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.operators.matching import CALL, least_delay
+from timepoint.operators.matching import CALL
 from timepoint.plans.reports.punctuality import mean_of_minima, reportable
 from timepoint.sources.delays import decode_delays, plausible, timed
-from timepoint.storage.tables import KeyedTable
+from timepoint.storage.live import KeyedTable, bucket_of
 from timepoint.storage.workspace import checkpoint
 from timepoint.streaming import sinks
-from timepoint.streaming.runner import Delivery, StreamRun, for_each_delivery
+from timepoint.streaming.runner import Delivery, Stream, StreamRun, for_each_delivery
 
 
 def line_windows_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -27,7 +26,7 @@ def start_line_windows(
     run: StreamRun,
     length: str = "15 minutes",
     slide: str = "5 minutes",
-) -> StreamingQuery:
+) -> Stream:
     """Keep every window's figures current; a late record reopens its windows."""
     windows = (
         timed(plausible(decode_delays(messages)), "line")
@@ -48,11 +47,12 @@ def stop_report_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/report", schema, ["topic", "stop_name"])
 
 
-def start_stop_report(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def start_stop_report(messages: DataFrame, path: str, run: StreamRun) -> Stream:
     """Keep the stop report current.
 
-    A stream cannot aggregate updates a second time. So the minima go to a table of their own, and
-    each delivery averages them again for the stop names that it touched.
+    A stream cannot aggregate updates a second time. So the minima go to a table of their own, in
+    buckets by stop name. A delivery reads only the buckets of the names at which it has lowered or
+    added a minimum, and averages those again.
     """
     spark = messages.sparkSession
     report = stop_report_table(spark, path)
@@ -60,7 +60,8 @@ def start_stop_report(messages: DataFrame, path: str, run: StreamRun) -> Streami
         "topic string, vehicle_id string, stop_name string, stop_id string, line bigint, "
         "delay bigint"
     )
-    minima = KeyedTable(spark, f"{path}/minima", schema, ["topic", *CALL])
+    parts = {"bucket": bucket_of(*report.keys)}
+    minima = KeyedTable(spark, f"{path}/minima", schema, ["topic", *CALL], parts=parts)
 
     def update(changed: DataFrame, delivery: Delivery) -> None:
         changed = checkpoint(changed)
@@ -68,8 +69,20 @@ def start_stop_report(messages: DataFrame, path: str, run: StreamRun) -> Streami
         # Joining on a struct makes null names equal.
         stop = F.struct(*report.keys).alias("stop")
         touched = changed.select(stop).distinct()
-        affected = minima.read().select("*", stop).join(touched, "stop", "left_semi")
+        nearby = minima.read_parts_of(changed)
+        affected = nearby.select("*", stop).join(touched, "stop", "left_semi")
         report.upsert(mean_of_minima(affected, *report.keys), delivery.id)
 
-    changes = least_delay(reportable(decode_delays(messages)), *minima.keys)
+    changes = (
+        reportable(decode_delays(messages))
+        # In a stream this is the delivery's own time, which a repeat after a failure keeps.
+        .withColumn("delivered_at", F.current_timestamp())
+        .groupBy(*minima.keys)
+        .agg(
+            F.min(F.struct("delay", "delivered_at")).alias("least"),
+            F.max("delivered_at").alias("now"),
+        )
+        .where(F.col("least.delivered_at") == F.col("now"))
+        .select(*minima.keys, "least.delay")
+    )
     return for_each_delivery(changes, update, run, "update")

@@ -1,22 +1,30 @@
 """Starting streams, handing over their deliveries, and stopping them."""
 
 import logging
+import math
+import threading
 import time
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from timepoint.session import overriding
 from timepoint.storage import files
+from timepoint.storage.workspace import runs_locally
 
 _log = logging.getLogger(__name__)
 
 _POLL_S = 5.0
+_POLL_PAST_LIMIT_S = 0.02
+_LONGEST_STOP_MS = 60_000
 
-# How long past its run limit a stream may take to finish the delivery in hand.
-_GRACE_S = 60.0
+# A stream's state can't be split anew later, so a cluster that starts small gets this many parts.
+_FEWEST_STATE_PARTS = 200
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
@@ -28,8 +36,10 @@ class StreamRun:
     """Where a stream keeps its progress, and for how long it runs.
 
     A stream resumes from its ``checkpoint``, which no other stream may share. It ends when it has
-    caught up, unless ``follow`` is set; then it looks for new input every ``interval``. A job stops
-    it cleanly after ``run_limit_s`` either way.
+    caught up, unless ``follow`` is set; then it looks for new input every ``interval``.
+
+    A run always takes one delivery and commits every delivery that it begins, however long that
+    takes, but begins no further one after ``run_limit_s``.
 
     ``per_delivery`` bounds a delivery: in messages for Kafka, in files for a log. ``count_state``
     has the stream report how many rows its state holds, at the price of a read for every write.
@@ -53,15 +63,60 @@ class Delivery:
     @property
     def id(self) -> str:
         """A name that no delivery of any other stream has."""
-        return f"{self.stream_id}-{self.number}"
+        return f"{self.stream_id}@{self.number}"
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
-    """Start a stream whose sink is set."""
-    trigger = {"processingTime": run.interval} if run.follow else {"availableNow": True}
-    # A stream copies the settings when it starts, so the session can be put back as it was.
-    with overriding(spark, _state_defaults(spark, run)):
-        return writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start()
+class Outcome(NamedTuple):
+    """How a run ended. With ``input_left`` it stopped at its limit, and another should follow."""
+
+    input_left: bool
+
+
+class _RunLimit:
+    """One run's deadline. A ``gated`` stream asks :meth:`admit` before each delivery."""
+
+    def __init__(self, run: StreamRun, gated: bool):
+        limit_s = math.inf if run.run_limit_s is None else run.run_limit_s
+        self.deadline, self.gated = time.monotonic() + limit_s, gated
+        self.has_delivered = self.input_left = False
+        self._in_hand: int | None = None
+
+    def admit(self, spark: SparkSession, stream_id: str) -> None:
+        """Return if a delivery may begin. Otherwise stop the stream, which interrupts this call."""
+        if self.has_delivered and time.monotonic() >= self.deadline:
+            self.input_left = True
+            threading.Thread(target=spark.streams.get(stream_id).stop).start()
+            spark._jvm.java.lang.Thread.sleep(_LONGEST_STOP_MS)
+            raise TimeoutError("the stream did not stop at its run limit")
+        self.has_delivered = True
+
+    def enforce(self, query: StreamingQuery) -> None:
+        """Past the deadline, stop a stream that is idle or, if not gated, has done its delivery."""
+        if time.monotonic() < self.deadline:
+            return
+        next_delivery = (query.lastProgress or {}).get("batchId", -1) + 1
+        self._in_hand = next_delivery if self._in_hand is None else self._in_hand
+        status = query.status
+        begins_another = next_delivery > self._in_hand and status["message"].startswith("Process")
+        if status["message"].startswith("Waiting") or begins_another and not self.gated:
+            self.input_left |= status["isDataAvailable"]
+            query.stop()
+
+
+class Stream(StreamingQuery):
+    """A started stream that knows the limit of its run."""
+
+    def __init__(self, query: StreamingQuery, limit: _RunLimit):
+        super().__init__(query._jsq)
+        self.limit = limit
+
+
+def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> Stream:
+    """Start a stream that ends in one of Spark's own sinks.
+
+    Such a stream may have just begun another delivery when it is stopped; the next run repeats it.
+    """
+    return _start(spark, writer, run, _RunLimit(run, gated=False))
 
 
 def for_each_delivery(
@@ -69,52 +124,58 @@ def for_each_delivery(
     handle: Callable[[DataFrame, Delivery], object],
     run: StreamRun,
     output_mode: str = "append",
-) -> StreamingQuery:
+) -> Stream:
     """Start a stream that passes each delivery to ``handle``.
 
     ``handle`` returns ``False`` if it had stored the delivery before and didn't read the rows.
     They are then computed all the same, because that is what commits the stream's state.
     """
+    spark, limit = stream.sparkSession, _RunLimit(run, gated=True)
 
     def deliver(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        limit.admit(spark, stream_id)
         if handle(rows, Delivery(stream_id, number)) is False:
             rows.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
-    return start(stream.sparkSession, writer, run)
+    return _start(spark, writer, run, limit)
 
 
-def wait_for(
-    *queries: StreamingQuery,
-    limit_s: float | None = None,
-    on_poll: Callable[[StreamingQuery], None] | None = None,
-) -> None:
-    """Wait until the streams end or the limit passes, then stop them. A failure stops them all.
+def wait_for(*streams: Stream, on_poll: Callable[[Stream], None] | None = None) -> Outcome:
+    """Wait until the streams have caught up or stopped at their limits. A failure stops them all.
 
-    At the limit a delivery gets a minute to finish; one that needs longer is repeated next time.
     ``on_poll`` sees every stream every few seconds, and once more when it has stopped.
     """
-    deadline = time.monotonic() + (float("inf") if limit_s is None else limit_s)
 
-    def look() -> None:
-        for query in queries:
-            if on_poll:
-                on_poll(query)
-            if failure := query.exception():
-                raise failure
+    def poll() -> None:
+        for stream in streams if on_poll else ():
+            on_poll(stream)
+
+    def failures() -> list[StreamingQueryException]:
+        return [failure for stream in streams if (failure := stream.exception())]
 
+    next_poll = time.monotonic() + _POLL_S
     try:
-        for query in queries:
-            while query.isActive and (left_s := deadline - time.monotonic()) > 0.001:
-                query.awaitTermination(min(left_s, _POLL_S))
-                look()
-            _finish_delivery(query, deadline + _GRACE_S)
-            query.stop()
+        while (active := [stream for stream in streams if stream.isActive]) and not failures():
+            pause_s = min(next_poll, *(s.limit.deadline for s in active)) - time.monotonic()
+            with suppress(StreamingQueryException):
+                active[0].awaitTermination(max(pause_s, _POLL_PAST_LIMIT_S))
+            for stream in active:
+                stream.limit.enforce(stream)
+            if time.monotonic() >= next_poll:
+                poll()
+                next_poll = time.monotonic() + _POLL_S
     finally:
-        for query in queries:
-            query.stop()
-    look()
+        for stream in streams:
+            stream.stop()
+    poll()
+    if failed := failures():
+        raise failed[0]
+    outcome = Outcome(any(stream.limit.input_left for stream in streams))
+    if outcome.input_left:
+        _log.warning("stopped at the run limit; input is left for the next run")
+    return outcome
 
 
 def with_retries(action: Callable[[], None], retries: int, pause_s: float) -> None:
@@ -128,24 +189,25 @@ def with_retries(action: Callable[[], None], retries: int, pause_s: float) -> No
     return action()
 
 
-def _finish_delivery(query: StreamingQuery, deadline: float) -> None:
-    def last_finished() -> int | None:
-        return (query.lastProgress or {}).get("batchId")
-
-    before = last_finished()
-    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
-        if time.monotonic() > deadline:
-            return
-        time.sleep(0.01)
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, run: StreamRun, limit: _RunLimit
+) -> Stream:
+    trigger = {"processingTime": run.interval} if run.follow else {"availableNow": True}
+    writer = writer.option("checkpointLocation", run.checkpoint).trigger(**trigger)
+    # A stream copies the settings when it starts, so the session can be put back as it was.
+    with overriding(spark, state_defaults(spark, run)):
+        return Stream(writer.start(), limit)
 
 
-def _state_defaults(spark: SparkSession, run: StreamRun) -> dict[str, str]:
-    """Settings that keep state on disk and split it over all cores, where the session has none."""
+def state_defaults(spark: SparkSession, run: StreamRun) -> dict[str, str]:
+    """Settings that keep state on disk and split it finely enough, where the session has none."""
+    fewest_parts = 1 if runs_locally(spark) else _FEWEST_STATE_PARTS
+    parts = max(spark.sparkContext.defaultParallelism, fewest_parts)
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(run.count_state),
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(parts),
     }
     if files.is_mounted(spark, run.checkpoint):
         # Spark's usual way to rename a file starts several processes on such a file system.

@@ -1,19 +1,20 @@
 """Each vehicle's sessions of steady reporting.
 
 Spark's session windows need a watermark to emit updates, and would drop the late pings that may
-join two sessions. So the stored table is the state, and each delivery is merged into it.
+join two sessions. So the stored table is the state, and each delivery is merged into it. The table
+is divided by vehicle and by the week in which a session ends, and a delivery reads only the parts
+that can hold a session within its reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.functions.times import seconds_of
+from timepoint.functions.times import DAY_S, period_no, seconds_of
 from timepoint.operators.sequences import merge_spans, short_spans
 from timepoint.sources.pings import decode_pings
-from timepoint.storage.tables import KeyedTable
-from timepoint.storage.workspace import checkpoint_and_measure
-from timepoint.streaming.runner import Delivery, StreamRun, for_each_delivery
+from timepoint.storage.live import KeyedTable, bucket_of
+from timepoint.storage.workspace import checkpoint
+from timepoint.streaming.runner import Delivery, Stream, StreamRun, for_each_delivery
 
 SILENCE_S = 300
 
@@ -21,27 +22,24 @@ SILENCE_S = 300
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """The sessions so far, each vehicle's newest included."""
     schema = "fleet_no string, started_at timestamp, ended_at timestamp, pings bigint"
-    return KeyedTable(spark, path, schema, ["fleet_no", "started_at"])
+    parts = {"bucket": bucket_of("fleet_no"), "week": period_no("ended_at", 7 * DAY_S)}
+    return KeyedTable(spark, path, schema, ["fleet_no", "ended_at"], parts=parts)
 
 
 def start_sessions(
     messages: DataFrame, path: str, run: StreamRun, silence_s: int = SILENCE_S
-) -> StreamingQuery:
+) -> Stream:
     """Keep the sessions current; a gap of more than ``silence_s`` separates two."""
     table = sessions_table(messages.sparkSession, path)
 
     def merge(pings: DataFrame, delivery: Delivery) -> None:
-        fresh, new = checkpoint_and_measure(
-            short_spans(pings, ["fleet_no"], "ping_ts", silence_s),
-            reach_from=seconds_of(F.min("started_at")) - silence_s,
-        )
+        fresh = checkpoint(short_spans(pings, ["fleet_no"], "ping_ts", silence_s))
         reach = fresh.groupBy("fleet_no").agg(
             (seconds_of(F.min("started_at")) - silence_s).alias("reach_from"),
             (seconds_of(F.max("ended_at")) + silence_s).alias("reach_to"),
         )
         touched = (
-            table.read()
-            .where(F.col("ended_at") >= F.lit(new["reach_from"]).cast("timestamp"))
+            table.read_parts_of(reach.withColumnRenamed("reach_from", "ended_at"), onward=True)
             .join(reach, "fleet_no")
             .where(seconds_of("ended_at") >= F.col("reach_from"))
             .where(seconds_of("started_at") <= F.col("reach_to"))

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.sources.broker import kafka_options, message_log, to_kafka_records
-from timepoint.storage.tables import AppendTable, KeyedTable
+from timepoint.storage.live import AppendTable, KeyedTable
 from timepoint.storage.workspace import checkpoint_and_measure
-from timepoint.streaming.runner import Delivery, StreamRun, for_each_delivery, start
+from timepoint.streaming.runner import Delivery, Stream, StreamRun, for_each_delivery, start
 
 # Spark numbers the rows of a task in 33 bits; a delivery's offsets take one such range.
 _OFFSETS_PER_DELIVERY = 2**33
 
 
-def publish(messages: DataFrame, address: str, run: StreamRun) -> StreamingQuery:
+def publish(messages: DataFrame, address: str, run: StreamRun) -> Stream:
     """Publish ``topic``, ``msg_key`` and ``msg_value`` to Kafka or to a Parquet log.
 
     Kafka gets each message at least once. A log gets it exactly once, with a partition, a rising
@@ -44,15 +43,15 @@ def append_to(
     run: StreamRun,
     name: str | None = None,
     output_mode: str = "append",
-) -> StreamingQuery:
+) -> Stream:
     """Append every row exactly once. With ``name``, SQL can query the table while it grows."""
 
     def append(rows: DataFrame, delivery: Delivery) -> bool:
         is_new = table.append(rows, delivery.id)
-        _register(table, name)
+        register(table, name)
         return is_new
 
-    _register(table, name)
+    register(table, name)
     return for_each_delivery(stream.select(table.columns), append, run, output_mode)
 
 
@@ -62,7 +61,7 @@ def keep_current(
     run: StreamRun,
     name: str | None = None,
     output_mode: str = "update",
-) -> StreamingQuery:
+) -> Stream:
     """Keep a table equal to a streaming aggregate. With ``name``, SQL can query it meanwhile.
 
     In ``update`` mode a delivery writes the rows that it changed, in ``complete`` mode all rows.
@@ -71,16 +70,16 @@ def keep_current(
 
     def update(rows: DataFrame, delivery: Delivery) -> bool:
         is_new = store(rows, delivery.id)
-        _register(table, name)
+        register(table, name)
         return is_new
 
-    _register(table, name)
+    register(table, name)
     return for_each_delivery(aggregates.select(table.columns), update, run, output_mode)
 
 
 def to_console(
     stream: DataFrame, run: StreamRun, output_mode: str = "append", rows: int = 20
-) -> StreamingQuery:
+) -> Stream:
     """Print the size and the first rows of each delivery.
 
     Spark's own console sink collects a whole delivery before it prints; this fetches only ``rows``.
@@ -94,6 +93,7 @@ def to_console(
     return for_each_delivery(stream, show, run, output_mode)
 
 
-def _register(table: AppendTable | KeyedTable, name: str | None) -> None:
+def register(table: AppendTable | KeyedTable, name: str | None) -> None:
+    """Let SQL query a table's current rows by a name, if there is one."""
     if name:
         table.read().createOrReplaceTempView(name)

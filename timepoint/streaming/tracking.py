@@ -6,7 +6,6 @@ Nothing is late and nothing pending here, at the price of state that is never ex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.functions.codes import transport_of
 from timepoint.functions.geo import STOP, VEHICLE, metres_apart
@@ -15,9 +14,9 @@ from timepoint.operators.joins import Lookup
 from timepoint.operators.matching import CALL, deviations, least_delay
 from timepoint.sources.pings import complete_pings, decode_pings
 from timepoint.sources.timetable import with_valid_clock
-from timepoint.storage.tables import AppendTable, KeyedTable
+from timepoint.storage.live import AppendTable, KeyedTable
 from timepoint.streaming import sinks
-from timepoint.streaming.runner import StreamRun
+from timepoint.streaming.runner import Stream, StreamRun
 
 _CALL_SCHEMA = "vehicle_id string, stop_name string, stop_id string, line bigint"
 
@@ -29,7 +28,7 @@ def best_delays_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_best_delays(
     messages: DataFrame, timetable: DataFrame, path: str, run: StreamRun, name: str | None = None
-) -> StreamingQuery:
+) -> Stream:
     """Keep the best delays in a table that SQL can query as ``name``."""
     table = best_delays_table(messages.sparkSession, path)
     return sinks.keep_current(_least_delays(messages, timetable, table), table, run, name)
@@ -42,11 +41,11 @@ def delay_snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_delay_snapshot(
-    messages: DataFrame, timetable: DataFrame, path: str, run: StreamRun
-) -> StreamingQuery:
+    messages: DataFrame, timetable: DataFrame, path: str, run: StreamRun, name: str | None = None
+) -> Stream:
     """Keep the table whole after each delivery, writing only the rows that it changed."""
     table = delay_snapshot_table(messages.sparkSession, path)
-    return sinks.keep_current(_least_delays(messages, timetable, table), table, run)
+    return sinks.keep_current(_least_delays(messages, timetable, table), table, run, name)
 
 
 def due_distances_table(spark: SparkSession, path: str) -> AppendTable:
@@ -60,7 +59,7 @@ def due_distances_table(spark: SparkSession, path: str) -> AppendTable:
 
 def start_due_distances(
     messages: DataFrame, timetable: DataFrame, path: str, run: StreamRun, name: str | None = None
-) -> StreamingQuery:
+) -> Stream:
     """Append each pair of a ping and a departure of its slot in that second, repeats included."""
     departures = (
         with_valid_clock(timetable)

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.storage.tables import KeyedTable
+from timepoint.storage.live import KeyedTable
 from timepoint.streaming import sinks
-from timepoint.streaming.runner import StreamRun
+from timepoint.streaming.runner import Stream, StreamRun
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def word_counts_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_word_counts(
     texts: DataFrame, path: str, run: StreamRun, output_mode: str = "update"
-) -> StreamingQuery:
+) -> Stream:
     """Keep the full counts after each delivery; ``complete`` mode writes them all every time."""
     table = word_counts_table(texts.sparkSession, path)
     return sinks.keep_current(count_words(texts), table, run, output_mode=output_mode)
