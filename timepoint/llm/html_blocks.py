@@ -44,6 +44,7 @@ _BOILERPLATE_MARKS = frozenset(
 )
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -69,8 +70,8 @@ def text_blocks(html: str) -> list[tuple]:
     block-level elements to leave and enter on the way from the block before.
     """
     page = _Page()
-    page.feed(html)
-    page.close()
+    # The space flushes the last text. Markup that the page ends within stays unread, as it should.
+    page.feed(_ENDLESS_REFERENCE.sub("\ufffd", html) + " ")
     page.end_block()
     _settle_regions(page.boxes)
     return [
@@ -161,6 +162,10 @@ class _Page(HTMLParser):
             if self._open_count["a"]:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the base class fails on kinds that it doesn't know."""
+        return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         """Finish the text that has been collected."""
         if text := " ".join("".join(self._pieces).split()):

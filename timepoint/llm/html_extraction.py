@@ -21,10 +21,14 @@ from pyspark.sql.types import DataType
 from timepoint.llm.html_blocks import BLOCK_TYPE, text_blocks
 from timepoint.llm.min_cut import source_side
 from timepoint.llm.rows import pack, unpack
+from timepoint.operators.projection import with_columns_once
 
 # Capacities are whole numbers of this part of a log-odds unit, so that flows are exact.
 _UNITS = 100
 
+# Beyond the length of a full paragraph, more text is no more evidence.
+_PARAGRAPH_CHARS = 400
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -33,10 +37,10 @@ class Weights:
     The defaults let explicit markup decide where there is some, and length and links elsewhere.
     """
 
-    bias: float = -4.0
-    log_length: float = 0.9
+    bias: float = -2.0
+    length: float = 7.0
     ends_sentence: float = 0.8
-    is_heading: float = 1.2
+    is_heading: float = 0.6
     link_share: float = -7.0
     in_content: float = 5.0
     in_boilerplate: float = -14.0
@@ -60,10 +64,10 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
     blocks = F.col("blocks")
     parsed = pack(pages, blocks=_blocks(F.make_valid_utf8(F.coalesce("html", F.lit("")))))
     leanings = F.when(
-        F.array_contains("blocks.in_content", True),
+        _marks_its_content(blocks),
         F.transform(blocks, lambda block: _leaning(block, True, weights)),
     ).otherwise(F.transform(blocks, lambda block: _leaning(block, False, weights)))
-    labelled = parsed.withColumn("content", _cut(leanings, blocks, weights))
+    labelled = with_columns_once(parsed, content=_cut(leanings, blocks, weights))
     text = F.array_join(F.transform("content", lambda at: blocks[at]["text"]), "\n")
     return unpack(
         labelled.withColumn("text", text),
@@ -85,13 +89,24 @@ def _blocks(html: Column) -> Column:
     return cut_into_blocks(html)
 
 
+def _marks_its_content(blocks: Column) -> Column:
+    """Whether what a page marks as content has a heading, or a fair share of the possible text."""
+
+    def chars(some: Column) -> Column:
+        return F.aggregate(some["text"], F.lit(0.0), lambda total, text: total + F.length(text))
+
+    marked = F.filter(blocks, lambda block: block["in_content"])
+    possible = F.filter(blocks, lambda block: ~block["in_boilerplate"])
+    return F.array_contains(marked["is_heading"], True) | (4 * chars(marked) > chars(possible))
+
+
 def _leaning(block: Column, page_marks_content: bool, weights: Weights) -> Column:
     """A block's log-odds of being content, in whole units."""
     elsewhere = weights.beside_content if page_marks_content else 0.0
     ends_sentence = F.right(block["text"], F.lit(2)).rlike(r"[.!?。！？]\p{P}?$")
     log_odds = (
         weights.bias
-        + weights.log_length * F.log(F.length(block["text"]))
+        + weights.length * F.sqrt(F.least(F.length(block["text"]) / _PARAGRAPH_CHARS, F.lit(1)))
         + weights.ends_sentence * ends_sentence.cast("int")
         + weights.is_heading * block["is_heading"].cast("int")
         + weights.link_share * block["link_share"]
