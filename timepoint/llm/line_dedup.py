@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from timepoint.llm.groups import join_back, salted, summarise, with_totals
 from timepoint.llm.prefix_doubling import latest_before, suffix_array
 from timepoint.llm.rows import document_key, unpack, with_findings
+from timepoint.operators.projection import with_columns_once
 from timepoint.storage.workspace import tidies_up, write_step
 
 MIN_CHARS = 40
@@ -35,12 +36,12 @@ def dedup_lines(
     come last, and different texts under one id go in the order of their hashes. Rows equal in id
     and text are one document and get the same result. An empty table gives an empty one.
     """
-    marked = with_findings(docs, later_copies(docs, min_chars, min_lines)).select(
-        "row",
-        F.split("row.text", "\n").alias("lines"),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
+    marked = with_columns_once(
+        with_findings(docs, later_copies(docs, min_chars, min_lines)),
+        lines=F.split("row.text", "\n"),
+        numbers=F.coalesce("removed", F.array().cast("array<int>")),
     )
-    lines, removed = F.col("lines"), F.col("removed")
+    lines, removed = F.col("lines"), F.col("numbers")
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
     shortened = F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
     return unpack(

@@ -10,6 +10,7 @@ from timepoint.llm.anchors import Anchoring
 from timepoint.llm.match_extension import PART_SUFFIXES, repeated_stretches
 from timepoint.llm.rows import unpack, utf8, with_findings
 from timepoint.llm.suffix_index import SuffixIndex
+from timepoint.operators.projection import with_columns_once
 from timepoint.storage.workspace import tidies_up
 
 MIN_BYTES = 400
@@ -43,7 +44,7 @@ def dedup_substrings(
     marked = with_findings(docs, spans).select(
         "row", utf8("row.text").alias("bytes"), F.coalesce("spans", none).alias("spans")
     )
-    marked = marked.withColumn("kept", _without(F.col("bytes"), F.col("spans")))
+    marked = with_columns_once(marked, kept=_without(F.col("bytes"), F.col("spans")))
     return unpack(
         marked,
         text=F.when(F.col("row.text").isNotNull(), F.make_valid_utf8(F.col("kept").cast("string"))),
