@@ -42,10 +42,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats ten words in a row of the benchmark, and where."""
+    """How much of each document repeats ten words in a row of the benchmark, and of which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    longest = F.expr("int(array_position(matches.length, longest_match)) - 1")
     return find_contamination(_texts(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
@@ -53,8 +52,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
-        "longest_match",
-        F.get("matches.word", longest).alias("longest_match_at"),
     )
 
 
