@@ -6,13 +6,11 @@ the costly second step is needed only once per distinct pre-token of the corpus.
 
 The join of frequencies and piece counts has two halves. The common pre-tokens, which are most of
 the rows and all of the hot keys, are joined in the scanning tasks against a table of bounded size.
-All others are shuffled. A sample decides only which half a pre-token belongs to, never a count.
+All others are shuffled once and sorted, which brings each one's frequencies to its piece count. A
+sample decides only which half a pre-token belongs to, never a count.
 """
 
-import json
-import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,21 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from timepoint.llm.arrays import lists_by_owner, offsets_of, owners, ranges, shards, struct_of
+from timepoint.llm.arrays import lists_by_owner, shards, struct_of
+from timepoint.llm.pre_tokens import Cutter
 from timepoint.llm.rows import fields_of
+from timepoint.operators.partitioning import deal_out
 from timepoint.storage.workspace import tidies_up, write_step
 
 SAMPLE_DOCS = 10_000
 COMMON_PRE_TOKENS = 2**18
 
-_LONGEST_COMMON_BYTES = 64
-_REMEMBERED_CHUNKS = 2**17
-
-# The pre-token that stands for any added token. No real one is empty.
-_ADDED_TOKEN = ""
-
-# Shows whether a tokenizer's pre-tokens stay the same when a text is cut before its spaces.
-_PROBE = "It's  a test,\n\n of 12345 \t wörds ;\r\n 'x' (y).    z  "
+_LONGEST_COMMON_BYTES = 256
 
 
 @tidies_up
@@ -61,34 +54,31 @@ def count_tokens(
     an empty one.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    splitter, count_pieces = _Splitter(definition), _piece_counter(definition)
+    cutter = Cutter(_load(definition))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    readable = F.make_valid_utf8("text").cast("binary")
 
     nothing = pa.schema({"pre_token": pa.string(), "pieces": pa.int64()}).empty_table()
-    share = min(0.1, sample_docs / max(texts.count(), 1))
-    common = (
-        texts.sample(share, seed=0)
-        .select(F.inline(splitter.tally(readable, nothing)["rare"]))
+    most_used = (
+        texts.sample(min(0.1, sample_docs / max(texts.count(), 1)), seed=0)
+        .select(F.inline(_tally(cutter, nothing)["rare"]))
         .where(F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES)
         .groupBy("pre_token")
         .count()
+        .where("count > 1")
         .orderBy(F.desc("count"))
         .limit(common_pre_tokens)
-        .select("pre_token", count_pieces("pre_token").alias("pieces"))
-        .toArrow()
     )
+    common = _with_pieces(deal_out(most_used, "pre_token"), definition).toArrow()
 
     tallies = texts.select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
-        fields_of(splitter.tally(readable, common)),
+        fields_of(_tally(cutter, common)),
     )
     tallies = write_step(tallies.withColumn("row_no", F.monotonically_increasing_id()))
-    rare = tallies.select("row_no", F.inline("rare"))
-    pieces = rare.select("pre_token").distinct().withColumn("pieces", count_pieces("pre_token"))
+    rare = tallies.select("row_no", F.inline("rare")).hint("rebalance", "pre_token")
     rare_tokens = (
-        rare.join(pieces.hint("merge"), "pre_token")
+        _with_pieces(rare, definition)
         .groupBy("row_no")
         .agg(F.expr("sum(frequency * pieces) AS rare_tokens"))
     )
@@ -97,100 +87,47 @@ def count_tokens(
     )
 
 
-class _Splitter:
-    """The steps of a tokenizer that come before its model."""
-
-    def __init__(self, definition: str):
-        stated, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-        added = stated["added_tokens"]
-        options = ("single_word", "lstrip", "rstrip", *["normalized"] * bool(stated["normalizer"]))
-        if stated["model"].get("dropout") or any(token[o] for token in added for o in options):
-            raise ValueError("tokenizers with dropout or context-bound added tokens can't be used")
-        contents = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._added = re.compile("|".join(map(re.escape, contents)) or "(?!)")
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-
-        probe = " ".join([_PROBE, *contents]).encode()
-        chunks, _ = _chunks([probe], at_spaces=True)
-        by_chunk = [token for chunk in chunks.to_pylist() for token in self.pre_tokens(chunk)]
-        self._cuts_at_spaces = by_chunk == self.pre_tokens(probe)
-
-    def pre_tokens(self, text: bytes) -> list[str]:
-        """The pre-tokens of a text, by the tokenizer's own rules."""
-        found = []
-        for part in self._added.split(text.decode()):
-            if self._normalizer is not None:
-                part = self._normalizer.normalize_str(part)
-            if part and self._pre_tokenizer is not None:
-                found += [token for token, _ in self._pre_tokenizer.pre_tokenize_str(part)]
-            elif part:
-                found.append(part)
-            found.append(_ADDED_TOKEN)
-        return found[:-1]
-
-    def tally(self, text: Column, common: pa.Table) -> Column:
-        """The ``common_tokens`` that pre-tokens in ``common`` make, and the ``rare`` others."""
-        known = common["pre_token"].combine_chunks()
-        pieces = np.append(common["pieces"].to_numpy(), 0)
-
-        @F.arrow_udf("common_tokens bigint, rare array<struct<pre_token:string, frequency:bigint>>")
-        def tally_pre_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            remembered = lru_cache(_REMEMBERED_CHUNKS)(self.pre_tokens)
-
-            def split(chunk: bytes) -> list[str]:
-                is_short = len(chunk) <= _LONGEST_COMMON_BYTES
-                return remembered(chunk) if is_short else self.pre_tokens(chunk)
-
-            for texts in shards(batches):
-                vocabulary, doc, token, frequency = self._frequencies(texts, split)
-                entry = pc.index_in(vocabulary, known).fill_null(-1).to_numpy()[token]
-                sums, rare = np.bincount(doc, frequency * pieces[entry], len(texts)), entry < 0
-                left = struct_of(pre_token=vocabulary.take(token[rare]), frequency=frequency[rare])
-                yield struct_of(
-                    common_tokens=sums.astype(np.int64),
-                    rare=lists_by_owner(left, doc[rare], len(texts)),
-                )
-
-        return tally_pre_tokens(text)
-
-    def _frequencies(
-        self, texts: list[bytes], split: Callable[[bytes], list[str]]
-    ) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """A shard's distinct pre-tokens, and by text the number and frequency of each in it."""
-        chunks, doc = _chunks(texts, self._cuts_at_spaces)
-        chunks = chunks.dictionary_encode()
-        splits = pa.array(map(split, chunks.dictionary.to_pylist()), pa.list_(pa.string()))
-        tokens, chunk = splits.flatten().dictionary_encode(), chunks.indices.to_numpy()
-        offsets = splits.offsets.to_numpy()
-        sizes = np.diff(offsets)[chunk]
-        token = tokens.indices.to_numpy()[ranges(offsets[chunk], sizes)]
-        pairs, frequency = np.unique(np.repeat(doc, sizes) << 32 | token, return_counts=True)
-        return tokens.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, frequency
-
-
-def _chunks(texts: list[bytes], at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each space next to a visible ASCII character, and the text of each chunk.
-
-    Chunks repeat about as words do, so only the distinct ones have to be pre-tokenized.
-    """
-    joined, starts = b"".join(texts), offsets_of([len(text) for text in texts])
-    data, cuts = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
-    if at_spaces and len(data) > 2:
-        visible = (data > ord(" ")) & (data <= ord("~"))
-        cuts[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-    cuts[starts] = True
-    offsets = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-    return chunks, owners(np.diff(np.searchsorted(offsets, starts)))
-
-
-def _piece_counter(definition: str) -> Callable[[str], Column]:
-    @F.arrow_udf("bigint")
-    def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Tokenizer.from_str(definition).model
-        for batch in batches:
-            pieces = (1 if t == _ADDED_TOKEN else len(model.tokenize(t)) for t in batch.to_pylist())
-            yield pa.array(pieces, pa.int64())
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    if getattr(tokenizer.model, "dropout", None):
+        raise ValueError("a tokenizer with dropout has no fixed counts")
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _tally(cutter: Cutter, common: pa.Table) -> Column:
+    """Of a ``text``, the ``common_tokens`` that pre-tokens in ``common`` make, and the ``rare``."""
+    known = common["pre_token"].combine_chunks()
+    pieces = np.append(common["pieces"].to_numpy(), 0)
 
-    return count_pieces
+    def tally(texts: list[bytes]) -> pa.Array:
+        vocabulary, text, token, frequency = cutter.frequencies(texts)
+        entry = pc.index_in(vocabulary, known).fill_null(-1).to_numpy()[token]
+        sums, rare = np.bincount(text, frequency * pieces[entry], len(texts)), entry < 0
+        left = struct_of(pre_token=vocabulary.take(token[rare]), frequency=frequency[rare])
+        return struct_of(
+            common_tokens=sums.astype(np.int64), rare=lists_by_owner(left, text[rare], len(texts))
+        )
+
+    @F.arrow_udf("common_tokens bigint, rare array<struct<pre_token: string, frequency: bigint>>")
+    def tally_pre_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(tally, shards(batches))
+
+    return tally_pre_tokens(F.make_valid_utf8("text").cast("binary"))
+
+
+def _with_pieces(rows: DataFrame, definition: str) -> DataFrame:
+    """Add the ``pieces`` of each row's ``pre_token``, encoding each run of equal ones once."""
+
+    def join_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = None
+        for batch in batches:
+            tokenizer = tokenizer or _load(definition)
+            coded = batch["pre_token"].dictionary_encode()
+            pre_tokens = coded.dictionary.to_pylist()
+            pieces = [len(tokenizer.encode(text, add_special_tokens=False)) for text in pre_tokens]
+            yield batch.append_column("pieces", pa.array(pieces, pa.int64()).take(coded.indices))
+
+    schema = f"{rows.schema.toDDL()}, pieces bigint"
+    return rows.sortWithinPartitions("pre_token").mapInArrow(join_counts, schema)
