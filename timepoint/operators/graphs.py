@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.joins import Lookup
-from timepoint.storage.workspace import write_and_count, write_and_measure
+from timepoint.storage.workspace import tidies_up, write_and_count, write_and_measure
 
 _PAGERANK_STEPS_PER_CHECK = 8
 
 
+@tidies_up
 def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows that have a ``node``, given undirected edges ``a``, ``b``.
 
@@ -35,6 +36,7 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return _rename_nodes(rows, "component", merges[0]) if merges else rows
 
 
+@tidies_up
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:

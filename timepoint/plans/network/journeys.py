@@ -9,9 +9,16 @@ from timepoint.functions.codes import FIRST_BUS_LINE, stop_group
 from timepoint.operators.joins import Lookup
 from timepoint.operators.partitioning import deal_out
 from timepoint.plans.network.service import group_calls, group_hops
-from timepoint.storage.workspace import checkpoint, write_and_count, write_and_measure, write_step
+from timepoint.storage.workspace import (
+    checkpoint,
+    tidies_up,
+    write_and_count,
+    write_and_measure,
+    write_step,
+)
 
 
+@tidies_up
 def earliest_arrivals(timetable: DataFrame, start_s: int, horizon_s: int) -> DataFrame:
     """The least ``travel_s`` from every group to each other that it reaches within the horizon.
 
@@ -54,6 +61,7 @@ def earliest_arrivals(timetable: DataFrame, start_s: int, horizon_s: int) -> Dat
     )
 
 
+@tidies_up
 def rides_to_tram(timetable: DataFrame) -> DataFrame:
     """The fewest ``rides`` from each stop group to a group with trams, and that ``tram_group``.
 
