@@ -168,7 +168,7 @@ def test_short_runs_into_one_of_spark_s_own_sinks_each_make_headway(spark, tmp_p
 
 def test_spans_of_arrival_become_deliveries_however_uneven(spark, tmp_path, places, monkeypatch):
     monkeypatch.setattr(backlog, "_MESSAGES_PER_FILE", 4)
-    sent = [ping(at(3600 * hour)) for hour, count in ((5, 2), (1, 1), (3, 10)) for _ in range(count)]
+    sent = [ping(at(3600 * hour)) for hour in (5, 5, 1, *[3] * 10)]
     files = backlog.queue_by_arrival(frame(spark, schemas.MESSAGES, sent), 3600, places["source"])
     messages, sizes = stream_messages(spark, places["source"], (), files), []
     wait_for(for_each_delivery(messages, lambda rows, _: sizes.append(rows.count()), places["run"]))

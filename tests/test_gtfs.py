@@ -13,7 +13,9 @@ from timepoint import schemas
 from timepoint.plans.timetable import gtfs
 from timepoint.plans.timetable.queries import timetable_gtfs_export
 
-DETAILS = gtfs.FeedDetails("Transit", "https://example.org", dt.date(2024, 3, 1), dt.date(2024, 6, 30))
+DETAILS = gtfs.FeedDetails(
+    "Transit", "https://example.org", dt.date(2024, 3, 1), dt.date(2024, 6, 30)
+)
 AWKWARD = ' "Quay", \\north\r\n#2\t'
 
 

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream that runs for weeks must not pile up the checkpoints of its deliveries.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # List a log's many folders in a few tasks rather than in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Let streams and loops reuse the code that Spark has generated before.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
