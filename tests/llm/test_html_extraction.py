@@ -27,6 +27,8 @@ EXTRACTED = {
     f'<aside><p>{OTHER}</aside><div role="dialog">{OTHER}</div><footer>{OTHER}</footer>': ARTICLE,
     f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div><ul>{LINKS}</ul>Imprint</div>": ARTICLE,
     f'<div class="skip-to-content"><a href="#top">Skip</a></div><div>{BODY}</div>': ARTICLE,
+    f"<div><p>{OTHER[:60]}</div><div>{BODY}<p>End</div><div>{OTHER[:60]}</div>": f"{ARTICLE}\nEnd",
+    f'<main><article class="has-comments">{BODY}</article><div>{OTHER * 3}</div></main>': ARTICLE,
     f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td><a href=/>Home</a></table>": ARTICLE,
     f'<body class="no-sidebar"><form id="page"><div class="with-sidebar">{BODY}</form>': ARTICLE,
     f"<article><header><h1>Night trams</h1></header><p>{FIRST}</article><div>{OTHER}</div>": (

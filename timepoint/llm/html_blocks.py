@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 
 BLOCK_TYPE = (
     "struct<text: string, link_share: double, is_heading: boolean, in_content: boolean, "
-    "in_boilerplate: boolean, container: int, distance: int>"
+    "in_boilerplate: boolean, with_headline: boolean, container: int, distance: int>"
 )
 
 # Elements of the HTML standard, by how they bear on the text of a page.
@@ -61,11 +61,14 @@ class _Box:
     holds_headline: bool = False
     in_content: bool = False
     in_boilerplate: bool = False
+    plain_chars: float = 0
+    with_headline: bool | None = None
 
 
 def text_blocks(html: str) -> list[tuple]:
     """The non-empty blocks of a page in order, with the fields of ``BLOCK_TYPE``.
 
+    ``with_headline`` is null if the page has none that stands with a part of its text.
     ``container`` numbers the element around the block's own, and ``distance`` counts the
     block-level elements to leave and enter on the way from the block before.
     """
@@ -74,6 +77,7 @@ def text_blocks(html: str) -> list[tuple]:
     page.feed(_ENDLESS_REFERENCE.sub("\ufffd", html) + " ")
     page.end_block()
     _settle_regions(page.boxes)
+    _gather_round_headline(page)
     return [
         (
             text,
@@ -81,6 +85,7 @@ def text_blocks(html: str) -> list[tuple]:
             box.tag in _HEADINGS,
             box.in_content,
             box.in_boilerplate,
+            box.with_headline,
             (box.parent or box).number,
             distance,
         )
@@ -92,20 +97,40 @@ def _settle_regions(boxes: list[_Box]) -> None:
     """Hand each element's marks down to all that it holds.
 
     An element with the headline and most of the text wraps the page, whatever it is called. The
-    header of the content itself holds its headline and is no boilerplate either.
+    header of the content itself holds its headline and is no boilerplate either. An ``article``
+    element with the headline outranks all looser marks of content.
     """
     for box in boxes[:0:-1]:
         box.parent.chars += box.chars
         box.parent.holds_headline |= box.holds_headline
+    has_article = any(box.tag == "article" and box.holds_headline for box in boxes)
     for box in boxes[1:]:
-        against, is_content = box.marks & _BOILERPLATE_MARKS, bool(box.marks & _CONTENT_MARKS)
+        against = box.marks & _BOILERPLATE_MARKS
+        is_content = box.tag == "article" if has_article else bool(box.marks & _CONTENT_MARKS)
         wraps_page = 2 * box.chars > boxes[0].chars and "header" not in against
         heads_content = against == {"header"} and box.parent.in_content
-        excused = box.holds_headline and (wraps_page or heads_content)
+        excused = box.holds_headline and (wraps_page or heads_content or box.tag == "article")
         box.in_boilerplate = box.parent.in_boilerplate or bool(against) and not excused
         box.in_content = (box.parent.in_content or is_content) and not box.in_boilerplate
 
 
+def _gather_round_headline(page: "_Page") -> None:
+    """Mark the smallest element that has the headline and a quarter of the page's plain text."""
+    around = None
+    for text, link_share, box, _ in page.blocks:
+        if box.tag != "h1" and not box.in_boilerplate:
+            box.plain_chars += len(text) * (1 - link_share)
+        elif not box.in_boilerplate:
+            around = around or box
+    for box in page.boxes[:0:-1]:
+        box.parent.plain_chars += box.plain_chars
+    while around and 4 * around.plain_chars < page.boxes[0].plain_chars:
+        around = around.parent
+    if around and around.tag not in ("", "html", "body"):
+        for box in page.boxes:
+            box.with_headline = box is around or bool(box.parent and box.parent.with_headline)
+
+
 class _Page(HTMLParser):
     """Follows the open elements, forgiving missing and stray end tags, and collects the blocks."""
 

@@ -35,6 +35,8 @@ class Weights:
     """The classifier's log-odds per feature of a block, and the strength of the smoothness edges.
 
     The defaults let explicit markup decide where there is some, and length and links elsewhere.
+    On a page that marks no content, ``with_headline`` is added to the blocks that stand with the
+    headline and taken from all others.
     """
 
     bias: float = -2.0
@@ -45,6 +47,7 @@ class Weights:
     in_content: float = 5.0
     in_boilerplate: float = -14.0
     beside_content: float = -7.0
+    with_headline: float = 2.5
     adjacency: float = 3.0
     same_container: float = 1.0
 
@@ -104,6 +107,7 @@ def _leaning(block: Column, page_marks_content: bool, weights: Weights) -> Colum
     """A block's log-odds of being content, in whole units."""
     elsewhere = weights.beside_content if page_marks_content else 0.0
     ends_sentence = F.right(block["text"], F.lit(2)).rlike(r"[.!?。！？]\p{P}?$")
+    with_headline = 0.0 if page_marks_content else weights.with_headline
     log_odds = (
         weights.bias
         + weights.length * F.sqrt(F.least(F.length(block["text"]) / _PARAGRAPH_CHARS, F.lit(1)))
@@ -111,6 +115,7 @@ def _leaning(block: Column, page_marks_content: bool, weights: Weights) -> Colum
         + weights.is_heading * block["is_heading"].cast("int")
         + weights.link_share * block["link_share"]
         + weights.in_boilerplate * block["in_boilerplate"].cast("int")
+        + with_headline * F.coalesce(2 * block["with_headline"].cast("int") - 1, F.lit(0))
         + F.when(block["in_content"], weights.in_content).otherwise(elsewhere)
     )
     return F.rint(_UNITS * log_odds).cast("int")
