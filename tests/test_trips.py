@@ -213,6 +213,7 @@ def test_a_trip_is_judged_by_how_much_of_its_route_was_covered(spark):
         "1/whole": (0, range(6), "run"),
         "1/late": (960, range(6), "run"),
         "1/passing unseen": (0, [0, 5], "run"),
+        "1/not halting": (0, range(3), "run"),
         "1/abandoned": (0, range(3), "partial"),
         "1/parked": (0, [], "missed"),
         "1/silent": (0, [], "no_feed"),
@@ -223,6 +224,7 @@ def test_a_trip_is_judged_by_how_much_of_its_route_was_covered(spark):
         for n in range(6)
     ]
     sent = [ping(at(second), "1/parked", place(9, 9)) for second in range(35_000, 38_000, 300)]
+    sent += [ping(at(36_010 + 180 * n), "1/not halting", place(n + 0.1, 0)) for n in range(6)]
     for slot, (delay, stops, _) in seen.items():
         sent += [ping(at(36_000 + 180 * n + delay), slot, place(n, 0)) for n in stops]
     outcomes = reliability.trip_outcomes(*pings_and_timetable(spark, sent, planned), SERVICE_DATE)

@@ -9,8 +9,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.times import DAY_S, HOUR_S, seconds_of, utc_date
+from timepoint.functions.times import DAY_S, HOUR_S, period_no, seconds_of, utc_date
 from timepoint.operators.joins import Lookup
+from timepoint.operators.matching import match_stops, slot_posts
 from timepoint.operators.medians import median_of_few_values
 from timepoint.operators.sequences import merge_spans, short_spans
 from timepoint.plans.network.service import planned_gaps
@@ -22,10 +23,16 @@ from timepoint.plans.operations.trip_matching import align_visits
 from timepoint.sources.delays import ON_TIME_S
 from timepoint.sources.pings import complete_pings
 from timepoint.sources.timetable import with_valid_clock
+from timepoint.storage.workspace import write_step
 
-# A vehicle can pass a stop between two pings, so a trip needn't be seen right to its ends.
+# Pings get lost, so a trip needn't be followed right to its ends to count as whole.
 WHOLE_TRIP_SHARE = 0.8
 
+# A vehicle has passed a stop between two pings if one is this near, some 200 metres, and in the
+# period of this length in which it was expected there, or in one beside it.
+_PASSING_DEG = 0.002
+_PASSING_S = 300
+
 # Nothing is known of what a slot does while it sends nothing for longer than this.
 SILENCE_S = HOUR_S
 
@@ -33,9 +40,9 @@ SILENCE_S = HOUR_S
 def trip_outcomes(pings: DataFrame, timetable: DataFrame, service_date: dt.date) -> DataFrame:
     """Per planned trip: its seen and punctual calls, its first and last delay, and its outcome.
 
-    ``covered`` is the share of its calls from the first seen one to the last, however late those
-    were. A trip has ``run`` if that is nearly all, and is otherwise ``partial``. One that wasn't
-    seen was ``missed`` if its slot was reporting at the time, and else has ``no_feed``.
+    ``covered`` is the share of its calls from the first that the vehicle made or passed to the
+    last, however late. A trip has ``run`` if that is nearly all, and is otherwise ``partial``. One
+    that wasn't seen was ``missed`` if its slot was reporting at the time, and else has ``no_feed``.
     """
     delay = F.col("signed_delay")
     seen_call = F.when(delay.isNotNull(), F.col("call_no"))
@@ -135,6 +142,7 @@ def _calls_as_served(
     ``served`` is the second of leaving; for an unseen pass it takes the delay seen next to it.
     ``covered`` and ``outcome`` are those of the call's trip.
     """
+    pings = write_step(complete_pings(pings).select(*DUTY, "ping_ts", "lat", "lon"))
     call = [*SLOT, "stop_id", "service_date", "planned"]
     credited = (
         align_visits(pings, timetable)
@@ -142,17 +150,26 @@ def _calls_as_served(
         .groupBy(call)
         .agg(F.min("signed_delay").alias("signed_delay"))
     )
+    period, place = period_no("ping_ts", _PASSING_S), ["vehicle_id", "stop_id"]
+    passings = (
+        match_stops(pings, slot_posts(timetable, "stop_id"), _PASSING_DEG)
+        .select(*place, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+        .distinct()
+        .withColumn("came_by", F.lit(True))
+    )
     trip, is_seen = Window.partitionBy(*TRIP, "service_date"), F.col("signed_delay").isNotNull()
 
-    def of_seen(column: str) -> tuple[Column, Column]:
-        return tuple(end(F.when(is_seen, F.col(column))).over(trip) for end in (F.min, F.max))
+    def extremes(column: str, among: Column) -> tuple[Column, ...]:
+        return tuple(end(F.when(among, F.col(column))).over(trip) for end in (F.min, F.max))
 
     def last_delay(order: Column) -> Column:
         return F.last("signed_delay", ignorenulls=True).over(trip.orderBy(order))
 
-    (first, last), (one_stop, other_stop) = of_seen("call_no"), of_seen("stop_id")
+    delay = F.coalesce(last_delay(F.asc("call_no")), last_delay(F.desc("call_no")))
+    first, last = extremes("call_no", is_seen | F.col("came_by"))
+    one_stop, other_stop = extremes("stop_id", is_seen)
     # Being seen at a terminus that the trip shares with another doesn't show that it set off.
-    set_off = ~of_seen("shared")[0] | (one_stop != other_stop)
+    set_off = ~extremes("shared", is_seen)[0] | (one_stop != other_stop)
     covered = F.when(set_off, (last - first + 1) / F.count("*").over(trip)).otherwise(0.0)
     outcome = (
         F.when(covered >= WHOLE_TRIP_SHARE, "run")
@@ -161,11 +178,13 @@ def _calls_as_served(
         .otherwise("no_feed")
     )
     passed = (outcome == "run") | (covered > 0) & F.col("call_no").between(first, last)
-    delay = F.coalesce(last_delay(F.asc("call_no")), last_delay(F.desc("call_no")))
-    served = F.when(passed, F.col("planned") + delay)
+    served = F.when(passed, F.col("expected"))
     return (
         _dated_calls(pings, timetable, service_date)
         .join(credited, call, "left")
+        .withColumn("expected", F.col("planned") + delay)
+        .withColumn("period", period_no(F.coalesce("expected", "planned"), _PASSING_S))
+        .join(passings, [*place, "period"], "left")
         .withColumns({"covered": covered, "outcome": outcome, "served": served})
     )
 

@@ -4,8 +4,8 @@ The timetable gives each direction's stops in order. The pings that vehicles sen
 consecutive stops fill in the way between: they are binned by how far along they are, and the median
 position of a bin is a point of the path. Medians shrug off noise, jumps and the odd detour.
 
-A drive is held only against its own slot's way between the two stops at which it was seen, and only
-if all of that way has been learnt.
+A drive is held only against its own slot's route, and only if all of the way between the two stops
+at which it was seen has been learnt.
 """
 
 from typing import NamedTuple
@@ -74,10 +74,10 @@ def infer_shapes(pings: DataFrame, timetable: DataFrame, corridor_m: float = 80.
         .withColumn("point_no", F.row_number().over(along))
         .select(*ROUTE, "point_no", "stop_id", *VEHICLE, "pings", "leg_learnt")
     )
-    ways = checkpoint(_learnt_ways(underway, driven, points))
-    judged = Lookup(ways.select("drive.*", "way").distinct(), _DRIVE).join(underway)
-    trail = _trail(ways.select("way", *_LEG).distinct().join(points, _LEG), corridor_m / 2)
-    return RouteShapes(paths, _detours(out_of_reach(judged, trail, VEHICLE, corridor_m, ["way"])))
+    judged = Lookup(_drives_on_learnt_legs(underway, driven, points), _DRIVE).join(underway)
+    trail = _trail(driven.select("pattern", *_LEG).distinct().join(points, _LEG), corridor_m / 2)
+    off_path = out_of_reach(judged, trail, VEHICLE, corridor_m, ["pattern"])
+    return RouteShapes(paths, _detours(off_path))
 
 
 def _usual_legs(driven: DataFrame) -> DataFrame:
@@ -91,15 +91,14 @@ def _usual_legs(driven: DataFrame) -> DataFrame:
     )
 
 
-def _learnt_ways(underway: DataFrame, driven: DataFrame, points: DataFrame) -> DataFrame:
-    """For each kind of ``drive``, the legs of its slot's shortest ``way``, if all are learnt.
+def _drives_on_learnt_legs(underway: DataFrame, driven: DataFrame, points: DataFrame) -> DataFrame:
+    """The ``pattern`` in which a slot has the fewest legs between two stops, if all are learnt.
 
-    There are several if the vehicle passed stops unseen, or left them out.
+    A drive has several legs if the vehicle passed stops unseen, or left them out.
     """
     slot = ["line", "vehicle_id", "pattern"]
     firsts = driven.select(*slot, "from_stop_id", F.col("leg_no").alias("first"))
     lasts = driven.select(*slot, "to_stop_id", F.col("leg_no").alias("last"))
-    of_drive = Window.partitionBy("drive")
     return (
         underway.select(_DRIVE)
         .distinct()
@@ -113,10 +112,10 @@ def _learnt_ways(underway: DataFrame, driven: DataFrame, points: DataFrame) -> D
         )
         .join(driven, ["vehicle_id", "pattern", "leg_no"])
         .join(points.where("progress = 0"), _LEG)
-        .withColumn("way", F.bit_xor(F.xxhash64(*_LEG)).over(of_drive))
-        .withColumn("way_learnt", F.min("leg_learnt").over(of_drive))
-        .where("way_learnt")
-        .select("drive", "way", *_LEG)
+        .groupBy("drive", "pattern")
+        .agg(F.min("leg_learnt").alias("all_learnt"))
+        .where("all_learnt")
+        .select("drive.*", "pattern")
     )
 
 
@@ -219,7 +218,7 @@ def _with_pieces(points: DataFrame, longest_piece_m: float) -> DataFrame:
 
 
 def _trail(points: DataFrame, spacing_m: float) -> DataFrame:
-    """Positions at most ``spacing_m`` apart along the straight pieces of each ``way``.
+    """Positions at most ``spacing_m`` apart along the straight pieces of each ``pattern``.
 
     They are snapped to a grid of some ten metres, so the ends that pieces share are laid once.
     """
@@ -227,7 +226,7 @@ def _trail(points: DataFrame, spacing_m: float) -> DataFrame:
         points.withColumn("pieces", F.floor(F.col("piece_m") / spacing_m) + 1)
         .selectExpr("*", "explode(sequence(0, pieces)) AS piece")
         .selectExpr(
-            "way",
+            "pattern",
             "rint(1e4 * (lat + (next_lat - lat) * piece / pieces)) / 1e4 AS lat",
             "pmod(next_lon - lon + 180, 360) - 180 AS eastward",
             "rint(1e4 * (lon + eastward * piece / pieces)) / 1e4 AS lon",
