@@ -36,13 +36,15 @@ def units(vectors):
 def test_tight_loose_and_exact_groups_are_counted_as_in_brute_force(spark):
     random = np.random.default_rng(1)
     centres = units(random.normal(size=(4, 16)))
-    tight, loose = (centres[n] + random.normal(size=(150, 16)) * s for n, s in ((0, 0.02), (1, 0.04)))
+    tight = centres[0] + 0.02 * random.normal(size=(150, 16))
+    loose = centres[1] + 0.04 * random.normal(size=(150, 16))
     angles = np.arange(14) * 0.15
     chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), ((0, 0), (0, 14)))
-    vectors = np.vstack([tight, tight[:9], loose, chain, [centres[2]] * 50, random.normal(size=(99, 16))])
-    ids, labels = random.permutation(len(vectors)).tolist(), (random.random(len(vectors)) < 0.1)
-    cosines = units(vectors) @ units(vectors).T
-    wanted = links_and_components(ids, lambda a, b: labels[a] == labels[b] and cosines[a, b] >= 0.98)
+    copies, others = [centres[2]] * 50, random.normal(size=(99, 16))
+    vectors = np.vstack([tight, tight[:9], loose, chain, copies, others])
+    ids, labels = random.permutation(len(vectors)).tolist(), random.random(len(vectors)) < 0.1
+    close = (units(vectors) @ units(vectors).T >= 0.98) & (labels[:, None] == labels)
+    wanted = links_and_components(ids, lambda a, b: close[a, b])
     rows = zip(ids, vectors.tolist(), labels.astype(int).tolist())
     options = {"leaf_size": 40, "max_depth": 9, "recall": 1 - 1e-7, "block_rows": 32}
     assert labelled(spark, rows, **options) == wanted

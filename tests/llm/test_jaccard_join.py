@@ -17,8 +17,10 @@ from tests.llm.corpus import (
     words,
 )
 from timepoint.llm.components import roots
-from timepoint.llm.jaccard_join import choose_bands, drop_near_duplicates, jaccard_join
+from timepoint.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from timepoint.llm.queries import near_duplicate_classes
+from timepoint.llm.shingles import choose_bands
+from timepoint.llm.tiles import compare_in_tiles
 
 
 def by_brute_force(rows):
@@ -56,6 +58,20 @@ def test_links_and_classes_are_those_of_brute_force_in_any_tiles(spark, configur
     assert all(row["kept"] == (row["doc_id"] == row["class_id"]) for row in result.to_pylist())
 
 
+def test_a_tight_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def count_and_compare(seated, verify):
+        seats.append(seated.count())
+        return compare_in_tiles(seated, verify)
+
+    monkeypatch.setattr("timepoint.llm.jaccard_join.compare_in_tiles", count_and_compare)
+    random, seats = Random(4), []
+    original = words(random, 300)
+    rows = [(number, edited(random, original, 1)) for number in range(3000)]
+    result = jaccard_join(documents(spark, rows), block_rows=100)
+    assert rows_of(result.groupBy("class_id", "n_links").count()) == [(0, 2999, 3000)]
+    assert seats == [0]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     random = Random(2)
     long = prose(random, 700_000)
@@ -63,7 +79,8 @@ def test_odd_rows_have_their_stated_results(spark):
     rows += [(8, "Two words"), (8, "Two words"), (9, "two, WORDS"), (None, "two words")]
     rows += [(None, "alone"), (10, long), (11, f"{long} more"), (11, "unlike its namesake")]
     docs = documents(spark, rows)
-    assert tuples(jaccard_join(docs).toArrow(), "doc_id", "n_links", "class_id", "kept") == in_order(
+    result = jaccard_join(docs).toArrow()
+    assert tuples(result, "doc_id", "n_links", "class_id", "kept") == in_order(
         [(doc_id, 0, doc_id, True) for doc_id in (1, 2, 3, 4, 7, None, 11)]
         + [(5, 1, 5, True), (6, 1, 5, False), (10, 1, 10, True), (11, 1, 10, False)]
         + [(8, 3, 8, True), (8, 3, 8, False), (9, 3, 8, False), (None, 3, 8, False)]

@@ -31,6 +31,12 @@ def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.drop(*features), write_step(nodes)
 
 
+def clique_findings(members: DataFrame) -> DataFrame:
+    """The findings of nodes that are known to be linked with all others of their ``clique``."""
+    members = with_totals(members, ["clique"], "node", total=F.sum("copies"), root=F.min("node"))
+    return members.selectExpr("node", "total - copies AS links", "root")
+
+
 def label_rows(rows: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
     """Label the result of :func:`collapse_copies` by findings of ``node``, ``links`` and ``root``.
 

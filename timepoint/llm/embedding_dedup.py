@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.llm.arrays import offsets_of, owners, struct_of
-from timepoint.llm.components import collapse_copies, label_rows
+from timepoint.llm.components import clique_findings, collapse_copies, label_rows
 from timepoint.llm.groups import join_back, salted, summarise, with_totals
 from timepoint.llm.projection_forest import Forest
 from timepoint.llm.rows import digest, fields_of
@@ -89,7 +89,7 @@ def _labelled(vectors: DataFrame, within: str | None, forest: Forest, block_rows
     seated = deal_into_tiles(_members(placed), block_rows).join(nodes_with_vectors, "node")
     findings = compare_in_tiles(seated, partial(_verify, forest.cosine))
     if cliques is not None:
-        findings = findings.union(cliques.select(findings.columns))
+        findings = findings.union(clique_findings(cliques))
     return label_rows(rows, nodes, findings)
 
 
@@ -103,11 +103,12 @@ def _members(placed: DataFrame) -> DataFrame:
     )
     members = with_totals(members, ["bucket"], "node", usual_home=F.mode("home", True))
     is_guest = "home = usual_home AND home <> bucket AS is_guest"
-    return write_step(members.selectExpr("node", "bucket", "earlier", is_guest, "1 AS load"))
+    members = write_step(members.selectExpr("node", "bucket", "earlier", is_guest))
+    return members.withColumns({"load": F.lit(1), "is_clique": F.lit(False)})
 
 
 def _cliques(crowded: DataFrame, cosine: float) -> DataFrame:
-    """The findings and the ``clique`` of vectors near the centre of an oversized first leaf.
+    """The ``clique`` of each vector that is near the centre of an oversized first leaf.
 
     Two vectors within half the linking angle of one centre are linked, by the triangle inequality.
     A tight group of near copies thus takes linear work, however large it is.
@@ -128,10 +129,7 @@ def _cliques(crowded: DataFrame, cosine: float) -> DataFrame:
     height = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
     near_centre = height > (math.sqrt((1 + cosine) / 2) + _SAFETY) * F.col("norm")
     central = join_back(crowded, centres, ["home"]).where(near_centre)
-    central = write_step(central.select("node", "copies", F.xxhash64("home").alias("clique")))
-    return with_totals(
-        central, ["clique"], "node", total=F.sum("copies"), root=F.min("node")
-    ).withColumn("links", F.col("total") - F.col("copies"))
+    return write_step(central.select("node", "copies", F.xxhash64("home").alias("clique")))
 
 
 def _direction(vector: Column) -> Column:

@@ -5,44 +5,28 @@ their buckets, and shipping their texts to each would multiply the shuffle by th
 So a document resides only in the largest of its buckets, its *home*, and visits the larger homes of
 the documents that it shares any bucket with. Every candidate pair thus meets exactly once, and is
 verified there on its full n-gram sets.
+
+A large group of near copies would still take quadratic work. But those of its members that are very
+near one pivot are provably all linked with each other. They become a *clique*, a home that is
+verified by one comparison per member.
 """
 
-import math
-from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.llm.arrays import (
-    distinct,
-    offsets_of,
-    owners,
-    ranges,
-    run_starts,
-    scramble,
-    shards,
-    struct_of,
-)
-from timepoint.llm.components import collapse_copies, label_rows
+from timepoint.llm.components import clique_findings, collapse_copies, label_rows
 from timepoint.llm.groups import join_back, salted, summarise, with_totals
 from timepoint.llm.rows import digest, fields_of, pack, unpack, utf8
+from timepoint.llm.shingles import choose_bands, is_central, signature, similar_pairs
 from timepoint.llm.tiles import BLOCK_ROWS, compare_in_tiles, deal_into_tiles
-from timepoint.llm.words import Words
 from timepoint.operators.joins import Lookup
-from timepoint.storage.workspace import tidies_up, write_step
+from timepoint.storage.workspace import tidies_up, write_and_measure, write_step
 
 # A document takes up one more row of a block for every so many n-grams.
 _GRAMS_PER_ROW = 1024
 
-# So many values at a time stay in the processor's cache, or keep a matrix small.
-_GRAMS_AT_ONCE = 65536
-_COLUMNS_AT_ONCE = 1024
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -99,140 +83,85 @@ def drop_near_duplicates(
     return unpack(staying)
 
 
-def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
-    """The bands, and rows per band, that reach ``recall`` at the threshold most selectively.
-
-    More rows let fewer dissimilar pairs through, but need more bands for the same recall.
-    """
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
-    for rows in range(max_hashes, 0, -1):
-        for bands in range(1, max_hashes // rows + 1):
-            if math.pow(1 - threshold**rows, bands) <= 1 - recall:
-                return bands, rows
-    raise ValueError(f"{max_hashes} hashes can't reach a recall of {recall}")
-
-
 @tidies_up
 def _labelled(
     docs: DataFrame, n: int, threshold: float, recall: float, max_hashes: int, block_rows: int
 ) -> DataFrame:
-    signature = _signature(utf8(), n, *choose_bands(threshold, recall, max_hashes))
-    rows, nodes = collapse_copies(
-        docs.select(F.col("doc_id").alias("id"), _content().alias("content"), fields_of(signature))
-    )
-    load = (1 + F.col("n_grams") / _GRAMS_PER_ROW).alias("load")
-    members = _residents_and_guests(nodes).join(nodes.select("node", load), "node")
-    seats = (
-        deal_into_tiles(write_step(members), block_rows)
-        .groupBy("node")
-        .agg(F.collect_list("seat").alias("seats"))
-        .join(nodes.select("node", "content", "copies"), "node")
-    )
-    texts = docs.select(_content().alias("content"), utf8().alias("text"))
-    seated = (
-        Lookup(seats, ["content"])
-        .join(texts)
-        .dropDuplicates(["node"])
-        .select("node", "copies", "text", F.explode("seats").alias("seat"))
+    docs = docs.select(F.col("doc_id").alias("id"), _content().alias("content"), "text")
+    signed = fields_of(signature(utf8(), n, *choose_bands(threshold, recall, max_hashes)))
+    rows, nodes = collapse_copies(docs.select("id", "content", signed))
+    homes, largest = write_and_measure(_homes(nodes), size=F.max("home.size"))
+
+    candidates = nodes.join(homes, "node").selectExpr(
+        "node", "content", "copies", "popularity", f"1 + n_grams / {_GRAMS_PER_ROW} AS load"
     )
-    return label_rows(rows, nodes, compare_in_tiles(seated, partial(_verify, n, threshold)))
+    texts = Lookup(candidates, ["content"]).join(docs.select("content", utf8().alias("text")))
+    texts = write_step(texts.dropDuplicates(["node"]))
+
+    cliques = None
+    if (largest["size"] or 0) > block_rows:
+        near_pivot = is_central(F.col("text"), F.col("pivot"), n, threshold)
+        cliques = _cliques(homes, texts, near_pivot, block_rows)
+        homes = homes.join(cliques, "node", "left").withColumn("home", F.coalesce("clique", "home"))
+
+    members = write_step(_residents_and_guests(homes).join(texts.select("node", "load"), "node"))
+    seated = deal_into_tiles(members, block_rows).join(texts["node", "copies", "text"], "node")
+    findings = compare_in_tiles(seated, partial(similar_pairs, n, threshold))
+    if cliques is not None:
+        findings = findings.union(clique_findings(cliques))
+    return label_rows(rows, nodes, findings)
 
 
 def _content() -> Column:
     return digest(F.nullif("text", F.lit("")))
 
 
-def _residents_and_guests(nodes: DataFrame) -> DataFrame:
-    """Where each ``node`` that has candidates is compared: ``bucket`` and ``is_guest``."""
+def _homes(nodes: DataFrame) -> DataFrame:
+    """Each node that has candidates: its shared ``bands``, their total size, and its ``home``."""
     banded = salted(nodes.select("node", F.explode("bands").alias("band")), "node")
     shared = summarise(banded, ["band"], size=F.count("*")).where("size > 1")
-    homes = write_step(
+    return (
         join_back(banded, shared, ["band"])
         .groupBy("node")
-        .agg(F.max(F.struct("size", "band")).alias("home"), F.collect_list("band").alias("bands"))
+        .agg(
+            F.expr("max(struct(false AS is_clique, size, band)) AS home"),
+            F.collect_list("band").alias("bands"),
+            F.sum("size").alias("popularity"),
+        )
     )
+
+
+def _cliques(homes: DataFrame, texts: DataFrame, near_pivot: Column, crowd: int) -> DataFrame:
+    """The ``clique`` of each node that is central to the largest home in its buckets, if crowded.
+
+    The pivot is the text whose bands are shared most, which has the fewest changes of its own.
+    """
+    hosts = (
+        with_totals(_by_band(homes), ["band"], "node", host=F.max("home"))
+        .where(F.col("host.size") > crowd)
+        .groupBy("node")
+        .agg(F.max("host").alias("host"))
+    )
+    tried = salted(write_step(hosts.join(texts, "node")), "node")
+    pivots = summarise(tried, ["host"], pivot=F.max_by("text", F.struct("popularity", "content")))
+    clique = "struct(true AS is_clique, host.size, ~host.band AS band) AS clique"
+    central = join_back(tried, pivots, ["host"]).where(near_pivot)
+    return write_step(central.selectExpr("node", "copies", clique))
+
+
+def _residents_and_guests(homes: DataFrame) -> DataFrame:
+    """Where each node is compared, as members of :mod:`timepoint.llm.tiles`."""
     # The homes of a bucket's members are all at least its size, so a large bucket has few.
-    banded = homes.select("node", "home", F.explode("bands").alias("band"))
-    hosts = F.filter("homes", lambda other: other > F.col("home"))["band"]
+    hosts = F.filter("homes", lambda other: other > F.col("home"))
     guests = (
-        with_totals(banded, ["band"], "node", homes=F.collect_set("home"))
-        .select("node", F.explode(hosts).alias("bucket"), F.lit(True).alias("is_guest"))
+        with_totals(_by_band(homes), ["band"], "node", homes=F.collect_set("home"))
+        .select("node", F.explode(hosts).alias("host"), F.lit(True).alias("is_guest"))
         .distinct()
     )
-    return guests.union(homes.select("node", "home.band", F.lit(False)))
-
-
-def _gram_hashes(texts: Sequence[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of all texts, at least one each, and the offsets of each text's own."""
-    words = Words(texts)
-    counts = np.maximum(words.counts - n + 1, 1)
-    starts = offsets_of(counts + n - 1)
-    padded = np.zeros(starts[-1], np.uint64)
-    padded[ranges(starts[:-1], words.counts)] = words.hashes()
-    for wordless in np.flatnonzero(words.counts == 0):
-        padded[starts[wordless]] = xxhash.xxh3_64_intdigest(texts[wordless])
-    grams = np.zeros(len(padded) - n + 1, np.uint64)
-    for place, factor in enumerate(scramble(np.arange(n)) | np.uint64(1)):
-        grams += factor * padded[place : place + len(grams)]
-    return scramble(grams[ranges(starts[:-1], counts)]), offsets_of(counts)
-
-
-def _signature(text: Column, n: int, bands: int, rows: int) -> Column:
-    """A text's ``n_grams``, repeats included, and the hash of each of its ``bands``."""
-    factors = scramble(np.arange(bands * rows) + n).astype(np.uint32) | np.uint32(1)
-
-    def sign(texts: list[bytes]) -> pa.Array:
-        grams, offsets = _gram_hashes(texts, n)
-        grams, owner = grams.astype(np.uint32), owners(np.diff(offsets))
-        minima = np.full((len(factors), len(texts)), 2**32 - 1, np.uint32)
-        for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            some, whose = (values[start : start + _GRAMS_AT_ONCE] for values in (grams, owner))
-            firsts = np.flatnonzero(run_starts(whose))
-            least = [np.minimum.reduceat(some * factor, firsts) for factor in factors]
-            minima[:, whose[firsts]] = np.minimum(minima[:, whose[firsts]], least)
-        hashes = scramble(np.arange(bands))[:, None]
-        for row in minima.reshape(rows, bands, len(texts)):
-            hashes = scramble(hashes ^ row)
-        per_text = pa.FixedSizeListArray.from_arrays(hashes.T.ravel().view(np.int64), bands)
-        return struct_of(n_grams=np.diff(offsets), bands=per_text.cast(pa.list_(pa.int64())))
-
-    @F.arrow_udf("n_grams bigint, bands array<bigint>")
-    def min_hash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(sign, shards(batches))
-
-    return min_hash(text)
-
-
-def _verify(
-    n: int, threshold: float, tile: pa.Table, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """Which pairs of a tile reach the threshold, by the exact overlap of their n-gram sets."""
-    sets = []
-    for texts in shards(tile["text"].chunks):
-        grams, offsets = _gram_hashes(texts, n)
-        sets += [distinct(grams[start:end]) for start, end in pairwise(offsets)]
-    sizes = np.array([len(grams) for grams in sets])
-    overlap = np.zeros((len(left), len(right)))
-    for holds, weights in _incidence(np.concatenate(sets), owners(sizes), len(sets)):
-        overlap += (holds[left] * weights) @ holds[right].T
-    return overlap / (sizes[left, None] + sizes[right] - overlap) >= threshold
-
-
-def _incidence(
-    grams: np.ndarray, owner: np.ndarray, texts: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A matrix of which text holds which shared n-gram, some columns at a time.
-
-    N-grams that the same texts hold, like those of a common passage, are one weighted column.
-    """
-    by_gram = np.argsort(grams)
-    owner, starts = owner[by_gram], np.flatnonzero(run_starts(grams[by_gram]))
-    holders, sizes = np.add.reduceat(scramble(owner), starts), np.diff(starts, append=len(owner))
-    shared = np.flatnonzero(sizes > 1)
-    _, first, weights = np.unique(holders[shared], return_index=True, return_counts=True)
-    for at in range(0, len(first), _COLUMNS_AT_ONCE):
-        columns = shared[first[at : at + _COLUMNS_AT_ONCE]]
-        holds = np.zeros((texts, len(columns)))
-        holds[owner[ranges(starts[columns], sizes[columns])], owners(sizes[columns])] = 1
-        yield holds, weights[at : at + _COLUMNS_AT_ONCE]
+    return guests.union(homes.select("node", "home", F.lit(False))).selectExpr(
+        "node", "host.band AS bucket", "host.is_clique", "is_guest"
+    )
+
+
+def _by_band(homes: DataFrame) -> DataFrame:
+    return homes.select("node", "home", F.explode("bands").alias("band"))

@@ -26,16 +26,17 @@ def deal_into_tiles(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
 
     Members have ``bucket``, ``node``, ``is_guest`` and ``load``, the number of rows of a block
     that they count as. The residents' blocks come first. A bucket that fits one block is one tile.
+    If a bucket ``is_clique``, its residents meet only its guests.
     """
     members = with_totals(
-        members,
+        members.withColumn("load", F.least("load", F.lit(block_rows))),
         ["bucket"],
         "node",
         residents=F.expr("sum(if(is_guest, 0, load))") / block_rows,
         guests=F.expr("sum(if(is_guest, load, 0))") / block_rows,
         size=F.count("*"),
     )
-    is_guest, is_split = F.col("is_guest"), F.expr("residents + guests > 1")
+    is_guest, is_split = F.col("is_guest"), F.expr("residents + guests > 1 OR is_clique")
     resident_blocks, guest_blocks = F.ceil("residents"), F.when(is_split, F.ceil("guests"))
     dealt = F.xxhash64("node")
     block = (
@@ -44,6 +45,7 @@ def deal_into_tiles(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
         .otherwise(F.pmod(dealt, resident_blocks))
     )
     partners = resident_blocks + F.coalesce(F.when(~is_guest, guest_blocks), F.lit(0))
+    first_partner = F.when(F.col("is_clique") & ~is_guest, resident_blocks).otherwise(0)
     own, other = F.col("block"), F.col("partner")
     seat = F.struct(
         "bucket",
@@ -53,11 +55,12 @@ def deal_into_tiles(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
         (own >= other).alias("on_right"),
     )
     return (
-        members.where("residents > 0 AND size > 1")
+        members.where("residents > 0 AND size > 1 AND (guests > 0 OR NOT is_clique)")
         .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.explode(F.sequence(first_partner, partners - 1)))
         .withColumn("seat", seat)
-        .drop("bucket", "is_guest", "load", "residents", "guests", "size", "block", "partner")
+        .drop("bucket", "is_guest", "is_clique", "load")
+        .drop("residents", "guests", "size", "block", "partner")
     )
 
 
