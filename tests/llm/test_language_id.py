@@ -21,7 +21,8 @@ def speak(language: str, count: int, seed: int = 0) -> str:
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(speak(name, size, n), name) for name, size in (("aa", 50), ("bb", 80)) for n in range(40)]
+    sizes = {"aa": 50, "bb": 80}
+    rows = [(speak(name, size, seed), name) for name, size in sizes.items() for seed in range(40)]
     unusable = [(None, "cc"), ("", "cc"), ("123", "cc"), (speak("unlearnt", 99), None)]
     return documents(spark, rows + rows[-1:] * 100 + unusable, LABELLED)
 

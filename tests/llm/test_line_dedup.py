@@ -38,8 +38,8 @@ def test_slots_and_common_prefixes_are_those_of_the_sorted_suffixes(spark, confi
         for number, symbols in enumerate(sequences)
         for at, symbol in enumerate(symbols)
     ]
-    found = suffix_array(frame(spark, "sequence int, length int, remaining int, symbol bigint", rows))
-    found = rows_of(found, "slot", "lcp", "sequence", "remaining")
+    schema = "sequence int, length int, remaining int, symbol bigint"
+    found = rows_of(suffix_array(frame(spark, schema, rows)), "slot", "lcp", "sequence", "remaining")
     assert len(found) == len(rows)
     slots = sorted({(slot, sequences[number][-left:], lcp) for slot, lcp, number, left in found})
     wanted = sorted({symbols[at:] for symbols in sequences for at in range(len(symbols))})
@@ -65,7 +65,8 @@ def test_all_later_copies_go_and_nothing_else(spark, configure, min_chars, min_l
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    notice, long = "This notice is repeated on every single page.", "\n".join(map(str, range(10**5)))
+    notice = "This notice is repeated on every single page."
+    long = "\n".join(map(str, range(10**5)))
     rows = [
         (None, f"{notice}\nlast"),
         (1, f"Yes.\n{notice}\nNo."),

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def test_the_quantile_inverts_the_distribution_for_tiny_and_huge_means(spark):
             total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
         return count
 
-    cases = [(p, mean) for p in (1e-9, 0.1, 0.5, 0.9, 0.999999) for mean in (1e-4, 1.0, 7.5, 3000.0)]
+    cases = list(product((1e-9, 0.1, 0.5, 0.9, 0.999999), (1e-4, 1.0, 7.5, 3000.0)))
     found = frame(spark, "p double, mean double", cases).withColumn(
         "count", poisson_quantile(F.col("p"), F.col("mean"))
     )

@@ -22,7 +22,7 @@ def test_each_stage_removes_its_case_and_keeps_the_clean_documents(spark, tmp_pa
     def speak(language="aa", count=80):
         return " ".join(random.choices(vocabularies[language], k=count))
 
-    clean = [(n, speak(lang), lang, f"source{n % 3}", 0) for n, lang in enumerate(["aa", "bb"] * 15)]
+    clean = [(n, speak(lang), lang, f"s{n % 3}", 0) for n, lang in enumerate(["aa", "bb"] * 15)]
     leak, own_line = speak(count=12), speak()
     planted = [
         (100, None, "aa", "s", None),
