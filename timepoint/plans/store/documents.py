@@ -43,17 +43,10 @@ class DelayStore:
 
         Fields that they lack are null.
         """
-        fields = (
-            (docs[field.name] if field.name in docs.columns else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(_DOCUMENT)
-        )
-        docs = docs.where(F.col("store_name").isin(*TRANSPORTS)).select("store_name", *fields)
-        self.table.append(docs.withColumn("obs_date", utc_date(parse_instant("ts_text"))), delivery)
+        self.table.append(_as_stored(docs), delivery)
 
     def insert(self, store_name: str, **fields: str | int | None) -> str:
-        """Add one hand-made document under a new id, and return the id."""
+        """Add one hand-made document under a new id, rewriting no other, and return the id."""
         unknown = set(fields) - (set(schemas.column_names(_DOCUMENT)) - {"doc_id"})
         if unknown:
             raise ValueError(f"a delay document cannot be given {', '.join(sorted(unknown))}")
@@ -62,7 +55,8 @@ class DelayStore:
         doc_id = uuid.uuid4().hex
         document = {"store_name": store_name, "doc_id": doc_id, **fields}
         values = (F.lit(value).alias(name) for name, value in document.items())
-        self.load(self.spark.range(0, 1, 1, 1).select(*values), f"insert@{doc_id}")
+        row = _as_stored(self.spark.range(0, 1, 1, 1).select(*values))
+        self.table.append(row, f"insert@{doc_id}", merge=False)
         return doc_id
 
     def read(self, store_name: str | None = None, obs_date: dt.date | None = None) -> DataFrame:
@@ -86,3 +80,14 @@ class DelayStore:
                 F.count_distinct("file").alias("data_files"),
             )
         )
+
+
+def _as_stored(docs: DataFrame) -> DataFrame:
+    fields = (
+        (docs[field.name] if field.name in docs.columns else F.lit(None))
+        .cast(field.dataType)
+        .alias(field.name)
+        for field in StructType.fromDDL(_DOCUMENT)
+    )
+    docs = docs.where(F.col("store_name").isin(*TRANSPORTS)).select("store_name", *fields)
+    return docs.withColumn("obs_date", utc_date(parse_instant("ts_text")))

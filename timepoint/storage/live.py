@@ -68,9 +68,9 @@ class AppendTable(Table):
         writer, _, number = delivery.partition("@")
         return self._listing()[1].get(writer) == number
 
-    def append(self, rows: DataFrame, delivery: str) -> bool:
+    def append(self, rows: DataFrame, delivery: str, merge: bool = True) -> bool:
         """Add rows unless this delivery is stored already; tell whether they were added."""
-        return self._add(rows.select(self.columns), delivery)
+        return self._add(self._stored(rows), delivery, merge=merge)
 
     def read(self, part: str = "") -> DataFrame:
         """The current rows, or those below a ``column=value/`` path of parts.
@@ -104,7 +104,9 @@ class AppendTable(Table):
         names = files.names_in(self.spark, f"{self.path}/_data")
         return [f"{self.path}/_data/{name}" for name in names if name not in in_use]
 
-    def _add(self, rows: DataFrame, delivery: str, keep_others: bool = True) -> bool:
+    def _add(
+        self, rows: DataFrame, delivery: str, keep_others: bool = True, merge: bool = True
+    ) -> bool:
         if self.has(delivery):
             return False
         new = self._write(rows, rebalance=bool(self.parts))
@@ -114,7 +116,8 @@ class AppendTable(Table):
             return kept | {part: kept.get(part, []) + own for part, own in new.items()}
 
         self._commit(extend, delivery)
-        self.merge_small_files()
+        if merge:
+            self.merge_small_files()
         return True
 
     def _worth_merging(self, pieces: list[_Piece]) -> list[_Piece]:
@@ -128,6 +131,9 @@ class AppendTable(Table):
         too_many = sum(piece.files for piece in run) > self.max_files or size > _OPENING_BYTES
         return run if len(run) > 1 and too_many else []
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.columns)
+
     def _current(self, pieces: _Pieces) -> DataFrame:
         return self._scan(pieces, self.schema).select(self.columns)
 
@@ -190,20 +196,16 @@ class KeyedTable(AppendTable):
 
     _SETTLED_BYTES = float("inf")
 
-    def append(self, rows: DataFrame, delivery: str) -> bool:
-        """The same as :meth:`upsert`."""
-        return self.upsert(rows, delivery)
-
     def replace(self, rows: DataFrame, delivery: str) -> bool:
         """Make ``rows`` the whole table; tell whether the delivery was new."""
-        return self._add(self._present(rows), delivery, keep_others=False)
+        return self._add(self._stored(rows), delivery, keep_others=False)
 
     def upsert(self, rows: DataFrame, delivery: str, replacing: DataFrame | None = None) -> bool:
         """Insert or update rows by key; tell whether the delivery was new.
 
         Keys of ``replacing`` that are not among the rows leave the table.
         """
-        changes = self._present(rows)
+        changes = self._stored(rows)
         if replacing is not None:
             gone = replacing.select(*self.keys, F.lit(False).alias("present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
@@ -241,7 +243,7 @@ class KeyedTable(AppendTable):
         """A removal has to be remembered until it is merged with its part's oldest piece."""
         whole = {part: run for part, run in crowded.items() if run == pieces[part]}
         others = {part: run for part, run in crowded.items() if part not in whole}
-        return self._present(self._current(whole)).union(self._newest_changes(others))
+        return self._stored(self._current(whole)).union(self._newest_changes(others))
 
     def _newest_changes(self, pieces: _Pieces) -> DataFrame:
         change = F.max(F.struct("write", "present", *self.columns)).alias("change")
@@ -251,5 +253,5 @@ class KeyedTable(AppendTable):
     def _changes(self, pieces: _Pieces) -> DataFrame:
         return self._scan(pieces, f"{self.schema}, present boolean")
 
-    def _present(self, rows: DataFrame) -> DataFrame:
+    def _stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, F.lit(True).alias("present"))
