@@ -4,9 +4,13 @@ A *window* is a string of the shortest length that counts as a repeat. Its *anch
 in it whose next bytes have the smallest hash (winnowing; Schleimer et al., 2003). That depends on
 the window's content alone, so equal windows have their anchors at the same place, and the suffixes
 there start with the same *head*. Neighbouring windows mostly share their anchor.
+
+In periodic text every period has an anchor, and the windows of each equal those of the one before.
+Such an *echo* is sure to repeat and adds nothing new, so only the first of a series is listed.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +21,18 @@ _WINDOWS_AT_ONCE = 2**16
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
+class Anchors(NamedTuple):
+    """A text's anchors ``at`` rising positions, whose windows cover ``start`` up to ``end``.
+
+    For the first of a series of echoes, ``echo_end`` is where the last one ends; otherwise it is 0.
+    """
+
+    at: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    echo_end: np.ndarray
+
+
 @dataclass(frozen=True)
 class Anchoring:
     """The anchors for windows of ``window`` bytes."""
@@ -37,8 +53,22 @@ class Anchoring:
         """How far before its anchor a window can start."""
         return self.window - self.head
 
-    def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """A text's anchors, and the first window of each, followed by the number of windows."""
+    def of(self, text: bytes) -> Anchors:
+        """The anchors of a text. Each window that none of them has equals one that some has."""
+        at, firsts = self._all(text)
+        start, end = firsts[:-1], firsts[1:] + self.window - 1
+        echoes = np.zeros(len(at) + 1, bool)
+        hashed = np.ndarray(max(len(text) - _HASHED_BYTES + 1, 0), "<u8", text, 0, (1,))[at]
+        for n in 1 + np.flatnonzero(hashed[1:] == hashed[:-1]):
+            earlier = start[n] - at[n] + at[n - 1]
+            echoes[n] = earlier >= 0 and text.startswith(text[start[n] : end[n]], earlier)
+        echo_end, edges = np.zeros_like(at), np.flatnonzero(echoes[1:] != echoes[:-1])
+        echo_end[edges[::2] + 1] = end[edges[1::2]]
+        listed = ~echoes[:-1] | (echo_end > 0)
+        return Anchors(at[listed], start[listed], end[listed], echo_end[listed])
+
+    def _all(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Every anchor, and the first window of each, followed by the number of windows."""
         windows = max(len(text) - self.window + 1, 0)
         anchors, firsts, previous = [np.zeros(0, np.int64)], [], -1
         for start in range(0, windows, _WINDOWS_AT_ONCE):

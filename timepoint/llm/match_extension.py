@@ -23,14 +23,13 @@ from timepoint.llm.anchors import Anchoring
 from timepoint.llm.arrays import lists_by_owner, owners, run_starts, shard_bounds
 from timepoint.llm.groups import join_back, salted, summarise, with_totals
 from timepoint.llm.rows import DOCUMENT_KEY_TYPE, digest, document_key, utf8
-from timepoint.operators.joins import Lookup
 from timepoint.storage.workspace import write_step
 
 PART_SUFFIXES = 32_768
 
 _CONTEXT = (
     f"doc {DOCUMENT_KEY_TYPE}, bin bigint, is_split boolean, start int, lead int, windows int, "
-    "has_twin boolean, context binary"
+    "sure_end int, context binary"
 )
 _OUTCOME = (
     f"doc {DOCUMENT_KEY_TYPE}, start int, first int, last int, context binary, unsettled array<int>"
@@ -43,12 +42,12 @@ def repeated_stretches(
     """Byte ranges (``doc``, ``start``, ``end``) that together cover just the repeated windows.
 
     ``seeds`` are the suffixes that :class:`~timepoint.llm.suffix_index.SuffixIndex` has reported.
+    They grow with the corpus, so they meet the texts in a shuffle at every size.
     """
     wanted = _binned(seeds, part_suffixes).groupBy("doc").agg(F.collect_set("seed").alias("seeds"))
     texts = docs.select(document_key().alias("doc"), utf8().alias("text"))
     outcomes = write_step(
-        Lookup(wanted, ["doc"])
-        .join(texts)
+        texts.join(wanted.hint("merge"), "doc")
         .mapInArrow(partial(_cut_contexts, anchoring), _CONTEXT)
         .groupBy("bin")
         .applyInArrow(lambda contexts: _compare(anchoring, contexts), _OUTCOME)
@@ -92,8 +91,8 @@ def _cut_contexts(
 def _contexts_in(anchoring: Anchoring, shard: pa.RecordBatch) -> pa.RecordBatch:
     """A row per seed: where its ``windows`` ``start``, their ``lead`` on it, and their bytes.
 
-    Contexts that are equal within the shard repeat for sure, and only one of them carries the
-    bytes. Repeated rows are cut once.
+    Echoes, and contexts that are equal within the shard, are known to repeat up to ``sure_end``.
+    Only one of such equal contexts carries the bytes, and repeated rows are cut once.
     """
     keys = np.stack([field.to_numpy() for field in shard["doc"].flatten()], axis=1)
     _, once, row_copies = np.unique(keys, axis=0, return_index=True, return_counts=True)
@@ -101,28 +100,25 @@ def _contexts_in(anchoring: Anchoring, shard: pa.RecordBatch) -> pa.RecordBatch:
     seeds, counts = shard["seeds"].flatten(), pc.list_value_length(shard["seeds"]).to_numpy()
     wanted = np.split(seeds.field("anchor").to_numpy(), np.cumsum(counts)[:-1])
 
-    starts, contexts = [], []
+    bounds, contexts = [], []
     for text, own in zip(shard["text"].to_pylist(), wanted):
-        anchors, firsts = anchoring.of(text)
-        at = np.searchsorted(anchors, own)
-        ends = firsts[at + 1] + anchoring.window - 1
-        for anchor, start, end in zip(own.tolist(), firsts[at].tolist(), ends.tolist()):
-            starts.append(start)
-            contexts.append((anchor - start, memoryview(text)[start:end]))
+        anchors = anchoring.of(text)
+        bounds.append(np.array(anchors, np.int32)[:, np.searchsorted(anchors.at, own)])
+        contexts += [(at - start, text[start:end]) for at, start, end, _ in bounds[-1].T.tolist()]
+    at, start, end, echo_end = np.concatenate(bounds, axis=1)
 
     copies, owner = Counter(contexts), owners(counts)
     has_twin = np.array([copies[context] > 1 for context in contexts])
-    carried = [bytes(context[1]) if copies.pop(context, None) else None for context in contexts]
-    sizes = np.array([len(content) for _, content in contexts], np.int32)
+    carried = [context[1] if copies.pop(context, None) else None for context in contexts]
     return pa.record_batch(
         {
             "doc": shard["doc"].take(owner),
             "bin": seeds.field("bin"),
             "is_split": seeds.field("is_split"),
-            "start": np.array(starts, np.int32),
-            "lead": np.array([lead for lead, _ in contexts], np.int32),
-            "windows": sizes - anchoring.window + 1,
-            "has_twin": has_twin | (row_copies[owner] > 1),
+            "start": start,
+            "lead": at - start,
+            "windows": end - start - anchoring.window + 1,
+            "sure_end": np.maximum(echo_end, end * (has_twin | (row_copies[owner] > 1))),
             "context": pa.array(carried, pa.binary()),
         }
     )
@@ -134,8 +130,8 @@ def _compare(anchoring: Anchoring, contexts: pa.Table) -> pa.Table:
     A context's windows all overlap, so those two span just the bytes that repeated windows cover.
     """
     count, reach, window = len(contexts), anchoring.reach, anchoring.window
-    lead, windows, has_twin, is_split = (
-        contexts[name].to_numpy() for name in ("lead", "windows", "has_twin", "is_split")
+    start, lead, windows, sure_end, is_split = (
+        contexts[name].to_numpy() for name in ("start", "lead", "windows", "sure_end", "is_split")
     )
     has_bytes = contexts["context"].is_valid().to_numpy()
     aligned = np.zeros((count, reach + window), np.uint8)
@@ -144,7 +140,7 @@ def _compare(anchoring: Anchoring, contexts: pa.Table) -> pa.Table:
             row[column : column + len(text)] = np.frombuffer(text, np.uint8)
     forward, backward = _SortedRows(aligned[:, reach:]), _SortedRows(aligned[:, reach - 1 :: -1])
 
-    first, last = np.where(has_twin, 0, windows), np.where(has_twin, windows - 1, -1)
+    first, last = np.where(sure_end > 0, 0, windows), sure_end - window - start
     unsettled = np.zeros((count, reach + 1), bool)
     for before in range(reach + 1):
         rows = np.flatnonzero(has_bytes & (before <= lead) & (lead - before < windows))

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from timepoint.llm.anchors import Anchoring
 from timepoint.llm.arrays import owners, run_starts, shard_bounds
 from timepoint.llm.rows import DOCUMENT_KEY_TYPE, document_key, utf8
-from timepoint.storage import files
-from timepoint.storage.workspace import observe, shared_folder, tidies_up, write_step
+from timepoint.storage.workspace import observe, scratch_folder, tidies_up, write_step
 
 # Two levels count as equal-sized, and merge, unless the older is this many times as large.
 _GROWTH = 1.5
@@ -42,6 +41,11 @@ class Level:
         """One suffix for each distinct ``head``, as its ``doc`` key and ``anchor``."""
         return self.entries.where("leads").select("head", "doc", "anchor")
 
+    def merge_scan(self, older: "Level", how: str = "inner") -> DataFrame:
+        """The suffixes, each beside the ``old_doc`` and ``old_anchor`` that have its head."""
+        others = older.suffixes.toDF("head", "old_doc", "old_anchor")
+        return self.suffixes.join(others.hint("merge"), "head", how)
+
 
 class SuffixIndex:
     """The family, kept in the shared folder for the length of a ``with`` block.
@@ -74,36 +78,42 @@ class SuffixIndex:
     def _build_and_scan(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(document_key().alias("doc"), utf8().alias("text"))
         local = write_step(texts.mapInArrow(partial(_sort_locally, self.anchoring), _ENTRY))
-        new = self._store(local.where("leads").repartition(self._shards, "head"))
+        new = self._store(self._merged_runs(local.where("leads")))
         self.levels.append(new)
 
         found = [local.where("repeats"), new.entries.where("repeats")]
-        for level in self.levels[:-1]:
-            others = level.suffixes.toDF("head", "old_doc", "old_anchor")
-            both = "stack(2, doc, anchor, old_doc, old_anchor) AS (doc, anchor)"
-            found.append(new.suffixes.join(others.hint("merge"), "head").selectExpr("head", both))
+        both = "stack(2, doc, anchor, old_doc, old_anchor) AS (doc, anchor)"
+        found += [new.merge_scan(older).selectExpr("head", both) for older in self.levels[:-1]]
         seed = "doc", "anchor", "xxhash64(head) AS head_hash"
         return reduce(DataFrame.union, (suffixes.selectExpr(*seed) for suffixes in found))
 
+    def _merged_runs(self, runs: DataFrame) -> DataFrame:
+        """A batch's suffix array from the sorted runs of its tasks, which each have a head once."""
+        same_head = Window.partitionBy("head").orderBy("doc", "anchor")
+        leads = F.lag("anchor").over(same_head).isNull()
+        repeats = ~leads | F.lead("anchor").over(same_head).isNotNull()
+        sharded = runs.repartition(self._shards, "head")
+        return sharded.withColumns({"leads": leads, "repeats": repeats})
+
     def _merge_equal_levels(self) -> None:
         """Merging waits for the next batch, as only its scans gain from it."""
         while len(self.levels) > 1 and self.levels[-2].size <= _GROWTH * self.levels[-1].size:
             older, newer = self.levels[-2:]
-            self.levels[-2:] = [self._store(older.suffixes.union(newer.suffixes))]
+            merged = newer.merge_scan(older, "full").selectExpr(
+                "head",
+                "coalesce(old_doc, doc) AS doc",
+                "coalesce(old_anchor, anchor) AS anchor",
+                "true AS leads",
+            )
+            self.levels[-2:] = [self._store(merged)]
             older.storage.close()
             newer.storage.close()
 
-    def _store(self, suffixes: DataFrame) -> Level:
-        """Write a level from sorted runs, each of which has a head at most once."""
-        same_head = Window.partitionBy("head").orderBy("doc", "anchor")
-        leads = F.lag("anchor").over(same_head).isNull()
-        repeats = ~leads | F.lead("anchor").over(same_head).isNotNull()
-        entries, measured = observe(
-            suffixes.withColumns({"leads": leads, "repeats": repeats}), size=F.count_if("leads")
-        )
-        name, parent = f"suffix_level_{uuid.uuid4().hex}", f"{shared_folder(self.spark)}/timepoint"
+    def _store(self, entries: DataFrame) -> Level:
+        entries, measured = observe(entries, size=F.count_if("leads"))
+        name = f"suffix_level_{uuid.uuid4().hex}"
         with ExitStack() as storage:
-            folder = storage.enter_context(files.temporary_folder(self.spark, parent))
+            folder = storage.enter_context(scratch_folder(self.spark))
             storage.callback(self.spark.sql, f"DROP TABLE IF EXISTS {name}")
             sharded = entries.write.bucketBy(self._shards, "head").sortBy("head")
             sharded.saveAsTable(name, "parquet", path=f"{folder}/level", compression="zstd")
@@ -118,7 +128,7 @@ def _sort_locally(
     for batch in batches:
         for start, end in shard_bounds(batch["text"]):
             texts = batch["text"][start:end].to_pylist()
-            anchors = [anchoring.of(text)[0] for text in texts]
+            anchors = [anchoring.of(text).at for text in texts]
             heads = [t[at : at + width] for t, own in zip(texts, anchors) for at in own.tolist()]
             comparable = np.array(heads, f"S{width}")
             order = np.argsort(comparable, kind="stable")
