@@ -11,11 +11,11 @@ sample decides only which half a pre-token belongs to, never a count.
 """
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,8 +53,9 @@ def count_tokens(
     null or repeated ids are counted one by one. Other columns are not read. An empty table gives
     an empty one.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    cutter = Cutter(_load(definition))
+    tokenizer = _load(tokenizer_file)
+    # As a broadcast, the tokenizer is loaded once per worker rather than once per task.
+    cutter, shared = Cutter(tokenizer), docs.sparkSession.sparkContext.broadcast(tokenizer)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     nothing = pa.schema({"pre_token": pa.string(), "pieces": pa.int64()}).empty_table()
@@ -68,7 +69,7 @@ def count_tokens(
         .orderBy(F.desc("count"))
         .limit(common_pre_tokens)
     )
-    common = _with_pieces(deal_out(most_used, "pre_token"), definition).toArrow()
+    common = _with_pieces(deal_out(most_used, "pre_token"), shared).toArrow()
 
     tallies = texts.select(
         "doc_id",
@@ -78,7 +79,7 @@ def count_tokens(
     tallies = write_step(tallies.withColumn("row_no", F.monotonically_increasing_id()))
     rare = tallies.select("row_no", F.inline("rare")).hint("rebalance", "pre_token")
     rare_tokens = (
-        _with_pieces(rare, definition)
+        _with_pieces(rare, shared)
         .groupBy("row_no")
         .agg(F.expr("sum(frequency * pieces) AS rare_tokens"))
     )
@@ -87,8 +88,8 @@ def count_tokens(
     )
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
+def _load(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
     if getattr(tokenizer.model, "dropout", None):
         raise ValueError("a tokenizer with dropout has no fixed counts")
     tokenizer.no_truncation()
@@ -117,16 +118,15 @@ def _tally(cutter: Cutter, common: pa.Table) -> Column:
     return tally_pre_tokens(F.make_valid_utf8("text").cast("binary"))
 
 
-def _with_pieces(rows: DataFrame, definition: str) -> DataFrame:
+def _with_pieces(rows: DataFrame, tokenizer: Broadcast[Tokenizer]) -> DataFrame:
     """Add the ``pieces`` of each row's ``pre_token``, encoding each run of equal ones once."""
 
     def join_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        encode = tokenizer.value.encode
         for batch in batches:
-            tokenizer = tokenizer or _load(definition)
             coded = batch["pre_token"].dictionary_encode()
             pre_tokens = coded.dictionary.to_pylist()
-            pieces = [len(tokenizer.encode(text, add_special_tokens=False)) for text in pre_tokens]
+            pieces = [len(encode(text, add_special_tokens=False)) for text in pre_tokens]
             yield batch.append_column("pieces", pa.array(pieces, pa.int64()).take(coded.indices))
 
     schema = f"{rows.schema.toDDL()}, pieces bigint"
