@@ -14,8 +14,7 @@ from timepoint.llm.language_id import fit_dictionaries, identify_languages
 from timepoint.llm.line_dedup import dedup_lines
 from timepoint.llm.mixing import mix_sources
 from timepoint.llm.rows import pack, unpack
-from timepoint.llm.tables import read_corpus_table
-from timepoint.sources.tables import spread
+from timepoint.llm.tables import in_small_portions, read_corpus_table
 from timepoint.storage.workspace import write_step
 
 
@@ -25,7 +24,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learnt from the documents' own labels. Texts without letters go, and so does
     everything if no document has a label.
     """
-    texts = pack(spread(docs, "doc_id"), text=F.col("text"))
+    texts = pack(in_small_portions(docs), text=F.col("text"))
     clear = identify_languages(texts, fit_dictionaries(docs)).where(~F.col("rejected"))
     return unpack(clear, lang=F.coalesce("row.lang", "lang_pred"))
 
@@ -39,12 +38,12 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by five-word shingles at a similarity of 0.8, keep the lowest id."""
-    return drop_near_duplicates(spread(docs, "doc_id"))
+    return drop_near_duplicates(in_small_portions(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten words in a row with an item of the folder's benchmark."""
-    return decontaminate(spread(docs, "doc_id"), read_corpus_table(spark, sf_dir, "benchmark"))
+    return decontaminate(in_small_portions(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

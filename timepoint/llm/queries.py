@@ -13,10 +13,9 @@ from timepoint.llm.language_id import fit_dictionaries, identify_languages
 from timepoint.llm.line_dedup import dedup_lines
 from timepoint.llm.mixing import mix_sources
 from timepoint.llm.substring_dedup import dedup_substrings
-from timepoint.llm.tables import read_corpus_table
+from timepoint.llm.tables import in_small_portions, read_corpus_table
 from timepoint.llm.token_counts import count_tokens
 from timepoint.llm.url_filter import judge_urls, rule_table
-from timepoint.sources.tables import spread
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -102,10 +101,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    pages = spread(read_corpus_table(spark, data_dir, "pages"), "page_id")
+    pages = in_small_portions(read_corpus_table(spark, data_dir, "pages"), "page_id")
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
-    return spread(docs.select("doc_id", "text"), "doc_id")
+    return in_small_portions(docs.select("doc_id", "text"))

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.sources.tables import table_path
+from timepoint.llm.arrays import SHARD_BYTES
+from timepoint.sources.tables import spread, table_path
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -14,3 +17,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     * ``embeddings``: ``vec_id``, ``embedding``, ``label``
     """
     return spark.read.parquet(table_path(data_dir, table))
+
+
+def in_small_portions(rows: DataFrame, by: str = "doc_id") -> DataFrame:
+    """Ready a scan for an operator that runs Python: on all cores, and a shard's worth at a time.
+
+    This sets the session's Arrow batch size unless it has one. With Spark's default of 64 MB,
+    executors hold on to hundreds of megabytes of buffers outside their heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SHARD_BYTES)
+    return spread(rows, by)
