@@ -146,6 +146,21 @@ def test_a_delivery_that_outlasts_the_limit_commits_and_no_other_begins(
     assert [commit.name for commit in tmp_path.glob("checkpoint/commits/[0-9]*")] == ["0"]
 
 
+def test_a_stop_at_the_limit_ends_the_stream_s_thread_without_an_error(spark, tmp_path, places):
+    for second in range(2):
+        deliver(tmp_path / "source", [ping(at(second))])
+    messages = stream_messages(spark, places["source"], (), 1)
+    run = replace(places["run"], run_limit_s=0)
+    java = spark._jvm.java
+    usual, printed = java.lang.System.err, java.io.ByteArrayOutputStream()
+    java.lang.System.setErr(java.io.PrintStream(printed))
+    try:
+        assert wait_for(for_each_delivery(messages, lambda rows, _: rows.count(), run)).input_left
+    finally:
+        java.lang.System.setErr(usual)
+    assert "Exception in thread" not in printed.toString()
+
+
 def test_short_runs_drain_a_backlog_and_tell_when_it_is_gone(spark, tmp_path, places):
     for clock in ("07:00:10", "07:02:00", "07:04:00"):
         deliver(tmp_path / "source", [ping(at(clock))])

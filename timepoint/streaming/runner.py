@@ -4,11 +4,13 @@ import logging
 import math
 import threading
 import time
+import traceback
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, NoReturn
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -85,9 +87,7 @@ class _RunLimit:
         """Return if a delivery may begin. Otherwise stop the stream, which interrupts this call."""
         if self.has_delivered and time.monotonic() >= self.deadline:
             self.input_left = True
-            threading.Thread(target=spark.streams.get(stream_id).stop).start()
-            spark._jvm.java.lang.Thread.sleep(_LONGEST_STOP_MS)
-            raise TimeoutError("the stream did not stop at its run limit")
+            _stop_from_within(spark, stream_id)
         self.has_delivered = True
 
     def enforce(self, query: StreamingQuery) -> None:
@@ -103,6 +103,21 @@ class _RunLimit:
             query.stop()
 
 
+def _stop_from_within(spark: SparkSession, stream_id: str) -> NoReturn:
+    """Stop the stream whose delivery is calling, and pass on the interruption that this causes.
+
+    Spark tells a stop from a failure by searching the error's text, and a whole Java stack trace
+    overflows that search. So only the lines that name the interruption are passed on.
+    """
+    try:
+        threading.Thread(target=spark.streams.get(stream_id).stop).start()
+        spark._jvm.java.lang.Thread.sleep(_LONGEST_STOP_MS)
+    except Py4JJavaError as interruption:
+        described = "".join(traceback.format_exception_only(interruption))
+        raise InterruptedError(described.partition("\n\tat ")[0]) from None
+    raise TimeoutError("the stream did not stop at its run limit")
+
+
 class Stream(StreamingQuery):
     """A started stream that knows the limit of its run."""
 
