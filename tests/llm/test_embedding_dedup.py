@@ -63,6 +63,12 @@ def test_pairs_right_at_the_threshold_are_found_in_deep_trees_and_none_below_it(
     assert not any(links[number] for number in range(2000, 3000))
 
 
+def test_sketches_lose_no_link_even_where_rounding_turns_a_pair_apart(spark):
+    # The small components are nearly equal, but round to 0 in one sketch and to 1 in the other.
+    rows = [(number, [127.0] + [small] * 3000, 1) for number, small in enumerate((0.49, 0.51))]
+    assert labelled(spark, rows) == [(0, 1, 0), (1, 1, 0)]
+
+
 def test_odd_vectors_have_their_stated_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]

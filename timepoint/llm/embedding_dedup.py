@@ -3,10 +3,15 @@
 A close pair shares many leaves and must count once, so leaves are ordered, the largest first, and a
 pair belongs to the first that holds both. The members of a leaf that come from one earlier leaf are
 its guests: a cluster that is whole in every tree is compared in only one of them.
+
+A vector sits in a leaf of every tree, so it goes there as a *sketch* of one byte per component. The
+sketches' error is bounded, and rules out most pairs for certain. The exact vector follows only to
+the leaves in which it may have a new link.
 """
 
 import math
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,7 @@ from timepoint.llm.components import clique_findings, collapse_copies, label_row
 from timepoint.llm.groups import join_back, salted, summarise, with_totals
 from timepoint.llm.projection_forest import Forest
 from timepoint.llm.rows import digest, fields_of
-from timepoint.llm.tiles import BLOCK_ROWS, compare_in_tiles, deal_into_tiles
+from timepoint.llm.tiles import BLOCK_ROWS, compare_in_tiles, deal_into_tiles, screen_tiles
 from timepoint.storage.workspace import tidies_up, write_and_measure, write_step
 
 _LEAVES_AT_ONCE = 2048
@@ -28,6 +33,9 @@ _LEAVES_AT_ONCE = 2048
 # Far more than the rounding error of a cosine.
 _SAFETY = 1e-9
 
+# A sketch is a vector scaled until its largest component is this, and rounded to whole numbers.
+_SKETCH_SCALE = 127
+
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -66,7 +74,7 @@ def _labelled(vectors: DataFrame, within: str | None, forest: Forest, block_rows
     scope = F.concat(F.array_size("unit").cast("string"), F.lit(":"), "label").cast("binary")
     content = digest(F.concat(scope, "fingerprint"))
     rows, nodes = collapse_copies(
-        rows.select("id", content.alias("content"), scope.alias("scope"), "unit")
+        rows.select("id", content.alias("content"), scope.alias("scope"), "unit", "sketch")
     )
     placed, largest = write_and_measure(
         forest.leaves(nodes)
@@ -86,7 +94,10 @@ def _labelled(vectors: DataFrame, within: str | None, forest: Forest, block_rows
     else:
         placed = placed.withColumn("clique", F.lit(None).cast("bigint"))
 
-    seated = deal_into_tiles(_members(placed), block_rows).join(nodes_with_vectors, "node")
+    seats = deal_into_tiles(_members(placed), block_rows)
+    sketched = seats.join(nodes.select("node", "sketch"), "node")
+    promising = write_step(screen_tiles(sketched, partial(_may_link, forest.cosine)))
+    seated = promising.join(nodes_with_vectors, "node")
     findings = compare_in_tiles(seated, partial(_verify, forest.cosine))
     if cliques is not None:
         findings = findings.union(clique_findings(cliques))
@@ -133,9 +144,9 @@ def _cliques(crowded: DataFrame, cosine: float) -> DataFrame:
 
 
 def _direction(vector: Column) -> Column:
-    """The ``unit`` vector and its ``fingerprint``, which is null if it has no direction."""
+    """The ``unit`` vector, its ``sketch``, and a ``fingerprint`` unless it has no direction."""
 
-    @F.arrow_udf("unit array<double>, fingerprint binary")
+    @F.arrow_udf("unit array<double>, sketch binary, fingerprint binary")
     def normalise(vectors: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(vectors).fill_null(0).to_numpy()
         values, owner = vectors.flatten().to_numpy(zero_copy_only=False), owners(sizes)
@@ -144,6 +155,7 @@ def _direction(vector: Column) -> Column:
             # Scaling first keeps the squares from overflowing or vanishing.
             np.maximum.at(largest, owner, abs(values))
             values = values / largest[owner]
+            rounded = np.rint(_SKETCH_SCALE * values).astype(np.int8).tobytes()
             norms = np.sqrt(np.bincount(owner, values**2, len(vectors)))
             values = values / norms[owner]
         fingerprints = [
@@ -152,15 +164,34 @@ def _direction(vector: Column) -> Column:
         ]
         return struct_of(
             unit=pa.ListArray.from_arrays(offsets.astype(np.int32), values),
+            sketch=pa.array([rounded[start:end] for start, end in pairwise(offsets)], pa.binary()),
             fingerprint=pa.array(fingerprints, pa.binary()),
         )
 
     return normalise(vector)
 
 
+def _may_link(cosine: float, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of a tile can be close, going by their sketches, and share no earlier leaf.
+
+    Rounding moves each component by at most a half, which bounds the angle that it turns a vector.
+    """
+    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.int8).reshape(len(tile), -1)
+    norms = np.linalg.norm(sketches, axis=1, keepdims=True)
+    turn = math.asin(min(math.sqrt(sketches.shape[1]) / 2 / norms.min(), 1))
+    widest = min(math.acos(cosine) + 2 * turn, math.pi)
+    return _new_pairs(sketches / norms, math.cos(widest) - _SAFETY, tile, left, right)
+
+
 def _verify(cosine: float, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Which pairs of a tile are close and share no earlier leaf."""
     unit = pc.list_flatten(tile["unit"]).to_numpy().reshape(len(tile), -1)
+    return _new_pairs(unit, cosine, tile, left, right)
+
+
+def _new_pairs(
+    unit: np.ndarray, cosine: float, tile: pa.Table, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     linked = (unit[left] @ unit[right].T >= cosine) & (left[:, None] != right)
     rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
     if not len(rows):

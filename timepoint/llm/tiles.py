@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from timepoint.llm.groups import with_totals
 
@@ -64,6 +65,26 @@ def deal_into_tiles(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     )
 
 
+def screen_tiles(seated: DataFrame, may_link: Verifier) -> DataFrame:
+    """Keep the seats at which a member may have a link, as judged by its small ``sketch``.
+
+    ``may_link`` must accept every pair that is linked. The sketches are dropped, and only the seats
+    that are left need the members' full features.
+    """
+    seat = seated.schema["seat"].dataType.names
+    schema = seated.select("*", "seat.*").drop("seat", "sketch").schema
+
+    def screen(tile: pa.Table) -> pa.Table:
+        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right"))
+        needed = np.zeros(len(tile), bool)
+        if len(left) and len(right):
+            possible = may_link(tile, left, right)
+            needed[left[possible.any(1)]] = needed[right[possible.any(0)]] = True
+        return tile.select(schema.names).filter(needed)
+
+    return _per_tile(seated, screen, schema).withColumn("seat", F.struct(*seat)).drop(*seat)
+
+
 def compare_in_tiles(seated: DataFrame, verify: Verifier) -> DataFrame:
     """Verify each tile of rows that have ``seat``, ``node``, ``copies`` and what ``verify`` reads.
 
@@ -86,15 +107,17 @@ def compare_in_tiles(seated: DataFrame, verify: Verifier) -> DataFrame:
             root = _local_roots(len(tile), left[a], right[b])
         return pa.table({"node": node, "links": links, "root": node[root]}).filter(links > 0)
 
+    return _per_tile(seated, compare, "node bigint, links bigint, root bigint")
+
+
+def _per_tile(
+    seated: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
     rows = seated.select("*", "seat.*").drop("seat")
     tile = ["bucket", "left_block", "right_block"]
     # Tiles are much work for their size, so adaptive execution mustn't gather them in few tasks.
     tasks = int(seated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.repartition(tasks, *tile)
-        .groupBy(tile)
-        .applyInArrow(compare, "node bigint, links bigint, root bigint")
-    )
+    return rows.repartition(tasks, *tile).groupBy(tile).applyInArrow(work, schema)
 
 
 def _local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
