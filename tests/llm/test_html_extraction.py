@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_untouched, documents, in_order, sample_rows, tuples
-from timepoint.llm.html_extraction import Weights, extract_main_text
+from timepoint.llm.html_extraction import Weights, extract_main_text, fit_weights
 from timepoint.llm.min_cut import source_side
 from timepoint.llm.queries import page_texts
+from timepoint.llm.tables import read_corpus_table
 
 FIRST = "The night tram now runs every twenty minutes, and it calls at all stops along the river."
 SECOND = "Passengers had asked for the change for years, as the last bus leaves before midnight."
@@ -81,6 +82,34 @@ def test_it_is_the_neighbours_that_keep_a_short_line(spark):
     assert extract_main_text(pages).first()["text"] == ARTICLE
 
 
+def test_what_marked_pages_teach_carries_over_to_an_unmarked_one(spark):
+    def verses(poem):
+        return [f"Verse {number} of {poem}" for number in range(6)]
+
+    def page(poem, tag):
+        return f"<div><ul>{LINKS}</ul></div><{tag}><p>{'<p>'.join(verses(poem))}</{tag}>"
+
+    marked = [(page(poem, "main"),) for poem in range(9)] + [(f"<main>{BODY}</main>",)]
+    weights = fit_weights(documents(spark, marked, "html string"))
+    assert weights == fit_weights(documents(spark, marked + marked[-1:] * 50, "html string"))
+    unmarked = documents(spark, [(page("x", "div"),)], "html string")
+    assert extract_main_text(unmarked).first()["text"] == ""
+    assert extract_main_text(unmarked, weights).first()["text"] == "\n".join(verses("x"))
+
+
+def test_weights_learnt_from_the_sample_still_read_all_other_layouts(spark, sample_dir):
+    weights = fit_weights(read_corpus_table(spark, sample_dir, "pages"))
+    assert weights != Weights()
+    result = extract_main_text(documents(spark, zip(EXTRACTED), "html string"), weights).toArrow()
+    assert dict(tuples(result, "html", "text")) == EXTRACTED
+
+
+def test_pages_without_marks_leave_the_prior_as_it_is(spark):
+    prior = Weights(bias=1)
+    for rows in ([], [(None,), ("",), (BODY,)]):
+        assert fit_weights(documents(spark, rows, "html string"), prior) == prior
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(documents(spark, [], "html string")).collect() == []
 

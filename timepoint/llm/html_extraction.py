@@ -6,12 +6,14 @@ log-odds are the block's capacity from the source or, if negative, to the sink.
 adjacent blocks and between blocks in one container make it costly to label those differently. A
 short line in an article thus stays with it, and a sentence among links goes with them.
 
-Pages are independent, so nothing is shuffled.
+The classifier learns from the pages that mark their own content, and so carries what a crawl's
+articles look like over to the pages that don't. Pages are labelled one by one, without a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +25,25 @@ from timepoint.llm.min_cut import source_side
 from timepoint.llm.rows import pack, unpack
 from timepoint.operators.projection import with_columns_once
 
+SAMPLE_PAGES = 2000
+STIFFNESS = 0.02
+
 # Capacities are whole numbers of this part of a log-odds unit, so that flows are exact.
 _UNITS = 100
 
 # Beyond the length of a full paragraph, more text is no more evidence.
 _PARAGRAPH_CHARS = 400
 
+_FITTING_STEPS = 500
+
 
 @dataclass(frozen=True)
 class Weights:
     """The classifier's log-odds per feature of a block, and the strength of the smoothness edges.
 
-    The defaults let explicit markup decide where there is some, and length and links elsewhere.
-    On a page that marks no content, ``with_headline`` is added to the blocks that stand with the
-    headline and taken from all others.
+    The defaults, from which :func:`fit_weights` starts, let explicit markup decide where there is
+    some, and length and links elsewhere. On a page that marks no content, ``with_headline`` is
+    added to the blocks that stand with the headline and taken from all others.
     """
 
     bias: float = -2.0
@@ -52,6 +59,57 @@ class Weights:
     same_container: float = 1.0
 
 
+def fit_weights(
+    pages: DataFrame,
+    prior: Weights = Weights(),
+    *,
+    sample_pages: int = SAMPLE_PAGES,
+    stiffness: float = STIFFNESS,
+) -> Weights:
+    """Learn the classifier from ``html``, by logistic regression on the pages' own markup.
+
+    The sample is drawn by hash, and is expected to hold at most ``sample_pages`` distinct pages.
+    On those that mark their content, each block not named as boilerplate is an example, labelled by
+    whether it lies inside the mark. Every page counts alike, however long it is and however often
+    it is repeated. ``stiffness`` is the penalty on the squared distance from ``prior``.
+
+    The marks give the labels, so their own weights can't be learnt. They move so as to overrule the
+    shortest block and a full paragraph by as much as before.
+
+    Null, empty and unmarked pages teach nothing; without any others the result is ``prior``.
+    """
+    if stiffness <= 0:
+        raise ValueError("the stiffness must be positive")
+    html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
+    drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_pages
+    sample = pages.where(drawn).select(html.alias("html")).distinct()
+    parsed = with_columns_once(sample, blocks=_blocks(F.col("html")))
+    features = _features(F.col("block"))
+    # Rounded to tenths, the features and the label have fewer than 3,000 combinations.
+    kind = [F.round(value, 1).cast("double").alias(name) for name, value in features.items()]
+    examples = (
+        parsed.where(_marks_its_content(F.col("blocks")))
+        .selectExpr("filter(blocks, block -> NOT block.in_boilerplate) AS blocks")
+        .selectExpr("try_divide(1, size(blocks)) AS share", "explode(blocks) AS block")
+        .groupBy(*kind, F.col("block.in_content").cast("double"))
+        .sum("share")
+        .collect()
+    )
+    if not examples:
+        return prior
+    table, start = np.array(sorted(examples)), np.array([getattr(prior, name) for name in features])
+    fitted = _regress(table[:, :-2], table[:, -2], table[:, -1], start, stiffness).round(2)
+    moved = dict(zip(features, (fitted - start).tolist()))
+    paragraph_moved = moved["bias"] + moved["length"] + moved["ends_sentence"]
+    return replace(
+        prior,
+        **dict(zip(features, fitted.tolist())),
+        in_content=prior.in_content - moved["bias"],
+        beside_content=prior.beside_content - paragraph_moved,
+        in_boilerplate=prior.in_boilerplate - paragraph_moved,
+    )
+
+
 def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFrame:
     """Extract the article from each whole ``html``, without menus, adverts, comments and the like.
 
@@ -103,19 +161,41 @@ def _marks_its_content(blocks: Column) -> Column:
     return F.array_contains(marked["is_heading"], True) | (4 * chars(marked) > chars(possible))
 
 
+def _features(block: Column) -> dict[str, Column]:
+    """What is known of a block without any marks, by the name of its weight."""
+    return {
+        "bias": F.lit(1),
+        "length": F.sqrt(F.least(F.length(block["text"]) / _PARAGRAPH_CHARS, F.lit(1))),
+        "ends_sentence": F.right(block["text"], F.lit(2)).rlike(r"[.!?。！？]\p{P}?$").cast("int"),
+        "is_heading": block["is_heading"].cast("int"),
+        "link_share": block["link_share"],
+        "with_headline": F.coalesce(2 * block["with_headline"].cast("int") - 1, F.lit(0)),
+    }
+
+
+def _regress(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, start: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The weights with the least mean log-loss plus ``penalty`` for their distance from ``start``.
+
+    Steps are scaled by the most curvature that the loss can have, so that each one lowers it.
+    """
+    weighted = features.T * counts / counts.sum()
+    curvature, weights = weighted @ features / 4 + penalty * np.eye(len(start)), start
+    for _ in range(_FITTING_STEPS):
+        chances = (1 + np.tanh(features @ weights / 2)) / 2
+        slope = weighted @ (chances - labels) + penalty * (weights - start)
+        weights = weights - np.linalg.solve(curvature, slope)
+    return weights
+
+
 def _leaning(block: Column, page_marks_content: bool, weights: Weights) -> Column:
     """A block's log-odds of being content, in whole units."""
     elsewhere = weights.beside_content if page_marks_content else 0.0
-    ends_sentence = F.right(block["text"], F.lit(2)).rlike(r"[.!?。！？]\p{P}?$")
-    with_headline = 0.0 if page_marks_content else weights.with_headline
+    weights = replace(weights, with_headline=0.0) if page_marks_content else weights
     log_odds = (
-        weights.bias
-        + weights.length * F.sqrt(F.least(F.length(block["text"]) / _PARAGRAPH_CHARS, F.lit(1)))
-        + weights.ends_sentence * ends_sentence.cast("int")
-        + weights.is_heading * block["is_heading"].cast("int")
-        + weights.link_share * block["link_share"]
+        sum(getattr(weights, name) * value for name, value in _features(block).items())
         + weights.in_boilerplate * block["in_boilerplate"].cast("int")
-        + with_headline * F.coalesce(2 * block["with_headline"].cast("int") - 1, F.lit(0))
         + F.when(block["in_content"], weights.in_content).otherwise(elsewhere)
     )
     return F.rint(_UNITS * log_odds).cast("int")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.decontamination import find_contamination
 from timepoint.llm.embedding_dedup import embedding_duplicates
-from timepoint.llm.html_extraction import extract_main_text
+from timepoint.llm.html_extraction import extract_main_text, fit_weights
 from timepoint.llm.jaccard_join import jaccard_join
 from timepoint.llm.language_id import fit_dictionaries, identify_languages
 from timepoint.llm.line_dedup import dedup_lines
@@ -100,9 +100,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of each page."""
-    pages = in_small_portions(read_corpus_table(spark, data_dir, "pages"), "page_id")
-    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+    """The main text of each page, by a classifier learnt from the pages that mark theirs."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(in_small_portions(pages, "page_id"), fit_weights(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
