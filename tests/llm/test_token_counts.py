@@ -4,6 +4,7 @@ import os
 from random import Random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import documents, in_order, prose, sample_rows, tuples
@@ -47,6 +48,14 @@ def test_counts_are_the_tokenizer_s_wherever_the_join_happens(
     assert tuples(result.toArrow(), "doc_id", "n_bytes", "n_tokens") == by_encoding(odd_rows, path)
 
 
+def test_counts_are_those_of_a_sentencepiece_model(spark, odd_rows):
+    path, rows = tokenizer_file("piece_bpe_32k.model"), [*odd_rows, (2, "<s> a▁ b ▁c</s>")]
+    encode = SentencePieceProcessor(model_file=path).encode
+    result = count_tokens(documents(spark, rows), path, common_pre_tokens=20).toArrow()
+    wanted = in_order((doc_id, len(encode(text or ""))) for doc_id, text in rows)
+    assert tuples(result, "doc_id", "n_tokens") == wanted
+
+
 def test_cuts_that_a_tokenizer_would_notice_are_not_made(spark, odd_rows, tmp_path):
     tokenizer, path = Tokenizer.from_file(tokenizer_file()), str(tmp_path / "prepending.json")
     assert len(Cutter(tokenizer).rules) == 5

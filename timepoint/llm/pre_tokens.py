@@ -13,9 +13,11 @@ from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from timepoint.llm.arrays import offsets_of, owners
+from timepoint.llm.arrays import offsets_of, owners, run_starts
 
 _ANY = bytes(range(256))
 _VISIBLE = bytes(range(ord("!"), ord("~") + 1))
@@ -40,6 +42,9 @@ _SCRAPS = (" ", "  ", "\n", "\n\n", "\t", " ", "word", "É", "́", "'s", "1234
 class Cutter:
     """Cuts texts by the rules that hold for a tokenizer."""
 
+    # What the tokenizer puts before a whole text, but not before each of its pre-tokens.
+    lead = b""
+
     def __init__(self, tokenizer: Tokenizer):
         def pre_tokens(text: bytes) -> list[list[int]]:
             encoded = tokenizer.encode(text.decode(), add_special_tokens=False)
@@ -60,12 +65,29 @@ class Cutter:
         self, texts: list[bytes]
     ) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The distinct pre-tokens of some texts, and by text the number and frequency of each."""
-        pre_tokens, text = _cut(texts, self.rules)
+        pre_tokens, text = _cut([text and self.lead + text for text in texts], self.rules)
         coded = pre_tokens.dictionary_encode()
         pairs, frequency = np.unique(text << 32 | coded.indices.to_numpy(), return_counts=True)
         return coded.dictionary.cast(pa.string()), pairs >> 32, pairs & 0xFFFFFFFF, frequency
 
 
+class PieceCutter(Cutter):
+    """Cuts texts for a SentencePiece model, by the rules that cut through none of its pieces."""
+
+    def __init__(self, model: SentencePieceProcessor, lead: bytes):
+        kinds = (model.is_byte, model.is_control, model.is_unknown)
+        spelt = [number for number in range(len(model)) if not any(kind(number) for kind in kinds)]
+        # Rules look one byte ahead, and a letter there meets them all.
+        pieces = [f"{piece}x".replace("▁", " ").encode() for piece in model.id_to_piece(spelt)]
+        sizes = np.array([len(piece) - 1 for piece in pieces])
+
+        def spares_all(rule: Sequence[bytes]) -> bool:
+            parts, piece = _cut(pieces, [rule])
+            return (pc.binary_length(parts).to_numpy()[run_starts(piece)] >= sizes).all()
+
+        self.lead, self.rules = lead, list(filter(spares_all, _RULES))
+
+
 def _cut(texts: list[bytes], rules: Sequence[Sequence[bytes]]) -> tuple[pa.Array, np.ndarray]:
     """All pieces of some texts in order, and the number of each one's text."""
     joined, starts = b"".join(texts), offsets_of([len(text) for text in texts])

@@ -11,6 +11,7 @@ sample decides only which half a pre-token belongs to, never a count.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from timepoint.llm.arrays import lists_by_owner, shards, struct_of
-from timepoint.llm.pre_tokens import Cutter
+from timepoint.llm.pre_tokens import Cutter, PieceCutter
 from timepoint.llm.rows import fields_of
 from timepoint.operators.partitioning import deal_out
 from timepoint.storage.workspace import tidies_up, write_step
@@ -31,6 +33,9 @@ COMMON_PRE_TOKENS = 2**18
 
 _LONGEST_COMMON_BYTES = 256
 
+# The protobuf message normalizer_spec { add_dummy_prefix: false }. It amends the model before it.
+_NO_PREFIX = b"\x1a\x02\x18\x00"
+
 
 @tidies_up
 def count_tokens(
@@ -42,9 +47,10 @@ def count_tokens(
 ) -> DataFrame:
     """For each row, its ``doc_id`` and the ``n_bytes`` and ``n_tokens`` of its whole ``text``.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, needed only where the job is
-    submitted. Counts are those of its ``encode`` without added special tokens, truncation or
-    padding; the string of a special token inside a text counts as that one token.
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library or a SentencePiece ``.model``
+    with byte fallback, needed only where the job is submitted. Counts are those of the library's
+    ``encode`` without added special tokens, truncation or padding. The string of a special token
+    inside a text is that one token to the first library, and plain text to the second.
 
     At most ``common_pre_tokens`` pre-tokens, chosen on about ``sample_docs`` documents or fewer,
     are sent to all tasks. Neither number affects the result.
@@ -53,9 +59,10 @@ def count_tokens(
     null or repeated ids are counted one by one. Other columns are not read. An empty table gives
     an empty one.
     """
-    tokenizer = _load(tokenizer_file)
+    load = _load_model if tokenizer_file.endswith(".model") else _load_json
+    tokenizer, cutter = load(tokenizer_file)
     # As a broadcast, the tokenizer is loaded once per worker rather than once per task.
-    cutter, shared = Cutter(tokenizer), docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     nothing = pa.schema({"pre_token": pa.string(), "pieces": pa.int64()}).empty_table()
@@ -88,13 +95,24 @@ def count_tokens(
     )
 
 
-def _load(path: str) -> Tokenizer:
+def _load_json(path: str) -> tuple[Tokenizer, Cutter]:
     tokenizer = Tokenizer.from_file(path)
     if getattr(tokenizer.model, "dropout", None):
         raise ValueError("a tokenizer with dropout has no fixed counts")
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return tokenizer, Cutter(tokenizer)
+
+
+def _load_model(path: str) -> tuple[SentencePieceProcessor, Cutter]:
+    model = SentencePieceProcessor(model_file=path)
+    if not model.is_byte(model.piece_to_id("<0x00>")):
+        raise ValueError("without byte fallback, unknown characters merge across pre-tokens")
+    # A model that puts a space before whatever it encodes must leave that to the cutter.
+    adds_space = model.normalize(" x") == "▁▁x"
+    if adds_space:
+        model = SentencePieceProcessor(model_proto=model.serialized_model_proto() + _NO_PREFIX)
+    return model, PieceCutter(model, b" " if adds_space else b"")
 
 
 def _tally(cutter: Cutter, common: pa.Table) -> Column:
@@ -118,15 +136,17 @@ def _tally(cutter: Cutter, common: pa.Table) -> Column:
     return tally_pre_tokens(F.make_valid_utf8("text").cast("binary"))
 
 
-def _with_pieces(rows: DataFrame, tokenizer: Broadcast[Tokenizer]) -> DataFrame:
+def _with_pieces(rows: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Add the ``pieces`` of each row's ``pre_token``, encoding each run of equal ones once."""
 
     def join_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.value.encode
+        if isinstance(tokenizer.value, Tokenizer):
+            encode = partial(encode, add_special_tokens=False)
         for batch in batches:
             coded = batch["pre_token"].dictionary_encode()
             pre_tokens = coded.dictionary.to_pylist()
-            pieces = [len(encode(text, add_special_tokens=False)) for text in pre_tokens]
+            pieces = [len(encode(text)) for text in pre_tokens]
             yield batch.append_column("pieces", pa.array(pieces, pa.int64()).take(coded.indices))
 
     schema = f"{rows.schema.toDDL()}, pieces bigint"
