@@ -20,7 +20,7 @@ from tests.builders import (
 )
 from timepoint.functions.geo import STOP, VEHICLE
 from timepoint.operators import proximity
-from timepoint.operators.graphs import pagerank, with_component
+from timepoint.operators.graphs import pagerank, walk_links, with_component
 from timepoint.plans.operations.departures import distance_when_due
 
 PROBES = "id int, lat double, lon double"
@@ -132,6 +132,7 @@ def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark):
     for source in range(70, 100):
         weights[source, source + 1] = 1
     weights[100, 99] = 1
+    weights[0, 20:65] += 1
     leaving = weights.sum(axis=1, keepdims=True)
     moves = np.where(leaving > 0, weights / np.maximum(leaving, 1), 1 / size)
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15))
@@ -140,5 +141,17 @@ def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark):
     scores = pagerank(
         spark.range(size).toDF("node"),
         frame(spark, "source bigint, target bigint, weight double", edges),
+        edges_per_part=4,
     )
     assert [score for _, score in rows_of(scores)] == pytest.approx(exact, rel=0.01)
+
+
+def test_only_a_hub_has_its_edges_split_into_parts(spark):
+    edges = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS source", "id AS target", "1d AS weight"
+    )
+    links = walk_links(spark.range(3000).toDF("node"), edges, 0.85, edges_per_part=100)
+    parts = rows_of(links.groupBy("node", "part").count())
+    assert [(node, part) for node, part, _ in parts if part] == [(0, n) for n in range(1, 10)]
+    assert max(size for _, _, size in parts) < 150
+    assert sum(size for _, _, size in parts) == 6000

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from timepoint.operators.joins import Lookup
 from timepoint.storage.workspace import tidies_up, write_and_count, write_and_measure
 
+EDGES_PER_PART = 100_000
+
 _PAGERANK_STEPS_PER_CHECK = 8
 
 
@@ -38,7 +40,11 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 @tidies_up
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 0.01,
+    edges_per_part: int = EDGES_PER_PART,
 ) -> DataFrame:
     """The ``score`` of each distinct ``node`` under edges ``source``, ``target``, ``weight``.
 
@@ -48,23 +54,21 @@ def pagerank(
     like all others, so they only change the scale, which is fixed at the end. If a step changes
     every score by between ``low`` and ``high``, all scores lie between ``1 - high`` and ``1 - low``
     times the solution; that proven bound decides when to stop.
+
+    A hub's edges are joined in parts of about ``edges_per_part``, each to a copy of its score.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    flows = edges.join(totals, "source").selectExpr(
-        "source AS node", "target", f"{damping}d * weight / total AS share", "0 AS restart"
-    )
-    # A link from each node to itself brings in the constant 1, and the node's earlier score.
-    restarts = nodes.selectExpr("node", "node AS target", "0d AS share", "1 AS restart")
-    links = Lookup(flows.union(restarts), ["node"])
+    links = Lookup(walk_links(nodes, edges, damping, edges_per_part), ["node", "part"])
+    part = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     score, earlier = F.expr("sum(share * score + restart)"), F.expr("sum(restart * score)")
     target = F.col("target").alias("node")
-    outcome = score.alias("score"), earlier.alias("earlier")
+    outcome = score.alias("score"), earlier.alias("earlier"), F.max("parts").alias("copies")
     change = F.col("score") - F.col("earlier")
 
-    scores = links.rows.where("restart = 1").select("node", F.lit(1 / (1 - damping)).alias("score"))
+    scores = links.rows.where("restart = 1").selectExpr("node", "parts AS copies")
+    scores = scores.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
         for _ in range(_PAGERANK_STEPS_PER_CHECK):
-            scores = links.join(scores).groupBy(target).agg(*outcome)
+            scores = links.join(scores.withColumn("part", part)).groupBy(target).agg(*outcome)
         scores, step = write_and_measure(
             scores,
             low=F.least(F.min(change), F.lit(0.0)),
@@ -75,6 +79,30 @@ def pagerank(
             return scores.select("node", (F.col("score") / step["mean"]).alias("score"))
 
 
+def walk_links(
+    nodes: DataFrame, edges: DataFrame, damping: float, edges_per_part: int
+) -> DataFrame:
+    """The ``share`` of its score that a ``node`` passes to each ``target``, by ``part``.
+
+    Each node also has a ``restart`` link to itself, which brings into a step the constant 1, the
+    node's earlier score and the number of its ``parts``.
+    """
+    sources = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_part).alias("parts")
+    )
+    sources = Lookup(sources, ["node"])
+    flows = sources.join(edges.selectExpr("source AS node", "target", "weight")).selectExpr(
+        "node",
+        "pmod(xxhash64(target), parts) AS part",
+        "target",
+        f"{damping}d * weight / total AS share",
+        "0 AS restart",
+        "1 AS parts",
+    )
+    restarts = nodes.select("node").join(sources.rows, "node", "left")
+    return flows.union(restarts.selectExpr("node", "0", "node", "0d", "1", "coalesce(parts, 1)"))
+
+
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     own, other = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
