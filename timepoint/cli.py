@@ -18,8 +18,13 @@ from timepoint.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. A resulting table is shown, or written to ``--save``."""
-    options = vars(build_parser().parse_args(arguments))
+    """Run one of the jobs or named queries."""
+    run_command(build_parser().parse_args(arguments), spark)
+
+
+def run_command(parsed: argparse.Namespace, spark: SparkSession | None = None) -> None:
+    """Run a parsed command. A resulting table is shown, or written to ``--save``."""
+    options = vars(parsed)
     command, save, show = (options.get(name) for name in ("command", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("timepoint").setLevel(logging.INFO)
@@ -39,15 +44,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("timepoint", description="Public-transport punctuality.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in public_functions(jobs).items():
-        _add_command(commands, name.replace("_", "-"), job)
+        add_command(commands, name.replace("_", "-"), job)
     query = commands.add_parser("query", help="Run a named query on a data folder.")
     queries = query.add_subparsers(required=True, metavar="name")
     for name, function in named_queries().items():
-        _add_command(queries, name, function)
+        add_command(queries, name, function)
     return parser
 
 
-def _add_command(commands: Any, name: str, function: Callable) -> None:
+def add_command(commands: Any, name: str, function: Callable) -> None:
+    """Make a function a subcommand, with its parameters as options and its docstring as help."""
     text = _explanation(function)
     parser = commands.add_parser(name, help=text.splitlines()[0], description=text)
     parser.set_defaults(command=function)

@@ -30,6 +30,12 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, as the location of a table must be."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, located = _locate(spark, path)
