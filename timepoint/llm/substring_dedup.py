@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from timepoint.llm.anchors import Anchoring
 from timepoint.llm.match_extension import PART_SUFFIXES, repeated_stretches
 from timepoint.llm.rows import unpack, utf8, with_findings
+from timepoint.llm.stored_index import StoredIndex
 from timepoint.llm.suffix_index import SuffixIndex
 from timepoint.operators.projection import with_columns_once
 from timepoint.storage.workspace import tidies_up
@@ -39,19 +40,24 @@ def dedup_substrings(
     A null text has no bytes and stays null. Ids may be null or repeated, and repeated rows are
     copies of each other like any. An empty table gives an empty one.
     """
-    spans = repeated_spans(docs, min_bytes, batches, part_suffixes)
-    none = F.array().cast(spans.schema["spans"].dataType)
-    marked = with_findings(docs, spans).select(
-        "row", utf8("row.text").alias("bytes"), F.coalesce("spans", none).alias("spans")
-    )
-    marked = with_columns_once(marked, kept=_without(F.col("bytes"), F.col("spans")))
-    return unpack(
-        marked,
-        text=F.when(F.col("row.text").isNotNull(), F.make_valid_utf8(F.col("kept").cast("string"))),
-        n_bytes=F.length("bytes").cast("bigint"),
-        removed_spans=F.col("spans"),
-        kept_bytes=F.col("kept"),
-    )
+    return _cut_out(docs, repeated_spans(docs, min_bytes, batches, part_suffixes))
+
+
+def dedup_next_batch(
+    docs: DataFrame, index_folder: str, batch: str, *, min_bytes: int = MIN_BYTES
+) -> DataFrame:
+    """Add a named batch to the index in a folder, and remove what repeats in it or before it.
+
+    The rows, odd ones included, are those that :func:`dedup_substrings` would give for this batch
+    if it were run on all batches so far. What earlier batches returned is not revised, so a string
+    that was alone when it first came stays there.
+
+    The first batch creates the index and fixes its ``min_bytes``. A batch may be run again under
+    its name, after a failure or after later batches, and gives the same rows. Other documents
+    under a name that is taken are refused.
+    """
+    index = StoredIndex(docs.sparkSession, index_folder, Anchoring(min_bytes))
+    return _cut_out(docs, _spans_of_batch(docs, index, batch))
 
 
 @tidies_up
@@ -60,8 +66,16 @@ def repeated_spans(docs: DataFrame, min_bytes: int, batches: int, part_suffixes:
     anchoring = Anchoring(min_bytes)
     with SuffixIndex(docs.sparkSession, anchoring) as index:
         seeds = reduce(DataFrame.union, map(index.add, _id_ranges(docs, batches)))
-    stretches = repeated_stretches(docs, seeds, anchoring, part_suffixes)
+    return _maximal_spans(repeated_stretches(docs, seeds, anchoring, part_suffixes))
 
+
+@tidies_up
+def _spans_of_batch(docs: DataFrame, index: StoredIndex, batch: str) -> DataFrame:
+    index.add(docs, batch)
+    return _maximal_spans(repeated_stretches(*index.candidates(batch), index.anchoring))
+
+
+def _maximal_spans(stretches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -84,6 +98,21 @@ def _id_ranges(docs: DataFrame, count: int) -> Iterator[DataFrame]:
     yield docs
 
 
+def _cut_out(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    none = F.array().cast(spans.schema["spans"].dataType)
+    marked = with_findings(docs, spans).select(
+        "row", utf8("row.text").alias("bytes"), F.coalesce("spans", none).alias("spans")
+    )
+    marked = with_columns_once(marked, kept=_without(F.col("bytes"), F.col("spans")))
+    return unpack(
+        marked,
+        text=F.when(F.col("row.text").isNotNull(), F.make_valid_utf8(F.col("kept").cast("string"))),
+        n_bytes=F.length("bytes").cast("bigint"),
+        removed_spans=F.col("spans"),
+        kept_bytes=F.col("kept"),
+    )
+
+
 def _without(data: Column, spans: Column) -> Column:
     """Bytes without sorted, disjoint spans. Casts between binary and string change no byte."""
 

@@ -25,13 +25,15 @@ from timepoint.storage.workspace import observe, scratch_folder, tidies_up, writ
 # Two levels count as equal-sized, and merge, unless the older is this many times as large.
 _GROWTH = 1.5
 
-_ENTRY = f"head binary, doc {DOCUMENT_KEY_TYPE}, anchor int, leads boolean, repeats boolean"
+_LEVEL = f"head binary, doc {DOCUMENT_KEY_TYPE}, anchor int, leads boolean"
+_ENTRY = f"{_LEVEL}, repeats boolean"
 
 
 @dataclass
 class Level:
-    """One suffix array of the family. Closing ``storage`` removes its files."""
+    """A suffix array of the family. Closing ``storage`` drops its table and any scratch files."""
 
+    name: str
     entries: DataFrame
     size: int
     storage: ExitStack
@@ -52,12 +54,20 @@ class SuffixIndex:
 
     Level sizes fall geometrically, so there are logarithmically many, and each suffix is rewritten
     a logarithmic number of times however small the batches are (Bentley and Saxe, 1980).
+
+    Given a ``folder``, the levels are written there instead, and stay for :meth:`reopen`.
     """
 
-    def __init__(self, spark: SparkSession, anchoring: Anchoring):
-        self.spark, self.anchoring = spark, anchoring
+    def __init__(
+        self,
+        spark: SparkSession,
+        anchoring: Anchoring,
+        folder: str | None = None,
+        shards: int | None = None,
+    ):
+        self.spark, self.anchoring, self.folder = spark, anchoring, folder
         self.levels: list[Level] = []
-        self._shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def __enter__(self) -> "SuffixIndex":
         return self
@@ -66,6 +76,17 @@ class SuffixIndex:
         while self.levels:
             self.levels.pop().storage.close()
 
+    def reopen(self, name: str, size: int) -> None:
+        """Take up, as the newest, a level that an index with the same folder and shards left."""
+        table, storage = _new_name(), ExitStack()
+        self.spark.sql(
+            f"CREATE TABLE {table} ({_LEVEL}) USING parquet CLUSTERED BY (head) SORTED BY (head)"
+            f" INTO {self.shards} BUCKETS LOCATION {{path}}",
+            path=f"{self.folder}/{name}",
+        )
+        storage.callback(self.spark.sql, f"DROP TABLE IF EXISTS {table}")
+        self.levels.append(Level(name, self.spark.table(table), size, storage))
+
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch, and return the suffixes that it shows to share their head with another.
 
@@ -92,7 +113,7 @@ class SuffixIndex:
         same_head = Window.partitionBy("head").orderBy("doc", "anchor")
         leads = F.lag("anchor").over(same_head).isNull()
         repeats = ~leads | F.lead("anchor").over(same_head).isNotNull()
-        sharded = runs.repartition(self._shards, "head")
+        sharded = runs.repartition(self.shards, "head")
         return sharded.withColumns({"leads": leads, "repeats": repeats})
 
     def _merge_equal_levels(self) -> None:
@@ -111,13 +132,17 @@ class SuffixIndex:
 
     def _store(self, entries: DataFrame) -> Level:
         entries, measured = observe(entries, size=F.count_if("leads"))
-        name = f"suffix_level_{uuid.uuid4().hex}"
+        name = _new_name()
         with ExitStack() as storage:
-            folder = storage.enter_context(scratch_folder(self.spark))
+            folder = self.folder or storage.enter_context(scratch_folder(self.spark))
             storage.callback(self.spark.sql, f"DROP TABLE IF EXISTS {name}")
-            sharded = entries.write.bucketBy(self._shards, "head").sortBy("head")
-            sharded.saveAsTable(name, "parquet", path=f"{folder}/level", compression="zstd")
-            return Level(self.spark.table(name), measured.get["size"], storage.pop_all())
+            sharded = entries.write.bucketBy(self.shards, "head").sortBy("head")
+            sharded.saveAsTable(name, "parquet", path=f"{folder}/{name}", compression="zstd")
+            return Level(name, self.spark.table(name), measured.get["size"], storage.pop_all())
+
+
+def _new_name() -> str:
+    return f"suffix_level_{uuid.uuid4().hex}"
 
 
 def _sort_locally(
