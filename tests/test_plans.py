@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from timepoint.plans.operations.queries import ping_stop_delays
+from tests.builders import SERVICE_DATE, at, departure, ping, write_tables
+from timepoint.operators.joins import BROADCAST_LIMIT_SETTING
+from timepoint.plans.operations.queries import excess_wait_time, ping_stop_delays, trip_completion
 from timepoint.plans.reports import queries as reports
 from timepoint.plans.timetable import editions
 from timepoint.sources.pings import read_pings, sound_pings
@@ -21,6 +23,12 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def one_call_dir(tmp_path):
+    rows = {"ping_messages": [ping(at("08:00:00"))], "timetable": [departure("08:00:00")]}
+    return write_tables(tmp_path, **rows)
+
+
 def test_report_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(reports.tram_line_mean_delay(spark, sample_dir))
     for pushed in ("EqualTo(store_name,tram)", "LessThan(delay,10000)", "LessThan(line,100)"):
@@ -55,3 +63,11 @@ def test_a_stream_reads_only_the_timetable_of_its_transport(spark, sample_dir, t
     editions.store_timetable(read_table(spark, sample_dir, "timetable"), str(tmp_path))
     plan = plan_of(read_timetable(spark, str(tmp_path), "tram"))
     assert re.search(r"PartitionFilters: .*transport#\d+ = tram", plan)
+
+
+def test_calls_are_not_broadcast_on_the_strength_of_their_file_size(
+    spark, one_call_dir, plan_of, configure
+):
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    assert "Broadcast" not in plan_of(excess_wait_time(spark, one_call_dir))
+    assert "Broadcast" not in plan_of(trip_completion(spark, one_call_dir, SERVICE_DATE))

@@ -48,8 +48,9 @@ def trip_calls(timetable: DataFrame) -> DataFrame:
         .applyInArrow(_number_trips, _MOMENT)
     )
     in_order = Window.partitionBy(*TRIP).orderBy("clock", "stop_id")
+    # Spark sizes both sides by the timetable's compressed files, and would broadcast one of them.
     return (
-        calls.join(moments, [*SLOT, "clock"])
+        calls.join(moments.hint("merge"), [*SLOT, "clock"])
         .withColumn("hands_over", F.expr("explode(if(shared, array(true, false), array(false)))"))
         .withColumn("trip_no", F.col("trip_no") - F.col("hands_over").cast("int"))
         .withColumn("call_no", F.row_number().over(in_order))

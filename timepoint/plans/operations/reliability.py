@@ -85,7 +85,8 @@ def excess_waits(pings: DataFrame, timetable: DataFrame) -> DataFrame:
         .where("NOT hands_over AND (watched OR served IS NOT NULL)")
         .groupBy(*stop, "service_date", "clock")
         .agg(F.min("served").alias("served"))
-        .join(planned_gaps(timetable), [*stop, "clock"])
+        # Spark sizes these by the timetable's compressed files, and would broadcast them all.
+        .join(planned_gaps(timetable).hint("merge"), [*stop, "clock"])
         .withColumn("planned_gap", F.when(continues, gap))
         .withColumn("series", F.count_if(F.col("planned_gap").isNull()).over(by_clock))
         .withColumn("real_gap", F.col("served") - F.lag("served").over(as_served))
@@ -181,10 +182,10 @@ def _calls_as_served(
     served = F.when(passed, F.col("expected"))
     return (
         _dated_calls(pings, timetable, service_date)
-        .join(credited, call, "left")
+        .join(credited.hint("merge"), call, "left")
         .withColumn("expected", F.col("planned") + delay)
         .withColumn("period", period_no(F.coalesce("expected", "planned"), _PASSING_S))
-        .join(passings, [*place, "period"], "left")
+        .join(passings.hint("merge"), [*place, "period"], "left")
         .withColumns({"covered": covered, "outcome": outcome, "served": served})
     )
 
@@ -199,16 +200,16 @@ def _dated_calls(pings: DataFrame, timetable: DataFrame, service_date: dt.date |
     # Spans lie over an hour apart, so a service date has few.
     reporting = (
         merge_spans(spans, slot, SILENCE_S)
-        .join(last_clocks, slot)
+        .join(last_clocks.hint("merge"), slot)
         .withColumn("day", F.explode(days))
         .groupBy(*slot, F.date_from_unix_date("day").alias("service_date"))
         .agg(F.collect_list(F.struct(start.alias("start"), end.alias("end"))).alias("spans"))
     )
     if service_date:
         calls = calls.withColumn("service_date", F.lit(service_date))
-        calls = calls.join(reporting, [*slot, "service_date"], "left")
+        calls = calls.join(reporting.hint("merge"), [*slot, "service_date"], "left")
     else:
-        calls = calls.join(reporting, slot)
+        calls = calls.join(reporting.hint("merge"), slot)
     planned = F.unix_date("service_date").cast("bigint") * DAY_S + F.col("clock")
     watched = F.exists("spans", lambda span: planned.between(span["start"], span["end"]))
     marks = {"planned": planned, "watched": F.coalesce(watched, F.lit(False))}
