@@ -40,6 +40,12 @@ def test_a_lookup_is_measured_in_bytes_rather_than_rows(spark, configure):
     assert not Lookup(one_row, ["id"]).is_broadcast
 
 
+def test_a_large_lookup_stays_off_the_driver_even_with_a_large_heap(spark):
+    lookup = Lookup(spark.range(100).selectExpr("id", "repeat('x', 1000000) AS text"), ["id"])
+    assert not lookup.is_broadcast
+    assert lookup.join(spark.range(50, 150)).count() == 50
+
+
 def test_a_shuffled_hot_key_is_spread_over_many_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "64")
