@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.codes import TRANSPORTS
 from timepoint.functions.times import period_no
+from timepoint.schemas import LOG_POSITION
+from timepoint.session import writing_unsorted
 from timepoint.sources.broker import kafka_options, message_log, stream_messages
 from timepoint.storage import files
 from timepoint.storage.workspace import scratch_folder, write_step
@@ -43,14 +45,20 @@ def queue_by_arrival(messages: DataFrame, span_s: int, path: str) -> int:
     number of files. Returns that number, to be used as ``per_delivery``.
     """
     spark, span = messages.sparkSession, period_no("broker_ts", span_s).alias("span")
-    log, sizes = message_log(spark, path), dict(messages.groupBy(span).count().collect())
-    file_count = math.ceil(max(sizes.values(), default=1) / _MESSAGES_PER_FILE)
+    log = message_log(spark, path)
     files.make_folder(spark, path)
     with scratch_folder(spark) as scratch:
-        messages.select("*", span).write.partitionBy("span").parquet(scratch)
+        by_span = f"{scratch}/messages"
+        with writing_unsorted(spark):
+            messages.select("*", span).write.partitionBy("span").parquet(by_span)
+        written = spark.read.schema(f"{log.schema}, span bigint").parquet(by_span)
+        sizes = dict(written.groupBy("span").count().collect())
+        file_count = math.ceil(max(sizes.values(), default=1) / _MESSAGES_PER_FILE)
+        # To deal messages out in turn, Spark would first sort all those of a split.
+        file_no = F.pmod(F.hash(*LOG_POSITION), F.lit(file_count))
         for number in sorted(sizes):
-            own = spark.read.schema(log.schema).parquet(f"{scratch}/span={number}")
-            log.append(own.repartition(file_count), str(number))
+            own = spark.read.schema(log.schema).parquet(f"{by_span}/span={number}")
+            log.append(own.repartitionById(file_count, file_no), str(number))
             # A task without rows writes no file, unless it is the only one.
             for filler in range(len(files.names_in(spark, log.folder_of(str(number)))), file_count):
                 log.append(own.limit(0), f"{number}-{filler}")
