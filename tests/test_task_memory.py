@@ -6,8 +6,10 @@ from glob import glob
 import pytest
 
 from tests.builders import at, deliver, ping
+from timepoint.sources.broker import stream_messages
 from timepoint.storage.workspace import shared_folder
-from timepoint.streaming import backlog
+from timepoint.streaming import backlog, feed
+from timepoint.streaming.runner import StreamRun, wait_for
 
 MESSAGES = 25_000
 
@@ -39,3 +41,11 @@ def test_a_backlog_is_queued_while_it_is_read(spark, source, tmp_path):
     messages = failing_if_held_back(spark.read.parquet(source), scratch)
     assert backlog.queue_by_arrival(messages, 12 * 3600, f"{tmp_path}/log") == 1
     assert spark.read.parquet(f"{tmp_path}/log").count() == MESSAGES
+
+
+def test_messages_are_archived_while_they_are_read(spark, source, tmp_path):
+    archive, settings = f"{tmp_path}/archive", spark.conf.getAll
+    messages = failing_if_held_back(stream_messages(spark, source), archive)
+    wait_for(feed.start_archive(messages, archive, StreamRun(f"{tmp_path}/checkpoint")))
+    assert spark.read.parquet(archive).count() == MESSAGES
+    assert spark.conf.getAll == settings

@@ -4,12 +4,15 @@ Each ``start_*`` function takes a stream of messages and the path of its table,
 before it opens.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint import schemas
 from timepoint.functions.sketches import distinct_sketch
 from timepoint.functions.times import HOUR_S, period_no, seconds_of, utc_date
+from timepoint.session import writing_unsorted
 from timepoint.sources.pings import (
     CLOCK_SLACK_S,
     complete_pings,
@@ -43,7 +46,12 @@ def start_archive(messages: DataFrame, path: str, run: StreamRun) -> Stream:
     """Land every message unparsed, in folders by topic and date. The archive can be replayed."""
     dated = messages.withColumn("broker_date", utc_date("broker_ts"))
     writer = dated.writeStream.format("parquet").partitionBy("topic", "broker_date")
-    return start(messages.sparkSession, writer.option("path", path), run)
+    # The file sink reads the session's settings in every delivery, not the stream's copy of them.
+    with ExitStack() as settings:
+        settings.enter_context(writing_unsorted(messages.sparkSession))
+        stream = start(messages.sparkSession, writer.option("path", path), run)
+        stream.held.push(settings.pop_all())
+    return stream
 
 
 def decoded_pings_table(spark: SparkSession, path: str) -> AppendTable:

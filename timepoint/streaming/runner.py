@@ -6,7 +6,7 @@ import threading
 import time
 import traceback
 from collections.abc import Callable
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from typing import NamedTuple, NoReturn
 
@@ -119,11 +119,16 @@ def _stop_from_within(spark: SparkSession, stream_id: str) -> NoReturn:
 
 
 class Stream(StreamingQuery):
-    """A started stream that knows the limit of its run."""
+    """A started stream that knows the limit of its run, and closes ``held`` when it is stopped."""
 
     def __init__(self, query: StreamingQuery, limit: _RunLimit):
         super().__init__(query._jsq)
-        self.limit = limit
+        self.limit, self.held = limit, ExitStack()
+
+    def stop(self) -> None:
+        """Stop the stream, and let go of what it held."""
+        with self.held:
+            super().stop()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> Stream:
