@@ -1,11 +1,14 @@
 """What one task holds must not grow with the input."""
 
+import re
 import time
 from glob import glob
 
 import pytest
 
-from tests.builders import at, deliver, ping
+from tests.builders import at, deliver, ping, pings_and_timetable, rows_of
+from timepoint.operators import partitioning
+from timepoint.plans.operations import fleet
 from timepoint.sources.broker import stream_messages
 from timepoint.storage.workspace import shared_folder
 from timepoint.streaming import backlog, feed
@@ -22,6 +25,11 @@ def source(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def ten_rows_per_task(monkeypatch):
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 10)
+
+
 def failing_if_held_back(rows, folder: str):
     """The rows in one task, which fails unless it begins a file in the folder before they end."""
 
@@ -49,3 +57,12 @@ def test_messages_are_archived_while_they_are_read(spark, source, tmp_path):
     wait_for(feed.start_archive(messages, archive, StreamRun(f"{tmp_path}/checkpoint")))
     assert spark.read.parquet(archive).count() == MESSAGES
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("count", [60, 120])
+def test_more_sightings_are_cut_into_spells_by_more_tasks(spark, ten_rows_per_task, capsys, count):
+    sent = [ping(at(number), fleet_no=str(number % 30)) for number in range(count)]
+    spells = fleet.duty_spells(pings_and_timetable(spark, sent, [])[0])
+    spells.explain()
+    assert re.search(rf"\(fleet_no#\d+, period#\d+L?, {count // 10}\)", capsys.readouterr().out)
+    assert rows_of(spells, "sightings") == [(count // 30,)] * 30

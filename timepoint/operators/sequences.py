@@ -185,6 +185,7 @@ def spells(
     time: str,
     label: str,
     totals: Mapping[str, Callable[[str], Column]],
+    tasks: int | None = None,
 ) -> DataFrame:
     """The longest runs of a key's consecutive rows that have the same label.
 
@@ -193,7 +194,7 @@ def spells(
     next spell. ``totals`` maps columns to aggregates that can be applied in stages, like ``F.sum``.
 
     Spells are found day by day. Only a day's first and last, which may go on beyond it, then meet
-    their key's other days.
+    their key's other days. ``tasks`` fixes how many tasks share the days.
     """
 
     def merge(parts: DataFrame) -> DataFrame:
@@ -218,9 +219,8 @@ def spells(
             )
         )
 
-    single_rows = rows.withColumns(
+    single_rows = _by_day(rows, keys, time, tasks).withColumns(
         {
-            "period": period_no(time, DAY_S),
             "started_at": F.col(time),
             "ended_at": F.col(time),
             "opens": F.lit(False),
@@ -232,6 +232,11 @@ def spells(
     return stitched.drop("period", "spell_no", "opens")
 
 
+def _by_day(rows: DataFrame, keys: Sequence[str], time: str, tasks: int | None) -> DataFrame:
+    dated = rows.withColumn("period", period_no(time, DAY_S))
+    return dated.repartition(tasks, *keys, "period") if tasks else dated
+
+
 def _period_for(reach_s: int) -> int:
     """A period long enough that at most a quarter of the rows are copied to a neighbour."""
     return max(_SHORTEST_PERIOD_S, 4 * reach_s)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from timepoint.functions.geo import STOP, VEHICLE, Position, degrees_apart, metres_apart, on_globe
 from timepoint.functions.times import utc_date
 from timepoint.operators.graphs import with_component
+from timepoint.operators.partitioning import tasks_for
 from timepoint.operators.proximity import nearest_within
 from timepoint.operators.sequences import spells, with_previous
 from timepoint.schemas import LOG_POSITION
 from timepoint.sources.pings import sound_pings
-from timepoint.storage.workspace import checkpoint, write_step
+from timepoint.storage.workspace import checkpoint, checkpoint_and_measure, write_step
 
 # No bus or tram is faster than this; a faster step is a jump of the position receiver.
 TOP_SPEED_MPS = 35
@@ -58,12 +59,14 @@ def daily_distance(pings: DataFrame, max_gap_s: int = 300) -> DataFrame:
 
 def duty_spells(pings: DataFrame) -> DataFrame:
     """Each unbroken stretch that a vehicle reported under one slot, and the slot it took next."""
-    slots = (
+    slots, measured = checkpoint_and_measure(
         pings.dropna(subset=["vehicle_id", "fleet_no", "ping_ts"])
         .groupBy("fleet_no", "ping_ts")
-        .agg(F.min("vehicle_id").alias("vehicle_id"), F.lit(1).alias("sightings"))
+        .agg(F.min("vehicle_id").alias("vehicle_id"), F.lit(1).alias("sightings")),
+        count=F.count("*"),
     )
-    return spells(slots, ["fleet_no"], "ping_ts", "vehicle_id", {"sightings": F.sum}).select(
+    tasks = tasks_for(pings.sparkSession, measured["count"])
+    return spells(slots, ["fleet_no"], "ping_ts", "vehicle_id", {"sightings": F.sum}, tasks).select(
         "fleet_no",
         "started_at",
         "ended_at",
