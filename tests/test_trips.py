@@ -20,7 +20,7 @@ from tests.builders import (
 )
 from timepoint import schemas
 from timepoint.plans.network import journeys, trips
-from timepoint.plans.operations import reliability
+from timepoint.plans.operations import reliability, trip_matching
 from timepoint.plans.operations.queries import trip_alignment
 from timepoint.plans.operations.shapes import infer_shapes
 from timepoint.plans.operations.trip_matching import align_visits
@@ -276,3 +276,18 @@ def test_rides_are_counted_along_a_long_chain_of_lines(spark):
     found = journeys.rides_to_tram(frame(spark, schemas.TIMETABLE, [*chain, *trams, cut_off]))
     wanted = [(f"{group:03}", *min((group, "000"), (24 - group, "024"))) for group in range(25)]
     assert rows_of(found) == [*wanted, ("island", None, None)]
+
+
+def test_the_departures_of_a_large_network_meet_their_visits_in_a_shuffle(spark, capsys):
+    calls = spark.range(400_000).selectExpr(
+        "id div 1000 AS line",
+        "string(id div 200) AS vehicle_id",
+        "string(id % 200) AS stop_id",
+        "id % 200 * 300 AS clock",
+        "id % 200 * 300 + 300 AS next_clock",
+        "1 AS trip_no",
+    )
+    visit = ("7", "2", at(600))
+    stays = frame(spark, "vehicle_id string, stop_id string, left_at timestamp", [visit])
+    trip_matching._offers(stays, calls, 600, 5400).explain()
+    assert "Broadcast" not in capsys.readouterr().out
