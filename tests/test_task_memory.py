@@ -6,9 +6,9 @@ from glob import glob
 
 import pytest
 
-from tests.builders import at, deliver, ping, pings_and_timetable, rows_of
+from tests.builders import HOME, at, deliver, departure, ping, pings_and_timetable, rows_of
 from timepoint.operators import partitioning
-from timepoint.plans.operations import fleet
+from timepoint.plans.operations import fleet, shapes
 from timepoint.sources.broker import stream_messages
 from timepoint.storage.workspace import shared_folder
 from timepoint.streaming import backlog, feed
@@ -66,3 +66,11 @@ def test_more_sightings_are_cut_into_spells_by_more_tasks(spark, ten_rows_per_ta
     spells.explain()
     assert re.search(rf"\(fleet_no#\d+, period#\d+L?, {count // 10}\)", capsys.readouterr().out)
     assert rows_of(spells, "sightings") == [(count // 30,)] * 30
+
+
+def test_more_positions_are_placed_between_stops_by_more_tasks(spark, ten_rows_per_task, capsys):
+    sent = [ping(at(n), position=(HOME[0] + n % 2 / 100, HOME[1])) for n in range(69)]
+    underway = shapes._between_stops(*pings_and_timetable(spark, sent, [departure("00:00:00")]))
+    underway.explain()
+    assert set(re.findall(r"period#\d+L?, (\d+)\)", capsys.readouterr().out)) == {"7"}
+    assert rows_of(underway, "left_stop_at") == [(at(n),) for n in range(0, 68, 2)]

@@ -102,17 +102,20 @@ def as_of(
     )
 
 
-def with_closest(rows: DataFrame, keys: Sequence[str], time: str, event: str) -> DataFrame:
+def with_closest(
+    rows: DataFrame, keys: Sequence[str], time: str, event: str, tasks: int | None = None
+) -> DataFrame:
     """Add ``before`` and ``after``: the key's closest non-null ``event``, however far away.
 
     Rows must be distinct in keys and time, and a row's own event is both. Days are searched on
-    their own, and only each day's first and last event meet the key's other days.
+    their own, and only each day's first and last event meet the key's other days. ``tasks`` fixes
+    how many tasks share the days.
     """
 
     def last(column: str, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(window)
 
-    rows = rows.withColumn("period", period_no(time, DAY_S))
+    rows = _by_day(rows, keys, time, tasks)
     event_time = F.when(F.col(event).isNotNull(), F.col(time))
     of_key, of_day = Window.partitionBy(*keys), Window.partitionBy(*keys, "period")
     other_days = (
@@ -125,6 +128,8 @@ def with_closest(rows: DataFrame, keys: Sequence[str], time: str, event: str) ->
             last("first", _before(of_key.orderBy(F.desc("period")))).alias("after"),
         )
     )
+    if tasks:
+        other_days = other_days.repartition(tasks, *keys, "period")
     closest = {
         side: F.coalesce(last(event, _so_far(of_day.orderBy(order))), side)
         for side, order in (("before", F.asc(time)), ("after", F.desc(time)))

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from timepoint.functions.geo import VEHICLE, Position, metres_apart
 from timepoint.operators.joins import Lookup
 from timepoint.operators.matching import match_stops, slot_posts
+from timepoint.operators.partitioning import tasks_for
 from timepoint.operators.proximity import out_of_reach
 from timepoint.operators.sequences import with_closest, with_previous
 from timepoint.plans.network.stops import stop_positions
 from timepoint.plans.network.trips import ROUTE, slot_legs, trip_calls
 from timepoint.plans.operations.fleet import PREVIOUS, TOP_SPEED_MPS, track
 from timepoint.plans.operations.stop_events import DUTY
-from timepoint.storage.workspace import checkpoint
+from timepoint.storage.workspace import checkpoint, checkpoint_and_measure
 
 _LEG = ["line", "from_stop_id", "to_stop_id"]
 _DRIVE = ["vehicle_id", *_LEG]
@@ -153,13 +154,15 @@ def _between_stops(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     """The positions of vehicles between the stops where they were last and next seen."""
     positions = track(pings, DUTY)
     at_stop = F.when(F.col("stop_id").isNotNull(), F.struct("ping_ts", "line", "stop_id"))
-    marked = checkpoint(
+    marked, measured = checkpoint_and_measure(
         match_stops(positions, slot_posts(timetable, "line", "stop_id"), how="left")
         .groupBy(positions.columns)
-        .agg(F.min(at_stop).alias("at_stop"))
+        .agg(F.min(at_stop).alias("at_stop")),
+        count=F.count("*"),
     )
+    tasks = tasks_for(pings.sparkSession, measured["count"])
     return (
-        with_closest(marked, DUTY, "ping_ts", "at_stop")
+        with_closest(marked, DUTY, "ping_ts", "at_stop", tasks)
         .where(F.col("before.ping_ts") < F.col("after.ping_ts"))
         .select(
             *positions.columns,
