@@ -6,9 +6,21 @@ from glob import glob
 
 import pytest
 
-from tests.builders import HOME, at, deliver, departure, ping, pings_and_timetable, rows_of
+from tests.builders import (
+    HOME,
+    SERVICE_DATE,
+    at,
+    deliver,
+    departure,
+    frame,
+    ping,
+    pings_and_timetable,
+    rows_of,
+)
+from timepoint import schemas
 from timepoint.operators import partitioning
 from timepoint.plans.operations import fleet, shapes
+from timepoint.plans.timetable import gtfs
 from timepoint.sources.broker import stream_messages
 from timepoint.storage.workspace import shared_folder
 from timepoint.streaming import backlog, feed
@@ -74,3 +86,14 @@ def test_more_positions_are_placed_between_stops_by_more_tasks(spark, ten_rows_p
     underway.explain()
     assert set(re.findall(r"period#\d+L?, (\d+)\)", capsys.readouterr().out)) == {"7"}
     assert rows_of(underway, "left_stop_at") == [(at(n),) for n in range(0, 68, 2)]
+
+
+def one_call_per_slot(spark, slots: int):
+    return frame(spark, schemas.TIMETABLE, [departure("08:00:00", f"33/{n}") for n in range(slots)])
+
+
+def test_a_larger_timetable_is_exported_by_more_tasks(spark, ten_rows_per_task, tmp_path):
+    details = gtfs.FeedDetails("Made Up", "https://example.org", SERVICE_DATE, SERVICE_DATE)
+    gtfs.export_feed(one_call_per_slot(spark, 80), str(tmp_path), details)
+    assert len(glob(f"{tmp_path}/stop_times.txt/part-*")) == 8
+    assert gtfs.read_departures(spark, str(tmp_path)).count() == 80

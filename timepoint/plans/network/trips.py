@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.codes import stop_group
 from timepoint.functions.times import DAY_S, clock_text
+from timepoint.operators.partitioning import tasks_for
 from timepoint.plans.network.stops import LONGEST_HOP_S
 from timepoint.sources.timetable import with_valid_clock
 
@@ -38,14 +39,18 @@ def trip_calls(timetable: DataFrame) -> DataFrame:
     ``next_clock`` is that of the slot's following call, or a day later after its last. Calls at one
     clock stay together, in the order of their ids.
     """
-    calls = with_valid_clock(timetable).select(*SLOT, "clock", "stop_id").distinct()
+    tasks = tasks_for(timetable.sparkSession, timetable.count())
+    listed = with_valid_clock(timetable).select(*SLOT, "clock", "stop_id")
+    calls = listed.repartition(tasks, *SLOT, "clock").distinct()
     # One row per clock, so a slot has no more rows than a clock can show seconds.
     moments = (
         calls.groupBy(*SLOT, "clock")
         .agg(F.min("stop_id").alias("stop_id"))
         .withColumn("group", stop_group("stop_id"))
+        .repartition(tasks, *SLOT)
         .groupBy(*SLOT)
         .applyInArrow(_number_trips, _MOMENT)
+        .repartition(tasks, *SLOT, "clock")
     )
     in_order = Window.partitionBy(*TRIP).orderBy("clock", "stop_id")
     # Spark sizes both sides by the timetable's compressed files, and would broadcast one of them.
@@ -53,6 +58,7 @@ def trip_calls(timetable: DataFrame) -> DataFrame:
         calls.join(moments.hint("merge"), [*SLOT, "clock"])
         .withColumn("hands_over", F.expr("explode(if(shared, array(true, false), array(false)))"))
         .withColumn("trip_no", F.col("trip_no") - F.col("hands_over").cast("int"))
+        .repartition(tasks, *TRIP)
         .withColumn("call_no", F.row_number().over(in_order))
     )
 
