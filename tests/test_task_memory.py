@@ -19,6 +19,7 @@ from tests.builders import (
 )
 from timepoint import schemas
 from timepoint.operators import partitioning
+from timepoint.plans.network import trips
 from timepoint.plans.operations import fleet, shapes
 from timepoint.plans.timetable import gtfs
 from timepoint.sources.broker import stream_messages
@@ -97,3 +98,11 @@ def test_a_larger_timetable_is_exported_by_more_tasks(spark, ten_rows_per_task,
     gtfs.export_feed(one_call_per_slot(spark, 80), str(tmp_path), details)
     assert len(glob(f"{tmp_path}/stop_times.txt/part-*")) == 8
     assert gtfs.read_departures(spark, str(tmp_path)).count() == 80
+
+
+@pytest.mark.parametrize("slots", [60, 180])
+def test_a_task_gets_no_more_trips_from_a_larger_timetable(spark, ten_rows_per_task, slots):
+    found = trips.trips(trips.trip_calls(one_call_per_slot(spark, slots)))
+    sizes = [size for (size,) in rows_of(partitioning.partition_sizes(found), "row_count")]
+    assert sum(sizes) == slots
+    assert max(sizes) <= 25
