@@ -19,10 +19,12 @@ from tests.builders import (
 )
 from timepoint import schemas
 from timepoint.operators import partitioning
+from timepoint.plans.feed import quality
 from timepoint.plans.network import trips
 from timepoint.plans.operations import fleet, shapes
 from timepoint.plans.timetable import gtfs
 from timepoint.sources.broker import stream_messages
+from timepoint.sources.pings import decode_pings
 from timepoint.storage.workspace import shared_folder
 from timepoint.streaming import backlog, feed
 from timepoint.streaming.runner import StreamRun, wait_for
@@ -106,3 +108,10 @@ def test_a_task_gets_no_more_trips_from_a_larger_timetable(spark, ten_rows_per_t
     sizes = [size for (size,) in rows_of(partitioning.partition_sizes(found), "row_count")]
     assert sum(sizes) == slots
     assert max(sizes) <= 25
+
+
+def test_validated_pings_are_written_while_they_are_read(spark, source, tmp_path):
+    output = f"{tmp_path}/validated"
+    pings = decode_pings(failing_if_held_back(spark.read.parquet(source), output))
+    counts = quality.validate(pings, output)
+    assert rows_of(counts, "verdict", "messages") == [("ok", 3400), ("ok", 21_600)]
