@@ -1,5 +1,6 @@
 """The skew-tolerant joins and medians against their plain counterparts."""
 
+import re
 import statistics
 from random import Random
 
@@ -34,6 +35,25 @@ def test_lookup_joins_alike_below_and_above_the_broadcast_limit(configure, sides
     assert rows_of(lookup.join(facts, how, smaller)) == rows_of(plain.drop(details["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("limit", "words"), [("0", 64), ("100000", 1), ("100000", 64)])
+def test_a_sparse_join_is_exact_with_any_screen(configure, monkeypatch, sides, how, limit, words):
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    monkeypatch.setattr(joins, "_LARGEST_SPARSE_BROADCAST", 0)
+    monkeypatch.setattr(joins, "_SCREEN_WORDS", words)
+    facts, details = sides
+    lookup, smaller = Lookup(details, ["key"]), F.col("n") < F.col("m")
+    plain = facts.join(details, (facts["key"] == details["key"]) & smaller, how)
+    assert rows_of(lookup.join_sparse(facts, how, smaller)) == rows_of(plain.drop(details["key"]))
+
+
+def test_a_screen_keeps_every_partner_and_few_other_facts(spark):
+    lookup = Lookup(spark.range(100_000).toDF("key"), ["key"])
+    passed = lookup._screen(spark.range(300_000).selectExpr("int(id) AS key"))
+    assert passed.where("key < 100000").count() == 100_000
+    assert passed.count() < 101_000
+
+
 def test_a_lookup_is_measured_in_bytes_rather_than_rows(spark, configure):
     configure(BROADCAST_LIMIT_SETTING, "100000")
     one_row = spark.range(1).selectExpr("id", "array(struct(repeat('x', 100000))) AS nested")
@@ -111,6 +131,16 @@ def test_the_grid_loses_no_match_and_repeats_none(spark):
     ]
 
 
+def test_the_posts_of_a_large_network_meet_their_pings_in_a_shuffle(spark, capsys):
+    slot = "string(id div 30) AS vehicle_id"
+    posts = spark.range(400_000).selectExpr(slot, "id / 1e4 AS stop_lat", "0d AS stop_lon")
+    pings = spark.range(0, 800_000, 100).selectExpr("id", slot, "id / 1e4 AS lat", "0d AS lon")
+    matched = match_stops(pings, posts)
+    matched.explain()
+    assert re.findall(r"(\w+Join) \[vehicle_id", capsys.readouterr().out) == ["SortMergeJoin"]
+    assert rows_of(matched, "id") == [(n,) for n in range(0, 400_000, 100)]
+
+
 def test_medians_are_exact_for_small_large_and_repetitive_groups(spark):
     random = Random(3)
     groups = {

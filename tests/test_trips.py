@@ -291,3 +291,10 @@ def test_the_departures_of_a_large_network_meet_their_visits_in_a_shuffle(spark,
     stays = frame(spark, "vehicle_id string, stop_id string, left_at timestamp", [visit])
     trip_matching._offers(stays, calls, 600, 5400).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_stretches_of_a_fleet_meet_their_visits_in_a_shuffle(spark, capsys):
+    aligned = align_visits(*pings_and_timetable(spark, calls_at_stops(STARTS_S[1] + 60), TIMETABLE))
+    assert [(row.trip_no, row.signed_delay) for row in aligned.collect()] == [(2, 60)] * 3
+    aligned.explain()
+    assert "Broadcast" not in capsys.readouterr().out

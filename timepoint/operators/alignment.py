@@ -59,8 +59,9 @@ def align(
     offered = offered.withColumn("period", F.floor(F.col("seen") / reach_s))
     empty_periods = F.col("period") - F.rank().over(Window.partitionBy(*keys).orderBy("period"))
     stretches = offered.select(*keys, "period").distinct().withColumn("stretch", empty_periods)
+    # The stretches grow with the fleet, and both sides are shuffled before their size is known.
     return (
-        offered.join(stretches, [*keys, "period"])
+        offered.join(stretches.hint("merge"), [*keys, "period"])
         .groupBy(*keys, "stretch")
         .applyInArrow(align_stretch, unplanned.schema)
         .union(unplanned)

@@ -46,7 +46,7 @@ def match_stops(
     listed = posts.selectExpr("*", f"explode(array_distinct(array({corners}))) AS cell")
     located = pings.selectExpr("*", f"{cell(*VEHICLE)} AS cell")
     close_enough = degrees_apart(VEHICLE, STOP) < tolerance_deg
-    return Lookup(listed, [*keys, "cell"]).join(located, how, close_enough).drop("cell")
+    return Lookup(listed, [*keys, "cell"]).join_sparse(located, how, close_enough).drop("cell")
 
 
 def slot_posts(timetable: DataFrame, *columns: str) -> DataFrame:
