@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import rows_of
 from tests.llm.corpus import assert_untouched, documents, in_order, prose, sample_rows, tuples
@@ -31,6 +33,18 @@ def by_brute_force(rows, size=400):
     return in_order(results)
 
 
+def overlapping_texts(random, count):
+    """Rows of made-up words, each with a piece of one passage in its middle."""
+    passage = prose(random, 100)
+    pieces = (passage[random.randrange(400) :] for _ in range(count))
+    return list(enumerate(prose(random, 200) + piece + prose(random, 200) for piece in pieces))
+
+
+def cached_rdds(spark):
+    """What the executors have cached, by id."""
+    return dict(spark.sparkContext._jsc.getPersistentRDDs())
+
+
 def test_every_window_is_anchored_somewhere_and_always_at_the_same_place(monkeypatch):
     monkeypatch.setattr(anchors, "_WINDOWS_AT_ONCE", 50)
     anchoring, text = Anchoring(20), bytes(Random(1).choices(b"ab", [9, 1], k=5000))
@@ -102,6 +116,50 @@ def test_levels_merge_geometrically_without_shuffles_and_forget_nothing(spark, c
     assert not spark.catalog.listTables(pattern="suffix_level_*")
 
 
+def test_the_files_of_a_run_do_not_grow_with_its_shards_and_no_cache_stays(
+    spark, configure, monkeypatch
+):
+    configure("spark.sql.shuffle.partitions", "30")
+    parquet, save_as_table, written = DataFrameWriter.parquet, DataFrameWriter.saveAsTable, []
+
+    def note_step(writer, path, **options):
+        parquet(writer, path, **options)
+        written.extend(Path(path).glob("part-*"))
+
+    def note_table(writer, *arguments, path, **options):
+        save_as_table(writer, *arguments, path=path, **options)
+        written.extend(Path(path).glob("part-*"))
+
+    rows = overlapping_texts(Random(7), 40)
+    docs, cached_before = documents(spark, rows), set(cached_rdds(spark))
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_step)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", note_table)
+    result = dedup_substrings(docs).toArrow()
+    assert tuples(result, "doc_id", "removed_spans", "kept_bytes") == by_brute_force(rows)
+    assert 0 < len(written) < 30
+    assert set(cached_rdds(spark)) <= cached_before
+
+
+def test_cached_levels_equal_written_ones_need_no_shuffle_and_outlast_a_loss(spark, capsys):
+    batches = [documents(spark, [row]) for row in overlapping_texts(Random(8), 4)]
+    with SuffixIndex(spark, Anchoring(100)) as index:
+        expected = [in_order(rows_of(index.add(batch), "doc.id", "anchor")) for batch in batches]
+        sizes = [level.size for level in index.levels]
+    assert all(expected[1:])
+
+    with SuffixIndex(spark, Anchoring(100), cached=True) as index:
+        found = [index.add(batch) for batch in batches[:3]]
+        merged, newest = index.levels
+        newest.merge_scan(merged).explain()
+        assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+
+        for rdd in cached_rdds(spark).values():
+            rdd.unpersist(True)
+        found.append(index.add(batches[3]))
+        assert [level.size for level in index.levels] == sizes
+    assert [in_order(rows_of(seeds, "doc.id", "anchor")) for seeds in found] == expected
+
+
 def test_the_sample_corpus_loses_what_brute_force_finds(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
